@@ -1,0 +1,38 @@
+"""What the trip models know about a trip: its type, zones, distance and time of the week."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.sql import DataFrame
+
+from hailhouse.operators.quality import HAS_DISTANCE
+
+
+def describe(trips: DataFrame) -> DataFrame:
+    """Add ``hour``, ``is_weekend`` and ``log_miles``, which is null for an absurd distance."""
+    return trips.selectExpr(
+        "*",
+        "hour(pickup_datetime) AS hour",
+        "weekday(pickup_datetime) >= 5 AS is_weekend",
+        f"if({HAS_DISTANCE}, log1p(trip_distance), NULL) AS log_miles",
+    )
+
+
+def vectorize(
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], n_slots: int
+) -> DataFrame:
+    """Add the vector ``features``.
+
+    Categories are hashed into ``n_slots``. That needs no pass to learn them and no dictionary
+    in the model, and it takes null and unseen values.
+    """
+    hasher = FeatureHasher(
+        inputCols=list(categories),
+        categoricalCols=list(categories),
+        numFeatures=n_slots,
+        outputCol="_categories",
+    )
+    assembler = VectorAssembler(inputCols=[*numbers, "_categories"], outputCol="features")
+    return assembler.transform(hasher.transform(rows))
