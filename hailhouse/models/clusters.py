@@ -63,6 +63,7 @@ def _fit(shapes: DataFrame, n_clusters: int) -> tuple[KMeansModel, list[int]]:
     for seed, start in enumerate(_STARTS):
         model = KMeans(
             k=max(n_clusters, 2),
+            solver="row",
             initMode=start,
             seed=seed,
             weightCol="zones",

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hailhouse.frames import stack
+from hailhouse.frames import small_frame, stack
 from hailhouse.jobs.refined import publish_marts
 from hailhouse.lake import Lake
 from hailhouse.operators.marts import CORE_MARTS, summarize, tally
-from hailhouse.schemas import DEFAULT_YEARS
+from hailhouse.schemas import DEFAULT_YEARS, TRIP_DATASETS, ddl
 from hailhouse.sources.versioned_table import Version, number_after
 from hailhouse.streaming.files import CATCH_UP, Pace, start, trip_stream
 
@@ -22,8 +22,14 @@ RUNNING_SUMMARY = "streamed_trip_summary"
 def start_mart_updates(
     lake: Lake, years: Sequence[int] = DEFAULT_YEARS, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Publish a new version and manifest of every core mart for each batch of landed files."""
+    """Publish a new version and manifest of every core mart for each batch of landed files.
+
+    In a lake where nothing has landed yet, readers get marts without trips in the meantime.
+    """
     tallies = tally(trip_stream(lake, years, pace.max_files))
+    unpublished = [name for name in CORE_MARTS if not lake.mart(name).numbers()]
+    if unpublished and not any(map(lake.raw.files, TRIP_DATASETS)):
+        publish_marts(lake, small_frame(lake.spark, [], ddl(dict(tallies.dtypes))), unpublished)
     return start(tallies.writeStream.foreachBatch(partial(merge_batch, lake)), lake, "marts", pace)
 
 
