@@ -4,28 +4,53 @@ from __future__ import annotations
 
 import argparse
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from hailhouse.jobs import corrections, ingest, reconciliation, refined, registration, runs, trusted, zones
+from hailhouse.jobs import (
+    compaction,
+    corrections,
+    csv_loads,
+    ingest,
+    reconciliation,
+    refined,
+    registration,
+    reports,
+    runs,
+    trusted,
+    zones,
+)
 from hailhouse.lake import Lake
 from hailhouse.operators.listings import DEFAULT_INTERVAL, DEFAULT_YEAR
 from hailhouse.operators.marts import CORE_MARTS, MARTS
 from hailhouse.schemas import DATASETS, DEFAULT_YEARS, TRIP_DATASETS, ZONE_LOOKUP
 from hailhouse.sources.feeds import PublishedFolder
+from hailhouse.streaming.files import Pace
+from hailhouse.streaming.hourly_pickups import start_hourly_counts
+from hailhouse.streaming.marts import start_mart_updates
+from hailhouse.streaming.month_close import MonthClose
+from hailhouse.streaming.repeats import start_repeat_removal
+from hailhouse.streaming.trusted import start_trusted_load
 
-Job = Callable[[Lake, argparse.Namespace], int | None]
+Job = Callable[[Lake, Namespace], int | None]
 
 _OPTIONS = {
     "source": {"required": True, "help": "the publisher's folder or bucket"},
+    "folder": {"required": True, "help": "a folder of CSV files, each with its own header"},
     "year": {"default": DEFAULT_YEAR, "help": "four digits (default: %(default)s)"},
     "interval": {"default": DEFAULT_INTERVAL, "help": "months as a-b (default: %(default)s)"},
     "years": {"nargs": "+", "type": int, "default": DEFAULT_YEARS, "help": "default: %(default)s"},
     "mode": {"choices": trusted.LOAD_MODES, "default": "overwrite", "help": "default: %(default)s"},
     "marts": {"nargs": "+", "choices": list(MARTS), "default": CORE_MARTS},
+    "report": {"required": True, "choices": list(reports.REPORTS)},
+    "table": {"required": True, "help": "a mart or report of the refined zone"},
+    "version": {"type": int, "help": "default: the latest"},
+    "to-version": {"required": True, "type": int},
     "load-date": {"type": date.fromisoformat, "help": "of the zone lookup (default: today)"},
+    "every": {"help": "such as '5 minutes'; without it the stream catches up and ends"},
 }
 
 
@@ -41,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hailhouse", description="Jobs of a taxi-trip lakehouse.")
-    commands = parser.add_subparsers(dest="name", required=True)
+    commands = parser.add_subparsers(dest="name", metavar="job", required=True)
 
     def add(name: str, job: Job, *option_names: str, datasets: Sequence[str] = ()) -> None:
         command = commands.add_parser(name, help=job.__doc__, allow_abbrev=False)
@@ -61,20 +86,34 @@ def _parser() -> argparse.ArgumentParser:
     add("trusted", _trusted, "mode", "load-date", datasets=DATASETS)
     add("refined", _refined, "years", "marts")
     add("register", _register, "marts")
+    add("refresh", _refresh, "years")
+    add("report", _report, "report", "years")
     add("reconcile", _reconcile, "years")
     add("rebuild", _rebuild, "year", "interval", datasets=trips)
+    add("compact", _compact, datasets=trips)
+    add("compare", _compare, "source", datasets=trips)
     add("restate", _restate, "source", datasets=trips)
     add("upsert", _upsert, "source", datasets=trips)
+    add("load-csv", _load_csv, "folder", datasets=trips)
+    add("quarantine", _quarantine, "folder", datasets=trips)
+    add("show", _show, "table", "version")
+    add("history", _history, "table")
+    add("restore", _restore, "table", "to-version")
+    add("stream-trusted", _stream_trusted, "every", datasets=trips)
+    add("stream-marts", _stream_marts, "years", "every")
+    add("stream-hourly", _stream_hourly, "years", "every")
+    add("stream-distinct", _stream_distinct, "every", datasets=trips)
+    add("stream-close", _stream_close, "every", datasets=trips)
     return parser
 
 
-def _run(lake: Lake, options: argparse.Namespace) -> None:
+def _run(lake: Lake, options: Namespace) -> None:
     """ingest, load, publish and register everything"""
     load_date = options.load_date or date.today()
     print(*runs.run_lake(lake, _source(lake, options), options.years, load_date), sep="\n")
 
 
-def _steps(lake: Lake, options: argparse.Namespace) -> int:
+def _steps(lake: Lake, options: Namespace) -> int:
     """run the trip jobs step by step and go on after a failure"""
     results = runs.run_steps(runs.default_steps(lake, _source(lake, options), options.years))
     for step in results:
@@ -82,14 +121,14 @@ def _steps(lake: Lake, options: argparse.Namespace) -> int:
     return int(any(step.status == "failed" for step in results))
 
 
-def _ingest(lake: Lake, options: argparse.Namespace) -> None:
+def _ingest(lake: Lake, options: Namespace) -> None:
     """copy missing source files into the raw zone"""
     source = _source(lake, options)
     for file in ingest.ingest(lake, source, options.dataset, options.year, options.interval):
         print(file.raw_key, file.status)
 
 
-def _trusted(lake: Lake, options: argparse.Namespace) -> None:
+def _trusted(lake: Lake, options: Namespace) -> None:
     """load a raw folder into its trusted table"""
     if options.dataset == ZONE_LOOKUP:
         zones.load_zone_file(lake, options.load_date or date.today(), options.mode)
@@ -97,38 +136,111 @@ def _trusted(lake: Lake, options: argparse.Namespace) -> None:
         trusted.load_trips(lake, options.dataset, options.mode)
 
 
-def _refined(lake: Lake, options: argparse.Namespace) -> None:
+def _refined(lake: Lake, options: Namespace) -> None:
     """publish the marts from the trusted tables"""
     for name, version in sorted(refined.build_marts(lake, options.years, options.marts).items()):
         print(name, "version", version.number)
 
 
-def _register(lake: Lake, options: argparse.Namespace) -> None:
+def _register(lake: Lake, options: Namespace) -> None:
     """declare the catalog tables and show them new months"""
     names = registration.register_trusted(lake) + registration.register_marts(lake, options.marts)
     print(*names, sep="\n")
 
 
-def _reconcile(lake: Lake, options: argparse.Namespace) -> None:
+def _refresh(lake: Lake, options: Namespace) -> None:
+    """add newly landed files to the month mart without a recount"""
+    print("version", refined.refresh_month_mart(lake, years=options.years).number)
+
+
+def _report(lake: Lake, options: Namespace) -> None:
+    """publish a report on the trusted tables"""
+    print("version", reports.publish_report(lake, options.report, options.years).number)
+
+
+def _reconcile(lake: Lake, options: Namespace) -> None:
     """check that raw zone, trusted tables and marts agree"""
     reconciliation.reconcile(lake, years=options.years).show()
 
 
-def _rebuild(lake: Lake, options: argparse.Namespace) -> None:
+def _rebuild(lake: Lake, options: Namespace) -> None:
     """repair pickup months of a trusted table from the raw zone"""
     months = ingest.requested_months(options.year, options.interval)
     trusted.rebuild_months(lake, options.dataset, months)
 
 
-def _restate(lake: Lake, options: argparse.Namespace) -> None:
+def _compact(lake: Lake, options: Namespace) -> None:
+    """merge the small files of a trusted table"""
+    compaction.compact_months(lake, options.dataset)
+
+
+def _compare(lake: Lake, options: Namespace) -> None:
+    """count what republished files would change"""
+    corrections.compare_editions(lake, _source(lake, options), options.dataset).read().show()
+
+
+def _restate(lake: Lake, options: Namespace) -> None:
     """swap republished files into a trusted table"""
     corrections.restate_files(lake, _source(lake, options), options.dataset)
 
 
-def _upsert(lake: Lake, options: argparse.Namespace) -> None:
+def _upsert(lake: Lake, options: Namespace) -> None:
     """merge republished trips into a trusted table by their key"""
     corrections.upsert_trips(lake, _source(lake, options), options.dataset)
 
 
-def _source(lake: Lake, options: argparse.Namespace) -> PublishedFolder:
+def _load_csv(lake: Lake, options: Namespace) -> None:
+    """load trips that were delivered as CSV"""
+    csv_loads.load_csv_trips(lake, options.folder, options.dataset)
+
+
+def _quarantine(lake: Lake, options: Namespace) -> None:
+    """set faulty CSV lines aside"""
+    triage = csv_loads.quarantine_folder(lake, options.folder, options.dataset)
+    triage.quarantined.groupBy("reason").count().show()
+
+
+def _show(lake: Lake, options: Namespace) -> None:
+    """print the first rows of a mart or report"""
+    lake.mart(options.table).read(options.version).show(50, truncate=False)
+
+
+def _history(lake: Lake, options: Namespace) -> None:
+    """list the versions of a mart or report"""
+    for version in lake.mart(options.table).history():
+        print(version.number, version.committed_at, dict(version.notes))
+
+
+def _restore(lake: Lake, options: Namespace) -> None:
+    """make an earlier version of a mart or report current again"""
+    print("version", lake.mart(options.table).restore(options.to_version).number)
+
+
+def _stream_trusted(lake: Lake, options: Namespace) -> None:
+    """feed a trusted table as files land"""
+    start_trusted_load(lake, options.dataset, Pace(options.every)).awaitTermination()
+
+
+def _stream_marts(lake: Lake, options: Namespace) -> None:
+    """keep the core marts current as files land"""
+    start_mart_updates(lake, options.years, Pace(options.every)).awaitTermination()
+
+
+def _stream_hourly(lake: Lake, options: Namespace) -> None:
+    """keep the pickups per hour and borough current"""
+    register = zones.current_zones(lake)
+    start_hourly_counts(lake, register, options.years, Pace(options.every)).awaitTermination()
+
+
+def _stream_distinct(lake: Lake, options: Namespace) -> None:
+    """pass each landed record on once"""
+    start_repeat_removal(lake, options.dataset, Pace(options.every)).awaitTermination()
+
+
+def _stream_close(lake: Lake, options: Namespace) -> None:
+    """close each month's count after a month of grace"""
+    MonthClose(lake, options.dataset).start(Pace(options.every)).awaitTermination()
+
+
+def _source(lake: Lake, options: Namespace) -> PublishedFolder:
     return PublishedFolder(lake.spark, options.source)

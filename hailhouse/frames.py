@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from itertools import zip_longest
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,7 +20,12 @@ _MAX_JOBS_AT_ONCE = 8
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    frames = list(frames)
+    # Each union analyses all that lies beneath it, so many frames are joined as a balanced tree.
+    while len(frames) > 1:
+        pairs = zip_longest(frames[::2], frames[1::2])
+        frames = [a if b is None else a.unionByName(b, allowMissingColumns=True) for a, b in pairs]
+    return frames[0]
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

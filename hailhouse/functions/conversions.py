@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How a value of each type must be written as text. Spark's own casts accept much more,
-# such as '1e3', 'NaN' or a bare date.
-_INTEGER_TEXT = r"\A-?[0-9]{1,9}\z"
-_TEXT_FORMS = {
-    "int": _INTEGER_TEXT,
-    "bigint": _INTEGER_TEXT,
-    "double": r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z",
-    "timestamp_ntz": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+_MONTH_AND_DAY = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    "|(?:0[13-9]|1[0-2])-(?:29|30)"
+    "|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = f"(?:[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+_DATE = f"(?:(?!0000)[0-9]{{4}}-(?:{_MONTH_AND_DAY})|{_LEAP_DAY})"
+
+# How a value of each type must be written as text; whatever matches also converts. Spark's own
+# casts accept much more, such as '1e3', 'NaN' or a bare date.
+TEXT_FORMS = {
+    "int": "-?[0-9]{1,9}",
+    "bigint": "-?[0-9]{1,9}",
+    "double": r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
+    "timestamp_ntz": f"{_DATE} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
 }
 
 _INT_MAX = 2**31 - 1
@@ -36,7 +44,12 @@ def parse_text(text: Column, to_type: str) -> Column:
     """Stripped text as a value of the type; null if it is empty or not in the type's form."""
     if to_type == "string":
         return F.nullif(text, F.lit(""))
-    return F.when(text.rlike(_TEXT_FORMS[to_type]), text.try_cast(to_type))
+    return F.when(can_parse(text, to_type), text.try_cast(to_type))
+
+
+def can_parse(text: Column, to_type: str) -> Column:
+    """Whether stripped text is a number or a time of the type."""
+    return text.rlike(rf"\A{TEXT_FORMS[to_type]}\z")
 
 
 def truncate_to_int(number: Column) -> Column:

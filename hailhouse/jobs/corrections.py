@@ -6,17 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.frames import stack
-from hailhouse.jobs.trusted import read_trips, swap_files
+from hailhouse.jobs.trusted import swap_files
 from hailhouse.lake import Lake
 from hailhouse.months import files_in, in_files, in_months, months_in
-from hailhouse.operators.changes import distinct_records, upsert
-from hailhouse.operators.conform import to_trusted
+from hailhouse.operators.changes import distinct_records, edition_changes, untouched_by
+from hailhouse.operators.conform import absent_columns, to_trusted, trusted_rows
 from hailhouse.operators.joins import fits_broadcast, join_lookup
-from hailhouse.operators.layout import by_month
+from hailhouse.operators.layout import by_month, gather_strays
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, TRIP_KEY, table_name, trip_dataset
 from hailhouse.sources.feeds import TripFeed
 from hailhouse.sources.monthly_table import MonthlyTable
 from hailhouse.sources.scratch import checkpoint, materialize
+from hailhouse.sources.versioned_table import VersionedTable
+
+
+def compare_editions(
+    lake: Lake, reissues: TripFeed, dataset: str, originals: TripFeed | None = None
+) -> VersionedTable:
+    """Publish what each reissued file changes against its first edition, by default the raw one.
+
+    This is the look before the leap: an upsert keeps the ``dropped`` trips and a restatement
+    does not. A column that either edition lacks is not compared.
+    """
+    new_layouts = reissues.trip_files(dataset)
+    reissued = trusted_rows(lake.spark, new_layouts, dataset)
+    old_layouts = (originals or lake.raw).trip_files(dataset, files_in(reissued))
+    first = trusted_rows(lake.spark, old_layouts, dataset)
+    absent = {name for raw in old_layouts + new_layouts for name in absent_columns(raw, dataset)}
+    report = lake.mart(f"{table_name(dataset)}_edition_changes")
+    report.publish(edition_changes(first.drop(*absent), reissued.drop(*absent)))
+    return report
 
 
 def restate_files(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
@@ -27,28 +46,22 @@ def restate_files(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     for each month that was rewritten.
     """
     table = lake.trip_table(dataset)
-    table.check_finished()
-    ledger = table.ledger()
-    if ledger is None and table.months():
-        raise ValueError(f"{table.path} is not loaded incrementally, so no file can be replaced")
-    loaded = ledger.loaded if ledger else frozenset()
-
-    trips = read_trips(lake, reissues, dataset, keep=FILE_COLUMNS)
-    files = set(files_in(trips))
-    table.record(loaded | files)
-    moved = stack(
-        [
-            table.read_as_stored().where(in_files(files)).withColumn("is_new", F.lit(False)),
-            trips.withColumn("is_new", F.lit(True)),
-        ]
-    )
+    table.track()
+    trips = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
+    files = files_in(trips)
+    table.check_finished(except_for=files)
+
+    replaced = table.read_as_stored().where(in_files(files))
     report = checkpoint(
-        moved.groupBy(*MONTH_COLUMNS).agg(
-            F.count_if(~F.col("is_new")).alias("rows_removed"),
-            F.count_if("is_new").alias("rows_added"),
+        stack([replaced, trips.withColumn("is_new", F.lit(True))])
+        .groupBy(*MONTH_COLUMNS)
+        .agg(
+            F.count_if(F.isnull("is_new")).alias("rows_removed"),
+            F.count("is_new").alias("rows_added"),
         )
     )
-    swap_files(table, files, trips)
+    with table.loading(files):
+        swap_files(table, files, gather_strays(trips), months_in(report))
     return report
 
 
@@ -60,18 +73,25 @@ def upsert_trips(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     """
     table = lake.trip_table(dataset)
     table.check_finished()
-    trips = read_trips(lake, reissues, dataset, keep=table.origin_columns())
+    trips = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
     stored = table.read_as_stored().where(in_months(months_in(trips)))
 
-    keys = trips.select(*TRIP_KEY).distinct()
-    small = fits_broadcast(trips.select(*TRIP_KEY))
-    matches = join_lookup(stored, keys, TRIP_KEY, "semi", nulls_match=True, small=small)
+    keys = trips.select(*TRIP_KEY)
+    small = fits_broadcast(keys)
+    stored_keys = stored.selectExpr(*TRIP_KEY, "true AS was_stored")
+    if small:
+        stored_keys = join_lookup(stored_keys, keys, TRIP_KEY, "semi", nulls_match=True, small=True)
     actions = materialize(
-        stack([keys, matches.selectExpr(*TRIP_KEY, "true AS was_stored")])
+        stack([keys.withColumn("is_merged", F.lit(True)), stored_keys])
         .groupBy(*TRIP_KEY)
-        .agg(F.expr("if(any(was_stored), 'replaced', 'inserted') AS action"))
+        .agg(F.max("is_merged").alias("is_merged"), F.max("was_stored").alias("was_stored"))
+        .where("is_merged")
+        .selectExpr(*TRIP_KEY, "if(was_stored, 'replaced', 'inserted') AS action")
     )
-    table.replace_months(by_month(upsert(stored, trips, TRIP_KEY, small=small)))
+
+    kept = untouched_by(stored, trips, TRIP_KEY, small)
+    # A broadcast join leaves the stored rows in their months; a shuffled one mixes them up.
+    table.replace_months(stack([kept if small else by_month(kept), gather_strays(trips)]))
     return actions
 
 

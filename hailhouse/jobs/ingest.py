@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import Literal, NamedTuple
 
+from pyspark.sql import DataFrame
+
+from hailhouse.frames import side_by_side
 from hailhouse.lake import Lake
 from hailhouse.months import Month, in_files, months_of
-from hailhouse.operators.listings import DEFAULT_INTERVAL, DEFAULT_YEAR, INTERVAL_FORM, YEAR_FORM
-from hailhouse.schemas import DATASETS, ZONE_LOOKUP, trip_dataset
+from hailhouse.operators.listings import (
+    DEFAULT_INTERVAL,
+    DEFAULT_YEAR,
+    INTERVAL_FORM,
+    YEAR_FORM,
+    expand_requests,
+)
+from hailhouse.schemas import DATASETS, FILE_COLUMNS, ZONE_LOOKUP, trip_dataset
 from hailhouse.sources.feeds import Feed
 from hailhouse.sources.object_keys import RAW_TRIPS, RAW_ZONE_KEY
 from hailhouse.sources.text_files import write_small_file
@@ -59,12 +69,12 @@ def requested_months(year: str, interval: str) -> list[Month]:
 
 def ingest_months(lake: Lake, source: Feed, dataset: str, months: Sequence[Month]) -> list[Landing]:
     """Land those of the months that are still missing. One that the source lacks stops nothing."""
-    landed = set(lake.raw.files(trip_dataset(dataset).name)).intersection(months)
+    landed = set(lake.raw.files(trip_dataset(dataset).name, months))
     if landed:
         keys = ", ".join(RAW_TRIPS.key(dataset, file) for file in sorted(landed))
         log.warning("already landed and left as they are: %s", keys)
     missing = [file for file in months if file not in landed]
-    copied = _land(lake, source, dataset, missing) if missing else []
+    copied = _land(lake, dataset, source.trip_files(dataset, missing)) if missing else []
     status = dict.fromkeys(landed, "skipped") | dict.fromkeys(copied, "copied")
     return [
         Landing(dataset, *file, RAW_TRIPS.key(dataset, file), status.get(file, "absent"))
@@ -74,15 +84,30 @@ def ingest_months(lake: Lake, source: Feed, dataset: str, months: Sequence[Month
 
 def ingest_available(lake: Lake, source: Feed, dataset: str) -> list[Month]:
     """Land every file of the source that is still missing, and return those."""
-    return _land(lake, source, dataset, None, skip=lake.raw.files(trip_dataset(dataset).name))
+    is_missing = ~in_files(lake.raw.files(trip_dataset(dataset).name))
+    return _land(lake, dataset, [rows.where(is_missing) for rows in source.trip_files(dataset)])
+
+
+def ingest_requested(lake: Lake, source: Feed, requests: DataFrame) -> list[Landing]:
+    """Work off a table of ingest requests, landing each file once however many ask for it.
+
+    Requests with bad arguments are passed over; ``expand_requests`` says what is wrong with them.
+    """
+    valid = expand_requests(requests).where("error IS NULL")
+    wanted = defaultdict(list)
+    for dataset, *file in valid.select("dataset", *FILE_COLUMNS).distinct().collect():
+        wanted[dataset].append(Month(*file))
+
+    def land(dataset: str) -> list[Landing]:
+        if dataset == ZONE_LOOKUP:
+            return ingest(lake, source, dataset)
+        return ingest_months(lake, source, dataset, sorted(wanted[dataset]))
+
+    return [landing for part in side_by_side(lake.spark, land, sorted(wanted)) for landing in part]
 
 
-def _land(
-    lake: Lake, source: Feed, dataset: str, files: Sequence[Month] | None, skip: Collection[Month] = ()
-) -> list[Month]:
-    copied = []
-    for rows in source.trip_files(dataset, files):
-        copied += lake.raw.land(dataset, rows.where(~in_files(skip)) if skip else rows)
+def _land(lake: Lake, dataset: str, layouts: Iterable[DataFrame]) -> list[Month]:
+    copied = [file for rows in layouts for file in lake.raw.land(dataset, rows)]
     log.info("landed %d %s files", len(copied), dataset)
     return sorted(copied)
 

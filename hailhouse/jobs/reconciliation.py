@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from hailhouse.frames import small_frame, stack
 from hailhouse.lake import Lake
-from hailhouse.operators.marts import MONTH_MART, PASSENGER_MART, PAYMENT_MART, SPAN_MART, TOTAL_COLUMNS
+from hailhouse.operators.marts import (
+    MONTH_MART,
+    PASSENGER_MART,
+    PAYMENT_MART,
+    SPAN_MART,
+    TOTAL_COLUMNS,
+)
 from hailhouse.schemas import DEFAULT_YEARS, TAXI_TYPES, TRIP_DATASETS
 from hailhouse.sources.feeds import TripFeed
 

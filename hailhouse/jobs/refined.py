@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from hailhouse.frames import side_by_side, stack
 from hailhouse.functions.clock import picked_up_in
-from hailhouse.jobs.trusted import read_trips
 from hailhouse.lake import Lake
 from hailhouse.months import Month
-from hailhouse.operators.conform import combine_trips
+from hailhouse.operators.conform import combine_trips, trusted_rows
 from hailhouse.operators.marts import (
     CORE_MARTS,
     MARTS,
@@ -88,7 +87,7 @@ def read_core_marts(lake: Lake) -> DataFrame:
 
 
 def backfill_years(lake: Lake, trips: DataFrame, years: Sequence[int]) -> None:
-    """Publish the passenger mart of each year as a table of its own, from one pass over the trips."""
+    """Publish the passenger mart of each year as a table of its own, reading the trips once."""
     counts = checkpoint(
         trips.where(F.col("year").isin(list(years)))
         .groupBy("year", "taxi_type")
@@ -123,12 +122,14 @@ def refresh_month_mart(
     covered, new_trips = {}, {}
     for dataset in TRIP_DATASETS:
         merged = set(map(Month._make, current.notes["files"][dataset])) if can_merge else set()
-        new = {file for file in lake.raw.files(dataset) if offered is None or file in offered}
-        covered[dataset] = sorted(merged | new)
-        if new - merged or not can_merge:
-            new_trips[dataset] = read_trips(lake, lake.raw, dataset, new - merged)
+        candidates = lake.raw.listed(dataset) if offered is None else offered
+        units = lake.raw.units(dataset, set(candidates) - merged)
+        covered[dataset] = sorted(merged.union(unit.file for unit in units))
+        if units or not can_merge:
+            new_trips[dataset] = trusted_rows(lake.spark, lake.raw.read(units), dataset)
     if not new_trips:
         log.info("the month mart already covers these files")
+        table.refresh_readers()
         return current
 
     tallies = [tally(combine_trips(new_trips).where(picked_up_in(years)))]

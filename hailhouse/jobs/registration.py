@@ -83,7 +83,8 @@ def register_views(lake: Lake) -> None:
 
 
 def _trusted_tables(lake: Lake) -> dict[str, MonthlyTable]:
-    return {name: lake.trip_table(name) for name in TRIP_DATASETS} | {ZONE_LOOKUP: lake.zone_table()}
+    trip_tables = {name: lake.trip_table(name) for name in TRIP_DATASETS}
+    return trip_tables | {ZONE_LOOKUP: lake.zone_table()}
 
 
 def _create_database(lake: Lake, name: str) -> None:

@@ -8,18 +8,16 @@ replace them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from hailhouse.frames import small_frame, stack
 from hailhouse.lake import Lake
 from hailhouse.months import Month, in_files, in_months, months_in
-from hailhouse.operators.conform import to_trusted
-from hailhouse.operators.layout import TARGET_FILE_BYTES, by_month, sized_by_bytes
-from hailhouse.schemas import FILE_COLUMNS, ddl, trip_dataset
-from hailhouse.sources.feeds import TripFeed
-from hailhouse.sources.trip_table import Ledger, TripTable
+from hailhouse.operators.conform import trusted_rows
+from hailhouse.operators.layout import TARGET_FILE_BYTES, balanced_target, sized_by_bytes
+from hailhouse.sources.monthly_files import Unit
+from hailhouse.sources.trip_table import TripTable
 
 log = logging.getLogger(__name__)
 
@@ -40,35 +38,33 @@ def load_trips(
     table = lake.trip_table(dataset)
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {list(LOAD_MODES)}")
-    ledger = table.ledger()
-    if mode == "append" and ledger:
+    if mode == "append" and table.ledger():
         raise ValueError(f"{table.path} is loaded incrementally; appending would double its rows")
-    if mode == "incremental" and not ledger:
-        if table.months():
-            raise ValueError(f"{table.path} holds rows of unknown files; load it in another mode")
-        ledger = Ledger()
 
-    files = set(lake.raw.files(dataset))
+    wanted, half_loaded = set(lake.raw.listed(dataset)), frozenset()
     if mode == "incremental":
-        files = (files - ledger.loaded) | ledger.pending
-    if not files:
+        loaded, half_loaded = table.track()
+        wanted -= loaded
+    units = lake.raw.units(dataset, wanted)
+    files = [unit.file for unit in units]
+    table.create()
+    if not units:
         log.info("no raw %s files to load", dataset)
-        table.create()
-        return []
-
-    trips = read_trips(lake, lake.raw, dataset, files, keep=FILE_COLUMNS if ledger else ())
-    if ledger:
-        table.record(ledger.loaded, pending=files | ledger.pending)
-    if mode == "incremental" and ledger.pending:
-        log.warning("the last load of %s was stopped; replacing what it wrote", table.path)
-        swap_files(table, files, trips)
-    else:
-        write = table.replace_months if mode == "overwrite" else table.append
-        write(sized_by_bytes(trips, lake.raw.size(dataset, files), target_bytes))
-    if ledger:
-        table.record(ledger.loaded | files, pending=ledger.pending - files)
+        return files
+
+    trips = _read_arranged(lake, dataset, units, target_bytes)
+    with table.loading(files):
+        if mode == "overwrite":
+            table.replace_months(trips)
+        elif half_loaded:
+            log.warning("the last load of %s was stopped; replacing what it wrote", table.path)
+            written = table.read_as_stored().where(in_files(files))
+            unwritten = trusted_rows(lake.spark, lake.raw.read(units), dataset)
+            swap_files(table, files, trips, months_in(written.unionByName(unwritten)))
+        else:
+            table.append(trips)
     log.info("loaded %d %s files", len(files), dataset)
-    return sorted(files)
+    return files
 
 
 def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
@@ -80,33 +76,35 @@ def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
     table.check_finished()
     ledger = table.ledger()
     # Files that a later incremental load will add must stay out until then.
-    files = ledger.loaded if ledger else None
-    trips = read_trips(lake, lake.raw, dataset, files, keep=table.origin_columns())
-    table.replace_months(by_month(trips.where(in_months(months))), months)
+    units = lake.raw.units(dataset, ledger.loaded if ledger else None)
+    table.replace_months(_read_arranged(lake, dataset, units, months=months), months)
+
 
+def swap_files(
+    table: TripTable, files: Collection[Month], trips: DataFrame, months: Sequence[Month]
+) -> None:
+    """Put ``trips`` in the place of all rows that a tracked table has from the files.
+
+    ``months`` are all that lose or gain rows; no others are rewritten. The rows that stay are
+    already stored by month, so they are not shuffled.
+    """
+    kept = table.read_as_stored().where(in_months(months) & ~in_files(files))
+    table.replace_months(kept.unionByName(trips), months)
 
-def read_trips(
+
+def _read_arranged(
     lake: Lake,
-    source: TripFeed,
     dataset: str,
-    files: Iterable[Month] | None = None,
-    keep: Iterable[str] = (),
+    units: Sequence[Unit],
+    target_bytes: int = TARGET_FILE_BYTES,
+    months: Sequence[Month] | None = None,
 ) -> DataFrame:
-    """The rows of source files as trusted rows, each layout converted on its own."""
-    layouts = source.trip_files(dataset, files)
-    if not layouts:
-        columns = {**trip_dataset(dataset).source_columns, **FILE_COLUMNS}
-        layouts = [small_frame(lake.spark, [], ddl(columns))]
-    return stack(to_trusted(rows, dataset, keep) for rows in layouts)
-
+    """The trusted rows of raw units, all or those of some pickup months, ready to be written."""
 
-def swap_files(table: TripTable, files: Collection[Month], trips: DataFrame) -> list[Month]:
-    """Put ``trips`` in the place of all rows that a tracked table has from the files.
+    def read(files: Sequence[Month]) -> DataFrame:
+        layouts = lake.raw.read([unit for unit in units if unit.file in files])
+        trips = trusted_rows(lake.spark, layouts, dataset)
+        return trips if months is None else trips.where(in_months(months))
 
-    Only the months that lose or gain rows are rewritten; they are returned.
-    """
-    stored = table.read_as_stored()
-    months = months_in(stored.where(in_files(files)).unionByName(trips))
-    kept = stored.where(in_months(months) & ~in_files(files))
-    table.replace_months(by_month(kept.unionByName(trips)), months)
-    return months
+    sizes = {unit.file: unit.n_bytes for unit in units}
+    return sized_by_bytes(read, sizes, balanced_target(sizes.values(), target_bytes))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.lake import Lake
-from hailhouse.months import Month, in_months
+from hailhouse.months import Month, in_months, month_columns
+from hailhouse.operators.layout import by_month
 from hailhouse.operators.zones import clean_deliveries, delivery_dates, zone_history, zone_rows
-from hailhouse.schemas import MONTH_COLUMNS, ZONE_COLUMNS
+from hailhouse.schemas import ZONE_COLUMNS
 from hailhouse.sources.monthly_table import MonthlyTable
 from hailhouse.sources.text_files import read_small_file
 from hailhouse.sources.versioned_table import VersionedTable
@@ -45,6 +46,19 @@ def store_zones(lake: Lake, zones: DataFrame, load_date: date, mode: str = "over
         lake.zone_table().replace_months(rows, [month])
 
 
+def current_zones(lake: Lake) -> DataFrame:
+    """The trusted zones of the latest load month, one row per id so that joins add no trips."""
+    table = lake.zone_table()
+    id_column, *description = ZONE_COLUMNS
+    return (
+        table.read()
+        .where(in_months(sorted(table.months())[-1:]) & F.isnotnull(id_column))
+        .groupBy(F.col(id_column).cast("bigint").alias(id_column))
+        .agg(F.max(F.struct(*description)).alias("description"))
+        .select(id_column, "description.*")
+    )
+
+
 def store_snapshots(lake: Lake, lines: DataFrame) -> None:
     """Keep each month's last delivery, cleaned, as that month's snapshot of the zones.
 
@@ -52,9 +66,10 @@ def store_snapshots(lake: Lake, lines: DataFrame) -> None:
     """
     last_of_month = {Month(day.year, day.month): day for day in delivery_dates(lines)}
     rows = clean_deliveries(lines.where(F.col("fetched_on").isin(list(last_of_month.values()))))
-    months = dict(zip(MONTH_COLUMNS, (F.year("fetched_on"), F.month("fetched_on"))))
-    snapshots = rows.withColumns(months).drop("fetched_on").repartition(*MONTH_COLUMNS)
-    _snapshots(lake).replace_months(snapshots, last_of_month)
+    table = _snapshots(lake)
+    table.replace_months(by_month(rows.withColumns(month_columns("fetched_on"))), last_of_month)
+    # A delivery without one valid zone is a snapshot too, and hides the older ones.
+    table.create(last_of_month)
 
 
 def snapshot_in_force(lake: Lake, month: Month) -> DataFrame:

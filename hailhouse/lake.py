@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.operators.conform import combine_trips
-from hailhouse.schemas import TRIP_DATASETS, ZONE_COLUMNS, ZONE_LOOKUP, Columns, table_name, trip_dataset
+from hailhouse.schemas import (
+    TRIP_DATASETS,
+    ZONE_COLUMNS,
+    ZONE_LOOKUP,
+    Columns,
+    table_name,
+    trip_dataset,
+)
 from hailhouse.sources.monthly_table import MonthlyTable
 from hailhouse.sources.raw_zone import RawZone
 from hailhouse.sources.scratch import scratch_folder

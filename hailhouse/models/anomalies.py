@@ -63,7 +63,8 @@ def score_trips(trips: DataFrame) -> DataFrame:
             f" WHEN band_sums.n - is_peer >= {MIN_PEERS} THEN 'distance' END AS peers",
         )
         .selectExpr(
-            "*", "CASE peers WHEN 'route' THEN route_sums WHEN 'distance' THEN band_sums END AS sums"
+            "*",
+            "CASE peers WHEN 'route' THEN route_sums WHEN 'distance' THEN band_sums END AS sums"
         )
         .selectExpr(*trips.columns, "seconds", "peers", *map(_z_score, _MEASURES))
         .withColumn("distance_z", F.expr("if(peers = 'route', distance_z, NULL)"))
@@ -73,7 +74,8 @@ def score_trips(trips: DataFrame) -> DataFrame:
 
 
 def _readings(trips: DataFrame) -> DataFrame:
-    is_peer = f"seconds BETWEEN {SHORTEST_RIDE} AND {LONGEST_RIDE} AND {HAS_DISTANCE} AND {HAS_FARE}"
+    has_duration = f"seconds BETWEEN {SHORTEST_RIDE} AND {LONGEST_RIDE}"
+    is_peer = f"{has_duration} AND {HAS_DISTANCE} AND {HAS_FARE}"
     logarithms = [
         f"if(isnan({value}) OR {value} IS NULL, NULL,"
         f" ln(least(greatest({value}, {_LEAST}D), {_MOST}D))) AS {name}"

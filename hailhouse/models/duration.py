@@ -1,26 +1,37 @@
-"""Predicting how long a trip takes from what is known when it starts."""
+"""Predicting how long a trip takes from what is known when it starts.
+
+A duration is the distance at a usual pace, times one factor each for the taxi type, the length
+of the trip, the hour of the week, both zones and the route. The factors are fitted in that
+order, each to what those before it left unexplained. The model is a table of ``level``, such
+as 'hour_of_week=17', and ``effect``, the logarithm of its factor.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailhouse.frames import small_frame, stack
+from hailhouse.frames import stack
 from hailhouse.functions.clock import LONGEST_RIDE, SHORTEST_RIDE
-from hailhouse.models.features import describe, vectorize
+from hailhouse.operators.joins import fits_broadcast, join_lookup
 from hailhouse.operators.quality import HAS_DISTANCE
 from hailhouse.operators.routes import timed_rides
 from hailhouse.schemas import ROUTE
+from hailhouse.sources.scratch import checkpoint
+
+# A factor is named by the columns that it depends on. Each group takes one pass over the rides.
+Factor = tuple[str, ...]
+_TRIP_FACTORS = (("taxi_type",), ("distance_band",), ("hour_of_week",))
+_PLACE_FACTORS = (ROUTE[:1], ROUTE[1:], ROUTE)
 
-_SLOTS = 512
-_RIDGE = 1e-4
+_USUAL_SECONDS_PER_MILE = 260
+_USUAL_MILES = 2.0
+_MILES_TO_GET_GOING = 0.5
 
-# What is predicted without any training trips. It weighs next to nothing against real ones.
-_PRIOR_SECONDS = 720
-_PRIOR_WEIGHT = 1e-6
+# A level is fitted as if it had this many more rides without any effect, so rare ones get little.
+_PRIOR_RIDES = 5
 
 
 def measured_rides(trips: DataFrame) -> DataFrame:
@@ -29,35 +40,62 @@ def measured_rides(trips: DataFrame) -> DataFrame:
 
 
 def train_duration_model(rides: DataFrame, path: str) -> None:
-    """Fit the logarithm of ``seconds`` and save the model to a new folder.
+    """Fit the model to the rides' ``seconds`` and save it to a new folder.
 
-    Distance, rush hours and slow zones multiply a duration, so their effects add up in its
-    logarithm. The normal equations need a single pass over the rides and no shuffle of them.
+    Only sums per combination of levels are shuffled, never the rides.
     """
-    prior = small_frame(
-        rides.sparkSession, [(_PRIOR_SECONDS, _PRIOR_WEIGHT)], "seconds bigint, weight double"
-    )
-    examples = _with_features(stack([rides.withColumn("weight", F.lit(1.0)), prior]))
-    regression = LinearRegression(
-        solver="normal", regParam=_RIDGE, standardization=False, weightCol="weight"
-    )
-    regression.fit(examples.select("features", F.log("seconds").alias("label"), "weight")).save(path)
+    rides = _with_usual_duration(rides)
+    by_trip = checkpoint(_fit(rides, _TRIP_FACTORS))
+    by_place = _fit(_apply(rides, by_trip, _TRIP_FACTORS), _PLACE_FACTORS)
+    stack([by_trip, by_place]).write.parquet(path)
 
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_seconds`` from a saved model, kept within the believable durations."""
-    predicted = LinearRegressionModel.load(path).transform(_with_features(trips))
-    bounded = F.least(F.col("prediction"), F.lit(math.log(LONGEST_RIDE)))
-    seconds = F.greatest(F.exp(bounded), F.lit(float(SHORTEST_RIDE)))
+    """Add ``predicted_seconds`` from a saved model. Missing and unseen levels have no effect."""
+    model = trips.sparkSession.read.schema("level string, effect double").parquet(path)
+    predicted = _apply(_with_usual_duration(trips), model, _TRIP_FACTORS + _PLACE_FACTORS)
+    seconds = F.expr(f"least(greatest(exp(log_seconds), {SHORTEST_RIDE}), {LONGEST_RIDE})")
     return predicted.select(*trips.columns, seconds.alias("predicted_seconds"))
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    described = describe(trips).selectExpr(
+def _with_usual_duration(trips: DataFrame) -> DataFrame:
+    """Add the factors' columns, and ``log_seconds``: the prediction before any factor."""
+    log_miles = f"ln(if({HAS_DISTANCE}, trip_distance, {_USUAL_MILES}) + {_MILES_TO_GET_GOING})"
+    return trips.selectExpr(
         "*",
-        "coalesce(log_miles, 1D) AS length",
-        "coalesce(sqrt(log_miles), 1D) AS length_root",
-        "hour + if(is_weekend, 24, 0) AS hour_of_week",
+        f"floor({log_miles} * 4) AS distance_band",
+        "hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0) AS hour_of_week",
+        f"{log_miles} + ln({_USUAL_SECONDS_PER_MILE}) AS log_seconds",
     )
-    categories = ["taxi_type", "hour_of_week", *ROUTE]
-    return vectorize(described, ["length", "length_root"], categories, _SLOTS)
+
+
+def _fit(rides: DataFrame, factors: Sequence[Factor]) -> DataFrame:
+    """The effect of each level: the mean error that is left of its rides' predictions."""
+    columns = dict.fromkeys(column for factor in factors for column in factor)
+    cells = rides.groupBy(*columns).agg(
+        F.count("*").alias("rides"), F.expr("sum(ln(seconds) - log_seconds) AS error")
+    )
+    fitted = []
+    for number, factor in enumerate(factors):
+        level, name = Window.partitionBy(*factor), f"effect_{number}"
+        mean = F.sum("error").over(level) / (F.sum("rides").over(level) + _PRIOR_RIDES)
+        cells = cells.withColumn(name, F.when(_level(factor).isNotNull(), mean).otherwise(0))
+        cells = cells.withColumn("error", F.expr(f"error - rides * {name}"))
+        fitted.append(F.struct(_level(factor).alias("level"), F.col(name).alias("effect")))
+    return cells.select(F.inline(F.array(*fitted))).dropna().dropDuplicates(["level"])
+
+
+def _apply(trips: DataFrame, model: DataFrame, factors: Sequence[Factor]) -> DataFrame:
+    small = fits_broadcast(model)
+    for factor in factors:
+        trips = (
+            join_lookup(trips.withColumn("level", _level(factor)), model, ["level"], small=small)
+            .withColumn("log_seconds", F.expr("log_seconds + coalesce(effect, 0)"))
+            .drop("level", "effect")
+        )
+    return trips
+
+
+def _level(factor: Factor) -> Column:
+    """A trip's level of a factor; null if it lacks one of the factor's columns."""
+    return F.expr(" || ',' || ".join(f"'{column}=' || STRING({column})" for column in factor))

@@ -5,19 +5,21 @@ Amounts are never used: only card tips are recorded, so they would give the answ
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.frames import small_frame, stack
-from hailhouse.models.features import describe, vectorize
+from hailhouse.operators.quality import HAS_DISTANCE
 from hailhouse.sources.scratch import checkpoint
 
 CARD, CASH = 1, 2
 
-_NUMBERS = ("length",)
 _CATEGORIES = ("taxi_type", "hour", "is_weekend", "pickup_location_id", "distance_band")
+_INPUTS = ("length", *_CATEGORIES)
 _SLOTS = 4096
 _RIDGE = 2e-4
 _MAX_ITERATIONS = 30
@@ -35,33 +37,37 @@ def train_payment_model(trips: DataFrame, path: str) -> None:
 
     Trips that look alike become one weighted example, so the trips are read once and the
     solver's passes cost the same for any number of them. One example of each outcome is added,
-    which makes a model without data say one half.
+    which makes a model without data say one half. Inputs are hashed into the feature vector,
+    which needs no pass to learn the categories and takes null and unseen ones.
     """
     alike = (
         _with_inputs(trips.where("is_card IS NOT NULL"))
-        .groupBy(*_NUMBERS, *_CATEGORIES, F.col("is_card").cast("double").alias("label"))
+        .groupBy(*_INPUTS, F.col("is_card").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    prior = small_frame(
-        trips.sparkSession, [(0.0, 0.0, 1), (1.0, 0.0, 1)], "label double, length double, weight bigint"
+    prior = small_frame(trips.sparkSession, [(0.0, 1), (1.0, 1)], "label double, weight bigint")
+    hasher = FeatureHasher(
+        inputCols=_INPUTS, categoricalCols=_CATEGORIES, numFeatures=_SLOTS, outputCol="features"
     )
-    examples = vectorize(stack([alike, prior]), _NUMBERS, _CATEGORIES, _SLOTS)
+    examples = hasher.transform(stack([alike, prior])).select("features", "label", "weight")
     regression = LogisticRegression(
         regParam=_RIDGE, standardization=False, maxIter=_MAX_ITERATIONS, weightCol="weight"
     )
-    regression.fit(checkpoint(examples.select("features", "label", "weight"))).save(path)
+    PipelineModel([hasher, regression.fit(checkpoint(examples))]).save(path)
 
 
 def predict_card_probability(trips: DataFrame, path: str) -> DataFrame:
     """Add ``card_probability`` from a saved model. It is never null, whatever a trip lacks."""
-    examples = vectorize(_with_inputs(trips), _NUMBERS, _CATEGORIES, _SLOTS)
-    predicted = LogisticRegressionModel.load(path).transform(examples)
-    return predicted.select(*trips.columns, vector_to_array("probability")[1].alias("card_probability"))
+    predicted = PipelineModel.load(path).transform(_with_inputs(trips))
+    card = vector_to_array("probability")[1]
+    return predicted.select(*trips.columns, card.alias("card_probability"))
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
-    return (
-        describe(trips)
-        .selectExpr("*", "coalesce(INT(log_miles * 3), -1) AS distance_band")
-        .selectExpr("*", "if(distance_band < 0, 0D, distance_band / 3 - 1) AS length")
-    )
+    """``distance_band`` is -1 for an absurd distance; ``length`` lets rare bands follow a trend."""
+    return trips.selectExpr(
+        "*",
+        "hour(pickup_datetime) AS hour",
+        "weekday(pickup_datetime) >= 5 AS is_weekend",
+        f"if({HAS_DISTANCE}, INT(log1p(trip_distance) * 3), -1) AS distance_band",
+    ).selectExpr("*", "if(distance_band < 0, 0D, distance_band / 3 - 1) AS length")

@@ -40,6 +40,11 @@ def files_in(rows: DataFrame) -> list[Month]:
     return [Month(*row) for row in rows.select(*FILE_COLUMNS).distinct().collect()]
 
 
+def month_columns(time: Column | str) -> dict[str, Column]:
+    """The partition columns ``year`` and ``month`` of a time or date."""
+    return {"year": F.year(time), "month": F.month(time)}
+
+
 def month_number(year: str = "year", month: str = "month") -> Column:
     """A running number of the month, so that months can be subtracted."""
     return F.col(year) * 12 + F.col(month)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.frames import stack
 from hailhouse.operators.joins import join_lookup
-from hailhouse.schemas import FILE_COLUMNS
+from hailhouse.schemas import FILE_COLUMNS, TRIP_KEY
 
 
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -21,9 +21,7 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("change"), "*") for name, rows in sides.items())
 
 
-def record_history(
-    versions: DataFrame, keys: Sequence[str], value: str, latest: int
-) -> DataFrame:
+def record_history(versions: DataFrame, keys: Sequence[str], value: str, latest: int) -> DataFrame:
     """Each 'insert', 'update' and 'delete' of a record, with its old and new value.
 
     ``versions`` holds the rows of consecutive versions up to ``latest``, numbered in the column
@@ -47,16 +45,45 @@ def record_history(
     return steps.select(*keys, "version", change.alias("change"), old, new).dropna(subset="change")
 
 
-def upsert(
+def untouched_by(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], small: bool | None = None
 ) -> DataFrame:
-    """All changed rows of a key take the place of all its stored rows; nulls match nulls.
+    """The stored rows that an upsert keeps: those whose key no change has. Nulls match nulls.
 
     ``small`` says whether the changed keys fit a broadcast, if that has been measured already.
     """
     changed_keys = changes.select(*keys).distinct()
-    kept = join_lookup(stored, changed_keys, keys, "anti", nulls_match=True, small=small)
-    return kept.unionByName(changes)
+    return join_lookup(stored, changed_keys, keys, "anti", nulls_match=True, small=small)
+
+
+def edition_changes(first: DataFrame, reissued: DataFrame) -> DataFrame:
+    """Per monthly file, how many trips a new edition leaves unchanged, corrects, drops and adds.
+
+    Equal rows are paired off first. What is left under one trip key pairs off as corrections.
+    Only counts are compared, so copies of a row never meet each other in a join.
+    """
+    editions = [
+        first.selectExpr("*", "1 AS old", "0 AS new"),
+        reissued.selectExpr("*", "0 AS old", "1 AS new"),
+    ]
+    sizes = [F.sum("old").alias("old"), F.sum("new").alias("new")]
+    paired = F.least("old", "new")
+    return (
+        stack(editions)
+        .groupBy(*first.columns)
+        .agg(*sizes)
+        .groupBy(*FILE_COLUMNS, *TRIP_KEY)
+        .agg(*sizes, F.sum(paired).alias("unchanged"))
+        .groupBy(*FILE_COLUMNS)
+        .agg(
+            F.sum("old").alias("rows_before"),
+            F.sum("new").alias("rows_after"),
+            F.sum("unchanged").alias("unchanged"),
+            F.sum(paired - F.col("unchanged")).alias("corrected"),
+            F.sum(F.col("old") - paired).alias("dropped"),
+            F.sum(F.col("new") - paired).alias("added"),
+        )
+    )
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailhouse.frames import stack
+from hailhouse.frames import small_frame, stack
 from hailhouse.functions.conversions import convert
-from hailhouse.schemas import MONTH_COLUMNS, TripDataset, trip_dataset
+from hailhouse.months import month_columns
+from hailhouse.schemas import FILE_COLUMNS, TripDataset, ddl, trip_dataset
 
 # The columns whose source type or text form has been seen to vary.
 WATCHED_COLUMNS = (
@@ -40,17 +41,29 @@ def to_trusted(raw: DataFrame, dataset: str, keep: Iterable[str] = ()) -> DataFr
             continue
         name, from_type = found[column]
         values[column] = name if from_type == to_type else convert(F.col(name), from_type, to_type)
-    pickup = values["pickup_datetime"]
-    values |= {"year": F.year(pickup), "month": F.month(pickup)} | {name: name for name in keep}
+    values |= month_columns(values["pickup_datetime"]) | {name: name for name in keep}
     return raw.select(*values.values()).toDF(*values)
 
 
+def trusted_rows(spark: SparkSession, layouts: Sequence[DataFrame], dataset: str) -> DataFrame:
+    """Source rows of any number of layouts as one table of trusted rows with their file."""
+    if not layouts:
+        columns = {**trip_dataset(dataset).source_columns, **FILE_COLUMNS}
+        layouts = [small_frame(spark, [], ddl(columns))]
+    return stack(to_trusted(rows, dataset, FILE_COLUMNS) for rows in layouts)
+
+
 def with_trusted_names(raw: DataFrame, dataset: str) -> DataFrame:
     """Source rows renamed but not converted, for work that must tell code 1 from code 1.5."""
     found = _source_columns(raw, trip_dataset(dataset))
     renamed = raw.withColumnsRenamed({name: column for column, (name, _) in found.items()})
-    parts = (F.year("pickup_datetime"), F.month("pickup_datetime"))
-    return renamed.withColumns(dict(zip(MONTH_COLUMNS, parts)))
+    return renamed.withColumns(month_columns("pickup_datetime"))
+
+
+def absent_columns(raw: DataFrame, dataset: str) -> set[str]:
+    """The trusted columns that source rows have no column for."""
+    spec = trip_dataset(dataset)
+    return set(spec.columns) - set(_source_columns(raw, spec))
 
 
 def combine_trips(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailhouse.functions.clock import day_start, ends_within_a_day, hour_start, pickup_date
@@ -135,13 +135,14 @@ def peak_under_way(trips: DataFrame) -> DataFrame:
     start, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
     midnight = day_start(end)
 
-    def event(at, change: int, is_pickup: bool):
-        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(is_pickup).alias("is_pickup"))
+    def event(at: Column, change: int, is_pickup: bool = False) -> Column:
+        fields = {"at": at, "change": F.lit(change), "is_pickup": F.lit(is_pickup)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     events = F.array(
-        event(start, 1, True),
-        event(end, -1, False),
-        event(F.when(midnight > start, midnight), 1, False),
+        event(start, 1, is_pickup=True),
+        event(end, -1),
+        event(F.when(midnight > start, midnight), 1),
     )
     instants = (
         trips.where(ends_within_a_day())

@@ -1,59 +1,83 @@
 """Arranging rows over tasks so that a table partitioned by month gets well-sized files.
 
-Written as they are read, rows would give one file per task and month, and late rows make
-every task touch many months. Gathered by month alone, a large month would fall to one task.
+Nearly all trips of a monthly file were picked up in that month, so the tasks that read them can
+write them too. The few late trips and wrong clocks would make every task leave a tiny file in
+many other months. Only these strays are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.months import month_number
+from hailhouse.frames import stack
+from hailhouse.months import Month, in_months
 from hailhouse.operators.numbering import number_rows
 from hailhouse.schemas import MONTH_COLUMNS
 
-TARGET_FILE_BYTES = 250 * 1024 * 1024
+_MIB = 1024 * 1024
+TARGET_FILE_BYTES = 250 * _MIB
 
-_SMALL_LOAD_TASKS = 16
-_SLICES_PER_TASK = 64
-_NO_MONTH = -(2**31) + 1
+# Less Parquet than this is cheaper to shuffle whole than to scan twice.
+SMALL_INPUT_BYTES = 24 * _MIB
+_SMALL_INPUT_TASKS = 16
+_SMALLEST_PIECE_BYTES = 4 * _MIB
 
+_ON_TIME = "year <=> file_year AND month <=> file_month"
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """For rows of unknown size: adaptive execution merges small months and splits large ones."""
+
+def by_month(rows: DataFrame, input_bytes: float = math.inf) -> DataFrame:
+    """Shuffle rows by month. Adaptive execution merges small months and splits large ones.
+
+    It would leave all files of a small load to one task, so that gets a fixed number of tasks.
+    """
+    if input_bytes < SMALL_INPUT_BYTES:
+        return rows.repartition(_SMALL_INPUT_TASKS, *MONTH_COLUMNS)
     return rows.hint("rebalance", *MONTH_COLUMNS)
 
 
+def gather_strays(trips: DataFrame, input_bytes: float = math.inf) -> DataFrame:
+    """Leave the trips of their file's own month where they are read, and shuffle the others.
+
+    The trips must come straight from a scan, with ``file_year`` and ``file_month``.
+    """
+    if input_bytes < SMALL_INPUT_BYTES:
+        return by_month(trips, input_bytes)
+    return stack([trips.where(_ON_TIME), by_month(trips.where(f"NOT ({_ON_TIME})"))])
+
+
 def sized_by_bytes(
-    trips: DataFrame, input_bytes: int, target_bytes: int = TARGET_FILE_BYTES
+    read: Callable[[Sequence[Month]], DataFrame],
+    sizes: Mapping[Month, int],
+    target_bytes: float = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """One task for each output file of about ``target_bytes``.
+    """Monthly inputs of known ``sizes``, with one task, and so one file, per ``target_bytes``.
 
-    A month is taken to need its share of ``input_bytes``, the size of the Parquet files that
-    the trips are read from.
+    ``read`` scans some of the inputs. Each large one is scanned on its own, so that no task
+    mixes two months. Its strays are shuffled, together with all rows of the small inputs.
+    """
+    small = [month for month, size in sizes.items() if size < min(SMALL_INPUT_BYTES, target_bytes)]
+    if len(small) == len(sizes):
+        return by_month(read(small), sum(sizes.values()))
+    in_place, shuffled = [], [read(small)]
+    for month in sizes:
+        if month not in small:
+            rows, is_own = read([month]), in_months([month])
+            in_place.append(rows.where(is_own).coalesce(math.ceil(sizes[month] / target_bytes)))
+            shuffled.append(rows.where(~is_own))
+    return stack([*in_place, by_month(stack(shuffled))])
+
+
+def balanced_target(sizes: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> float:
+    """The target, lowered if need be so that a load does not wait for its one outsized input.
+
+    Only an input of more than twice the mean size is cut into more files than the target asks.
     """
-    if input_bytes <= target_bytes:
-        return trips.repartition(_SMALL_LOAD_TASKS, *MONTH_COLUMNS)
-    month = F.coalesce(month_number(), F.lit(_NO_MONTH))
-    counts = dict(trips.groupBy(month).count().collect())
-    if not counts:
-        return trips
-    files_per_row = input_bytes / target_bytes / sum(counts.values())
-    entries, n_tasks = [], 0
-    # A map literal is searched from the front, so the largest months go first.
-    for number in sorted(counts, key=counts.get, reverse=True):
-        n_files = math.ceil(counts[number] * files_per_row)
-        entries.append(f"{number}, named_struct('first', {n_tasks}, 'count', {n_files})")
-        n_tasks += n_files
-    tasks = F.expr(f"map({', '.join(entries)})")[month]
-    # Each reading task deals its rows out in a few slices. That evens the files out, spreads
-    # copies of one row, keeps shuffle blocks large, and repeats itself when a task is retried.
-    piece = F.xxhash64(F.spark_partition_id(), F.pmod(F.hash("pickup_datetime"), _SLICES_PER_TASK))
-    task = tasks["first"] + F.pmod(piece, tasks["count"])
-    return trips.repartitionById(n_tasks, task.cast("int"))
+    mean_bytes = sum(sizes) / max(len(sizes), 1)
+    return min(target_bytes, max(2 * mean_bytes, _SMALLEST_PIECE_BYTES))
 
 
 def sized_by_rows(rows: DataFrame, n_rows: int, max_file_rows: int) -> DataFrame:

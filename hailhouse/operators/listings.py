@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from hailhouse.operators.layout import TARGET_FILE_BYTES
 from hailhouse.schemas import DATASETS, TRIP_DATASETS, ZONE_LOOKUP
 from hailhouse.sources.monthly_table import NULL_PARTITION
-from hailhouse.sources.object_keys import RAW_FOLDER, RAW_TRIPS, RAW_ZONE_KEY, SOURCE_TRIPS, MonthlyKeys
+from hailhouse.sources.object_keys import (
+    RAW_FOLDER,
+    RAW_TRIPS,
+    RAW_ZONE_KEY,
+    SOURCE_TRIPS,
+    MonthlyKeys,
+)
 
 # The arguments of an ingest run: their defaults and how they must be written.
 DEFAULT_YEAR = "2020"
@@ -59,6 +65,7 @@ def expand_requests(requests: DataFrame) -> DataFrame:
         .withColumn("file_month", months)
         .select(
             "request_id",
+            "dataset",
             F.when(has_months, F.col("year")).alias("file_year"),
             "file_month",
             key(SOURCE_TRIPS).alias("source_key"),

@@ -1,14 +1,17 @@
-"""Reports on what arrives in each monthly file. Trips carry ``file_year`` and ``file_month``."""
+"""Reports on the quality of the trips. Those per file need ``file_year`` and ``file_month``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailhouse.frames import small_frame
 from hailhouse.functions.clock import ends_within_a_day
-from hailhouse.months import month_number
+from hailhouse.months import Month, in_files, month_number
 from hailhouse.operators.demand import with_zones
-from hailhouse.schemas import FILE_COLUMNS
+from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, TAXI_TYPES, TRIP_KEY, ddl
 
 # The largest believable distance in miles, metered fare and bill.
 MAX_MILES = 100
@@ -50,3 +53,51 @@ def fault_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
             F.count_if(~F.greatest(*faults)).alias("n_clean"),
         )
     )
+
+
+def file_volumes(trips: DataFrame, files: Sequence[Month]) -> DataFrame:
+    """The rows in each of the expected files, beside the mean of the three files before it.
+
+    ``status`` is 'missing', 'low' under half of that mean, 'high' above twice it, or 'usual'.
+    A missing file does not count towards the mean.
+    """
+    file = ("taxi_type", *FILE_COLUMNS)
+    expected = small_frame(
+        trips.sparkSession,
+        [(taxi_type, *month) for taxi_type in TAXI_TYPES for month in files],
+        ddl({"taxi_type": "string", **FILE_COLUMNS}),
+    )
+    counts = trips.where(in_files(files)).groupBy(*file).agg(F.count("*").alias("n_rows"))
+    before = Window.partitionBy("taxi_type").orderBy(*FILE_COLUMNS).rowsBetween(-3, -1)
+    status = (
+        F.when(F.isnull("n_rows"), "missing")
+        .when(F.expr("n_rows < usual_rows / 2"), "low")
+        .when(F.expr("n_rows > usual_rows * 2"), "high")
+        .otherwise("usual")
+    )
+    return (
+        expected.join(counts, list(file), "left")
+        .withColumn("usual_rows", F.avg("n_rows").over(before))
+        .withColumn("status", status)
+        .fillna(0, "n_rows")
+    )
+
+
+def net_of_reversals(trips: DataFrame) -> DataFrame:
+    """Per taxi type and month, the trips that are left once refunded ones are taken out.
+
+    A reversal repeats a trip with its total negated, so the marts count such a trip twice. Here
+    it is no trip itself and cancels one charge with the same key and amount, if there is one.
+    """
+    month = ("taxi_type", *MONTH_COLUMNS)
+    return (
+        trips.groupBy(*month, *TRIP_KEY, F.abs("total_amount"))
+        .agg(F.count("*").alias("n_rows"), F.expr("count_if(total_amount < 0) AS reversals"))
+        .groupBy(*month)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("reversals").alias("reversals"),
+            F.expr("sum(least(reversals, n_rows - reversals)) AS cancelled"),
+        )
+        .withColumn("net_trips", F.expr("n_rows - reversals - cancelled"))
+    )

@@ -79,14 +79,14 @@ def fastest_chains(links: DataFrame) -> DataFrame:
     )
     # Staying in place costs nothing, which carries every known chain through the same join.
     stays = (
-        links.select("target")
+        links.selectExpr("target AS origin", "target", "0L AS price")
         .distinct()
-        .selectExpr("target AS origin", "target", "0L AS price", "explode(array(true, false)) AS open")
+        .selectExpr("*", "explode(array(true, false)) AS open")
     )
     moves = _for_repeated_joins(stack([links.selectExpr("*", "true AS open"), stays]))
     n_tasks = links.sparkSession.sparkContext.defaultParallelism
 
-    chains = links.selectExpr("origin AS start", "target AS node", "price AS cost", "true AS improved")
+    chains = links.toDF("start", "node", "cost").withColumn("improved", F.lit(True))
     while not chains.where("improved").isEmpty():
         chains = chains.repartition(n_tasks, "start")
         for _ in range(_CHAIN_STEPS_PER_PASS):
@@ -116,7 +116,7 @@ def _walk_moves(routes: DataFrame, ids: DataFrame, n_zones: int, follow: float)
     sometimes keeps the cab, or a city without trips would swing to and fro for ever.
     """
     departures = F.sum("trips").over(Window.partitionBy("origin"))
-    rides = routes.select("origin", "target", (follow * F.col("trips") / departures).alias("probability"))
+    rides = routes.withColumn("probability", follow * F.col("trips") / departures).drop("trips")
     has_trips = routes.selectExpr("origin", "true AS has_trips").distinct()
     leaving = ids.toDF("origin").join(has_trips, "origin", "left")
     waiting = ids.sparkSession.range(1, numPartitions=1)

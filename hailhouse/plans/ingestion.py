@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.frames import side_by_side, small_frame, stack
-from hailhouse.jobs.ingest import Landing, ingest, ingest_months, requested_months
+from hailhouse.jobs.ingest import Landing, ingest, ingest_months, ingest_requested, requested_months
 from hailhouse.lake import Lake
 from hailhouse.operators import listings
 from hailhouse.operators.zones import delivery_dates
@@ -43,6 +43,14 @@ def ingest_skip_landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_landed_rows(lake, landings).drop("dataset", "raw_key")
 
 
+def ingest_requested_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the operators' ingest requests; each requested trip file's status and rows."""
+    lake, requests = Lake.scratch(spark), inputs.table(spark, data_dir, "ingest_requests")
+    trip_requests = requests.where(F.col("dataset") != ZONE_LOOKUP)
+    landings = ingest_requested(lake, inputs.archive(spark, data_dir), trip_requests)
+    return _with_landed_rows(lake, landings)
+
+
 def ingest_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each delivery of the zone file in turn; the lines of the one that landed, the first."""
     lake, lines = Lake.scratch(spark), inputs.table(spark, data_dir, "zone_csv_lines")
@@ -55,7 +63,8 @@ def ingest_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_month_range_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source and raw key of every file that an ingest request asks for, or its error."""
-    return listings.expand_requests(inputs.table(spark, data_dir, "ingest_requests"))
+    requests = inputs.table(spark, data_dir, "ingest_requests")
+    return listings.expand_requests(requests).drop("dataset")
 
 
 def landing_new_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.frames import side_by_side, small_frame
 from hailhouse.functions.clock import picked_up_in
 from hailhouse.jobs.ingest import ingest_available
 from hailhouse.lake import Lake
+from hailhouse.months import files_through
 from hailhouse.operators.conform import combine_trips, to_trusted, with_trusted_names
-from hailhouse.operators.layout import sized_by_bytes
+from hailhouse.operators.layout import gather_strays
 from hailhouse.schemas import DEFAULT_YEARS, FILE_COLUMNS, TRIP_DATASETS, YELLOW
 from hailhouse.sources.feeds import Archive
 from hailhouse.sources.storage import Storage
@@ -78,6 +79,11 @@ def zone_delivery(lines: DataFrame, day: date, ensure_header: bool = False) -> D
     return delivery.unionByName(blank).groupBy("line_no").agg(F.max("line").alias("line"))
 
 
+def deliveries(source: Archive) -> list[Archive]:
+    """A source as it stood in mid-2019, at the end of 2019 and as it stands now."""
+    return [source.holding(files_through(2019, 6)), source.holding(files_through(2019, 12)), source]
+
+
 def landed_lake(spark: SparkSession, source: Archive) -> Lake:
     """A scratch lake whose raw zone holds all trip files of the source."""
     lake = Lake.scratch(spark)
@@ -91,16 +97,22 @@ def land(lake: Lake, source: Archive) -> None:
 
 
 def trusted_lake(spark: SparkSession, data_dir: str, *datasets: str) -> Lake:
-    """A scratch lake with the given trusted trip tables, or both, written from the source tables."""
+    """A scratch lake with the given trusted trip tables, or both, written from the source."""
     lake = Lake.scratch(spark)
+    append_trusted(lake, data_dir, *datasets)
+    return lake
+
+
+def append_trusted(lake: Lake, data_dir: str, *datasets: str, files: Column | None = None) -> None:
+    """Add the source's files, all or those that meet a condition, straight to trusted tables."""
 
     def load(dataset: str) -> None:
         path = _path(data_dir, f"{dataset}_trips")
-        rows = to_trusted(spark.read.parquet(path), dataset)
-        lake.trip_table(dataset).append(sized_by_bytes(rows, Storage(spark, path).size(path)))
+        rows = to_trusted(lake.spark.read.parquet(path), dataset, FILE_COLUMNS)
+        chosen = rows if files is None else rows.where(files)
+        lake.trip_table(dataset).append(gather_strays(chosen, Storage(lake.spark, path).size(path)))
 
-    side_by_side(spark, load, datasets or TRIP_DATASETS)
-    return lake
+    side_by_side(lake.spark, load, datasets or TRIP_DATASETS)
 
 
 def _combined(

@@ -6,23 +6,21 @@ from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailhouse.frames import side_by_side, stack
+from hailhouse.frames import stack
 from hailhouse.jobs.reconciliation import reconcile
 from hailhouse.jobs.refined import build_marts, publish_marts, publish_summary
 from hailhouse.jobs.registration import register_marts, register_trusted
 from hailhouse.jobs.runs import run_lake
-from hailhouse.jobs.trusted import read_trips
 from hailhouse.jobs.zones import store_zones
 from hailhouse.lake import Lake
 from hailhouse.months import files_through
-from hailhouse.operators.layout import by_month
 from hailhouse.operators.marts import PASSENGER_MART, SPAN_MART, TOTAL_COLUMNS
 from hailhouse.operators.zones import delivery_dates
 from hailhouse.plans import inputs
-from hailhouse.schemas import DEFAULT_YEARS, MONTH_COLUMNS, TRIP_DATASETS
+from hailhouse.schemas import DEFAULT_YEARS, MONTH_COLUMNS
 from hailhouse.sources.catalog import TableName
 
 LOAD_DATE = date(2021, 1, 15)
@@ -46,19 +44,11 @@ def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_trusted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month of the trusted catalog tables, including months written after registration."""
-    lake, source = Lake.scratch(spark), inputs.archive(spark, data_dir)
-
-    def append(files: Column) -> None:
-        def load(dataset: str) -> None:
-            trips = read_trips(lake, source.holding(files), dataset)
-            lake.trip_table(dataset).append(by_month(trips))
-
-        side_by_side(spark, load, TRIP_DATASETS)
-
-    append(files_through(2019))
+    lake = Lake.scratch(spark)
+    inputs.append_trusted(lake, data_dir, files=files_through(2019))
     store_zones(lake, inputs.zones(spark, data_dir), LOAD_DATE)
     register_trusted(lake)
-    append(~files_through(2019))
+    inputs.append_trusted(lake, data_dir, files=~files_through(2019))
     tables = stack(
         spark.table(str(name)).select(F.lit(name.table).alias("table_name"), *MONTH_COLUMNS)
         for name in register_trusted(lake)
@@ -67,7 +57,7 @@ def catalog_trusted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_refined_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each span's share of its type's trips, from catalog tables that followed a new publication."""
+    """Each span's share of its type's trips, from catalog tables that follow a new publication."""
     lake, trips = Lake.scratch(spark), inputs.trips(spark, data_dir)
     publish_marts(lake, publish_summary(lake, trips.where(files_through(2019))))
     tables = {name.table: str(name) for name in register_marts(lake)}
@@ -75,7 +65,8 @@ def catalog_refined_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         spark.table(tables[SPAN_MART])
         .join(spark.table(tables[PASSENGER_MART]), "taxi_type")
-        .selectExpr("taxi_type", "span", "total", "total_passenger", "total / total_passenger AS share")
+        .select("taxi_type", "span", "total", "total_passenger")
+        .withColumn("share", F.col("total") / F.col("total_passenger"))
     )
 
 

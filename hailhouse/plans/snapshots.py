@@ -11,7 +11,14 @@ from hailhouse.lake import Lake
 from hailhouse.months import files_in, files_through, in_files
 from hailhouse.operators.changes import diff, record_history
 from hailhouse.operators.conform import combine_trips, to_trusted
-from hailhouse.operators.marts import MARTS, MONTH_MART, PASSENGER_MART, PAYMENT_MART, SPAN_MART, tally
+from hailhouse.operators.marts import (
+    MARTS,
+    MONTH_MART,
+    PASSENGER_MART,
+    PAYMENT_MART,
+    SPAN_MART,
+    tally,
+)
 from hailhouse.plans import inputs
 from hailhouse.schemas import DEFAULT_YEARS, FILE_COLUMNS, YELLOW
 from hailhouse.sources.versioned_table import VersionedTable
@@ -45,14 +52,14 @@ def snapshot_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_manifest_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month mart as a plain Parquet reader sees it through the manifest, after a replacement."""
+    """The replaced month mart, as a plain Parquet reader sees it through the manifest."""
     trips = inputs.trips(spark, data_dir)
     mart = _publish_in_turn(spark, MONTH_MART, [trips.where(files_through(2019)), trips])
     return spark.read.parquet(*mart.manifest()).selectExpr("*", "_metadata.file_path AS data_file")
 
 
 def snapshot_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see before a publication, when it stops short of its commit, and after a retry."""
+    """What readers see before a publication, when it stops short of its commit, and on a retry."""
     trips = inputs.trips(spark, data_dir)
     mart = _publish_in_turn(spark, PASSENGER_MART, [trips.where(files_through(2019))])
     update = MARTS[PASSENGER_MART](tally(trips))
@@ -70,6 +77,21 @@ def snapshot_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFram
     return stack([before, stopped, seen("retried")])
 
 
+def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the passenger mart after its second publication has been taken back."""
+    trips = inputs.trips(spark, data_dir)
+    mart = _publish_in_turn(spark, PASSENGER_MART, [trips.where(files_through(2019)), trips])
+    mart.restore(0)
+    return stack(
+        mart.rows_of(version).select(
+            F.lit(version.number).alias("version"),
+            F.lit(version.notes.get("restored_from")).cast("int").alias("restored_from"),
+            "*",
+        )
+        for version in mart.history()
+    )
+
+
 def snapshot_concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs, one for each year, replace the span mart at once; what the versions hold.
 
@@ -84,7 +106,7 @@ def snapshot_concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame
         mart.publish(rows, {"run": f"pickups_{year}"})
 
     side_by_side(spark, run, DEFAULT_YEARS)
-    runs = [mart.version(number).notes["run"] for number in mart.numbers()]
+    runs = [version.notes["run"] for version in mart.history()]
     commits = small_frame(
         spark,
         [(number, name, runs.count(name), len(runs)) for number, name in enumerate(runs)],
@@ -94,8 +116,8 @@ def snapshot_concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _publish_in_turn(spark: SparkSession, name: str, states: list[DataFrame]) -> VersionedTable:
-    """A new mart with one version for each state of the trips, written at once, committed in order."""
+    """A new mart with a version for each state of the trips, all written at the same time."""
     mart = Lake.scratch(spark).mart(name)
-    for draft in side_by_side(spark, lambda trips: mart.write_draft(MARTS[name](tally(trips))), states):
+    for draft in side_by_side(spark, mart.write_draft, [MARTS[name](tally(s)) for s in states]):
         mart.commit(draft)
     return mart

@@ -1,35 +1,13 @@
-WITH checked AS (
-    SELECT
-        request_id,
-        dataset,
-        coalesce(year_data, '2020') AS year_text,
-        coalesce(month_interval, '1-2') AS months,
-        TRY_CAST(split_part(months, '-', 1) AS INTEGER) AS first_month,
-        TRY_CAST(split_part(months, '-', 2) AS INTEGER) AS last_month,
-        CASE
-            WHEN dataset NOT IN ('green', 'yellow') THEN 'bad_dataset'
-            WHEN NOT regexp_full_match(year_text, '[0-9]{4}') THEN 'bad_year'
-            WHEN NOT regexp_full_match(months, '[0-9]{1,2}-[0-9]{1,2}') THEN 'bad_interval'
-            WHEN first_month < 1 OR first_month > last_month OR last_month > 12 THEN 'bad_interval'
-        END AS error
-    FROM ingest_requests
-    WHERE dataset <> 'zone_lookup'
-),
-expanded AS (
-    SELECT *, unnest(range(first_month, last_month + 1))::INTEGER AS file_month
-    FROM checked
-    WHERE error IS NULL
-)
 SELECT
     request_id,
-    TRY_CAST(year_text AS INTEGER) AS file_year,
+    file_year,
     file_month,
     printf('trip data/%s_tripdata_%s-%02d.parquet', dataset, year_text, file_month) AS source_key,
-    printf('raw/%s_taxi/trip_%s_%02d.parquet', dataset, year_text, file_month) AS raw_key,
+    raw_key,
     error
-FROM expanded
+FROM requested_files
 UNION ALL BY NAME
-SELECT request_id, error FROM checked WHERE error IS NOT NULL
+SELECT request_id, error FROM checked_requests WHERE error IS NOT NULL
 UNION ALL BY NAME
 SELECT request_id, 'raw/zone_lookup_taxi/zone_lookup.csv' AS raw_key
 FROM ingest_requests

@@ -16,7 +16,6 @@ from hailhouse.frames import side_by_side
 from hailhouse.functions.conversions import sum_cents
 from hailhouse.jobs.refined import read_core_marts
 from hailhouse.lake import Lake
-from hailhouse.months import files_through
 from hailhouse.plans import inputs
 from hailhouse.schemas import GREEN, MONTH_COLUMNS, TRIP_DATASETS, TRIP_KEY, YELLOW
 from hailhouse.sources.feeds import Archive
@@ -78,7 +77,6 @@ def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver(lake: Lake, source: Archive, start: Callable[[], StreamingQuery]) -> None:
-    earlier = [source.holding(files_through(*end)) for end in ((2019, 6), (2019, 12))]
-    for published in (*earlier, source):
+    for published in inputs.deliveries(source):
         inputs.land(lake, published)
         start().awaitTermination()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hailhouse.frames import stack
 from hailhouse.functions.conversions import sum_cents
-from hailhouse.jobs.corrections import restate_files, store_distinct_trips, upsert_trips
+from hailhouse.jobs import corrections
+from hailhouse.jobs.compaction import compact_months
 from hailhouse.jobs.ingest import ingest_months
 from hailhouse.jobs.registration import ALL_TRIPS_VIEW, register_views
 from hailhouse.jobs.trusted import load_trips
@@ -76,15 +77,22 @@ def trusted_restate_reissued_files(spark: SparkSession, data_dir: str) -> DataFr
     table = lake.trip_table(YELLOW.name)
     load_trips(lake, YELLOW.name, "incremental")
     before = checkpoint(rows_per_month(table.read(), "rows_before"))
-    moved = restate_files(lake, inputs.reissues(spark, data_dir), YELLOW.name)
+    moved = corrections.restate_files(lake, inputs.reissues(spark, data_dir), YELLOW.name)
     after = rows_per_month(table.read(), "rows_after", _total_cents())
     return beside_each_other(before, moved, after)
 
 
+def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each republished file leaves unchanged, corrects, drops and adds."""
+    reissues, originals = inputs.reissues(spark, data_dir), inputs.archive(spark, data_dir)
+    report = corrections.compare_editions(Lake.scratch(spark), reissues, YELLOW.name, originals)
+    return report.read()
+
+
 def trusted_upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow trips after reissued ones are merged in by key, with what the merge did to each."""
+    """The yellow trips after reissued ones are merged in by key, each with what the merge did."""
     lake = inputs.trusted_lake(spark, data_dir, YELLOW.name)
-    actions = upsert_trips(lake, inputs.reissues(spark, data_dir), YELLOW.name)
+    actions = corrections.upsert_trips(lake, inputs.reissues(spark, data_dir), YELLOW.name)
     merged = lake.trip_table(YELLOW.name).read()
     return (
         join_lookup(merged, actions, TRIP_KEY, nulls_match=True)
@@ -96,7 +104,7 @@ def trusted_upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFra
 def trusted_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct yellow record with its first file and the number of times it was sent."""
     raw = inputs.table(spark, data_dir, "yellow_trips")
-    table = store_distinct_trips(Lake.scratch(spark), raw, YELLOW.name)
+    table = corrections.store_distinct_trips(Lake.scratch(spark), raw, YELLOW.name)
     return table.read().select(*TRIP_KEY, "total_amount", *FILE_COLUMNS, "copies")
 
 
@@ -112,6 +120,23 @@ def trusted_sized_write(
     return layout.file_sizes(table.read())
 
 
+def trusted_compact_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each green month's files after three loads, and after compaction has merged them."""
+    lake = Lake.scratch(spark)
+    for published in inputs.deliveries(inputs.archive(spark, data_dir, GREEN.name)):
+        inputs.land(lake, published)
+        load_trips(lake, GREEN.name, "incremental")
+
+    def sizes(stage: str) -> DataFrame:
+        return layout.file_sizes(lake.trip_table(GREEN.name).read()).selectExpr(
+            *MONTH_COLUMNS, f"n_rows AS rows_{stage}", f"n_files AS files_{stage}"
+        )
+
+    before = checkpoint(sizes("before"))
+    compact_months(lake, GREEN.name)
+    return beside_each_other(before, sizes("after"))
+
+
 def trusted_pruned_read(
     spark: SparkSession, data_dir: str, first: Month = Month(2019, 12), last: Month = Month(2020, 4)
 ) -> DataFrame:

@@ -9,10 +9,12 @@ from hailhouse.frames import stack
 from hailhouse.jobs.csv_loads import quarantine_lines
 from hailhouse.jobs.registration import register_definitions
 from hailhouse.lake import Lake
+from hailhouse.months import months_of
 from hailhouse.operators import quality, registry
 from hailhouse.operators.conform import conversion_losses
 from hailhouse.operators.csv_trips import header_drift
 from hailhouse.plans import inputs
+from hailhouse.schemas import DEFAULT_YEARS
 
 # The raw trip tables and the dataset of each.
 _RAW_TABLES = {"green_trips": "green", "yellow_trips": "yellow", "yellow_reissues": "yellow"}
@@ -66,3 +68,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implausible trips of each monthly file and vendor, counted by fault."""
     return quality.fault_counts(inputs.all_trips(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+def source_file_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly files of the reporting years, with those that are missing or oddly sized."""
+    files = [month for year in DEFAULT_YEARS for month in months_of(year)]
+    return quality.file_volumes(inputs.all_trips(spark, data_dir), files)
+
+
+def trips_net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows, the reversals among them, and the trips that were not refunded."""
+    return quality.net_of_reversals(inputs.trips(spark, data_dir))

@@ -55,7 +55,8 @@ def trips_by_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips with the borough and name of both their zones, stored by month and read back."""
-    trips = inputs.trips(spark, data_dir).select("taxi_type", *TRIP_KEY, "total_amount", *MONTH_COLUMNS)
+    kept = ("taxi_type", *TRIP_KEY, "total_amount", *MONTH_COLUMNS)
+    trips = inputs.trips(spark, data_dir).select(*kept)
     located = with_zones(trips, inputs.zones(spark, data_dir).drop("service_zone"))
     table = Lake.scratch(spark).monthly_table("refined/trips_with_zones", dict(located.dtypes))
     table.append(by_month(located))

@@ -40,9 +40,9 @@ class PublishedFolder(MonthlyFiles):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(Storage(spark, root), root.rstrip("/"), SOURCE_TRIPS)
 
-    def files(self, dataset: str) -> list[Month]:
+    def listed(self, dataset: str) -> list[Month]:
         self._check_reachable()
-        return super().files(dataset)
+        return super().listed(dataset)
 
     def zone_file(self) -> DataFrame | None:
         self._check_reachable()

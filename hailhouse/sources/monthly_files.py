@@ -4,18 +4,30 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from posixpath import split
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailhouse.frames import side_by_side
 from hailhouse.months import Month
+from hailhouse.schemas import FILE_COLUMNS
 from hailhouse.sources.object_keys import MonthlyKeys
 from hailhouse.sources.storage import Storage
 
 
+class Unit(NamedTuple):
+    """One month's data. ``schema`` is None if only its Parquet footer can tell."""
+
+    file: Month
+    path: str
+    n_bytes: int
+    schema: StructType | None = None
+
+
 class MonthlyFiles:
     """One Parquet file, or one folder of Parquet parts, for each dataset and month."""
 
@@ -27,8 +39,8 @@ class MonthlyFiles:
     def path(self, dataset: str, file: Month) -> str:
         return f"{self.root}/{self.keys.key(dataset, file)}"
 
-    def files(self, dataset: str) -> list[Month]:
-        """The months that have a file, oldest first. Look-alike names are ignored."""
+    def listed(self, dataset: str) -> list[Month]:
+        """The months whose key is taken, oldest first. Look-alike names are ignored."""
         folder, start = split(self.keys.prefix % dataset)
         form = re.compile(rf"{re.escape(start)}(-?\d+){self.keys.separator}(-?\d+)\.parquet")
         found = []
@@ -39,29 +51,41 @@ class MonthlyFiles:
                     found.append(file)
         return sorted(found)
 
-    def size(self, dataset: str, files: Iterable[Month]) -> int:
-        """The bytes in the given files."""
-        return sum(self.storage.size(self.path(dataset, file)) for file in files)
+    def units(self, dataset: str, files: Iterable[Month] | None = None) -> list[Unit]:
+        """Those of the given files, or of all, that are there in full, oldest first."""
+        listed = self.listed(dataset)
+        chosen = listed if files is None else sorted(set(files).intersection(listed))
+        units = (self._unit(file, self.path(dataset, file)) for file in chosen)
+        return [unit for unit in units if unit]
 
-    def trip_files(self, dataset: str, files: Iterable[Month] | None = None) -> list[DataFrame]:
-        """The rows of the given files, or of all, with ``file_year`` and ``file_month`` added.
+    def files(self, dataset: str, among: Iterable[Month] | None = None) -> list[Month]:
+        """The months of ``units``."""
+        return [unit.file for unit in self.units(dataset, among)]
+
+    def read(self, units: Sequence[Unit]) -> list[DataFrame]:
+        """The units' rows, with ``file_year`` and ``file_month`` added.
 
-        Files with the same schema share one scan; each schema gives one DataFrame, because
+        Units with the same schema share one scan; each schema gives one DataFrame, because
         Parquet's schema merging fails on a column that is a number here and text there.
         """
-        present = self.files(dataset)
-        chosen = present if files is None else sorted(set(files).intersection(present))
-        paths = [self.path(dataset, file) for file in chosen]
-        layouts = defaultdict(list)
-        for path, schema in zip(paths, self._schemas(paths)):
-            layouts[schema].append(path)
-        return [
-            self.storage.spark.read.schema(schema)
-            .parquet(*members)
-            .withColumns(self.keys.file_columns())
-            for schema, members in layouts.items()
-        ]
-
-    def _schemas(self, paths: list[str]) -> list[StructType]:
         spark = self.storage.spark
-        return side_by_side(spark, lambda path: spark.read.parquet(path).schema, paths)
+        unknown = [unit.path for unit in units if unit.schema is None]
+        footers = side_by_side(spark, lambda path: spark.read.parquet(path).schema, unknown)
+        schemas = {unit.path: unit.schema for unit in units} | dict(zip(unknown, footers))
+        layouts = defaultdict(list)
+        for unit in units:
+            layouts[schemas[unit.path]].append(unit)
+        return [self._scan(schema, members) for schema, members in layouts.items()]
+
+    def trip_files(self, dataset: str, files: Iterable[Month] | None = None) -> list[DataFrame]:
+        """The rows of the given files, or of all, as ``read`` returns them."""
+        return self.read(self.units(dataset, files))
+
+    def _unit(self, file: Month, path: str) -> Unit | None:
+        return Unit(file, path, self.storage.size(path))
+
+    def _scan(self, schema: StructType, units: Sequence[Unit]) -> DataFrame:
+        rows = self.storage.spark.read.schema(schema).parquet(*(unit.path for unit in units))
+        if len(units) > 1:
+            return rows.withColumns(self.keys.file_columns())
+        return rows.withColumns(dict(zip(FILE_COLUMNS, map(F.lit, units[0].file))))

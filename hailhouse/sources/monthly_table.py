@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from hailhouse.months import Month
-from hailhouse.schemas import MONTH_COLUMNS, Columns, ddl
+from hailhouse.schemas import MONTH_COLUMNS, Columns, ddl, quoted
 from hailhouse.sources.storage import Storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,9 +46,11 @@ class MonthlyTable:
         """Whether a stream's file sink owns the table."""
         return self.storage.exists(f"{self.path}/_spark_metadata")
 
-    def create(self) -> None:
-        """Make the table exist, with no rows if it is new."""
+    def create(self, months: Iterable[Month] = ()) -> None:
+        """Make the table exist, and any given calendar months in it, without adding rows."""
         self.storage.make_folder(self.path)
+        for year, month in months:
+            self.storage.make_folder(f"{self.path}/year={year:d}/month={month:d}")
 
     def months(self) -> list[Month]:
         """The months that were ever written, including those since emptied."""
@@ -58,6 +60,14 @@ class MonthlyTable:
         """The table's rows. Filters on ``year`` and ``month`` skip whole folders."""
         return self._scan(self.columns)
 
+    def read_as_stored(self) -> DataFrame:
+        """The rows with all of ``stored_columns``, for jobs that rewrite or repair the table."""
+        return self._scan(self.stored_columns())
+
+    def stored_columns(self) -> Columns:
+        """The columns that writers must supply. Any others that they bring are left out."""
+        return self.columns
+
     def append(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
         """Add rows in new files and leave the existing files as they are."""
         writer = self._writer(rows, "append")
@@ -75,7 +85,7 @@ class MonthlyTable:
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         for folder, name in old_files.items():
             if self.storage.exists(f"{folder}/{name}"):
-                no_rows = rows.drop(*MONTH_COLUMNS).limit(0)
+                no_rows = rows.select(*self.stored_columns()).drop(*MONTH_COLUMNS).limit(0)
                 no_rows.write.parquet(folder, mode="overwrite", compression="snappy")
 
     def _one_file_each(self, months: Iterable[Month]) -> dict[str, str]:
@@ -94,5 +104,5 @@ class MonthlyTable:
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         if self.is_streamed():
             raise ValueError(f"{self.path} is fed by a stream; readers would not see a batch write")
-        writer = rows.write.format("parquet").option("compression", "snappy")
-        return writer.mode(mode).partitionBy(*MONTH_COLUMNS)
+        writer = rows.selectExpr(*map(quoted, self.stored_columns())).write.format("parquet")
+        return writer.option("compression", "snappy").mode(mode).partitionBy(*MONTH_COLUMNS)

@@ -7,9 +7,10 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from hailhouse.frames import side_by_side
 from hailhouse.months import Month
 from hailhouse.schemas import FILE_COLUMNS
-from hailhouse.sources.monthly_files import MonthlyFiles
+from hailhouse.sources.monthly_files import MonthlyFiles, Unit
 from hailhouse.sources.monthly_table import month_folders
 from hailhouse.sources.object_keys import RAW_TRIPS, RAW_ZONE_KEY
 from hailhouse.sources.storage import Storage
@@ -21,56 +22,50 @@ class RawZone(MonthlyFiles):
     """A unit is a folder of Parquet parts with a receipt that states their size and schema.
 
     Units are written elsewhere and then renamed into place. Where a rename can stop halfway,
-    as on object stores, the receipt gives the cut copy away. A plain Parquet file that another
-    tool put under a unit's key counts as landed too.
+    as on object stores, the receipt gives the cut copy away. What another tool put under a
+    unit's key counts as landed too, if it is a single file or a folder marked ``_SUCCESS``.
     """
 
     def __init__(self, storage: Storage, root: str) -> None:
         super().__init__(storage, root, RAW_TRIPS)
         self.zone_path = f"{root}/{RAW_ZONE_KEY}"
 
-    def files(self, dataset: str) -> list[Month]:
-        """The months that have landed in full, oldest first."""
-        return [file for file in super().files(dataset) if self._is_whole(self.path(dataset, file))]
-
     def land(self, dataset: str, rows: DataFrame) -> list[Month]:
         """Store each file among the rows as its own unit and return the files stored.
 
         One job without a shuffle writes all files. They then appear one by one, oldest first.
         """
+        schema = rows.drop(*FILE_COLUMNS).schema
         with self.storage.staging(f"{self.root}/raw") as staging:
             rows.write.partitionBy(*FILE_COLUMNS).parquet(staging, compression="snappy")
             staged = month_folders(self.storage, staging)
-            schema = rows.drop(*FILE_COLUMNS).schema
+            side_by_side(rows.sparkSession, lambda path: self._seal(path, schema), staged.values())
             for file in sorted(staged):
-                self._place(staged[file], self.path(dataset, file), schema)
+                self._place(staged[file], dataset, file, schema)
         return sorted(staged)
 
-    def _place(self, staged: str, unit: str, schema: StructType) -> None:
-        if not self.storage.exists(unit):
-            self._write_receipt(staged, schema)
-            self.storage.move(staged, unit)
-        elif not self._is_whole(unit):
+    def _place(self, staged: str, dataset: str, file: Month, schema: StructType) -> None:
+        """Give a staged unit its key. A cut copy there is written anew, a whole one is kept."""
+        path = self.path(dataset, file)
+        if not self.storage.exists(path):
+            self.storage.move(staged, path)
+        elif self._unit(file, path) is None:
             rows = self.storage.spark.read.schema(schema).parquet(staged)
-            rows.write.parquet(unit, mode="overwrite", compression="snappy")
-            self._write_receipt(unit, schema)
-
-    def _write_receipt(self, unit: str, schema: StructType) -> None:
-        receipt = {"bytes": self.storage.size(unit), "schema": schema.jsonValue()}
-        self.storage.write_text(f"{unit}/{_RECEIPT}", json.dumps(receipt))
-
-    def _is_whole(self, unit: str) -> bool:
-        if not self.storage.is_folder(unit):
-            return True
-        text = self.storage.read_text(f"{unit}/{_RECEIPT}")
-        return text is not None and self.storage.size(unit) == json.loads(text)["bytes"] + len(text)
-
-    def _schemas(self, paths: list[str]) -> list[StructType]:
-        """Receipts spare a Spark job per unit; only plain files need their footers read."""
-        plain = [path for path in paths if not self.storage.is_folder(path)]
-        from_footers = dict(zip(plain, super()._schemas(plain)))
-        return [from_footers.get(path) or self._receipt_schema(path) for path in paths]
-
-    def _receipt_schema(self, unit: str) -> StructType:
-        receipt = json.loads(self.storage.read_text(f"{unit}/{_RECEIPT}"))
-        return StructType.fromJson(receipt["schema"])
+            rows.write.parquet(path, mode="overwrite", compression="snappy")
+            self._seal(path, schema)
+
+    def _seal(self, folder: str, schema: StructType) -> None:
+        receipt = {"bytes": self.storage.size(folder), "schema": schema.jsonValue()}
+        self.storage.write_text(f"{folder}/{_RECEIPT}", json.dumps(receipt))
+
+    def _unit(self, file: Month, path: str) -> Unit | None:
+        unit = super()._unit(file, path)
+        if not self.storage.is_folder(path):
+            return unit
+        text = self.storage.read_text(f"{path}/{_RECEIPT}")
+        if text is None:
+            return unit if self.storage.exists(f"{path}/_SUCCESS") else None
+        receipt = json.loads(text)
+        if unit.n_bytes != receipt["bytes"] + len(text):
+            return None
+        return Unit(file, path, receipt["bytes"], StructType.fromJson(receipt["schema"]))

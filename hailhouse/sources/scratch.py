@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailhouse.sources.storage import Storage
 
 _SETTING = "spark.checkpoint.dir"
+_ONE_MACHINE = ("local", "local-cluster")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in _ONE_MACHINE:
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="hailhouse-")
     if context.getCheckpointDir() is None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,27 +40,43 @@ class TripTable(MonthlyTable):
         entries = json.loads(text)
         return Ledger(*(frozenset(map(Month._make, entries[name])) for name in Ledger._fields))
 
-    def record(self, loaded: Iterable[Month], pending: Iterable[Month] = ()) -> None:
-        entries = {"loaded": sorted(loaded), "pending": sorted(pending)}
-        self.storage.write_text(self._ledger_path, json.dumps(entries))
-
-    def origin_columns(self) -> Columns:
-        """The columns that writers must add to the declared ones."""
-        return FILE_COLUMNS if self.storage.exists(self._ledger_path) else {}
+    def track(self) -> Ledger:
+        """The table's ledger. A new one can only be begun while the table has no rows."""
+        ledger = self.ledger()
+        if ledger is None:
+            if self.months():
+                raise ValueError(f"{self.path} was not loaded incrementally; its files are unknown")
+            ledger = Ledger()
+            self._record(ledger)
+        return ledger
+
+    @contextmanager
+    def loading(self, files: Collection[Month]) -> Iterator[None]:
+        """Keep the files pending while their rows are written. After a failure they stay so."""
+        ledger = self.ledger()
+        if ledger:
+            self._record(Ledger(ledger.loaded.difference(files), ledger.pending.union(files)))
+        yield
+        if ledger:
+            self._record(Ledger(ledger.loaded.union(files), ledger.pending.difference(files)))
 
-    def check_finished(self) -> None:
+    def check_finished(self, except_for: Collection[Month] = ()) -> None:
         """Fail while a load is under way or was stopped midway."""
         ledger = self.ledger()
-        if ledger and ledger.pending:
+        if ledger and ledger.pending.difference(except_for):
             raise UnfinishedLoad(f"a load of {self.path} has not finished; run it again")
 
     def read(self) -> DataFrame:
         self.check_finished()
         return super().read()
 
-    def read_as_stored(self) -> DataFrame:
-        """The rows with their origin columns, for jobs that rewrite or repair the table."""
-        return self._scan({**self.columns, **self.origin_columns()})
+    def stored_columns(self) -> Columns:
+        is_tracked = self.storage.exists(self._ledger_path)
+        return {**self.columns, **FILE_COLUMNS} if is_tracked else self.columns
+
+    def _record(self, ledger: Ledger) -> None:
+        entries = {name: sorted(files) for name, files in ledger._asdict().items()}
+        self.storage.write_text(self._ledger_path, json.dumps(entries))
 
     @property
     def _ledger_path(self) -> str:

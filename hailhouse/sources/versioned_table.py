@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 from typing import Any
 from uuid import uuid4
 
@@ -44,6 +45,7 @@ class Version(Draft):
     """A committed draft. Its notes are the publisher's and take effect with the rows."""
 
     number: int
+    committed_at: str
     notes: Mapping[str, Any]
 
 
@@ -79,6 +81,17 @@ class VersionedTable:
             raise UnknownVersion(f"{self.path} has no version {number}")
         return Version(**json.loads(text))
 
+    def history(self) -> list[Version]:
+        """All versions, oldest first."""
+        return [self.version(number) for number in self.numbers()]
+
+    def version_at(self, time: datetime) -> Version:
+        """The version that was current at a time, which must have a time zone."""
+        for version in map(self.version, reversed(self.numbers())):
+            if datetime.fromisoformat(version.committed_at) <= time:
+                return version
+        raise UnknownVersion(f"{self.path} had no version at {time}")
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, the latest by default."""
         return self.rows_of(self.version(number))
@@ -117,13 +130,19 @@ class VersionedTable:
         """
         while True:
             claimed = len(self.numbers()) if number is None else number
-            version = Version(draft.folder, draft.columns, claimed, notes or {})
+            now = datetime.now(timezone.utc).isoformat()
+            version = Version(draft.folder, draft.columns, claimed, now, notes or {})
             if self.storage.claim(self._version_path(claimed), json.dumps(asdict(version))):
                 self.refresh_readers()
                 return version
             if number is not None:
                 raise VersionConflict(f"{self.path} already has a version {number}")
 
+    def restore(self, number: int) -> Version:
+        """Publish an earlier version again. No data is copied and no version is lost."""
+        earlier = self.version(number)
+        return self.commit(earlier, {**earlier.notes, "restored_from": number})
+
     def register(self, name: TableName, columns: Columns | None = None) -> None:
         """Declare a catalog table over the live files. It follows every later publication.
 

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailhouse.lake import Lake
-from hailhouse.months import in_months, months_in
-from hailhouse.operators.changes import upsert
+from hailhouse.months import in_months, month_columns, months_in
+from hailhouse.operators.changes import untouched_by
 from hailhouse.operators.demand import hourly_borough_pickups
-from hailhouse.schemas import DEFAULT_YEARS, MONTH_COLUMNS
+from hailhouse.operators.layout import by_month
+from hailhouse.schemas import DEFAULT_YEARS
 from hailhouse.sources.monthly_table import MonthlyTable
 from hailhouse.streaming.files import CATCH_UP, Pace, start, trip_stream
 
@@ -42,10 +42,9 @@ def start_hourly_counts(
 
 def upsert_hours(table: MonthlyTable, totals: DataFrame, _batch_id: int) -> None:
     """Rewrite the months with changed hours. These are totals, so a replay does no harm."""
-    months = dict(zip(MONTH_COLUMNS, (F.year("hour_start"), F.month("hour_start"))))
-    changed = totals.withColumns(months).persist()
+    changed = totals.withColumns(month_columns("hour_start")).persist()
     try:
-        stored = table.read().where(in_months(months_in(changed)))
-        table.replace_months(upsert(stored, changed, _KEY).repartition(*MONTH_COLUMNS))
+        kept = untouched_by(table.read().where(in_months(months_in(changed))), changed, _KEY)
+        table.replace_months(by_month(kept.unionByName(changed)))
     finally:
         changed.unpersist()

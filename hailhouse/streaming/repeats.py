@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hailhouse.frames import stack
 from hailhouse.lake import Lake
 from hailhouse.months import in_months, months_in
 from hailhouse.operators.conform import with_trusted_names
@@ -30,15 +31,18 @@ def start_repeat_removal(lake: Lake, dataset: str, pace: Pace = CATCH_UP) -> Str
     The table itself is the memory. A state store would have to hold a second copy of every
     record for ever, whereas here a batch looks only at the months in which it has pickups.
     """
-    raw = raw_stream(lake, dataset, pace.max_files).drop(*FILE_COLUMNS)
+    records = with_trusted_names(raw_stream(lake, dataset, pace.max_files), dataset)
     table = record_table(lake, dataset)
     table.create()
-    writer = with_trusted_names(raw, dataset).writeStream.foreachBatch(partial(append_unseen, table))
+    writer = records.drop(*FILE_COLUMNS).writeStream.foreachBatch(partial(append_unseen, table))
     return start(writer, lake, f"records_{dataset}", pace)
 
 
 def append_unseen(table: MonthlyTable, records: DataFrame, _batch_id: int) -> None:
-    """Append what the table lacks, which makes a replay harmless even after half a write."""
-    seen = table.read().where(in_months(months_in(records))).alias("seen")
-    is_same = F.expr(" AND ".join(f"batch.{name} <=> seen.{name}" for name in table.columns))
-    table.append(by_month(records.distinct().alias("batch").join(seen, is_same, "anti")))
+    """Append what the table lacks, which makes a replay harmless even after half a write.
+
+    One aggregation both merges the batch's own copies and finds those already stored.
+    """
+    seen = table.read().where(in_months(months_in(records))).withColumn("seen", F.lit(True))
+    distinct = stack([records, seen]).groupBy(*table.columns).agg(F.max("seen").alias("seen"))
+    table.append(by_month(distinct.where("seen IS NULL")))

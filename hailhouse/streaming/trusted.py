@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hailhouse.lake import Lake
 from hailhouse.operators.conform import to_trusted
-from hailhouse.operators.layout import by_month
-from hailhouse.schemas import MONTH_COLUMNS
+from hailhouse.operators.layout import gather_strays
+from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS
 from hailhouse.streaming.files import CATCH_UP, Pace, raw_stream, start
 
 
@@ -20,9 +20,10 @@ def start_trusted_load(lake: Lake, dataset: str, pace: Pace = CATCH_UP) -> Strea
     table = lake.trip_table(dataset)
     if table.months() and not table.is_streamed():
         raise ValueError(f"{table.path} is fed by batch loads, whose rows a stream would hide")
-    trips = to_trusted(raw_stream(lake, dataset, pace.max_files), dataset)
+    trips = to_trusted(raw_stream(lake, dataset, pace.max_files), dataset, FILE_COLUMNS)
     writer = (
-        by_month(trips)
+        gather_strays(trips)
+        .drop(*FILE_COLUMNS)
         .writeStream.format("parquet")
         .partitionBy(*MONTH_COLUMNS)
         .options(path=table.path, compression="snappy")

@@ -71,7 +71,7 @@ def trip(
     route: tuple[int | None, int | None] = (1, 2),
     **changes,
 ) -> dict:
-    """A source row for any of the trip tables. It comes in its pickup's file unless told otherwise."""
+    """A source row for any of the trip tables, by default in the file of its pickup's month."""
     start = datetime.fromisoformat(pickup) if isinstance(pickup, str) else pickup
     end = None if start is None or seconds is None else start + timedelta(seconds=seconds)
     file = file or ((start.year, start.month) if start else (2019, 1))

@@ -1,4 +1,4 @@
-"""Source tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Source tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from tests.builders import numbered, reissued, trip
 
 _CODES = (0, 6, 1.9, -0.5, None, nan, inf, 2147483647.9, 2147483648.0, -2147483648.9, -3e9)
 _AMOUNTS = (0.125, -0.125, 0.0, None, nan, -inf, 1e9, 1e9 + 1, 1000.0, 1000.01)
+_DURATIONS = (None, -5, 0, 59.9, 60, 3600, 10_800.9, 10_801, 86_400.5)
 
 TRIPS = [
     *[trip()] * 3,
@@ -38,7 +39,7 @@ TRIPS = [
     trip("2019-11-03 00:30", 7200),
     trip("2019-11-02 12:00", 86_400),
     # Durations at the limits, and trips that meet at an instant or at midnight.
-    *(trip("2019-07-04 23:00", s) for s in (None, -5, 0, 59.9, 60, 3600, 10_800.9, 10_801, 86_400.5)),
+    *(trip("2019-07-04 23:00", seconds) for seconds in _DURATIONS),
     trip("2019-07-05 00:00"),
     trip("2019-07-05 00:10"),
     *(trip("2020-06-01 05:00", route=route) for route in ((None, 2), (2, None), (99, 3), (4, 4))),
@@ -181,7 +182,9 @@ REQUESTS = [
 
 def definition(required: list[str] | None = None, **fields: str | dict) -> str:
     """A JSON Schema with the given fields, each a type name or a whole property."""
-    properties = {n: kind if isinstance(kind, dict) else {"type": kind} for n, kind in fields.items()}
+    properties = {
+        name: kind if isinstance(kind, dict) else {"type": kind} for name, kind in fields.items()
+    }
     return json.dumps({"properties": properties} | ({"required": required} if required else {}))
 
 
