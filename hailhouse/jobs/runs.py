@@ -98,6 +98,11 @@ def run_steps(steps: Iterable[Step]) -> list[StepResult]:
             results.append(StepResult(number, step.name, "ok", step.run(), None))
         except Exception as error:
             log.exception("step %d, %s, failed", number, step.name)
-            reason = f"{type(error).__name__}: {error}"
-            results.append(StepResult(number, step.name, "failed", None, reason))
+            results.append(StepResult(number, step.name, "failed", None, _one_line(error)))
     return results
+
+
+def _one_line(error: Exception) -> str:
+    """An error's message without the JVM's stack trace, which is left to the log."""
+    message = str(error).partition("\n\tat ")[0]
+    return " ".join([f"{type(error).__name__}:", *message.split()])

@@ -16,8 +16,13 @@ def stated_queries() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def expected_sql(name: str, folder: Path = _FOLDER) -> str:
-    """One self-contained statement for a query, over views named like the source tables."""
+def expected_sql(name: str) -> str:
+    """The statement of a query's result, over the source tables and the shared relations."""
+    return (_FOLDER / f"{name}.sql").read_text()
+
+
+def with_shared_relations(query: str) -> str:
+    """A statement with the shared relations that it uses, so that it needs only source tables."""
     shared = {path.stem: path.read_text() for path in sorted(_FOLDER.glob("shared/*.sql"))}
     needed: dict[str, str] = {}
 
@@ -27,7 +32,6 @@ def expected_sql(name: str, folder: Path = _FOLDER) -> str:
                 gather(shared[relation])
                 needed[relation] = f"{relation} AS (\n{shared[relation]})"
 
-    query = (folder / f"{name}.sql").read_text()
     gather(query)
     if not needed:
         return query

@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from hailhouse import Lake
 from hailhouse.operators.conform import combine_trips, to_trusted
-from hailhouse.schemas import FILE_COLUMNS, GREEN, YELLOW
+from hailhouse.plans import inputs
+from hailhouse.schemas import FILE_COLUMNS, GREEN, YELLOW, ddl
 from hailhouse.sources.feeds import Archive
 
 _ARROW_TYPES = {
@@ -109,13 +111,17 @@ def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
 
 
 def archive(spark: SparkSession, **datasets: Iterable[dict]) -> Archive:
     return Archive({name: frame(spark, f"{name}_trips", rows) for name, rows in datasets.items()})
 
 
+def land(lake: Lake, **datasets: Iterable[dict]) -> None:
+    inputs.land(lake, archive(lake.spark, **datasets))
+
+
 def reissue_archive(spark: SparkSession, rows: Iterable[dict]) -> Archive:
     return Archive({"yellow": frame(spark, "yellow_reissues", rows)})
 
@@ -159,3 +165,11 @@ def data_files(path: str) -> dict[str, int]:
     root = local(path)
     files = (file for file in root.rglob("*.parquet") if file.is_file())
     return {str(file.relative_to(root)): file.stat().st_mtime_ns for file in files}
+
+
+def spoil_files(path: str, pattern: str = "part-*.parquet") -> None:
+    """Fill the data files under a folder with zeros, so that any job that opens one fails."""
+    files = list(local(path).rglob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))

@@ -10,6 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hailhouse.plans.expected import with_shared_relations
+from hailhouse.sources.monthly_table import MonthlyTable
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -30,9 +33,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_relations(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
-        expected = connection.sql(sql)
+        expected = connection.sql(with_shared_relations(sql))
         types = [_SPARK_TYPES[str(data_type)] for data_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         wanted = _bag(expected.to_arrow_table())
@@ -47,6 +55,10 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in collected)
 
 
+def month_sizes(table: MonthlyTable) -> Counter:
+    return bag(table.read(), "year", "month")
+
+
 def _bag(table: pa.Table) -> Counter:
     columns = [
         [_comparable(value) for value in column.to_pylist()]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hailhouse import Lake
+from hailhouse.operators import joins
 from tests import odd_rows
 from tests.builders import write_data_dir
 
@@ -60,3 +61,25 @@ def data_dir(request) -> str:
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.scratch(spark)
+
+
+@pytest.fixture
+def set_option(spark):
+    """A function that changes a setting of the session until the test ends."""
+    before = {}
+
+    def set_option(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["small_lookups", "large_lookups"])
+def any_lookup_size(request, monkeypatch, set_option) -> None:
+    """Run a test as it is, and again as if no table were small enough to broadcast."""
+    if request.param == "large_lookups":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+        set_option("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -17,7 +17,27 @@ _MODULES = [
 ]
 
 
+def query_named(name: str):
+    (query,) = {getattr(module, name) for module in _MODULES if hasattr(module, name)}
+    return query
+
+
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_sql(spark, data_dir, name):
-    (query,) = {getattr(module, name) for module in _MODULES if hasattr(module, name)}
-    assert_matches_sql(query(spark, data_dir), expected_sql(name), data_dir)
+    assert_matches_sql(query_named(name)(spark, data_dir), expected_sql(name), data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lake_full_run",
+        "lake_reconciliation",
+        "mart_incremental_refresh",
+        "trusted_restate_reissued_files",
+        "contract_violations",
+        "csv_quarantine",
+        "stream_refined_marts",
+    ],
+)
+def test_jobs_run_on_empty_sources(spark, empty_dir, name):
+    assert_matches_sql(query_named(name)(spark, empty_dir), expected_sql(name), empty_dir)

@@ -1,0 +1,37 @@
+"""Working space comes from the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from unittest.mock import Mock
+
+import pytest
+
+from hailhouse import Lake
+from hailhouse.frames import side_by_side
+from hailhouse.sources.scratch import materialize, shared_folder
+from tests.builders import local
+
+
+def test_the_sessions_folder_is_used(spark, tmp_path, set_option):
+    shared_folder(spark)
+    set_option("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        paths = [Lake.scratch(spark).root, *materialize(spark.range(1)).inputFiles()]
+    finally:
+        spark.conf.unset("spark.checkpoint.dir")
+    assert all(local(path).is_relative_to(tmp_path) for path in paths)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
+def test_a_failed_job_lets_those_beside_it_finish(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda number: finished.append(12 // number), range(4))
+    assert sorted(finished) == [4, 6, 12]
