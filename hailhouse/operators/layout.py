@@ -20,6 +20,7 @@ from hailhouse.schemas import MONTH_COLUMNS
 
 _MIB = 1024 * 1024
 TARGET_FILE_BYTES = 250 * _MIB
+_ROW_GROUP_BYTES = 128 * _MIB
 
 # Less Parquet than this is cheaper to shuffle whole than to scan twice.
 SMALL_INPUT_BYTES = 24 * _MIB
@@ -62,13 +63,13 @@ def sized_by_bytes(
     small = [month for month, size in sizes.items() if size < min(SMALL_INPUT_BYTES, target_bytes)]
     if len(small) == len(sizes):
         return by_month(read(small), sum(sizes.values()))
-    in_place, shuffled = [], [read(small)]
+    pieces, shuffled = [], [read(small)]
     for month in sizes:
         if month not in small:
             rows, is_own = read([month]), in_months([month])
-            in_place.append(rows.where(is_own).coalesce(math.ceil(sizes[month] / target_bytes)))
+            pieces.append(_in_pieces(rows.where(is_own), sizes[month], target_bytes))
             shuffled.append(rows.where(~is_own))
-    return stack([*in_place, by_month(stack(shuffled))])
+    return stack([*pieces, by_month(stack(shuffled))])
 
 
 def balanced_target(sizes: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> float:
@@ -101,3 +102,11 @@ def file_sizes(table: DataFrame) -> DataFrame:
         F.count("*").alias("n_files"),
         F.max("count").alias("max_file_rows"),
     )
+
+
+def _in_pieces(scan: DataFrame, n_bytes: int, piece_bytes: float) -> DataFrame:
+    """Merging a scan's tasks is free; only pieces smaller than a row group take a shuffle."""
+    n_pieces = math.ceil(n_bytes / piece_bytes)
+    if n_pieces > 1 and piece_bytes < _ROW_GROUP_BYTES:
+        return scan.repartition(n_pieces)
+    return scan.coalesce(n_pieces)

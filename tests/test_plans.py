@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hailhouse import Lake, Month
 from hailhouse.months import in_months, months_between
-from hailhouse.operators import joins, marts
+from hailhouse.operators import joins, layout, marts
 from hailhouse.operators.demand import daily_totals
 from hailhouse.plans import inputs, predictions, reports, validation, zones
 from tests.builders import spoil_files
@@ -58,6 +58,14 @@ def test_a_mart_is_one_pruned_scan_per_table_and_one_aggregation(trusted, name,
     assert "partial_sum" in plan(mart)
 
 
+def test_a_load_of_large_files_shuffles_only_their_strays(trusted):
+    trips = trusted.trip_table("yellow").read()
+    sizes = dict.fromkeys(months_between(Month(2019, 1), Month(2019, 3)), 4 * 10**12)
+    arranged = layout.sized_by_bytes(lambda files: trips.where(F.lit(bool(files))), sizes)
+    assert count_steps(arranged, "Coalesce") == plan(arranged).count("Arguments: 15259\n") == 3
+    assert count_steps(arranged, "Exchange") == 1
+
+
 def test_a_question_about_a_period_opens_no_other_file(spark, sample_dir):
     lake = inputs.trusted_lake(spark, sample_dir)
     period = in_months(months_between(Month(2019, 12), Month(2020, 4)))
