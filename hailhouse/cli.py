@@ -26,8 +26,10 @@ from hailhouse.jobs import (
 from hailhouse.lake import Lake
 from hailhouse.operators.listings import DEFAULT_INTERVAL, DEFAULT_YEAR
 from hailhouse.operators.marts import CORE_MARTS, MARTS
+from hailhouse.operators.registry import PINNED_VERSION
 from hailhouse.schemas import DATASETS, DEFAULT_YEARS, TRIP_DATASETS, ZONE_LOOKUP
 from hailhouse.sources.feeds import PublishedFolder
+from hailhouse.sources.schema_files import read_schema_files
 from hailhouse.streaming.files import Pace
 from hailhouse.streaming.hourly_pickups import start_hourly_counts
 from hailhouse.streaming.marts import start_mart_updates
@@ -40,6 +42,8 @@ Job = Callable[[Lake, Namespace], int | None]
 _OPTIONS = {
     "source": {"required": True, "help": "the publisher's folder or bucket"},
     "folder": {"required": True, "help": "a folder of CSV files, each with its own header"},
+    "registry": {"required": True, "help": "a folder of <table>/<version>.json files"},
+    "pinned-version": {"type": int, "default": PINNED_VERSION, "help": "default: %(default)s"},
     "year": {"default": DEFAULT_YEAR, "help": "four digits (default: %(default)s)"},
     "interval": {"default": DEFAULT_INTERVAL, "help": "months as a-b (default: %(default)s)"},
     "years": {"nargs": "+", "type": int, "default": DEFAULT_YEARS, "help": "default: %(default)s"},
@@ -86,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     add("trusted", _trusted, "mode", "load-date", datasets=DATASETS)
     add("refined", _refined, "years", "marts")
     add("register", _register, "marts")
+    add("schemas", _schemas, "registry", "pinned-version")
     add("refresh", _refresh, "years")
     add("report", _report, "report", "years")
     add("reconcile", _reconcile, "years")
@@ -148,13 +153,22 @@ def _register(lake: Lake, options: Namespace) -> None:
     print(*names, sep="\n")
 
 
+def _schemas(lake: Lake, options: Namespace) -> int:
+    """declare catalog tables from the accepted JSON Schemas of a registry"""
+    versions = read_schema_files(lake.spark, options.registry)
+    refused = registration.register_accepted(lake, versions, options.pinned_version)
+    for table, reason in refused.items():
+        print(table, reason)
+    return int(bool(refused))
+
+
 def _refresh(lake: Lake, options: Namespace) -> None:
     """add newly landed files to the month mart without a recount"""
     print("version", refined.refresh_month_mart(lake, years=options.years).number)
 
 
 def _report(lake: Lake, options: Namespace) -> None:
-    """publish a report on the trusted tables"""
+    """publish a report on the lake's trips or files"""
     print("version", reports.publish_report(lake, options.report, options.years).number)
 
 

@@ -16,7 +16,7 @@ _DATE = f"(?:(?!0000)[0-9]{{4}}-(?:{_MONTH_AND_DAY})|{_LEAP_DAY})"
 
 # How a value of each type must be written as text; whatever matches also converts. Spark's own
 # casts accept much more, such as '1e3', 'NaN' or a bare date.
-TEXT_FORMS = {
+_TEXT_FORMS = {
     "int": "-?[0-9]{1,9}",
     "bigint": "-?[0-9]{1,9}",
     "double": r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
@@ -49,7 +49,7 @@ def parse_text(text: Column, to_type: str) -> Column:
 
 def can_parse(text: Column, to_type: str) -> Column:
     """Whether stripped text is a number or a time of the type."""
-    return text.rlike(rf"\A{TEXT_FORMS[to_type]}\z")
+    return text.rlike(rf"\A{_TEXT_FORMS[to_type]}\z")
 
 
 def truncate_to_int(number: Column) -> Column:

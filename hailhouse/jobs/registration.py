@@ -13,6 +13,7 @@ from hailhouse.frames import side_by_side
 from hailhouse.functions.labels import payment_label, pickup_span
 from hailhouse.lake import Lake
 from hailhouse.operators.marts import CORE_MARTS, MARTS
+from hailhouse.operators.registry import check_compatibility, table_definitions
 from hailhouse.schemas import MONTH_COLUMNS, TRIP_DATASETS, ZONE_LOOKUP, table_name
 from hailhouse.sources import catalog
 from hailhouse.sources.catalog import TableName
@@ -73,6 +74,18 @@ def register_definitions(lake: Lake, definitions: DataFrame) -> dict[str, str]:
     return refused
 
 
+def register_accepted(lake: Lake, versions: DataFrame, version_no: int) -> dict[str, str]:
+    """``register_definitions`` for the schemas whose pinned version is compatible with their past.
+
+    Returns why any other schema with that version got no table.
+    """
+    is_pinned = F.col("version_no") == version_no
+    failed = check_compatibility(versions).where(is_pinned & (F.col("status") != "accepted"))
+    refused = dict(failed.select("schema_name", F.concat_ws(": ", "status", "conflicts")).collect())
+    accepted = versions.where(~F.col("schema_name").isin(list(refused)))
+    return refused | register_definitions(lake, table_definitions(accepted, version_no))
+
+
 def register_views(lake: Lake) -> None:
     """Give the session a view of each trusted table, and one of all trips with their labels."""
     for dataset, table in _trusted_tables(lake).items():

@@ -1,4 +1,4 @@
-"""Publishing reports on the trusted tables, each as a versioned table of the refined zone."""
+"""Publishing reports on a lake, each as a versioned table of the refined zone."""
 
 from __future__ import annotations
 
@@ -7,12 +7,22 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hailhouse.frames import stack
 from hailhouse.jobs.zones import current_zones
 from hailhouse.lake import Lake
 from hailhouse.models import anomalies, clusters, forecast, tariff
-from hailhouse.operators import demand, marts, quality, routes, sketches, zone_graph
-from hailhouse.schemas import DEFAULT_YEARS
+from hailhouse.months import Month, months_of
+from hailhouse.operators import demand, listings, marts, quality, routes, sketches, zone_graph
+from hailhouse.operators.conform import (
+    combine_trips,
+    conversion_losses,
+    no_source_rows,
+    trusted_rows,
+)
+from hailhouse.schemas import DEFAULT_YEARS, TRIP_DATASETS
+from hailhouse.sources.listing import list_objects
 from hailhouse.sources.versioned_table import Version
 
 _FORECAST_DAYS = 28
@@ -29,6 +39,20 @@ class Scope:
     def trips(self) -> DataFrame:
         return self.lake.trips(self.years)
 
+    @property
+    def files(self) -> list[Month]:
+        return [month for year in self.years for month in months_of(year)]
+
+    @property
+    def raw_layouts(self) -> dict[str, list[DataFrame]]:
+        return {name: self.lake.raw.trip_files(name, self.files) for name in TRIP_DATASETS}
+
+    @property
+    def landed(self) -> DataFrame:
+        """All trips that came in the years' files, whenever they were picked up."""
+        spark, layouts = self.lake.spark, self.raw_layouts
+        return combine_trips({name: trusted_rows(spark, layouts[name], name) for name in layouts})
+
     @property
     def zones(self) -> DataFrame:
         return current_zones(self.lake)
@@ -52,7 +76,26 @@ def _daily_demand(scope: Scope) -> DataFrame:
     return demand.with_weekly_mean(demand.daily_pickups(scope.trips, scope.zones, *scope.period))
 
 
+def _conversion_losses(scope: Scope) -> DataFrame:
+    losses = stack(
+        conversion_losses(raw, dataset).withColumn("dataset", F.lit(dataset))
+        for dataset, layouts in scope.raw_layouts.items()
+        for raw in layouts or [no_source_rows(scope.lake.spark, dataset)]
+    )
+    counts = (F.sum(name).alias(name) for name in losses.columns if name.startswith("n_"))
+    return losses.groupBy("dataset", "column_name").agg(*counts)
+
+
+def _small_files(scope: Scope) -> DataFrame:
+    return listings.small_file_report(list_objects(scope.lake.spark, scope.lake.root, "trusted"))
+
+
 REPORTS: Mapping[str, Callable[[Scope], DataFrame]] = {
+    "file_volumes": lambda s: quality.file_volumes(s.landed, s.files),
+    "late_arrivals": lambda s: quality.late_arrivals(s.landed),
+    "trip_faults": lambda s: quality.fault_counts(s.landed, s.zones),
+    "conversion_losses": _conversion_losses,
+    "small_files": _small_files,
     "trips_by_hour": lambda s: marts.hours_with_spans(marts.tally(s.trips)),
     "revenue_by_payment": lambda s: marts.revenue_by_payment(s.trips),
     "trips_net_of_reversals": lambda s: quality.net_of_reversals(s.trips),
@@ -75,7 +118,7 @@ REPORTS: Mapping[str, Callable[[Scope], DataFrame]] = {
 
 
 def publish_report(lake: Lake, name: str, years: Sequence[int] = DEFAULT_YEARS) -> Version:
-    """Replace ``refined/<name>`` by the report over the chosen pickup years."""
+    """Replace ``refined/<name>`` by the report over the chosen years."""
     if name not in REPORTS:
         raise ValueError(f"unknown report {name!r}; expected one of {list(REPORTS)}")
     return lake.mart(name).publish(REPORTS[name](Scope(lake, years)), {"years": sorted(years)})

@@ -47,12 +47,15 @@ def to_trusted(raw: DataFrame, dataset: str, keep: Iterable[str] = ()) -> DataFr
 
 def trusted_rows(spark: SparkSession, layouts: Sequence[DataFrame], dataset: str) -> DataFrame:
     """Source rows of any number of layouts as one table of trusted rows with their file."""
-    if not layouts:
-        columns = {**trip_dataset(dataset).source_columns, **FILE_COLUMNS}
-        layouts = [small_frame(spark, [], ddl(columns))]
+    layouts = layouts or [no_source_rows(spark, dataset)]
     return stack(to_trusted(rows, dataset, FILE_COLUMNS) for rows in layouts)
 
 
+def no_source_rows(spark: SparkSession, dataset: str) -> DataFrame:
+    """An empty table in the usual layout of a dataset's files."""
+    return small_frame(spark, [], ddl({**trip_dataset(dataset).source_columns, **FILE_COLUMNS}))
+
+
 def with_trusted_names(raw: DataFrame, dataset: str) -> DataFrame:
     """Source rows renamed but not converted, for work that must tell code 1 from code 1.5."""
     found = _source_columns(raw, trip_dataset(dataset))

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from posixpath import split
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from hailhouse.sources.storage import Storage
 class Unit(NamedTuple):
     """One month's data. ``schema`` is None if only its Parquet footer can tell."""
 
+    dataset: str
     file: Month
     path: str
     n_bytes: int
@@ -55,7 +56,7 @@ class MonthlyFiles:
         """Those of the given files, or of all, that are there in full, oldest first."""
         listed = self.listed(dataset)
         chosen = listed if files is None else sorted(set(files).intersection(listed))
-        units = (self._unit(file, self.path(dataset, file)) for file in chosen)
+        units = (self._unit(dataset, file) for file in chosen)
         return [unit for unit in units if unit]
 
     def files(self, dataset: str, among: Iterable[Month] | None = None) -> list[Month]:
@@ -81,11 +82,16 @@ class MonthlyFiles:
         """The rows of the given files, or of all, as ``read`` returns them."""
         return self.read(self.units(dataset, files))
 
-    def _unit(self, file: Month, path: str) -> Unit | None:
-        return Unit(file, path, self.storage.size(path))
+    def file_columns(self, dataset: str) -> dict[str, Column]:
+        """``file_year`` and ``file_month`` for a scan of the dataset's files."""
+        return self.keys.file_columns(self.storage.uri(self.root), dataset)
+
+    def _unit(self, dataset: str, file: Month) -> Unit | None:
+        path = self.path(dataset, file)
+        return Unit(dataset, file, path, self.storage.size(path))
 
     def _scan(self, schema: StructType, units: Sequence[Unit]) -> DataFrame:
         rows = self.storage.spark.read.schema(schema).parquet(*(unit.path for unit in units))
         if len(units) > 1:
-            return rows.withColumns(self.keys.file_columns())
+            return rows.withColumns(self.file_columns(units[0].dataset))
         return rows.withColumns(dict(zip(FILE_COLUMNS, map(F.lit, units[0].file))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ RAW_FOLDER = "raw/%s_taxi/"
 SOURCE_ZONE_KEY = "misc/taxi _zone_lookup.csv"
 RAW_ZONE_KEY = "raw/zone_lookup_taxi/zone_lookup.csv"
 
+# Room for any two integers and their separator.
+_PERIOD_BYTES = 24
+
 
 @dataclass(frozen=True)
 class MonthlyKeys:
@@ -36,10 +40,16 @@ class MonthlyKeys:
     def key(self, dataset: str, file: Month) -> str:
         return self.template % (dataset, *file)
 
-    def file_columns(self) -> dict[str, Column]:
-        """``file_year`` and ``file_month`` of scanned rows, cut from the path of their file."""
-        name_start = self.prefix.partition("%s")[2]
-        name_end = F.substring_index("_metadata.file_path", name_start, -1)
+    def file_columns(self, root_uri: str, dataset: str) -> dict[str, Column]:
+        """``file_year`` and ``file_month`` of scanned rows, cut from the path of their file.
+
+        Searching a long path costs more than reading the rest of the row. So a path that starts
+        as expected is cut at a known byte, and only any other is searched.
+        """
+        path, start = F.col("_metadata.file_path"), f"{root_uri}/{quote(self.prefix % dataset)}"
+        cut = F.substring(path.cast("binary"), len(start.encode()) + 1, _PERIOD_BYTES)
+        searched = F.substring_index(path, self.prefix.partition("%s")[2], -1)
+        name_end = F.when(path.startswith(start), cut.cast("string")).otherwise(searched)
         period = F.substring_index(name_end, ".", 1)
         return {
             "file_year": F.substring_index(period, self.separator, 1).cast("int"),

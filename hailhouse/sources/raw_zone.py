@@ -49,7 +49,7 @@ class RawZone(MonthlyFiles):
         path = self.path(dataset, file)
         if not self.storage.exists(path):
             self.storage.move(staged, path)
-        elif self._unit(file, path) is None:
+        elif self._unit(dataset, file) is None:
             rows = self.storage.spark.read.schema(schema).parquet(staged)
             rows.write.parquet(path, mode="overwrite", compression="snappy")
             self._seal(path, schema)
@@ -58,14 +58,15 @@ class RawZone(MonthlyFiles):
         receipt = {"bytes": self.storage.size(folder), "schema": schema.jsonValue()}
         self.storage.write_text(f"{folder}/{_RECEIPT}", json.dumps(receipt))
 
-    def _unit(self, file: Month, path: str) -> Unit | None:
-        unit = super()._unit(file, path)
-        if not self.storage.is_folder(path):
+    def _unit(self, dataset: str, file: Month) -> Unit | None:
+        unit = super()._unit(dataset, file)
+        if not self.storage.is_folder(unit.path):
             return unit
-        text = self.storage.read_text(f"{path}/{_RECEIPT}")
+        text = self.storage.read_text(f"{unit.path}/{_RECEIPT}")
         if text is None:
-            return unit if self.storage.exists(f"{path}/_SUCCESS") else None
+            return unit if self.storage.exists(f"{unit.path}/_SUCCESS") else None
         receipt = json.loads(text)
         if unit.n_bytes != receipt["bytes"] + len(text):
             return None
-        return Unit(file, path, receipt["bytes"], StructType.fromJson(receipt["schema"]))
+        schema = StructType.fromJson(receipt["schema"])
+        return unit._replace(n_bytes=receipt["bytes"], schema=schema)

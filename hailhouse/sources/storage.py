@@ -24,12 +24,17 @@ class Storage:
         self._files = self._path(root).getFileSystem(self._settings)
         self._is_posix = self._files.getUri().getScheme() == "file"
         # A file and its checksum side file cannot be replaced in one step, so text gets none.
-        self._texts = self._files.getRawFileSystem() if self._is_posix else self._files
+        unchecked = self._files.getChildFileSystems() if self._is_posix else None
+        self._texts = unchecked[0] if unchecked else self._files
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """A path as Spark shows it in ``_metadata.file_path``: qualified and escaped."""
+        return self._path(self.qualified(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -32,6 +33,10 @@ class VersionConflict(RuntimeError):
     """Another run published first, so rows derived from the version before are out of date."""
 
 
+class RetypedColumns(ValueError):
+    """Columns may come and go between versions, but must keep their types."""
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but belong to no version yet."""
@@ -64,9 +69,15 @@ class VersionedTable:
         self._registration_path = f"{path}/_catalog_table.json"
 
     def numbers(self) -> list[int]:
-        """The numbers of all versions, oldest first."""
-        names = self.storage.names(f"{self.path}/_versions")
-        return sorted(int(name.removesuffix(".json")) for name in names)
+        """The numbers of all versions. They have no gaps, so their end is found by bisection."""
+
+        def is_free(number: int) -> bool:
+            return not self.storage.exists(self._version_path(number))
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return list(range(bisect_left(range(bound), True, key=is_free)))
 
     def latest(self) -> Version | None:
         numbers = self.numbers()
@@ -129,14 +140,15 @@ class VersionedTable:
         so that they fail instead of undoing a publication that came in between.
         """
         while True:
-            claimed = len(self.numbers()) if number is None else number
+            current = self.latest()
+            self._check_types(draft, current)
+            if number not in (None, number_after(current)):
+                raise VersionConflict(f"the next version of {self.path} is not {number}")
             now = datetime.now(timezone.utc).isoformat()
-            version = Version(draft.folder, draft.columns, claimed, now, notes or {})
-            if self.storage.claim(self._version_path(claimed), json.dumps(asdict(version))):
+            version = Version(draft.folder, draft.columns, number_after(current), now, notes or {})
+            if self.storage.claim(self._version_path(version.number), json.dumps(asdict(version))):
                 self.refresh_readers()
                 return version
-            if number is not None:
-                raise VersionConflict(f"{self.path} already has a version {number}")
 
     def restore(self, number: int) -> Version:
         """Publish an earlier version again. No data is copied and no version is lost."""
@@ -168,6 +180,12 @@ class VersionedTable:
             self._move_catalog_table(location)
             shown = latest
 
+    def _check_types(self, draft: Draft, current: Version | None) -> None:
+        known = current.columns if current else {}
+        retyped = [name for name, kind in draft.columns.items() if known.get(name, kind) != kind]
+        if retyped:
+            raise RetypedColumns(f"readers of {self.path} rely on the types of {retyped}")
+
     def _move_catalog_table(self, location: str) -> None:
         if registration := self.storage.read_text(self._registration_path):
             name = TableName(*json.loads(registration))

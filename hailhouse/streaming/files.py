@@ -36,7 +36,7 @@ def raw_stream(lake: Lake, dataset: str, max_files: int | None) -> DataFrame:
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     units = f"{lake.root}/{RAW_TRIPS.prefix % dataset}*_*.parquet"
-    return reader.parquet(units).withColumns(RAW_TRIPS.file_columns())
+    return reader.parquet(units).withColumns(lake.raw.file_columns(dataset))
 
 
 def trip_stream(lake: Lake, years: Sequence[int], max_files: int | None) -> DataFrame:

@@ -6,18 +6,19 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailhouse.lake import Lake
 from hailhouse.months import in_months, month_columns, months_in
-from hailhouse.operators.changes import untouched_by
 from hailhouse.operators.demand import hourly_borough_pickups
-from hailhouse.operators.layout import by_month
-from hailhouse.schemas import DEFAULT_YEARS
+from hailhouse.schemas import DEFAULT_YEARS, MONTH_COLUMNS
 from hailhouse.sources.monthly_table import MonthlyTable
+from hailhouse.sources.scratch import checkpoint
 from hailhouse.streaming.files import CATCH_UP, Pace, start, trip_stream
 
-_KEY = ("hour_start", "borough")
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_STORES = 8
 
 
 def hourly_table(lake: Lake) -> MonthlyTable:
@@ -31,20 +32,28 @@ def start_hourly_counts(
     """Keep ``hourly_table`` current.
 
     The stream's state holds one count per borough and hour of the years, however many trips
-    there are, so no hour ever has to be closed.
+    there are, so no hour ever has to be closed and a few state stores are enough.
     """
     counts = hourly_borough_pickups(trip_stream(lake, years, pace.max_files), zones)
     table = hourly_table(lake)
     table.create()
-    store = partial(upsert_hours, table)
-    return start(counts.writeStream.outputMode("update").foreachBatch(store), lake, "hourly", pace)
+    writer = counts.writeStream.outputMode("update").foreachBatch(partial(upsert_hours, table))
+    # A stream copies the session's settings when it starts and keeps that many state stores.
+    usual_partitions = lake.spark.conf.get(_PARTITIONS_SETTING)
+    lake.spark.conf.set(_PARTITIONS_SETTING, _STATE_STORES)
+    try:
+        return start(writer, lake, "hourly", pace)
+    finally:
+        lake.spark.conf.set(_PARTITIONS_SETTING, usual_partitions)
 
 
 def upsert_hours(table: MonthlyTable, totals: DataFrame, _batch_id: int) -> None:
-    """Rewrite the months with changed hours. These are totals, so a replay does no harm."""
-    changed = totals.withColumns(month_columns("hour_start")).persist()
-    try:
-        kept = untouched_by(table.read().where(in_months(months_in(changed))), changed, _KEY)
-        table.replace_months(by_month(kept.unionByName(changed)))
-    finally:
-        changed.unpersist()
+    """Rewrite the months with changed hours. Totals only grow, so a replay does no harm."""
+    changed = checkpoint(totals.withColumns(month_columns("hour_start")))
+    stored = table.read().where(in_months(months_in(changed)))
+    table.replace_months(
+        stored.unionByName(changed)
+        .repartition(_STATE_STORES, *MONTH_COLUMNS)
+        .groupBy(*MONTH_COLUMNS, "hour_start", "borough")
+        .agg(F.max("trips").alias("trips"))
+    )

@@ -5,7 +5,7 @@ Time is told by the files, which arrive oldest first, and never by the trips' ow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,6 +63,7 @@ class MonthClose:
         final = self.closed().selectExpr(*MONTH_COLUMNS, "trips AS final_trips")
         return (
             self._stored_tallies()
+            .where("year IS NOT NULL")
             .join(final, list(MONTH_COLUMNS), "left")
             .selectExpr(
                 *MONTH_COLUMNS,
@@ -82,35 +83,14 @@ class MonthClose:
         if covers_batch(current, batch_id):
             return
         was_closed = self._is_closed_by(current.notes["newest_file"] if current else None)
-        judged = trips.withColumn(
-            "reason",
-            F.when(F.isnull("year"), "no_pickup")
-            .when(month_number(*FILE_COLUMNS) - month_number() > self.grace, "too_late")
-            .when(was_closed, "month_closed"),
-        )
-        entries = judged.where("year IS NOT NULL").select(
-            *MONTH_COLUMNS,
-            F.isnull("reason").cast("bigint").alias("trips"),
-            F.isnotnull("reason").cast("bigint").alias("too_late"),
-            month_number(*FILE_COLUMNS).alias("newest_file"),
-        )
-        draft = self._tallies.write_draft(
-            stack([entries, self._stored_tallies()])
-            .groupBy(*MONTH_COLUMNS)
-            .agg(
-                F.sum("trips").alias("trips"),
-                F.sum("too_late").alias("too_late"),
-                F.max("newest_file").alias("newest_file"),
-            )
-        )
-        tallies = self._tallies.rows_of(draft)
-        newest_file = tallies.agg(F.max("newest_file")).first()[0]
-        closed_before = self._stored_tallies().where(was_closed)
-        closing = tallies.where(self._is_closed_by(newest_file))
+        judged = trips.withColumn("reason", self._reason(was_closed))
+        before = self._stored_tallies()
+        draft = self._tallies.write_draft(_add_to(before, judged))
+        after = self._tallies.rows_of(draft)
+        newest_file = after.agg(F.max("newest_file")).first()[0]
+        closing = after.where(self._is_closed_by(newest_file)).select(*MONTH_COLUMNS, "trips")
         outputs = {
-            "closed": closing.join(closed_before, list(MONTH_COLUMNS), "anti").select(
-                *MONTH_COLUMNS, "trips"
-            ),
+            "closed": closing.join(before.where(was_closed), list(MONTH_COLUMNS), "anti"),
             "diverted": judged.where("reason IS NOT NULL").hint("rebalance"),
         }
 
@@ -121,7 +101,14 @@ class MonthClose:
         notes = {"batch_id": batch_id, "newest_file": newest_file}
         self._tallies.commit(draft, notes, number_after(current))
 
-    def _is_closed_by(self, newest_file: int | None):
+    def _reason(self, was_closed: Column) -> Column:
+        return (
+            F.when(F.isnull("year"), "no_pickup")
+            .when(month_number(*FILE_COLUMNS) - month_number() > self.grace, "too_late")
+            .when(was_closed, "month_closed")
+        )
+
+    def _is_closed_by(self, newest_file: int | None) -> Column:
         return F.lit(False) if newest_file is None else month_number() + self.grace < newest_file
 
     def _stored_tallies(self) -> DataFrame:
@@ -134,3 +121,22 @@ class MonthClose:
         self.lake.storage.make_folder(f"{self._folder}/{name}")
         rows = self.lake.spark.read.schema(ddl(columns)).parquet(f"{self._folder}/{name}")
         return rows.select(*columns)
+
+
+def _add_to(tallies: DataFrame, judged: DataFrame) -> DataFrame:
+    """The tallies with a batch's counted and diverted rows added."""
+    entries = judged.select(
+        *MONTH_COLUMNS,
+        F.isnull("reason").cast("bigint").alias("trips"),
+        F.isnotnull("reason").cast("bigint").alias("too_late"),
+        month_number(*FILE_COLUMNS).alias("newest_file"),
+    )
+    return (
+        stack([entries, tallies])
+        .groupBy(*MONTH_COLUMNS)
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("too_late").alias("too_late"),
+            F.max("newest_file").alias("newest_file"),
+        )
+    )

@@ -47,6 +47,7 @@ TRIPS = [
     trip("2019-05-05 05:00", file=(2018, 12)),
     trip("2019-12-05 05:00", file=(2019, 13)),
     trip("2020-10-10 10:00", file=(2021, 2)),
+    trip(None, file=(2021, 3)),
 ]
 
 REISSUES = [

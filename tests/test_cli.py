@@ -15,6 +15,7 @@ from hailhouse.sources.object_keys import SOURCE_ZONE_KEY
 from hailhouse.streaming.hourly_pickups import hourly_table
 from tests.builders import reissued, spoil_files, trip, write_source_file
 from tests.compare import bag, month_sizes
+from tests.odd_rows import definition
 
 FILES = {
     "green_tripdata_2019-01": [trip("2019-01-05")] * 3,
@@ -124,6 +125,20 @@ def test_steps_go_on_after_a_failure_and_the_exit_code_tells(spark, tmp_path, ca
     assert trips_per_type(lake) == {"Green": 3, "Yellow": 26}
 
 
+def test_only_compatible_schemas_become_tables(spark, tmp_path, capsys):
+    for table, new_type in {"rides": "number", "fares": "string"}.items():
+        (tmp_path / table).mkdir()
+        (tmp_path / table / "1.json").write_text(definition(fare="number"))
+        (tmp_path / table / "2.json").write_text(definition(fare=new_type, tip="number"))
+    lake = new_lake(spark, tmp_path)
+
+    assert run(lake, "schemas", "--registry", tmp_path, "--pinned-version", 2) == 1
+
+    assert capsys.readouterr().out == "fares rejected: fare\n"
+    assert not spark.catalog.tableExists(f"{lake.trusted_database}.fares")
+    assert spark.table(f"{lake.trusted_database}.rides").columns == ["fare", "tip"]
+
+
 def test_streams_catch_up_and_end(spark, source, tmp_path):
     lake = new_lake(spark, tmp_path)
     for dataset in ("green", "zone_lookup"):

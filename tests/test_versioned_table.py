@@ -12,7 +12,12 @@ from hailhouse.jobs.registration import register_marts
 from hailhouse.operators.changes import diff, record_history
 from hailhouse.plans import snapshots
 from hailhouse.plans.expected import expected_sql
-from hailhouse.sources.versioned_table import UnknownVersion, VersionConflict, VersionedTable
+from hailhouse.sources.versioned_table import (
+    RetypedColumns,
+    UnknownVersion,
+    VersionConflict,
+    VersionedTable,
+)
 from tests.builders import data_files, local
 from tests.compare import assert_matches_sql, bag
 
@@ -88,6 +93,14 @@ def test_rows_derived_from_an_overtaken_version_are_refused(spark, table):
     assert ids(table.read()) == [0, 1]
 
 
+def test_columns_may_come_but_not_change_their_type(spark, table):
+    table.publish(spark.range(1))
+    table.publish(spark.range(1).selectExpr("id", "'new' AS note"))
+    with pytest.raises(RetypedColumns, match="id"):
+        table.publish(spark.range(1).selectExpr("STRING(id) AS id"))
+    assert table.numbers() == [0, 1]
+
+
 def test_a_restore_is_a_new_version_that_all_readers_follow(spark, lake, table):
     table.publish(spark.range(1), {"run": "good"})
     (name,) = register_marts(lake, ["numbers"])
