@@ -93,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     add("schemas", _schemas, "registry", "pinned-version")
     add("refresh", _refresh, "years")
     add("report", _report, "report", "years")
+    add("locate", _locate, "years")
     add("reconcile", _reconcile, "years")
     add("rebuild", _rebuild, "year", "interval", datasets=trips)
     add("compact", _compact, datasets=trips)
@@ -172,6 +173,11 @@ def _report(lake: Lake, options: Namespace) -> None:
     print("version", reports.publish_report(lake, options.report, options.years).number)
 
 
+def _locate(lake: Lake, options: Namespace) -> None:
+    """write the trips with the borough and name of their zones"""
+    zones.store_trips_with_zones(lake, lake.trips(options.years), zones.current_zones(lake))
+
+
 def _reconcile(lake: Lake, options: Namespace) -> None:
     """check that raw zone, trusted tables and marts agree"""
     reconciliation.reconcile(lake, years=options.years).show()

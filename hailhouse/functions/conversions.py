@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ _TEXT_FORMS = {
 _INT_MAX = 2**31 - 1
 _LARGEST_AMOUNT = 1_000_000_000
 
+# Adding this and truncating is exact, and far cheaper than Spark's decimal ``round``. Adding a
+# full half would carry the largest double below a half up to 1.
+_NEARLY_HALF = math.nextafter(0.5, 0)
+
 
 def convert(value: Column, from_type: str, to_type: str) -> Column:
     """A source value as a trusted type, or null where it cannot be one."""
@@ -73,7 +79,7 @@ def sum_cents(amount: str) -> Column:
     beyond a billion count as 0.
     """
     value = F.col(amount)
-    cents = (value * 100 + F.signum(value) * 0.5).cast("bigint")
+    cents = (value * 100 + F.signum(value) * _NEARLY_HALF).cast("bigint")
     return F.sum(F.when(F.abs(value) <= _LARGEST_AMOUNT, cents).otherwise(0))
 
 

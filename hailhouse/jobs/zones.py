@@ -1,4 +1,4 @@
-"""Loading deliveries of the zone lookup into the trusted zone."""
+"""Loading deliveries of the zone lookup, and placing trips in their zones."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hailhouse.lake import Lake
 from hailhouse.months import Month, in_months, month_columns
+from hailhouse.operators.demand import with_zones
+from hailhouse.operators.joins import fits_broadcast
 from hailhouse.operators.layout import by_month
 from hailhouse.operators.zones import clean_deliveries, delivery_dates, zone_history, zone_rows
 from hailhouse.schemas import ZONE_COLUMNS
@@ -59,6 +61,19 @@ def current_zones(lake: Lake) -> DataFrame:
     )
 
 
+def store_trips_with_zones(lake: Lake, trips: DataFrame, zones: DataFrame) -> MonthlyTable:
+    """Replace the trips' months of ``refined/trips_with_zones``, which names both ends' zones.
+
+    Trips that lie by month, as those of the trusted tables do, stay so through a broadcast join.
+    """
+    names = zones.select("location_id", "borough", "zone")
+    small = fits_broadcast(names)
+    located = with_zones(trips, names, small)
+    table = lake.monthly_table("refined/trips_with_zones", dict(located.dtypes))
+    table.replace_months(located if small else by_month(located))
+    return table
+
+
 def store_snapshots(lake: Lake, lines: DataFrame) -> None:
     """Keep each month's last delivery, cleaned, as that month's snapshot of the zones.
 

@@ -23,12 +23,12 @@ UNKNOWN_BOROUGH = "Unknown"
 _ENDS = ("pickup", "dropoff")
 
 
-def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def with_zones(trips: DataFrame, zones: DataFrame, small: bool | None = None) -> DataFrame:
     """Each trip with the other columns of ``zones`` twice, prefixed 'pickup_' and 'dropoff_'.
 
-    They are null for a missing or unlisted id.
+    They are null for a missing or unlisted id. ``small`` is as for ``join_lookup``.
     """
-    small = fits_broadcast(zones)
+    small = fits_broadcast(zones) if small is None else small
     for end in _ENDS:
         trips = join_lookup(trips, _prefixed(zones, end), [f"{end}_location_id"], small=small)
     return trips

@@ -39,6 +39,12 @@ def archive(spark: SparkSession, data_dir: str, *datasets: str) -> Archive:
     return Archive(dict(zip(names, tables)))
 
 
+def trip_bytes(spark: SparkSession, data_dir: str, *datasets: str) -> int:
+    """The stored size of the given datasets' trip tables, or of both."""
+    storage = Storage(spark, data_dir)
+    return sum(storage.size(_path(data_dir, f"{name}_trips")) for name in datasets or TRIP_DATASETS)
+
+
 def reissues(spark: SparkSession, data_dir: str) -> Archive:
     """The republished yellow files as a source."""
     return Archive({YELLOW.name: table(spark, data_dir, "yellow_reissues")})
@@ -80,8 +86,9 @@ def zone_delivery(lines: DataFrame, day: date, ensure_header: bool = False) -> D
 
 
 def deliveries(source: Archive) -> list[Archive]:
-    """A source as it stood in mid-2019, at the end of 2019 and as it stands now."""
-    return [source.holding(files_through(2019, 6)), source.holding(files_through(2019, 12)), source]
+    """A source's files in three deliveries: up to mid-2019, the rest of 2019, and all later."""
+    by_june, by_december = files_through(2019, 6), files_through(2019, 12)
+    return [source.holding(files) for files in (by_june, ~by_june & by_december, ~by_december)]
 
 
 def landed_lake(spark: SparkSession, source: Archive) -> Lake:
@@ -107,10 +114,10 @@ def append_trusted(lake: Lake, data_dir: str, *datasets: str, files: Column | No
     """Add the source's files, all or those that meet a condition, straight to trusted tables."""
 
     def load(dataset: str) -> None:
-        path = _path(data_dir, f"{dataset}_trips")
-        rows = to_trusted(lake.spark.read.parquet(path), dataset, FILE_COLUMNS)
+        rows = to_trusted(table(lake.spark, data_dir, f"{dataset}_trips"), dataset, FILE_COLUMNS)
         chosen = rows if files is None else rows.where(files)
-        lake.trip_table(dataset).append(gather_strays(chosen, Storage(lake.spark, path).size(path)))
+        n_bytes = trip_bytes(lake.spark, data_dir, dataset)
+        lake.trip_table(dataset).append(gather_strays(chosen, n_bytes))
 
     side_by_side(lake.spark, load, datasets or TRIP_DATASETS)
 

@@ -73,12 +73,11 @@ def trusted_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted_restate_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month changes when republished files take the place of their first editions."""
-    lake = inputs.landed_lake(spark, inputs.archive(spark, data_dir, YELLOW.name))
-    table = lake.trip_table(YELLOW.name)
-    load_trips(lake, YELLOW.name, "incremental")
-    before = checkpoint(rows_per_month(table.read(), "rows_before"))
+    lake, originals = Lake.scratch(spark), inputs.archive(spark, data_dir, YELLOW.name)
+    loaded = corrections.restate_files(lake, originals, YELLOW.name)
     moved = corrections.restate_files(lake, inputs.reissues(spark, data_dir), YELLOW.name)
-    after = rows_per_month(table.read(), "rows_after", _total_cents())
+    before = loaded.selectExpr(*MONTH_COLUMNS, "rows_added AS rows_before")
+    after = rows_per_month(lake.trip_table(YELLOW.name).read(), "rows_after", _total_cents())
     return beside_each_other(before, moved, after)
 
 

@@ -10,8 +10,7 @@ from hailhouse.frames import side_by_side
 from hailhouse.jobs import zones
 from hailhouse.lake import Lake
 from hailhouse.months import Month
-from hailhouse.operators.demand import with_zones
-from hailhouse.operators.layout import by_month
+from hailhouse.operators.layout import gather_strays
 from hailhouse.operators.zones import delivery_dates, pickups_by_borough_as_of
 from hailhouse.plans import inputs
 from hailhouse.schemas import MONTH_COLUMNS, TRIP_KEY
@@ -55,11 +54,9 @@ def trips_by_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips with the borough and name of both their zones, stored by month and read back."""
-    kept = ("taxi_type", *TRIP_KEY, "total_amount", *MONTH_COLUMNS)
-    trips = inputs.trips(spark, data_dir).select(*kept)
-    located = with_zones(trips, inputs.zones(spark, data_dir).drop("service_zone"))
-    table = Lake.scratch(spark).monthly_table("refined/trips_with_zones", dict(located.dtypes))
-    table.append(by_month(located))
+    arranged = gather_strays(inputs.trips(spark, data_dir), inputs.trip_bytes(spark, data_dir))
+    trips = arranged.select("taxi_type", *TRIP_KEY, "total_amount", *MONTH_COLUMNS)
+    table = zones.store_trips_with_zones(Lake.scratch(spark), trips, inputs.zones(spark, data_dir))
     return table.read().drop(*MONTH_COLUMNS)
 
 

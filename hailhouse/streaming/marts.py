@@ -57,5 +57,12 @@ def merge_batch(lake: Lake, tallies: DataFrame, batch_id: int) -> None:
 
 
 def covers_batch(version: Version | None, batch_id: int) -> bool:
-    """Whether a version was published for this batch of its stream, or for a later one."""
-    return version is not None and version.notes.get("batch_id", -1) >= batch_id
+    """Whether a version was published for this batch of its stream.
+
+    Only the last batch is ever replayed. An earlier one means that the checkpoint was lost, and
+    going on would count files twice or not at all.
+    """
+    covered = version.notes.get("batch_id", -1) if version else -1
+    if covered > batch_id:
+        raise RuntimeError(f"batch {batch_id} follows batch {covered}; the checkpoint was lost")
+    return covered == batch_id

@@ -168,7 +168,7 @@ def data_files(path: str) -> dict[str, int]:
 
 
 def spoil_files(path: str, pattern: str = "part-*.parquet") -> None:
-    """Fill the data files under a folder with zeros, so that any job that opens one fails."""
+    """Damage made up for the tests: fill data files with zeros, so that opening one fails."""
     files = list(local(path).rglob(pattern))
     assert files
     for file in files:

@@ -81,6 +81,12 @@ def test_every_report_can_be_published(full_lake, name):
     assert not full_lake.mart(name).read().isEmpty()
 
 
+def test_a_zone_that_is_listed_twice_doubles_no_trip(spark, full_lake):
+    run(full_lake, "locate")
+    located = spark.read.parquet(f"{full_lake.root}/refined/trips_with_zones")
+    assert bag(located, "pickup_borough", "dropoff_zone") == {("North", "B"): 5, ("South", "A"): 26}
+
+
 def test_jobs_run_one_by_one(spark, source, tmp_path, capsys):
     lake = new_lake(spark, tmp_path)
     for period in (["--year", "2019", "--interval", "1-12"], []):

@@ -84,7 +84,8 @@ def test_clock_changes_of_the_session_do_not_matter(spark):
 
 
 def test_cents_are_rounded_away_from_zero_before_they_are_added(spark):
-    amounts = [0.125, 0.125, -0.375, 19.99, None, math.nan, math.inf, -1e9 - 1]
+    amounts = [0.125, 0.125, -0.375, 19.99, 0.004999999999999999]
+    amounts += [None, math.nan, math.inf, -1e9 - 1]
     assert apply(spark, lambda _: sum_cents("value"), amounts, "double") == [13 + 13 - 38 + 1999]
 
 

@@ -91,6 +91,13 @@ def test_a_batch_that_stopped_between_marts_is_finished_on_restart(lake, monkeyp
     assert bag(lake.mart(MONTH_MART).read(), "month", "count") == {(1, 2): 1}
 
 
+def test_a_lost_checkpoint_is_noticed(lake):
+    stream_with_replay(lake, lambda: start_mart_updates(lake))
+    (local(lake.root) / "checkpoints").rename(local(lake.root) / "mislaid")
+    with pytest.raises(Exception, match="the checkpoint was lost"):
+        start_mart_updates(lake).awaitTermination()
+
+
 @pytest.mark.usefixtures("any_lookup_size")
 def test_late_trips_correct_past_hours(spark, lake):
     zones = zone_register(spark, {1: "North"})
