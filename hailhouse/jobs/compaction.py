@@ -26,9 +26,8 @@ def compact_months(lake: Lake, dataset: str, target_bytes: int = TARGET_FILE_BYT
     crowded = small_file_report(objects, target_bytes).where("excess_files >= target_files")
     sizes = {Month(row.year, row.month): row.n_bytes for row in crowded.collect()}
     if sizes:
-        rows = table.read_as_stored()
-        table.replace_months(
-            sized_by_bytes(lambda months: rows.where(in_months(months)), sizes, target_bytes)
-        )
+        stored = table.read_as_stored()
+        with sized_by_bytes(lambda m: stored.where(in_months(m)), sizes, target_bytes) as rows:
+            table.replace_months(rows)
     log.info("compacted %d months of %s", len(sizes), table.path)
     return list(sizes)

@@ -25,7 +25,7 @@ def compare_editions(
 ) -> VersionedTable:
     """Publish what each reissued file changes against its first edition, by default the raw one.
 
-    This is the look before the leap: an upsert keeps the ``dropped`` trips and a restatement
+    It helps to choose the correction: an upsert keeps the ``dropped`` trips and a restatement
     does not. A column that either edition lacks is not compared.
     """
     new_layouts = reissues.trip_files(dataset)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
@@ -52,8 +53,7 @@ def load_trips(
         log.info("no raw %s files to load", dataset)
         return files
 
-    trips = _read_arranged(lake, dataset, units, target_bytes)
-    with table.loading(files):
+    with _read_arranged(lake, dataset, units, target_bytes) as trips, table.loading(files):
         if mode == "overwrite":
             table.replace_months(trips)
         elif half_loaded:
@@ -77,7 +77,8 @@ def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
     ledger = table.ledger()
     # Files that a later incremental load will add must stay out until then.
     units = lake.raw.units(dataset, ledger.loaded if ledger else None)
-    table.replace_months(_read_arranged(lake, dataset, units, months=months), months)
+    with _read_arranged(lake, dataset, units, months=months) as trips:
+        table.replace_months(trips, months)
 
 
 def swap_files(
@@ -98,7 +99,7 @@ def _read_arranged(
     units: Sequence[Unit],
     target_bytes: int = TARGET_FILE_BYTES,
     months: Sequence[Month] | None = None,
-) -> DataFrame:
+) -> AbstractContextManager[DataFrame]:
     """The trusted rows of raw units, all or those of some pickup months, ready to be written."""
 
     def read(files: Sequence[Month]) -> DataFrame:

@@ -27,8 +27,8 @@ _MEASURES = {"fare": "abs(fare_amount)", "distance": "trip_distance", "duration"
 # Readings are held within these limits, so that zero and infinity get high but finite scores.
 _LEAST, _MOST = 0.01, 1e9
 
-# A group's spread is blended with this many imagined peers of this spread, lest a few
-# look-alike trips make every other one seem odd.
+# A group's spread is blended with this many imagined peers of this spread, so that a few
+# look-alike trips do not make every other one seem odd.
 _PRIOR_PEERS, _PRIOR_SPREAD = 4, 0.2
 
 

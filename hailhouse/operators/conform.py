@@ -95,16 +95,15 @@ def conversion_losses(
         missing = value.isNull()
         if from_type == "string":
             missing = missing | (F.trim(value) == "")
-        may_truncate = from_type != "string" and to_type in ("int", "bigint")
+        may_truncate = from_type not in ("string", to_type) and to_type in ("int", "bigint")
+        is_truncated = converted != value if may_truncate else F.lit(False)
         reports.append(
             F.struct(
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("n_rows"),
                 F.count_if(missing).alias("n_missing"),
                 F.count_if(~missing & converted.isNull()).alias("n_bad"),
-                F.count_if(converted != value if may_truncate else F.lit(False)).alias(
-                    "n_truncated"
-                ),
+                F.count_if(is_truncated).alias("n_truncated"),
             )
         )
     return raw.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))

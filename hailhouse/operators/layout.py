@@ -8,7 +8,8 @@ many other months. Only these strays are shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from hailhouse.frames import stack
 from hailhouse.months import Month, in_months
 from hailhouse.operators.numbering import number_rows
 from hailhouse.schemas import MONTH_COLUMNS
+from hailhouse.settings import using_settings
 
 _MIB = 1024 * 1024
 TARGET_FILE_BYTES = 250 * _MIB
+
+# A scan cannot cut a Parquet row group, so smaller files than this take a shuffle.
 _ROW_GROUP_BYTES = 128 * _MIB
 
 # Less Parquet than this is cheaper to shuffle whole than to scan twice.
@@ -50,34 +54,45 @@ def gather_strays(trips: DataFrame, input_bytes: float = math.inf) -> DataFrame:
     return stack([trips.where(_ON_TIME), by_month(trips.where(f"NOT ({_ON_TIME})"))])
 
 
+@contextmanager
 def sized_by_bytes(
     read: Callable[[Sequence[Month]], DataFrame],
     sizes: Mapping[Month, int],
-    target_bytes: float = TARGET_FILE_BYTES,
-) -> DataFrame:
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> Iterator[DataFrame]:
     """Monthly inputs of known ``sizes``, with one task, and so one file, per ``target_bytes``.
 
     ``read`` scans some of the inputs. Each large one is scanned on its own, so that no task
     mixes two months. Its strays are shuffled, together with all rows of the small inputs.
+    Write the rows inside the ``with`` block, where scans fill their tasks up to the target.
     """
     small = [month for month, size in sizes.items() if size < min(SMALL_INPUT_BYTES, target_bytes)]
     if len(small) == len(sizes):
-        return by_month(read(small), sum(sizes.values()))
-    pieces, shuffled = [], [read(small)]
-    for month in sizes:
-        if month not in small:
-            rows, is_own = read([month]), in_months([month])
-            pieces.append(_in_pieces(rows.where(is_own), sizes[month], target_bytes))
-            shuffled.append(rows.where(~is_own))
-    return stack([*pieces, by_month(stack(shuffled))])
-
-
-def balanced_target(sizes: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> float:
+        yield by_month(read(small), sum(sizes.values()))
+        return
+
+    pieces, shuffled, settings = [], [read(small)], {}
+    for month in (month for month in sizes if month not in small):
+        rows, is_own = read([month]), in_months([month])
+        shuffled.append(rows.where(~is_own))
+        if sizes[month] <= target_bytes:
+            pieces.append(rows.where(is_own).coalesce(1))
+        elif target_bytes < _ROW_GROUP_BYTES:
+            pieces.append(rows.where(is_own).repartition(math.ceil(sizes[month] / target_bytes)))
+        else:
+            pieces.append(rows.where(is_own))
+            settings = _scan_settings(target_bytes)
+    arranged = stack([*pieces, by_month(stack(shuffled))])
+    with using_settings(arranged.sparkSession, settings):
+        yield arranged
+
+
+def balanced_target(sizes: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> int:
     """The target, lowered if need be so that a load does not wait for its one outsized input.
 
     Only an input of more than twice the mean size is cut into more files than the target asks.
     """
-    mean_bytes = sum(sizes) / max(len(sizes), 1)
+    mean_bytes = sum(sizes) // max(len(sizes), 1)
     return min(target_bytes, max(2 * mean_bytes, _SMALLEST_PIECE_BYTES))
 
 
@@ -104,9 +119,8 @@ def file_sizes(table: DataFrame) -> DataFrame:
     )
 
 
-def _in_pieces(scan: DataFrame, n_bytes: int, piece_bytes: float) -> DataFrame:
-    """Merging a scan's tasks is free; only pieces smaller than a row group take a shuffle."""
-    n_pieces = math.ceil(n_bytes / piece_bytes)
-    if n_pieces > 1 and piece_bytes < _ROW_GROUP_BYTES:
-        return scan.repartition(n_pieces)
-    return scan.coalesce(n_pieces)
+def _scan_settings(task_bytes: int) -> dict[str, int]:
+    """Let scans pack whole files into tasks. Merging a scan's tasks afterwards gives very uneven
+    files instead, since many hold only the tail of a row group and so no rows.
+    """
+    return {"spark.sql.files.maxPartitionBytes": task_bytes, "spark.sql.files.minPartitionNum": 1}

@@ -1,6 +1,7 @@
 """The expected results of the exact queries, stated in DuckDB's SQL over the source tables.
 
-``sql/<name>.sql`` belongs to the query of that name. It may use the relations in ``sql/shared``.
+``sql/<name>.sql`` belongs to the query of that name. It may use the relations in ``sql/shared``,
+which also state the exact figures that estimates and models are tested against.
 """
 
 from __future__ import annotations

@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from hailhouse.months import Month
 from hailhouse.schemas import MONTH_COLUMNS, Columns, ddl, quoted
+from hailhouse.settings import using_settings
 from hailhouse.sources.storage import Storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def write_by_month(
+    rows: DataFrame, path: str, keys: Iterable[str], mode: str = "error", **options: str | int
+) -> None:
+    """Write Snappy Parquet that is partitioned by a year and a month.
+
+    A task's rows belong to one month or a few. With a file open for each of them, Spark need not
+    sort the task's rows first, which takes ten times the memory of the file that they make.
+    """
+    with using_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 8}):
+        rows.write.options(**options).parquet(path, mode, list(keys), compression="snappy")
+
+
 def month_folders(storage: Storage, root: str) -> dict[Month, str]:
     """The folder of each month in a table that is partitioned by a year and a month."""
 
@@ -70,10 +83,7 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
         """Add rows in new files and leave the existing files as they are."""
-        writer = self._writer(rows, "append")
-        if max_file_rows:
-            writer = writer.option("maxRecordsPerFile", max_file_rows)
-        writer.save(self.path)
+        self._write(rows, "append", maxRecordsPerFile=max_file_rows or 0)
 
     def replace_months(self, rows: DataFrame, months: Iterable[Month] = ()) -> None:
         """Replace every month that occurs in the rows, and empty the rest of ``months``.
@@ -82,7 +92,7 @@ class MonthlyTable:
         lost tasks can be run again.
         """
         old_files = self._one_file_each(months)
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         for folder, name in old_files.items():
             if self.storage.exists(f"{folder}/{name}"):
                 no_rows = rows.select(*self.stored_columns()).drop(*MONTH_COLUMNS).limit(0)
@@ -101,8 +111,8 @@ class MonthlyTable:
     def _scan(self, columns: Columns) -> DataFrame:
         return self.storage.spark.read.schema(ddl(columns)).parquet(self.path)
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         if self.is_streamed():
             raise ValueError(f"{self.path} is fed by a stream; readers would not see a batch write")
-        writer = rows.selectExpr(*map(quoted, self.stored_columns())).write.format("parquet")
-        return writer.option("compression", "snappy").mode(mode).partitionBy(*MONTH_COLUMNS)
+        stored = rows.selectExpr(*map(quoted, self.stored_columns()))
+        write_by_month(stored, self.path, MONTH_COLUMNS, mode, **options)

@@ -11,7 +11,7 @@ from hailhouse.frames import side_by_side
 from hailhouse.months import Month
 from hailhouse.schemas import FILE_COLUMNS
 from hailhouse.sources.monthly_files import MonthlyFiles, Unit
-from hailhouse.sources.monthly_table import month_folders
+from hailhouse.sources.monthly_table import month_folders, write_by_month
 from hailhouse.sources.object_keys import RAW_TRIPS, RAW_ZONE_KEY
 from hailhouse.sources.storage import Storage
 
@@ -37,7 +37,7 @@ class RawZone(MonthlyFiles):
         """
         schema = rows.drop(*FILE_COLUMNS).schema
         with self.storage.staging(f"{self.root}/raw") as staging:
-            rows.write.partitionBy(*FILE_COLUMNS).parquet(staging, compression="snappy")
+            write_by_month(rows, staging, FILE_COLUMNS)
             staged = month_folders(self.storage, staging)
             side_by_side(rows.sparkSession, lambda path: self._seal(path, schema), staged.values())
             for file in sorted(staged):

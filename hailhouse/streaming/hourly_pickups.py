@@ -13,11 +13,11 @@ from hailhouse.lake import Lake
 from hailhouse.months import in_months, month_columns, months_in
 from hailhouse.operators.demand import hourly_borough_pickups
 from hailhouse.schemas import DEFAULT_YEARS, MONTH_COLUMNS
+from hailhouse.settings import using_settings
 from hailhouse.sources.monthly_table import MonthlyTable
 from hailhouse.sources.scratch import checkpoint
 from hailhouse.streaming.files import CATCH_UP, Pace, start, trip_stream
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORES = 8
 
 
@@ -39,12 +39,8 @@ def start_hourly_counts(
     table.create()
     writer = counts.writeStream.outputMode("update").foreachBatch(partial(upsert_hours, table))
     # A stream copies the session's settings when it starts and keeps that many state stores.
-    usual_partitions = lake.spark.conf.get(_PARTITIONS_SETTING)
-    lake.spark.conf.set(_PARTITIONS_SETTING, _STATE_STORES)
-    try:
+    with using_settings(lake.spark, {"spark.sql.shuffle.partitions": _STATE_STORES}):
         return start(writer, lake, "hourly", pace)
-    finally:
-        lake.spark.conf.set(_PARTITIONS_SETTING, usual_partitions)
 
 
 def upsert_hours(table: MonthlyTable, totals: DataFrame, _batch_id: int) -> None:

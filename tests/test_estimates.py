@@ -11,18 +11,6 @@ from hailhouse.operators.sketches import monthly_sketches
 from hailhouse.plans import inputs, reports
 from tests.compare import sql_rows
 
-_DISTINCT = """
-    SELECT
-        taxi_type, year, month, count(*),
-        count(DISTINCT (vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid)),
-        count(DISTINCT (pulocationid, dolocationid)) FILTER (pulocationid + dolocationid NOTNULL)
-    FROM reported_trips GROUP BY taxi_type, year, ROLLUP (month)
-"""
-_FARES = """
-    SELECT taxi_type, span, list(fare_amount ORDER BY fare_amount)
-    FROM reported_trips WHERE fare_amount > 0 AND isfinite(fare_amount) GROUP BY ALL
-"""
-
 
 @pytest.fixture(params=["large_sample_dir", "odd_dir"])
 def data_dir(request) -> str:
@@ -31,7 +19,7 @@ def data_dir(request) -> str:
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = {row[:3]: row[3:] for row in sql_rows(_DISTINCT, data_dir)}
+    exact = {row[:3]: row[3:] for row in sql_rows("FROM exact_distinct_counts", data_dir)}
     rows = reports.approx_distinct_trips_and_routes(spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:
@@ -46,7 +34,7 @@ def test_stored_sketches_stay_small(spark, large_sample_dir):
 
 
 def test_fare_percentiles_are_real_fares_of_nearly_the_right_rank(spark, data_dir):
-    groups = {row[:2]: row[2] for row in sql_rows(_FARES, data_dir)}
+    groups = {row[:2]: row[2] for row in sql_rows("FROM sorted_fares", data_dir)}
     rows = reports.approx_fare_percentiles(spark, data_dir).collect()
     assert len(rows) == len(groups)
     for row in rows:

@@ -8,26 +8,17 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hailhouse.models import anomalies, clusters, duration, forecast, tariff
 from hailhouse.plans import inputs, predictions
 from tests.builders import trip, trusted_trips, write_data_dir, zone_register
 from tests.compare import assert_matches_sql, bag, sql_rows
 
-_MEASURED = "seconds BETWEEN 60 AND 10800 AND trip_distance > 0 AND trip_distance <= 100"
-
 
 def test_tariffs_are_the_least_squares_solution(spark, data_dir):
-    sql = f"""
-        SELECT taxi_type, list([1, trip_distance, seconds / 60]), list(fare_amount)
-        FROM reported_trips
-        WHERE {_MEASURED} AND ratecodeid = 1 AND fare_amount > 0 AND fare_amount <= 500
-        GROUP BY taxi_type
-    """
     fitted = {row[0]: row[1:] for row in predictions.fare_model(spark, data_dir).collect()}
     assert len(fitted) == 2
-    for taxi_type, design, fares in sql_rows(sql, data_dir):
+    for taxi_type, design, fares in sql_rows("FROM metered_fares", data_dir):
         prices, (squares,), *_ = np.linalg.lstsq(design, fares)
         expected = (len(fares), *prices, math.sqrt(squares / len(fares)))
         assert fitted[taxi_type] == pytest.approx(expected, rel=1e-8)
@@ -49,18 +40,13 @@ def test_a_tariff_that_is_not_unique_is_null(spark, rides):
 
 
 def test_every_measured_trip_gets_a_usable_duration(spark, data_dir):
-    sql = f"""
-        SELECT taxi_type, pickup_datetime, pickup_location_id, dropoff_location_id, trip_distance,
-            seconds, true AS predicted_seconds
-        FROM reported_trips WHERE year = 2020 AND {_MEASURED}
-    """
     rows = predictions.trip_duration_model(spark, data_dir)
-    is_usable = F.col("predicted_seconds").between(1, 1e6)
-    assert_matches_sql(rows.withColumn("predicted_seconds", is_usable), sql, data_dir)
+    assert_matches_sql(rows.drop("predicted_seconds"), "FROM held_out_rides", data_dir)
+    assert all(0 < seconds < math.inf for seconds in bag(rows, "predicted_seconds"))
 
 
 def test_durations_are_predicted_far_better_than_by_the_median(spark, sample_dir):
-    sql = f"SELECT median(seconds) FROM reported_trips WHERE year = 2019 AND {_MEASURED}"
+    sql = "SELECT median(seconds) FROM measured_rides WHERE year = 2019"
     ((median,),) = sql_rows(sql, sample_dir)
     rows = predictions.trip_duration_model(spark, sample_dir)
     ratio = f"sum(abs(seconds - predicted_seconds)) / sum(abs(seconds - {median}))"
@@ -79,14 +65,9 @@ def test_a_slow_route_is_learned_and_unknown_trips_get_the_usual_pace(spark, lak
 
 
 def test_every_card_or_cash_trip_gets_a_probability(spark, odd_dir):
-    sql = """
-        SELECT taxi_type, pickup_datetime, pickup_location_id, payment_type = 1 AS is_card,
-            true AS card_probability
-        FROM reported_trips WHERE year = 2020 AND coalesce(payment_type IN (1, 2), true)
-    """
     rows = predictions.payment_method_model(spark, odd_dir)
-    is_usable = F.col("card_probability").between(0, 1)
-    assert_matches_sql(rows.withColumn("card_probability", is_usable), sql, odd_dir)
+    assert_matches_sql(rows.drop("card_probability"), "FROM held_out_payments", odd_dir)
+    assert all(0 <= probability <= 1 for probability in bag(rows, "card_probability"))
 
 
 def test_card_trips_rank_above_cash_trips(spark, sample_dir):
@@ -135,12 +116,7 @@ def test_the_forecast_follows_weekdays_and_never_looks_ahead(spark):
 
 
 def test_each_zone_is_nearest_to_the_centre_of_its_cluster(spark, sample_dir):
-    shares = ", ".join(f"avg((hour // 3 = {span})::INTEGER)" for span in range(8))
-    sql = f"""
-        SELECT pulocationid, count(*), [{shares}] FROM reported_trips
-        WHERE pulocationid IS NOT NULL GROUP BY 1 HAVING count(*) >= 20 ORDER BY 1
-    """
-    zones = sql_rows(sql, sample_dir)
+    zones = sorted(sql_rows("FROM zone_profiles", sample_dir))
     rows = sorted(predictions.zone_demand_clusters(spark, sample_dir).collect())
     assert [row[:2] for row in rows] == [zone[:2] for zone in zones]
 

@@ -58,12 +58,14 @@ def test_a_mart_is_one_pruned_scan_per_table_and_one_aggregation(trusted, name,
     assert "partial_sum" in plan(mart)
 
 
-def test_a_load_of_large_files_shuffles_only_their_strays(trusted):
+def test_a_load_of_large_files_shuffles_only_their_strays(spark, trusted):
     trips = trusted.trip_table("yellow").read()
     sizes = dict.fromkeys(months_between(Month(2019, 1), Month(2019, 3)), 4 * 10**12)
-    arranged = layout.sized_by_bytes(lambda files: trips.where(F.lit(bool(files))), sizes)
-    assert count_steps(arranged, "Coalesce") == plan(arranged).count("Arguments: 15259\n") == 3
-    assert count_steps(arranged, "Exchange") == 1
+    usual_settings = spark.conf.getAll
+    with layout.sized_by_bytes(lambda _files: trips, sizes) as arranged:
+        assert count_steps(arranged, "Exchange") == 1
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(250 * 2**20)
+    assert spark.conf.getAll == usual_settings
 
 
 def test_a_question_about_a_period_opens_no_other_file(spark, sample_dir):

@@ -1,13 +1,15 @@
-"""Working space comes from the cluster's shared checkpoint folder."""
+"""How jobs use their session: its shared folder, its settings, and each other's company."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
 
 from hailhouse import Lake
 from hailhouse.frames import side_by_side
+from hailhouse.settings import using_settings
 from hailhouse.sources.scratch import materialize, shared_folder
 from tests.builders import local
 
@@ -35,3 +37,14 @@ def test_a_failed_job_lets_those_beside_it_finish(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda number: finished.append(12 // number), range(4))
     assert sorted(finished) == [4, 6, 12]
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_jobs_ends(spark):
+    name = "spark.sql.shuffle.partitions"
+    first, second = ExitStack(), ExitStack()
+    for job in (first, second):
+        job.enter_context(using_settings(spark, {name: 3}))
+    first.close()
+    assert spark.conf.get(name) == "3"
+    second.close()
+    assert spark.conf.get(name) == "8"

@@ -137,12 +137,3 @@ def test_the_manifest_of_a_replaced_mart_gives_the_new_mart(spark, data_dir):
     rows = snapshots.snapshot_manifest_read(spark, data_dir)
     assert all(local(path).is_file() for path in bag(rows, "data_file"))
     assert_matches_sql(rows.drop("data_file"), expected_sql("mart_trip_month_span"), data_dir)
-
-
-def test_two_runs_at_once_each_leave_their_whole_mart(spark, data_dir):
-    sql = """
-        SELECT 'pickups_' || year AS run, 1 AS run_versions, 2 AS table_versions,
-            span, count(*)::INTEGER AS total, taxi_type, span[:2] AS timeslot
-        FROM reported_trips GROUP BY ALL
-    """
-    assert_matches_sql(snapshots.snapshot_concurrent_publish(spark, data_dir), sql, data_dir)

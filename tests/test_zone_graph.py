@@ -10,13 +10,6 @@ from hailhouse.plans import reports
 from tests.builders import trip, trusted_trips, zone_register
 from tests.compare import bag, sql_rows
 
-_LINKS = """
-    SELECT pulocationid, dolocationid, (sum(seconds) // count(*))::BIGINT
-    FROM reported_trips
-    WHERE seconds BETWEEN 60 AND 10800 AND pulocationid <> dolocationid
-    GROUP BY ALL HAVING count(*) >= 3
-"""
-
 
 def assert_is_stationary(ranks, zone_ids: list[int], routes: list[tuple]) -> None:
     """Solve the walk's balance equations and compare."""
@@ -65,7 +58,7 @@ def test_ranks_converge_where_cabs_swing_between_two_zones(spark):
 
 
 def test_connections_are_the_shortest_chains(spark, data_dir):
-    expected = shortest_chains(sql_rows(_LINKS, data_dir))
+    expected = shortest_chains(sql_rows("FROM observed_links", data_dir))
     assert bag(reports.zone_fastest_connections(spark, data_dir)) == expected
 
 
