@@ -77,8 +77,11 @@ def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
     ledger = table.ledger()
     # Files that a later incremental load will add must stay out until then.
     units = lake.raw.units(dataset, ledger.loaded if ledger else None)
-    with _read_arranged(lake, dataset, units, months=months) as trips:
-        table.replace_months(trips, months)
+    own = [unit for unit in units if unit.file in months]
+    others = lake.raw.read([unit for unit in units if unit.file not in months])
+    strays = trusted_rows(lake.spark, others, dataset).where(in_months(months))
+    with _read_arranged(lake, dataset, own, months=months) as trips:
+        table.replace_months(stack([trips, by_month(strays)]), months)
 
 
 def swap_files(

@@ -66,13 +66,16 @@ def sized_by_bytes(
     mixes two months. Its strays are shuffled, together with all rows of the small inputs.
     Write the rows inside the ``with`` block, where scans fill their tasks up to the target.
     """
-    small = [month for month, size in sizes.items() if size < min(SMALL_INPUT_BYTES, target_bytes)]
-    if len(small) == len(sizes):
-        yield by_month(read(small), sum(sizes.values()))
+    large = [month for month, size in sizes.items() if size >= min(SMALL_INPUT_BYTES, target_bytes)]
+    small_inputs = read([month for month in sizes if month not in large])
+    if not large:
+        yield by_month(small_inputs, sum(sizes.values()))
         return
 
-    pieces, shuffled, settings = [], [read(small)], {}
-    for month in (month for month in sizes if month not in small):
+    pieces, shuffled = [], [small_inputs]
+    # Spark would otherwise run a union of one-task scans as a single task.
+    settings = {"spark.sql.unionOutputPartitioning": False}
+    for month in large:
         rows, is_own = read([month]), in_months([month])
         shuffled.append(rows.where(~is_own))
         if sizes[month] <= target_bytes:
@@ -81,10 +84,9 @@ def sized_by_bytes(
             pieces.append(rows.where(is_own).repartition(math.ceil(sizes[month] / target_bytes)))
         else:
             pieces.append(rows.where(is_own))
-            settings = _scan_settings(target_bytes)
-    arranged = stack([*pieces, by_month(stack(shuffled))])
-    with using_settings(arranged.sparkSession, settings):
-        yield arranged
+            settings |= _scan_settings(target_bytes)
+    with using_settings(small_inputs.sparkSession, settings):
+        yield stack([*pieces, by_month(stack(shuffled))])
 
 
 def balanced_target(sizes: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -120,7 +122,9 @@ def file_sizes(table: DataFrame) -> DataFrame:
 
 
 def _scan_settings(task_bytes: int) -> dict[str, int]:
-    """Let scans pack whole files into tasks. Merging a scan's tasks afterwards gives very uneven
-    files instead, since many hold only the tail of a row group and so no rows.
+    """Let scans pack whole files into tasks of a size.
+
+    Merging a scan's tasks afterwards gives very uneven files, because many of them hold only the
+    tail of a row group and so no rows.
     """
     return {"spark.sql.files.maxPartitionBytes": task_bytes, "spark.sql.files.minPartitionNum": 1}

@@ -18,7 +18,7 @@ _usual_values: dict[tuple[SparkSession, str], str | None] = {}
 
 
 @contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+def using_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
     """Apply settings. Of jobs that overlap, the last one to end puts the usual values back."""
     with ExitStack() as changes:
         for name, value in settings.items():
@@ -27,7 +27,7 @@ def using_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator
         yield
 
 
-def _change(spark: SparkSession, name: str, value: int) -> None:
+def _change(spark: SparkSession, name: str, value: int | bool) -> None:
     with _lock:
         usual = spark.conf.get(name, None)
         spark.conf.set(name, value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -82,8 +83,13 @@ class MonthlyTable:
         return self.columns
 
     def append(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
-        """Add rows in new files and leave the existing files as they are."""
-        self._write(rows, "append", maxRecordsPerFile=max_file_rows or 0)
+        """Add rows in new files and leave the existing files as they are.
+
+        A commit takes in all finished tasks in the work folder of its attempt, even those of an
+        application that was killed. Each append therefore poses as an attempt of its own.
+        """
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._write(rows, "append", maxRecordsPerFile=max_file_rows or 0, **attempt)
 
     def replace_months(self, rows: DataFrame, months: Iterable[Month] = ()) -> None:
         """Replace every month that occurs in the rows, and empty the rest of ``months``.

@@ -68,6 +68,14 @@ def test_a_load_of_large_files_shuffles_only_their_strays(spark, trusted):
     assert spark.conf.getAll == usual_settings
 
 
+def test_months_of_one_file_each_get_a_task_each(trusted):
+    trips = trusted.trip_table("yellow").read()
+    sizes = dict.fromkeys(months_between(Month(2019, 1), Month(2019, 3)), 10**8)
+    with layout.sized_by_bytes(lambda months: trips.where(in_months(months)), sizes) as arranged:
+        tasks = bag(arranged.select("month", F.spark_partition_id()))
+    assert len(tasks) == len({task for _month, task in tasks}) == 3
+
+
 def test_a_question_about_a_period_opens_no_other_file(spark, sample_dir):
     lake = inputs.trusted_lake(spark, sample_dir)
     period = in_months(months_between(Month(2019, 12), Month(2020, 4)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -87,6 +89,17 @@ def test_a_stopped_load_is_hidden_and_then_finished(lake, table, monkeypatch, wr
     assert month_sizes(table) == BOTH_LOADED
 
 
+def test_what_a_killed_application_left_uncommitted_never_joins_the_table(lake, table):
+    land(lake, green=FIRST_FILE)
+    load_trips(lake, "green", "incremental")
+    finished_task = local(table.path) / "_temporary/0/task_1_0001_m_000000"
+    shutil.copytree(local(table.path) / "year=2019", finished_task / "year=2018")
+
+    land(lake, green=SECOND_FILE)
+    load_trips(lake, "green", "incremental")
+    assert month_sizes(table) == BOTH_LOADED
+
+
 @pytest.mark.parametrize("first, second", [("append", "incremental"), ("incremental", "append")])
 def test_modes_that_would_double_rows_cannot_be_mixed(lake, first, second):
     land(lake, green=FIRST_FILE)
