@@ -13,10 +13,11 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
+from hailhouse.frames import stack
 from hailhouse.lake import Lake
 from hailhouse.months import Month, in_files, in_months, months_in
 from hailhouse.operators.conform import trusted_rows
-from hailhouse.operators.layout import TARGET_FILE_BYTES, balanced_target, sized_by_bytes
+from hailhouse.operators.layout import TARGET_FILE_BYTES, balanced_target, by_month, sized_by_bytes
 from hailhouse.sources.monthly_files import Unit
 from hailhouse.sources.trip_table import TripTable
 

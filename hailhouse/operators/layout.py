@@ -31,6 +31,9 @@ SMALL_INPUT_BYTES = 24 * _MIB
 _SMALL_INPUT_TASKS = 16
 _SMALLEST_PIECE_BYTES = 4 * _MIB
 
+# Months are few, however large the cluster. This keeps most of them apart before any is split.
+_MONTH_PARTITIONS = 64
+
 _ON_TIME = "year <=> file_year AND month <=> file_month"
 
 
@@ -41,7 +44,7 @@ def by_month(rows: DataFrame, input_bytes: float = math.inf) -> DataFrame:
     """
     if input_bytes < SMALL_INPUT_BYTES:
         return rows.repartition(_SMALL_INPUT_TASKS, *MONTH_COLUMNS)
-    return rows.hint("rebalance", *MONTH_COLUMNS)
+    return rows.hint("rebalance", _MONTH_PARTITIONS, *MONTH_COLUMNS)
 
 
 def gather_strays(trips: DataFrame, input_bytes: float = math.inf) -> DataFrame:

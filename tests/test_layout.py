@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from hailhouse.jobs.compaction import compact_months
 from hailhouse.jobs.trusted import load_trips
@@ -44,6 +45,15 @@ def test_strays_of_many_files_share_one_output_file(lake):
     assert bag(layout.file_sizes(lake.trip_table("green").read())) == {(2002, 12, 6, 1, 6): 1}
 
 
+def test_a_month_with_most_of_the_rows_is_shared_by_several_tasks(spark, set_option):
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = spark.range(200_000, numPartitions=16).selectExpr(
+        "xxhash64(id) AS fare", "2019 AS year", "if(id % 3 = 0, id % 12, 0) + 1 AS month"
+    )
+    tasks = layout.by_month(rows).groupBy(F.spark_partition_id()).agg(F.count_distinct("fare"))
+    assert max(n_rows for _task, n_rows in tasks.collect()) < 40_000
+
+
 def test_only_an_outsized_input_lowers_the_target():
     mib = 1024 * 1024
     assert layout.balanced_target([200 * mib]) == layout.TARGET_FILE_BYTES
