@@ -12,6 +12,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _VARIABLE_TYPES = ("string", "binary", "array", "map", "struct")
 _HOT_SHARE = 0.001
 _SALTS = 512
+_FEW_SALTS = 16
 
 
 def join_lookup(
@@ -31,10 +32,11 @@ def join_lookup(
     """
     if fits_broadcast(lookup) if small is None else small:
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
-    hot = _is_hot(facts, keys)
+    # A stream cannot be searched ahead of time, so all its keys are spread, but less widely.
+    hot, salts = (F.lit(True), _FEW_SALTS) if facts.isStreaming else (_is_hot(facts, keys), _SALTS)
     # A row's input partition is the same when a lost task runs again; a random number is not.
-    fact_salt = F.when(hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, _SALTS - 1).otherwise(0)))
+    fact_salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     salted_facts = facts.withColumn("_salt", fact_salt)
     salted_lookup = lookup.withColumn("_salt", every_salt).hint("merge")
     return _join(salted_facts, salted_lookup, [*keys, "_salt"], how, nulls_match).drop("_salt")
@@ -50,12 +52,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """True for at most 1,000 keys, among them all with more than a thousandth of the facts.
-
-    A stream cannot be searched ahead of time, so all its keys count as hot.
-    """
-    if facts.isStreaming:
-        return F.lit(True)
+    """True for at most 1,000 keys, among them all with more than a thousandth of the facts."""
     digest = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     frequent = facts.select(digest.alias("digest")).freqItems(["digest"], _HOT_SHARE).first()[0]
     return digest.isin(frequent)

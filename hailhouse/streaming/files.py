@@ -14,6 +14,9 @@ from hailhouse.operators.conform import combine_trips, to_trusted
 from hailhouse.schemas import TRIP_DATASETS, ddl, trip_dataset
 from hailhouse.sources.object_keys import RAW_TRIPS
 
+# By default Spark passes over a new file whose time stamp is a week older than the newest.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,6 +36,7 @@ CATCH_UP = Pace()
 def raw_stream(lake: Lake, dataset: str, max_files: int | None) -> DataFrame:
     """A dataset's raw rows in their declared layout, with ``file_year`` and ``file_month``."""
     reader = lake.spark.readStream.schema(ddl(trip_dataset(dataset).source_columns))
+    reader = reader.option("maxFileAge", _ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     units = f"{lake.root}/{RAW_TRIPS.prefix % dataset}*_*.parquet"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from hailhouse import Lake
@@ -48,6 +50,16 @@ def test_the_trusted_stream_adds_each_row_once(lake):
     assert sizes == {(2019, 1): 3, (2019, 2): 1, (2087, 1): 1, (None, None): 1}
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_passed_over(lake):
+    land(lake, green=JANUARY_FILE)
+    start_trusted_load(lake, "green").awaitTermination()
+    land(lake, green=FEBRUARY_FILE)
+    for part in local(lake.root).glob("raw/green_taxi/trip_2019_02.parquet/*"):
+        os.utime(part, (1e9, 1e9))
+    start_trusted_load(lake, "green").awaitTermination()
+    assert lake.trip_table("green").read().count() == 6
+
+
 def test_a_table_is_fed_by_a_stream_or_by_loads_but_not_both(lake):
     land(lake, green=JANUARY_FILE, yellow=JANUARY_FILE)
     start_trusted_load(lake, "green").awaitTermination()

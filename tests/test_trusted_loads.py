@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,10 +14,11 @@ from hailhouse.jobs.ingest import ingest_available
 from hailhouse.jobs.refined import build_marts
 from hailhouse.jobs.trusted import load_trips, rebuild_months
 from hailhouse.operators.conform import MissingColumns
-from hailhouse.sources.feeds import Archive
+from hailhouse.schemas import FILE_COLUMNS
+from hailhouse.sources.feeds import Archive, PublishedFolder
 from hailhouse.sources.trip_table import TripTable, UnfinishedLoad
-from tests.builders import data_files, frame, land, local, trip
-from tests.compare import month_sizes
+from tests.builders import arrow_table, data_files, frame, land, local, trip
+from tests.compare import bag, month_sizes
 
 JANUARY, FEBRUARY, NO_MONTH = Month(2019, 1), Month(2019, 2), Month(None, None)
 FIRST_FILE = [trip("2019-01-05"), trip("2019-01-05"), trip(None)]
@@ -122,6 +124,28 @@ def test_a_file_without_a_renamed_column_fails_the_load(spark, lake, table):
     assert month_sizes(table) == {}
 
 
+def test_files_from_writers_with_other_habits_load_alike(spark, lake, table, tmp_path):
+    usual = arrow_table("green_trips", [trip(payment_type=2)]).drop_columns(list(FILE_COLUMNS))
+    habits = {
+        "ehail_fee": pa.null(),
+        "vendorid": pa.int32(),
+        "payment_type": pa.int64(),
+        "passenger_count": pa.float32(),
+        "fare_amount": pa.decimal128(9, 2),
+        "lpep_pickup_datetime": pa.timestamp("ms", "UTC"),
+    }
+    columns = usual.to_pydict() | {"fare_amount": [10]}
+    schema = pa.schema({field.name: habits.get(field.name, field.type) for field in usual.schema})
+    other = pa.table(columns, schema).rename_columns([name.upper() for name in columns])
+    (tmp_path / "trip data").mkdir()
+    for month, rows in enumerate([usual, other], start=1):
+        pq.write_table(rows, tmp_path / f"trip data/green_tripdata_2019-0{month}.parquet")
+
+    ingest_available(lake, PublishedFolder(spark, str(tmp_path)), "green")
+    load_trips(lake, "green")
+    assert list(bag(table.read()).values()) == [2]
+
+
 def test_a_rebuild_replaces_only_its_months(lake, table):
     land(lake, green=FIRST_FILE + SECOND_FILE)
     load_trips(lake, "green", "append")
