@@ -42,6 +42,7 @@ class Account(NamedTuple):
 
     @property
     def mart_trips(self) -> int:
+        """The trips that each mart by taxi type must total."""
         return self.trusted_rows - self.no_pickup - self.other_years
 
 

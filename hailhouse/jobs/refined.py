@@ -101,6 +101,7 @@ def backfill_years(lake: Lake, trips: DataFrame, years: Sequence[int]) -> None:
 
 
 def yearly_passenger_mart(lake: Lake, year: int) -> VersionedTable:
+    """The table that ``backfill_years`` publishes for a year."""
     return lake.mart(f"{PASSENGER_MART}_by_year/{year}")
 
 

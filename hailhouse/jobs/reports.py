@@ -37,14 +37,17 @@ class Scope:
 
     @property
     def trips(self) -> DataFrame:
+        """The trusted trips that were picked up in the years."""
         return self.lake.trips(self.years)
 
     @property
     def files(self) -> list[Month]:
+        """The monthly files that the source should have published for the years."""
         return [month for year in self.years for month in months_of(year)]
 
     @property
     def raw_layouts(self) -> dict[str, list[DataFrame]]:
+        """Each dataset's rows of those files, as they were delivered."""
         return {name: self.lake.raw.trip_files(name, self.files) for name in TRIP_DATASETS}
 
     @property
@@ -55,17 +58,14 @@ class Scope:
 
     @property
     def zones(self) -> DataFrame:
+        """The zone register as last loaded."""
         return current_zones(self.lake)
 
     @property
     def period(self) -> tuple[date, date]:
+        """The first and the last day of the years."""
         return date(min(self.years), 1, 1), date(max(self.years), 12, 31)
 
-    @property
-    def weeks_after(self) -> tuple[date, date]:
-        last_day = self.period[1]
-        return last_day + timedelta(1), last_day + timedelta(_FORECAST_DAYS)
-
 
 def _year_over_year(scope: Scope) -> DataFrame:
     years = max(scope.years) - 1, max(scope.years)
@@ -73,7 +73,14 @@ def _year_over_year(scope: Scope) -> DataFrame:
 
 
 def _daily_demand(scope: Scope) -> DataFrame:
-    return demand.with_weekly_mean(demand.daily_pickups(scope.trips, scope.zones, *scope.period))
+    daily = demand.pickups_per_day(scope.trips)
+    return demand.with_weekly_mean(demand.without_gaps(daily, scope.zones, *scope.period))
+
+
+def _forecast(scope: Scope) -> DataFrame:
+    last_day = scope.period[1]
+    ahead = last_day + timedelta(1), last_day + timedelta(_FORECAST_DAYS)
+    return forecast.forecast_pickups(demand.pickups_per_day(scope.trips), scope.zones, *ahead)
 
 
 def _conversion_losses(scope: Scope) -> DataFrame:
@@ -112,7 +119,7 @@ REPORTS: Mapping[str, Callable[[Scope], DataFrame]] = {
     "fastest_connections": lambda s: zone_graph.fastest_chains(routes.observed_links(s.trips)),
     "tariffs": lambda s: tariff.fit_tariffs(s.trips),
     "zone_clusters": lambda s: clusters.cluster_zones(clusters.zone_profiles(s.trips)),
-    "zone_forecast": lambda s: forecast.forecast_pickups(s.trips, s.zones, *s.weeks_after),
+    "zone_forecast": _forecast,
     "suspect_trips": lambda s: anomalies.score_trips(s.trips).where("suspect IS NOT NULL"),
 }
 

@@ -38,6 +38,8 @@ class Step(NamedTuple):
 
 
 class StepResult(NamedTuple):
+    """What a step delivered, or why it failed."""
+
     step_no: int
     step_name: str
     status: Literal["ok", "failed"]

@@ -35,7 +35,7 @@ def load_trips(
     * ``append`` adds the whole raw folder again on every run.
     * ``incremental`` adds only the files that are not in the table yet, exactly once.
 
-    Output files aim at ``target_bytes``, judged from the size of the input.
+    Output files aim at ``target_bytes``, estimated from the size of the input.
     """
     table = lake.trip_table(dataset)
     if mode not in LOAD_MODES:

@@ -49,6 +49,7 @@ class Lake:
 
     @property
     def raw(self) -> RawZone:
+        """The source files that have landed."""
         return RawZone(self.storage, self.root)
 
     def trip_table(self, dataset: str) -> TripTable:

@@ -21,7 +21,7 @@ from hailhouse.sources.scratch import checkpoint
 SUSPECT_SCORE = 5.0
 MIN_PEERS = 5
 
-# A reversal repeats a trip with its fare negated and is judged like that trip.
+# A reversal repeats a trip with its fare negated and is scored like that trip.
 _MEASURES = {"fare": "abs(fare_amount)", "distance": "trip_distance", "duration": "seconds"}
 
 # Readings are held within these limits, so that zero and infinity get high but finite scores.

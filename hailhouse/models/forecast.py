@@ -7,8 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailhouse.functions.clock import pickup_date
-
 # Whole weeks of history, so that every weekday occurs equally often.
 _HISTORY_DAYS = 700
 
@@ -20,19 +18,20 @@ _CITY_PATTERN_TRIPS = 500
 
 
 def forecast_pickups(
-    trips: DataFrame, zones: DataFrame, first_day: date, last_day: date
+    daily: DataFrame, zones: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """A ``forecast`` for every listed zone and day of a period, from the pickups before it."""
-    age = F.datediff(F.lit(first_day), pickup_date())
+    """A ``forecast`` for every listed zone and day of a period.
+
+    ``daily`` is the result of ``pickups_per_day``. Only its days before the period are used.
+    """
+    age = F.datediff(F.lit(first_day), "pickup_date")
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
     all_weight = sum(decay**days for days in range(1, _HISTORY_DAYS + 1))
+    weighted_trips = F.col("trips") * F.pow(decay, age) / all_weight
     history = (
-        trips.where(age.between(1, _HISTORY_DAYS))
-        .groupBy(
-            F.col("pickup_location_id").alias("location_id"),
-            F.weekday("pickup_datetime").alias("weekday"),
-        )
-        .agg(F.count("*").alias("trips"), F.sum(F.pow(decay, age) / all_weight).alias("recent"))
+        daily.where(age.between(1, _HISTORY_DAYS))
+        .groupBy("location_id", F.weekday("pickup_date").alias("weekday"))
+        .agg(F.sum("trips").alias("trips"), F.sum(weighted_trips).alias("recent"))
     )
     zone, weekday = Window.partitionBy("location_id"), Window.partitionBy("weekday")
     city_share = F.try_divide("city_trips", F.sum("city_trips").over(zone))

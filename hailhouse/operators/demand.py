@@ -86,18 +86,19 @@ def year_over_year(trips: DataFrame, base_year: int, year: int) -> DataFrame:
     )
 
 
-def daily_pickups(trips: DataFrame, zones: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Pickups for every listed zone and every day of a period, 0 on days without any."""
-    counts = (
-        _pickups(trips)
-        .where(pickup_date().between(first_day, last_day))
-        .groupBy("location_id", pickup_date().alias("pickup_date"))
-        .agg(F.count("*").alias("trips"))
-    )
+def pickups_per_day(trips: DataFrame) -> DataFrame:
+    """The ``trips`` of each ``location_id`` and ``pickup_date`` that has any."""
+    zone_days = _pickups(trips).groupBy("location_id", pickup_date().alias("pickup_date"))
+    return zone_days.agg(F.count("*").alias("trips"))
+
+
+def without_gaps(daily: DataFrame, zones: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """``pickups_per_day`` for every listed zone and every day of a period, 0 where it has none."""
+    in_period = daily.where(F.col("pickup_date").between(first_day, last_day))
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     return (
         zones.select("location_id", days.alias("pickup_date"))
-        .join(counts, ["location_id", "pickup_date"], "left")
+        .join(in_period, ["location_id", "pickup_date"], "left")
         .fillna(0, "trips")
     )
 

@@ -7,7 +7,7 @@ from which all marts follow without another look at the trips.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,13 +33,13 @@ TOTAL_COLUMNS = {
 }
 _LABEL_COLUMNS = {PAYMENT_MART: "payment_type", SPAN_MART: "span", MONTH_MART: "span"}
 
-SUMMARY_KEYS = ("taxi_type", "payment_code", "year", "month", "hour")
 _MEASURES = ("trips", "passengers", "trips_unknown")
 
 
-def tally(trips: DataFrame) -> DataFrame:
-    """One tally for each trip."""
+def tally(trips: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """One tally for each trip, with any columns to ``keep`` as further keys."""
     return trips.selectExpr(
+        *keep,
         "taxi_type",
         "payment_type AS payment_code",
         "year",
@@ -53,7 +53,8 @@ def tally(trips: DataFrame) -> DataFrame:
 
 def summarize(tallies: DataFrame) -> DataFrame:
     """Tallies added up to one row per key: a few thousand rows for any number of trips."""
-    return tallies.groupBy(*SUMMARY_KEYS).agg(*_sums(_MEASURES))
+    keys = [name for name in tallies.columns if name not in _MEASURES]
+    return tallies.groupBy(*keys).agg(*_sums(_MEASURES))
 
 
 def payment_mart(tallies: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from hailhouse.schemas import MONTH_COLUMNS
 
 PINNED_VERSION = 1
 
-_VERDICTS = "schema_name string, version_no int, status string, conflicts string"
+_ASSESSMENTS = "schema_name string, version_no int, status string, conflicts string"
 
 
 def parse_definitions(versions: DataFrame) -> DataFrame:
@@ -74,17 +74,17 @@ def table_definitions(versions: DataFrame, version_no: int = PINNED_VERSION) ->
 
 
 def check_compatibility(versions: DataFrame) -> DataFrame:
-    """Judge each version 'accepted', 'rejected' (with its ``conflicts``) or 'invalid'.
+    """Mark each version 'accepted', 'rejected' (with its ``conflicts``) or 'invalid'.
 
     A version is accepted if it agrees with every accepted earlier one on the kind of their
     common fields and on which fields are required: only optional fields may come and go.
 
-    Each verdict depends on those before it, so a schema's versions are streamed in order.
+    Each status depends on those before it, so a schema's versions are streamed in order.
     Accepted versions agree with each other, and so all that must be remembered of them is one
     kind per field and one set of required names.
     """
 
-    def judge(batches):
+    def assess(batches):
         import pyarrow as pa
 
         current, known_kinds, known_required = None, {}, None
@@ -115,5 +115,5 @@ def check_compatibility(versions: DataFrame) -> DataFrame:
         parse_definitions(versions)
         .repartition("schema_name")
         .sortWithinPartitions("schema_name", "version_no")
-        .mapInArrow(judge, _VERDICTS)
+        .mapInArrow(assess, _ASSESSMENTS)
     )

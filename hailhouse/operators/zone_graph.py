@@ -39,22 +39,8 @@ def flow_rank(
     )
     n_zones = max(ids.count(), 1)
     moves = _for_repeated_joins(_walk_moves(routes, ids, n_zones, follow))
-
     shares = ids.select(F.col("location_id").alias("node"), F.lit(1 / n_zones).alias("share"))
-    while True:
-        before = shares.selectExpr("node", "0D AS share", "share AS before")
-        for _ in range(_WALK_STEPS_PER_PASS):
-            arriving = shares.join(moves, F.expr("node <=> origin")).selectExpr(
-                "target AS node", "share * probability AS share", "0D AS before"
-            )
-            shares = arriving.groupBy("node").agg(F.sum("share").alias("share"))
-        shares = checkpoint(
-            stack([arriving, before])
-            .groupBy("node")
-            .agg(F.sum("share").alias("share"), F.sum("before").alias("before"))
-        )
-        if (shares.agg(F.expr("sum(abs(share - before))")).first()[0] or 0) < tolerance:
-            break
+    shares = _settle(shares, moves, tolerance)
 
     in_zones = shares.where("node IS NOT NULL")
     total = in_zones.agg(F.sum("share")).scalar()
@@ -108,6 +94,24 @@ def fastest_chains(links: DataFrame) -> DataFrame:
     )
 
 
+def _settle(shares: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
+    """Move each node's ``share`` along until a whole pass shifts less than ``tolerance``."""
+    while True:
+        before = shares.selectExpr("node", "0D AS share", "share AS before")
+        for _ in range(_WALK_STEPS_PER_PASS):
+            arriving = shares.join(moves, F.expr("node <=> origin")).selectExpr(
+                "target AS node", "share * probability AS share", "0D AS before"
+            )
+            shares = arriving.groupBy("node").agg(F.sum("share").alias("share"))
+        shares = checkpoint(
+            stack([arriving, before])
+            .groupBy("node")
+            .agg(F.sum("share").alias("share"), F.sum("before").alias("before"))
+        )
+        if (shares.agg(F.expr("sum(abs(share - before))")).first()[0] or 0) < tolerance:
+            return shares
+
+
 def _walk_moves(routes: DataFrame, ids: DataFrame, n_zones: int, follow: float) -> DataFrame:
     """The walk's ``probability`` of going from ``origin`` to ``target``.
 

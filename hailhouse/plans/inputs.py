@@ -23,12 +23,15 @@ from hailhouse.lake import Lake
 from hailhouse.months import files_through
 from hailhouse.operators.conform import combine_trips, to_trusted, with_trusted_names
 from hailhouse.operators.layout import gather_strays
+from hailhouse.operators.marts import summarize, tally
 from hailhouse.schemas import DEFAULT_YEARS, FILE_COLUMNS, TRIP_DATASETS, YELLOW
 from hailhouse.sources.feeds import Archive
+from hailhouse.sources.scratch import checkpoint
 from hailhouse.sources.storage import Storage
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table as it is stored."""
     return spark.read.parquet(_path(data_dir, name))
 
 
@@ -60,6 +63,11 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_trips(spark, data_dir).where(picked_up_in(DEFAULT_YEARS))
 
 
+def tallies_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trips`` summed up once, so that marts over any choice of files need no further scan."""
+    return checkpoint(summarize(tally(trips(spark, data_dir), keep=FILE_COLUMNS)))
+
+
 def unconverted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``trips``, but with codes exactly as reported."""
     return _combined(spark, data_dir, with_trusted_names).where(picked_up_in(DEFAULT_YEARS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.frames import stack
 from hailhouse.jobs.reconciliation import reconcile
-from hailhouse.jobs.refined import build_marts, publish_marts, publish_summary
+from hailhouse.jobs.refined import build_marts, publish_marts
 from hailhouse.jobs.registration import register_marts, register_trusted
 from hailhouse.jobs.runs import run_lake
 from hailhouse.jobs.zones import store_zones
@@ -58,10 +58,10 @@ def catalog_trusted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_refined_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each span's share of its type's trips, from catalog tables that follow a new publication."""
-    lake, trips = Lake.scratch(spark), inputs.trips(spark, data_dir)
-    publish_marts(lake, publish_summary(lake, trips.where(files_through(2019))))
+    lake, tallies = Lake.scratch(spark), inputs.tallies_by_file(spark, data_dir)
+    publish_marts(lake, tallies.where(files_through(2019)))
     tables = {name.table: str(name) for name in register_marts(lake)}
-    publish_marts(lake, publish_summary(lake, trips))
+    publish_marts(lake, tallies)
     return (
         spark.table(tables[SPAN_MART])
         .join(spark.table(tables[PASSENGER_MART]), "taxi_type")

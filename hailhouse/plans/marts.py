@@ -67,7 +67,7 @@ def trip_summary_base(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     summary = refined.publish_summary(lake, inputs.trips(spark, data_dir))
     refined.publish_marts(lake, summary)
-    return summary.select(*marts.SUMMARY_KEYS, "trips", "passengers")
+    return summary.drop("trips_unknown")
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

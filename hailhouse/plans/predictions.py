@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.functions.clock import picked_up_in
 from hailhouse.models import anomalies, clusters, duration, forecast, payment, tariff
-from hailhouse.operators.demand import daily_pickups
+from hailhouse.operators.demand import pickups_per_day, without_gaps
 from hailhouse.plans import inputs
 from hailhouse.schemas import ROUTE, TRIP_KEY
-from hailhouse.sources.scratch import scratch_folder
+from hailhouse.sources.scratch import checkpoint, scratch_folder
 
 _TRAINING_YEARS, _PREDICTED_YEARS = [2019], [2020]
 _FORECAST_PERIOD = date(2020, 12, 1), date(2020, 12, 31)
@@ -45,9 +45,10 @@ def payment_method_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily pickups in December 2020 beside their forecast from the time before."""
-    trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)
-    expected = forecast.forecast_pickups(trips, zones, *_FORECAST_PERIOD)
-    actual = daily_pickups(trips, zones, *_FORECAST_PERIOD)
+    daily = checkpoint(pickups_per_day(inputs.trips(spark, data_dir)))
+    zones = inputs.zones(spark, data_dir)
+    expected = forecast.forecast_pickups(daily, zones, *_FORECAST_PERIOD)
+    actual = without_gaps(daily, zones, *_FORECAST_PERIOD)
     return actual.join(expected, ["location_id", "pickup_date"])
 
 

@@ -30,8 +30,8 @@ def zone_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless daily series of pickups per zone, with its trailing weekly mean."""
     period = date(min(DEFAULT_YEARS), 1, 1), date(max(DEFAULT_YEARS), 12, 31)
-    daily = demand.daily_pickups(trips(spark, data_dir), zones(spark, data_dir), *period)
-    return demand.with_weekly_mean(daily)
+    daily = demand.pickups_per_day(trips(spark, data_dir))
+    return demand.with_weekly_mean(demand.without_gaps(daily, zones(spark, data_dir), *period))
 
 
 def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:

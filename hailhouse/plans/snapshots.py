@@ -1,4 +1,7 @@
-"""Versions of a mart: reading earlier ones, comparing them, and publishing them safely."""
+"""Versions of a mart: reading earlier ones, comparing them, and publishing them safely.
+
+The trips are tallied once, by source file, and every version is built from those tallies.
+"""
 
 from __future__ import annotations
 
@@ -9,60 +12,54 @@ from hailhouse.frames import side_by_side, small_frame, stack
 from hailhouse.functions.clock import picked_up_in
 from hailhouse.lake import Lake
 from hailhouse.months import files_in, files_through, in_files
+from hailhouse.operators import marts
 from hailhouse.operators.changes import diff, record_history
 from hailhouse.operators.conform import combine_trips, to_trusted
-from hailhouse.operators.marts import (
-    MARTS,
-    MONTH_MART,
-    PASSENGER_MART,
-    PAYMENT_MART,
-    SPAN_MART,
-    tally,
-)
 from hailhouse.plans import inputs
-from hailhouse.schemas import DEFAULT_YEARS, FILE_COLUMNS, YELLOW
+from hailhouse.schemas import DEFAULT_YEARS, YELLOW
 from hailhouse.sources.versioned_table import VersionedTable
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span mart as published at the end of 2019, in mid-2020 and in the end."""
-    trips = inputs.trips(spark, data_dir)
-    earlier = [trips.where(files_through(2019)), trips.where(files_through(2020, 6))]
-    mart = _publish_in_turn(spark, SPAN_MART, [*earlier, trips])
+    tallies = inputs.tallies_by_file(spark, data_dir)
+    earlier = [tallies.where(files_through(2019)), tallies.where(files_through(2020, 6))]
+    mart = _publish_in_turn(marts.SPAN_MART, *earlier, tallies)
     return mart.read_all().withColumn("is_current", F.col("version") == mart.version().number)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the payment mart that change when the reissued files replace their originals."""
-    trips = inputs.trips(spark, data_dir)
+    tallies = inputs.tallies_by_file(spark, data_dir)
     raw = inputs.table(spark, data_dir, "yellow_reissues")
-    reissued = combine_trips({YELLOW.name: to_trusted(raw, YELLOW.name, FILE_COLUMNS)})
+    reissued = combine_trips({YELLOW.name: to_trusted(raw, YELLOW.name)})
     is_replaced = (F.col("taxi_type") == YELLOW.taxi_type) & in_files(files_in(raw))
-    restated = stack([trips.where(~is_replaced), reissued.where(picked_up_in(DEFAULT_YEARS))])
-    mart = _publish_in_turn(spark, PAYMENT_MART, [trips, restated])
+    new_tallies = marts.tally(reissued.where(picked_up_in(DEFAULT_YEARS)))
+    restated = stack([tallies.where(~is_replaced), new_tallies])
+    mart = _publish_in_turn(marts.PAYMENT_MART, tallies, restated)
     return diff(mart.read(0), mart.read(1))
 
 
 def snapshot_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of each record of the month mart over four half-yearly publications."""
-    trips = inputs.trips(spark, data_dir)
-    earlier = [trips.where(files_through(*end)) for end in ((2019, 6), (2019, 12), (2020, 6))]
-    mart = _publish_in_turn(spark, MONTH_MART, [*earlier, trips])
+    tallies = inputs.tallies_by_file(spark, data_dir)
+    earlier = [tallies.where(files_through(*end)) for end in ((2019, 6), (2019, 12), (2020, 6))]
+    mart = _publish_in_turn(marts.MONTH_MART, *earlier, tallies)
     return record_history(mart.read_all(), ["taxi_type", "month"], "count", mart.version().number)
 
 
 def snapshot_manifest_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replaced month mart, as a plain Parquet reader sees it through the manifest."""
-    trips = inputs.trips(spark, data_dir)
-    mart = _publish_in_turn(spark, MONTH_MART, [trips.where(files_through(2019)), trips])
+    tallies = inputs.tallies_by_file(spark, data_dir)
+    mart = _publish_in_turn(marts.MONTH_MART, tallies.where(files_through(2019)), tallies)
     return spark.read.parquet(*mart.manifest()).selectExpr("*", "_metadata.file_path AS data_file")
 
 
 def snapshot_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers see before a publication, when it stops short of its commit, and on a retry."""
-    trips = inputs.trips(spark, data_dir)
-    mart = _publish_in_turn(spark, PASSENGER_MART, [trips.where(files_through(2019))])
-    update = MARTS[PASSENGER_MART](tally(trips))
+    tallies = inputs.tallies_by_file(spark, data_dir)
+    mart = _publish_in_turn(marts.PASSENGER_MART, tallies.where(files_through(2019)))
+    update = marts.passenger_mart(tallies)
 
     def seen(stage: str) -> DataFrame:
         current = mart.version()
@@ -79,8 +76,8 @@ def snapshot_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFram
 
 def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the passenger mart after its second publication has been taken back."""
-    trips = inputs.trips(spark, data_dir)
-    mart = _publish_in_turn(spark, PASSENGER_MART, [trips.where(files_through(2019)), trips])
+    tallies = inputs.tallies_by_file(spark, data_dir)
+    mart = _publish_in_turn(marts.PASSENGER_MART, tallies.where(files_through(2019)), tallies)
     mart.restore(0)
     return stack(
         mart.rows_of(version).select(
@@ -99,11 +96,11 @@ def snapshot_concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame
     ``run_versions`` counts that run's versions and ``table_versions`` all of them: 1 and 2 when
     neither commit is lost or doubled. Which run wins the race is chance, so it is not reported.
     """
-    trips, mart = inputs.trips(spark, data_dir), Lake.scratch(spark).mart(SPAN_MART)
+    tallies = inputs.tallies_by_file(spark, data_dir)
+    mart = Lake.scratch(spark).mart(marts.SPAN_MART)
 
     def run(year: int) -> None:
-        rows = MARTS[SPAN_MART](tally(trips.where(picked_up_in([year]))))
-        mart.publish(rows, {"run": f"pickups_{year}"})
+        mart.publish(marts.span_mart(tallies.where(f"year = {year}")), {"run": f"pickups_{year}"})
 
     side_by_side(spark, run, DEFAULT_YEARS)
     runs = [version.notes["run"] for version in mart.history()]
@@ -115,9 +112,10 @@ def snapshot_concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame
     return commits.join(mart.read_all(), "version").drop("version")
 
 
-def _publish_in_turn(spark: SparkSession, name: str, states: list[DataFrame]) -> VersionedTable:
-    """A new mart with a version for each state of the trips, all written at the same time."""
+def _publish_in_turn(name: str, *states: DataFrame) -> VersionedTable:
+    """A new mart with a version for each state of the tallies, all written at the same time."""
+    spark = states[0].sparkSession
     mart = Lake.scratch(spark).mart(name)
-    for draft in side_by_side(spark, mart.write_draft, [MARTS[name](tally(s)) for s in states]):
+    for draft in side_by_side(spark, mart.write_draft, map(marts.MARTS[name], states)):
         mart.commit(draft)
     return mart

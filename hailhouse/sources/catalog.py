@@ -11,6 +11,8 @@ from hailhouse.schemas import Columns, ddl, quoted
 
 
 class TableName(NamedTuple):
+    """A catalog table; as text, its quoted name for SQL."""
+
     database: str
     table: str
 
@@ -19,6 +21,7 @@ class TableName(NamedTuple):
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Declare a database, unless it is declared already."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
 
 
@@ -44,6 +47,7 @@ def sync_partitions(spark: SparkSession, name: TableName) -> None:
 
 
 def set_location(spark: SparkSession, name: TableName, location: str) -> None:
+    """Point a table at another folder, in one step for its readers."""
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
 
 

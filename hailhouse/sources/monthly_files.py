@@ -38,6 +38,7 @@ class MonthlyFiles:
         self.keys = keys
 
     def path(self, dataset: str, file: Month) -> str:
+        """Where a month's file lies, or would lie."""
         return f"{self.root}/{self.keys.key(dataset, file)}"
 
     def listed(self, dataset: str) -> list[Month]:

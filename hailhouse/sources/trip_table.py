@@ -67,6 +67,7 @@ class TripTable(MonthlyTable):
             raise UnfinishedLoad(f"a load of {self.path} has not finished; run it again")
 
     def read(self) -> DataFrame:
+        """The table's rows, unless it may hold only a part of a load."""
         self.check_finished()
         return super().read()
 

@@ -80,6 +80,7 @@ class VersionedTable:
         return list(range(bisect_left(range(bound), True, key=is_free)))
 
     def latest(self) -> Version | None:
+        """The current version, or None before the first publication."""
         numbers = self.numbers()
         return self.version(numbers[-1]) if numbers else None
 
@@ -108,6 +109,7 @@ class VersionedTable:
         return self.rows_of(self.version(number))
 
     def rows_of(self, draft: Draft) -> DataFrame:
+        """The rows of a draft or version, which later publications do not change."""
         return self.storage.spark.read.schema(ddl(draft.columns)).parquet(self._location(draft))
 
     def read_all(self) -> DataFrame:

@@ -22,6 +22,7 @@ _STATE_STORES = 8
 
 
 def hourly_table(lake: Lake) -> MonthlyTable:
+    """The stored pickups per clock hour and borough."""
     columns = {"hour_start": "timestamp_ntz", "borough": "string", "trips": "bigint"}
     return lake.monthly_table("refined/borough_hourly_pickups", columns)
 

@@ -83,15 +83,15 @@ class MonthClose:
         if covers_batch(current, batch_id):
             return
         was_closed = self._is_closed_by(current.notes["newest_file"] if current else None)
-        judged = trips.withColumn("reason", self._reason(was_closed))
+        marked = trips.withColumn("reason", self._reason(was_closed))
         before = self._stored_tallies()
-        draft = self._tallies.write_draft(_add_to(before, judged))
+        draft = self._tallies.write_draft(_add_to(before, marked))
         after = self._tallies.rows_of(draft)
         newest_file = after.agg(F.max("newest_file")).first()[0]
         closing = after.where(self._is_closed_by(newest_file)).select(*MONTH_COLUMNS, "trips")
         outputs = {
             "closed": closing.join(before.where(was_closed), list(MONTH_COLUMNS), "anti"),
-            "diverted": judged.where("reason IS NOT NULL").hint("rebalance"),
+            "diverted": marked.where("reason IS NOT NULL").hint("rebalance"),
         }
 
         def write(name: str) -> None:
@@ -123,9 +123,9 @@ class MonthClose:
         return rows.select(*columns)
 
 
-def _add_to(tallies: DataFrame, judged: DataFrame) -> DataFrame:
+def _add_to(tallies: DataFrame, marked: DataFrame) -> DataFrame:
     """The tallies with a batch's counted and diverted rows added."""
-    entries = judged.select(
+    entries = marked.select(
         *MONTH_COLUMNS,
         F.isnull("reason").cast("bigint").alias("trips"),
         F.isnotnull("reason").cast("bigint").alias("too_late"),

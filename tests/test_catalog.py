@@ -69,7 +69,7 @@ def parse(text: str) -> tuple[dict, set] | None:
     return kinds, set(document.get("required", ()))
 
 
-def judge_pair_by_pair(versions) -> set:
+def assess_pair_by_pair(versions) -> set:
     """The verdicts, from comparing each version with every accepted earlier one."""
     verdicts, accepted = set(), defaultdict(list)
     for name, number, text in sorted(versions):
@@ -89,13 +89,13 @@ def judge_pair_by_pair(versions) -> set:
     return verdicts
 
 
-def test_submitted_schemas_are_judged_as_by_pairs(spark, data_dir):
+def test_submitted_schemas_are_assessed_as_by_pairs(spark, data_dir):
     versions = inputs.table(spark, data_dir, "schema_versions").collect()
     verdicts = bag(validation.schema_compatibility_check(spark, data_dir))
-    assert verdicts == dict.fromkeys(judge_pair_by_pair(versions), 1)
+    assert verdicts == dict.fromkeys(assess_pair_by_pair(versions), 1)
 
 
-def test_long_histories_are_judged_across_arrow_batches(spark, set_option):
+def test_long_histories_are_assessed_across_arrow_batches(spark, set_option):
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     chance = random.Random(5)
     kinds = ["integer"] * 6 + ["string", {}, {"type": "integer", "format": "int64"}]
@@ -111,4 +111,4 @@ def test_long_histories_are_judged_across_arrow_batches(spark, set_option):
     versions = [(f"s{schema}", n, submission()) for schema in range(12) for n in range(1, 26)]
     chance.shuffle(versions)
     verdicts = bag(registry.check_compatibility(frame(spark, "schema_versions", versions)))
-    assert verdicts == dict.fromkeys(judge_pair_by_pair(versions), 1)
+    assert verdicts == dict.fromkeys(assess_pair_by_pair(versions), 1)

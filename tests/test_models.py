@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from hailhouse.models import anomalies, clusters, duration, forecast, tariff
+from hailhouse.operators.demand import pickups_per_day
 from hailhouse.plans import inputs, predictions
 from tests.builders import trip, trusted_trips, write_data_dir, zone_register
 from tests.compare import assert_matches_sql, bag, sql_rows
@@ -108,7 +109,8 @@ def test_the_forecast_follows_weekdays_and_never_looks_ahead(spark):
     rows = [trip(day) for day in mondays] + [trip("2020-12-01", route=(2, 2))] * 50
     zones = zone_register(spark, {1: None, 2: None})
     period = date(2020, 12, 1), date(2020, 12, 7)
-    days = forecast.forecast_pickups(trusted_trips(spark, green=rows), zones, *period).collect()
+    daily = pickups_per_day(trusted_trips(spark, green=rows))
+    days = forecast.forecast_pickups(daily, zones, *period).collect()
 
     assert len(days) == 14
     expected = {(1, date(2020, 12, 7)): pytest.approx(1, abs=0.2)}
