@@ -14,16 +14,16 @@ from hailhouse.sources.storage import Storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task's rows belong to one month or a few. With a file open for each of them, Spark need not
+# sort the task's rows first, which takes ten times the memory of the file that they make.
+WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 
 def write_by_month(
     rows: DataFrame, path: str, keys: Iterable[str], mode: str = "error", **options: str | int
 ) -> None:
-    """Write Snappy Parquet that is partitioned by a year and a month.
-
-    A task's rows belong to one month or a few. With a file open for each of them, Spark need not
-    sort the task's rows first, which takes ten times the memory of the file that they make.
-    """
-    with using_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 8}):
+    """Write Snappy Parquet that is partitioned by a year and a month."""
+    with using_settings(rows.sparkSession, WRITE_WITHOUT_SORTING):
         rows.write.options(**options).parquet(path, mode, list(keys), compression="snappy")
 
 

@@ -8,6 +8,8 @@ from hailhouse.lake import Lake
 from hailhouse.operators.conform import to_trusted
 from hailhouse.operators.layout import gather_strays
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS
+from hailhouse.settings import using_settings
+from hailhouse.sources.monthly_table import WRITE_WITHOUT_SORTING
 from hailhouse.streaming.files import CATCH_UP, Pace, raw_stream, start
 
 
@@ -28,4 +30,5 @@ def start_trusted_load(lake: Lake, dataset: str, pace: Pace = CATCH_UP) -> Strea
         .partitionBy(*MONTH_COLUMNS)
         .options(path=table.path, compression="snappy")
     )
-    return start(writer, lake, f"trusted_{dataset}", pace)
+    with using_settings(lake.spark, WRITE_WITHOUT_SORTING):
+        return start(writer, lake, f"trusted_{dataset}", pace)

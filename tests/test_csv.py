@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+from collections import Counter
 from datetime import date, datetime
+from io import StringIO
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hailhouse import Month
 from hailhouse.jobs import zones
 from hailhouse.jobs.csv_loads import load_csv_trips, quarantine_folder
+from hailhouse.operators.zones import zone_rows
 from hailhouse.sources import text_files
 from tests.builders import data_files, frame, local, numbered
 from tests.compare import bag
 
 HEADER = "VendorID, lpep_pickup_datetime ,fare_amount"
 LINES = [HEADER, "1,2018-09-01 10:00:00,9.5", "", HEADER, "1,2018-09", "x,2018-02-30 10:00:00, 7 "]
+ZONE_IDS = st.integers(-(2**31), 2**31 - 1)
+ZONE_TEXTS = st.text(' ",\\#\tNa港', max_size=6)
 
 
 @pytest.fixture
@@ -69,6 +77,18 @@ def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path, set_option
     assert bag(text_files.read_small_file(spark, str(path))) == in_one_piece
 
 
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(records=st.lists(st.tuples(ZONE_IDS, *[ZONE_TEXTS] * 3), min_size=20))
+def test_zone_lines_are_read_back_as_a_csv_writer_wrote_them(spark, records):
+    file = StringIO()
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        csv.writer(file, quoting=quoting, lineterminator="\n").writerows(records)
+    lines = numbered(date(2020, 1, 1), lines=["header", *file.getvalue().split("\n")])
+
+    expected = [(zone, *(text or None for text in texts)) for zone, *texts in records]
+    assert bag(zone_rows(frame(spark, "zone_csv_lines", lines))) == Counter(expected * 2)
+
+
 def test_zone_loads_go_under_their_load_month(lake):
     path = local(lake.raw.zone_path)
     path.parent.mkdir(parents=True)

@@ -33,7 +33,7 @@ def truncated(number: float) -> int | None:
     return int(number) if math.isfinite(number) and -(2**31) <= int(number) < 2**31 else None
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(numbers=st.lists(st.floats() | st.floats(-3e9, 3e9), min_size=50))
 def test_numbers_are_truncated_or_null(spark, numbers):
     assert converted(spark, numbers, "double", "int") == list(map(truncated, numbers))
