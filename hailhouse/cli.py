@@ -41,6 +41,7 @@ Job = Callable[[Lake, Namespace], int | None]
 
 _OPTIONS = {
     "source": {"required": True, "help": "the publisher's folder or bucket"},
+    "against": {"help": "a publisher's folder to count instead of the raw zone"},
     "folder": {"required": True, "help": "a folder of CSV files, each with its own header"},
     "registry": {"required": True, "help": "a folder of <table>/<version>.json files"},
     "pinned-version": {"type": int, "default": PINNED_VERSION, "help": "default: %(default)s"},
@@ -94,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "years")
     add("report", _report, "report", "years")
     add("locate", _locate, "years")
-    add("reconcile", _reconcile, "years")
+    add("reconcile", _reconcile, "years", "against")
     add("rebuild", _rebuild, "year", "interval", datasets=trips)
     add("compact", _compact, datasets=trips)
     add("compare", _compare, "source", datasets=trips)
@@ -180,7 +181,8 @@ def _locate(lake: Lake, options: Namespace) -> None:
 
 def _reconcile(lake: Lake, options: Namespace) -> None:
     """check that raw zone, trusted tables and marts agree"""
-    reconciliation.reconcile(lake, years=options.years).show()
+    source = PublishedFolder(lake.spark, options.against) if options.against else None
+    reconciliation.reconcile(lake, source, options.years).show()
 
 
 def _rebuild(lake: Lake, options: Namespace) -> None:

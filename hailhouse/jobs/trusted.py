@@ -58,10 +58,7 @@ def load_trips(
         if mode == "overwrite":
             table.replace_months(trips)
         elif half_loaded:
-            log.warning("the last load of %s was stopped; replacing what it wrote", table.path)
-            written = table.read_as_stored().where(in_files(files))
-            unwritten = trusted_rows(lake.spark, lake.raw.read(units), dataset)
-            swap_files(table, files, trips, months_in(written.unionByName(unwritten)))
+            _finish_stopped_load(table, files, trips)
         else:
             table.append(trips)
     log.info("loaded %d %s files", len(files), dataset)
@@ -97,6 +94,15 @@ def swap_files(
     table.replace_months(kept.unionByName(trips), months)
 
 
+def _finish_stopped_load(table: TripTable, files: Collection[Month], trips: DataFrame) -> None:
+    """Rewrite the months that a stopped load had reached, mostly none, and append to the rest."""
+    reached = months_in(table.read_as_stored().where(in_files(files)))
+    log.warning("the last load of %s was stopped after %d months", table.path, len(reached))
+    if reached:
+        swap_files(table, files, trips.where(in_months(reached)), reached)
+    table.append(trips.where(~in_months(reached)))
+
+
 def _read_arranged(
     lake: Lake,
     dataset: str,

@@ -72,7 +72,7 @@ def test_a_second_run_changes_no_table(spark, source, full_lake):
     run(full_lake, "run", "--source", source, "--load-date", "2021-01-15")
 
     assert [bag(spark.table(name)) for name in names] == before
-    assert run(full_lake, "reconcile") == 0
+    assert run(full_lake, "reconcile") == run(full_lake, "reconcile", "--against", source) == 0
 
 
 @pytest.mark.parametrize("name", REPORTS)

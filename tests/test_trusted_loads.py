@@ -87,8 +87,10 @@ def test_a_stopped_load_is_hidden_and_then_finished(lake, table, monkeypatch, wr
 
     with pytest.raises(UnfinishedLoad):
         build_marts(lake)
+    without_pickup = next(local(table.path).glob("year=__*/*/*.parquet"))
     assert load_trips(lake, "green", "incremental") == [FEBRUARY]
     assert month_sizes(table) == BOTH_LOADED
+    assert without_pickup.exists() == (written != "true")
 
 
 def test_what_a_killed_application_left_uncommitted_never_joins_the_table(lake, table):
