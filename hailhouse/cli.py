@@ -28,6 +28,7 @@ from hailhouse.operators.listings import DEFAULT_INTERVAL, DEFAULT_YEAR
 from hailhouse.operators.marts import CORE_MARTS, MARTS
 from hailhouse.operators.registry import PINNED_VERSION
 from hailhouse.schemas import DATASETS, DEFAULT_YEARS, TRIP_DATASETS, ZONE_LOOKUP
+from hailhouse.settings import WRITE_WITHOUT_SORTING
 from hailhouse.sources.feeds import PublishedFolder
 from hailhouse.sources.schema_files import read_schema_files
 from hailhouse.streaming.files import Pace
@@ -64,7 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hailhouse").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"hailhouse {options.name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"hailhouse {options.name}")
+    spark = builder.config(map=WRITE_WITHOUT_SORTING).getOrCreate()
     lake = Lake(spark, options.lake, options.trusted_database, options.refined_database)
     return options.job(lake, options) or 0
 

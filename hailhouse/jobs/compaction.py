@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.lake import Lake
-from hailhouse.months import Month, in_months
+from hailhouse.months import Month
 from hailhouse.operators.layout import TARGET_FILE_BYTES, sized_by_bytes
 from hailhouse.operators.listings import small_file_report
 from hailhouse.schemas import table_name
@@ -25,9 +28,11 @@ def compact_months(lake: Lake, dataset: str, target_bytes: int = TARGET_FILE_BYT
     objects = list_objects(lake.spark, lake.root, f"trusted/{table_name(dataset)}")
     crowded = small_file_report(objects, target_bytes).where("excess_files >= target_files")
     sizes = {Month(row.year, row.month): row.n_bytes for row in crowded.collect()}
+
+    def read(spark: SparkSession, months: Sequence[Month]) -> DataFrame:
+        return Lake(spark, lake.root).trip_table(dataset).read_as_stored(months)
+
     if sizes:
-        stored = table.read_as_stored()
-        with sized_by_bytes(lambda m: stored.where(in_months(m)), sizes, target_bytes) as rows:
-            table.replace_months(rows)
+        table.replace_months(sized_by_bytes(lake.spark, read, sizes, target_bytes))
     log.info("compacted %d months of %s", len(sizes), table.path)
     return list(sizes)

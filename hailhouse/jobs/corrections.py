@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailhouse.frames import stack
 from hailhouse.jobs.trusted import swap_files
 from hailhouse.lake import Lake
-from hailhouse.months import files_in, in_files, in_months, months_in
+from hailhouse.months import files_in, in_files, months_in
 from hailhouse.operators.changes import distinct_records, edition_changes, untouched_by
 from hailhouse.operators.conform import absent_columns, to_trusted, trusted_rows
 from hailhouse.operators.joins import fits_broadcast, join_lookup
@@ -74,7 +74,7 @@ def upsert_trips(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     table = lake.trip_table(dataset)
     table.check_finished()
     trips = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
-    stored = table.read_as_stored().where(in_months(months_in(trips)))
+    stored = table.read_as_stored(months_in(trips))
 
     keys = trips.select(*TRIP_KEY)
     small = fits_broadcast(keys)

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.frames import stack
 from hailhouse.lake import Lake
@@ -54,7 +53,8 @@ def load_trips(
         log.info("no raw %s files to load", dataset)
         return files
 
-    with _read_arranged(lake, dataset, units, target_bytes) as trips, table.loading(files):
+    trips = _read_arranged(lake, dataset, units, target_bytes)
+    with table.loading(files):
         if mode == "overwrite":
             table.replace_months(trips)
         elif half_loaded:
@@ -78,8 +78,8 @@ def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
     own = [unit for unit in units if unit.file in months]
     others = lake.raw.read([unit for unit in units if unit.file not in months])
     strays = trusted_rows(lake.spark, others, dataset).where(in_months(months))
-    with _read_arranged(lake, dataset, own, months=months) as trips:
-        table.replace_months(stack([trips, by_month(strays)]), months)
+    trips = _read_arranged(lake, dataset, own, months=months)
+    table.replace_months(stack([trips, by_month(strays)]), months)
 
 
 def swap_files(
@@ -90,8 +90,8 @@ def swap_files(
     ``months`` are all that lose or gain rows; no others are rewritten. The rows that stay are
     already stored by month, so they are not shuffled.
     """
-    kept = table.read_as_stored().where(in_months(months) & ~in_files(files))
-    table.replace_months(kept.unionByName(trips), months)
+    kept = table.read_as_stored(months).where(~in_files(files))
+    table.replace_months(trips.unionByName(kept), months)
 
 
 def _finish_stopped_load(table: TripTable, files: Collection[Month], trips: DataFrame) -> None:
@@ -109,13 +109,13 @@ def _read_arranged(
     units: Sequence[Unit],
     target_bytes: int = TARGET_FILE_BYTES,
     months: Sequence[Month] | None = None,
-) -> AbstractContextManager[DataFrame]:
+) -> DataFrame:
     """The trusted rows of raw units, all or those of some pickup months, ready to be written."""
 
-    def read(files: Sequence[Month]) -> DataFrame:
-        layouts = lake.raw.read([unit for unit in units if unit.file in files])
-        trips = trusted_rows(lake.spark, layouts, dataset)
+    def read(spark: SparkSession, files: Sequence[Month]) -> DataFrame:
+        layouts = Lake(spark, lake.root).raw.read([unit for unit in units if unit.file in files])
+        trips = trusted_rows(spark, layouts, dataset)
         return trips if months is None else trips.where(in_months(months))
 
     sizes = {unit.file: unit.n_bytes for unit in units}
-    return sized_by_bytes(read, sizes, balanced_target(sizes.values(), target_bytes))
+    return sized_by_bytes(lake.spark, read, sizes, balanced_target(sizes.values(), target_bytes))

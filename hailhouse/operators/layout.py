@@ -8,17 +8,16 @@ many other months. Only these strays are shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.frames import stack
 from hailhouse.months import Month, in_months
 from hailhouse.operators.numbering import number_rows
 from hailhouse.schemas import MONTH_COLUMNS
-from hailhouse.settings import using_settings
+from hailhouse.settings import WRITE_WITHOUT_SORTING, private_session
 
 _MIB = 1024 * 1024
 TARGET_FILE_BYTES = 250 * _MIB
@@ -57,29 +56,26 @@ def gather_strays(trips: DataFrame, input_bytes: float = math.inf) -> DataFrame:
     return stack([trips.where(_ON_TIME), by_month(trips.where(f"NOT ({_ON_TIME})"))])
 
 
-@contextmanager
 def sized_by_bytes(
-    read: Callable[[Sequence[Month]], DataFrame],
+    spark: SparkSession,
+    read: Callable[[SparkSession, Sequence[Month]], DataFrame],
     sizes: Mapping[Month, int],
     target_bytes: int = TARGET_FILE_BYTES,
-) -> Iterator[DataFrame]:
+) -> DataFrame:
     """Monthly inputs of known ``sizes``, with one task, and so one file, per ``target_bytes``.
 
-    ``read`` scans some of the inputs. Each large one is scanned on its own, so that no task
-    mixes two months. Its strays are shuffled, together with all rows of the small inputs.
-    Write the rows inside the ``with`` block, where scans fill their tasks up to the target.
+    ``read`` scans some of the inputs in the session that it is given. Each large input is
+    scanned on its own, so that no task mixes two months. Its strays are shuffled, together with
+    all rows of the small inputs. In a union the result must come first, to keep its session.
     """
     large = [month for month, size in sizes.items() if size >= min(SMALL_INPUT_BYTES, target_bytes)]
-    small_inputs = read([month for month in sizes if month not in large])
     if not large:
-        yield by_month(small_inputs, sum(sizes.values()))
-        return
+        return by_month(read(spark, list(sizes)), sum(sizes.values()))
 
-    pieces, shuffled = [], [small_inputs]
-    # Spark would otherwise run a union of one-task scans as a single task.
-    settings = {"spark.sql.unionOutputPartitioning": False}
+    session = private_session(spark, _large_load_settings(target_bytes))
+    pieces, shuffled = [], [read(session, [month for month in sizes if month not in large])]
     for month in large:
-        rows, is_own = read([month]), in_months([month])
+        rows, is_own = read(session, [month]), in_months([month])
         shuffled.append(rows.where(~is_own))
         if sizes[month] <= target_bytes:
             pieces.append(rows.where(is_own).coalesce(1))
@@ -87,9 +83,7 @@ def sized_by_bytes(
             pieces.append(rows.where(is_own).repartition(math.ceil(sizes[month] / target_bytes)))
         else:
             pieces.append(rows.where(is_own))
-            settings |= _scan_settings(target_bytes)
-    with using_settings(small_inputs.sparkSession, settings):
-        yield stack([*pieces, by_month(stack(shuffled))])
+    return stack([*pieces, by_month(stack(shuffled))])
 
 
 def balanced_target(sizes: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -124,10 +118,12 @@ def file_sizes(table: DataFrame) -> DataFrame:
     )
 
 
-def _scan_settings(task_bytes: int) -> dict[str, int]:
-    """Let scans pack whole files into tasks of a size.
-
-    Merging a scan's tasks afterwards gives very uneven files, because many of them hold only the
-    tail of a row group and so no rows.
-    """
-    return {"spark.sql.files.maxPartitionBytes": task_bytes, "spark.sql.files.minPartitionNum": 1}
+def _large_load_settings(target_bytes: int) -> dict[str, int | bool]:
+    # Spark would otherwise run a union of one-task scans as a single task.
+    settings = {**WRITE_WITHOUT_SORTING, "spark.sql.unionOutputPartitioning": False}
+    if target_bytes >= _ROW_GROUP_BYTES:
+        # Scans then pack whole files into their tasks. Merging tasks afterwards gives very uneven
+        # files, because many of them hold only the tail of a row group and so no rows.
+        settings["spark.sql.files.maxPartitionBytes"] = target_bytes
+        settings["spark.sql.files.minPartitionNum"] = 1
+    return settings

@@ -1,47 +1,25 @@
-"""Changing Spark settings for the length of one job, where Spark has no option on the job itself.
-
-Only settings that tune speed and file sizes belong here, as other work in the session sees them.
-"""
+"""Spark settings that large writes need, and a way to use them that disturbs no other job."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-from threading import Lock
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_lock = Lock()
-_users: Counter[tuple[SparkSession, str]] = Counter()
-_usual_values: dict[tuple[SparkSession, str], str | None] = {}
-
-
-@contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
-    """Apply settings. Of jobs that overlap, the last one to end puts the usual values back."""
-    with ExitStack() as changes:
-        for name, value in settings.items():
-            _change(spark, name, value)
-            changes.callback(_release, spark, name)
-        yield
-
+# A task's rows belong to one month or a few. With a file open for each of them, Spark need not
+# sort the task's rows first, which takes ten times the memory of the file that they make.
+WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 8}
 
-def _change(spark: SparkSession, name: str, value: int | bool) -> None:
-    with _lock:
-        usual = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        _usual_values.setdefault((spark, name), usual)
-        _users[spark, name] += 1
 
+def private_session(spark: SparkSession, settings: Mapping[str, int | bool]) -> SparkSession:
+    """A session on the same cluster with the same settings, but for the given ones.
 
-def _release(spark: SparkSession, name: str) -> None:
-    with _lock:
-        _users[spark, name] -= 1
-        if _users[spark, name] > 0:
-            return
-        del _users[spark, name]
-        if (usual := _usual_values.pop((spark, name))) is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, usual)
+    Changing the shared session for a while is no alternative: Spark reads some settings both
+    when it plans a query and when it runs it, and a query fails if they differ.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

@@ -3,29 +3,16 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from hailhouse.months import Month
 from hailhouse.schemas import MONTH_COLUMNS, Columns, ddl, quoted
-from hailhouse.settings import using_settings
 from hailhouse.sources.storage import Storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A task's rows belong to one month or a few. With a file open for each of them, Spark need not
-# sort the task's rows first, which takes ten times the memory of the file that they make.
-WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 8}
-
-
-def write_by_month(
-    rows: DataFrame, path: str, keys: Iterable[str], mode: str = "error", **options: str | int
-) -> None:
-    """Write Snappy Parquet that is partitioned by a year and a month."""
-    with using_settings(rows.sparkSession, WRITE_WITHOUT_SORTING):
-        rows.write.options(**options).parquet(path, mode, list(keys), compression="snappy")
-
 
 def month_folders(storage: Storage, root: str) -> dict[Month, str]:
     """The folder of each month in a table that is partitioned by a year and a month."""
@@ -72,11 +59,16 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """The table's rows. Filters on ``year`` and ``month`` skip whole folders."""
-        return self._scan(self.columns)
+        return self.storage.spark.read.schema(ddl(self.columns)).parquet(self.path)
 
-    def read_as_stored(self) -> DataFrame:
-        """The rows with all of ``stored_columns``, for jobs that rewrite or repair the table."""
-        return self._scan(self.stored_columns())
+    def read_as_stored(self, months: Collection[Month] | None = None) -> DataFrame:
+        """The rows with all of ``stored_columns``, for jobs that rewrite or repair the table.
+
+        If ``months`` are given, the files of other months are not even listed.
+        """
+        reader = self.storage.spark.read.schema(ddl(self.stored_columns()))
+        paths = [self.path] if months is None else self._folders(months)
+        return reader.option("basePath", self.path).parquet(*paths)
 
     def stored_columns(self) -> Columns:
         """The columns that writers must supply. Any others that they bring are left out."""
@@ -91,34 +83,26 @@ class MonthlyTable:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._write(rows, "append", maxRecordsPerFile=max_file_rows or 0, **attempt)
 
-    def replace_months(self, rows: DataFrame, months: Iterable[Month] = ()) -> None:
+    def replace_months(self, rows: DataFrame, months: Collection[Month] = ()) -> None:
         """Replace every month that occurs in the rows, and empty the rest of ``months``.
 
         Old files stay until the job commits, so the rows may be read from this very table and
         lost tasks can be run again.
         """
-        old_files = self._one_file_each(months)
+        old_files = {path: next(self.storage.names(path), None) for path in self._folders(months)}
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         for folder, name in old_files.items():
-            if self.storage.exists(f"{folder}/{name}"):
+            # A month whose old file has outlived the write got no rows.
+            if name and self.storage.exists(f"{folder}/{name}"):
                 no_rows = rows.select(*self.stored_columns()).drop(*MONTH_COLUMNS).limit(0)
                 no_rows.write.parquet(folder, mode="overwrite", compression="snappy")
 
-    def _one_file_each(self, months: Iterable[Month]) -> dict[str, str]:
-        """A file of each month's folder. If it outlives a write, the month got no rows."""
-        wanted = set(months)
-        folders = month_folders(self.storage, self.path) if wanted else {}
-        return {
-            folder: name
-            for month, folder in folders.items()
-            if month in wanted and (name := next(self.storage.names(folder), None))
-        }
-
-    def _scan(self, columns: Columns) -> DataFrame:
-        return self.storage.spark.read.schema(ddl(columns)).parquet(self.path)
+    def _folders(self, months: Collection[Month]) -> list[str]:
+        folders = month_folders(self.storage, self.path) if months else {}
+        return [folder for month, folder in folders.items() if month in months]
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         if self.is_streamed():
             raise ValueError(f"{self.path} is fed by a stream; readers would not see a batch write")
-        stored = rows.selectExpr(*map(quoted, self.stored_columns()))
-        write_by_month(stored, self.path, MONTH_COLUMNS, mode, **options)
+        writer = rows.selectExpr(*map(quoted, self.stored_columns())).write.options(**options)
+        writer.parquet(self.path, mode, partitionBy=list(MONTH_COLUMNS), compression="snappy")

@@ -71,12 +71,15 @@ def set_option(spark):
     before = {}
 
     def set_option(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_option
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    for name, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(params=["small_lookups", "large_lookups"])

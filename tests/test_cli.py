@@ -11,6 +11,7 @@ from hailhouse import Lake
 from hailhouse.cli import main
 from hailhouse.jobs.reports import REPORTS
 from hailhouse.operators.marts import CORE_MARTS, PASSENGER_MART
+from hailhouse.settings import WRITE_WITHOUT_SORTING
 from hailhouse.sources.object_keys import SOURCE_ZONE_KEY
 from hailhouse.streaming.hourly_pickups import hourly_table
 from tests.builders import reissued, spoil_files, trip, write_source_file
@@ -41,6 +42,13 @@ def trips_per_type(lake: Lake) -> dict[str, int]:
     return {row.taxi_type: row[0] for row in lake.mart(PASSENGER_MART).read().collect()}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def usual_settings_afterwards(spark):
+    yield
+    for name in WRITE_WITHOUT_SORTING:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="module")
 def source(tmp_path_factory) -> Path:
     return publish(tmp_path_factory.mktemp("source"))

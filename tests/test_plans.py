@@ -58,21 +58,24 @@ def test_a_mart_is_one_pruned_scan_per_table_and_one_aggregation(trusted, name,
     assert "partial_sum" in plan(mart)
 
 
-def test_a_load_of_large_files_shuffles_only_their_strays(spark, trusted):
-    trips = trusted.trip_table("yellow").read()
-    sizes = dict.fromkeys(months_between(Month(2019, 1), Month(2019, 3)), 4 * 10**12)
-    usual_settings = spark.conf.getAll
-    with layout.sized_by_bytes(lambda _files: trips, sizes) as arranged:
-        assert count_steps(arranged, "Exchange") == 1
-        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(250 * 2**20)
-    assert spark.conf.getAll == usual_settings
+def three_months(lake: Lake, n_bytes: int) -> DataFrame:
+    """Three months arranged for writing, as if each had the given size."""
+
+    def read(spark, months) -> DataFrame:
+        return Lake(spark, lake.root).trip_table("yellow").read_as_stored(months)
+
+    sizes = dict.fromkeys(months_between(Month(2019, 1), Month(2019, 3)), n_bytes)
+    return layout.sized_by_bytes(lake.spark, read, sizes)
+
+
+def test_a_load_of_large_files_shuffles_only_their_strays(trusted):
+    arranged = three_months(trusted, 4 * 10**12)
+    assert count_steps(arranged, "Exchange") == 1
+    assert arranged.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(250 * 2**20)
 
 
 def test_months_of_one_file_each_get_a_task_each(trusted):
-    trips = trusted.trip_table("yellow").read()
-    sizes = dict.fromkeys(months_between(Month(2019, 1), Month(2019, 3)), 10**8)
-    with layout.sized_by_bytes(lambda months: trips.where(in_months(months)), sizes) as arranged:
-        tasks = bag(arranged.select("month", F.spark_partition_id()))
+    tasks = bag(three_months(trusted, 10**8).select("month", F.spark_partition_id()))
     assert len(tasks) == len({task for _month, task in tasks}) == 3
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
 
 from hailhouse import Lake
 from hailhouse.frames import side_by_side
-from hailhouse.settings import using_settings
+from hailhouse.settings import private_session
 from hailhouse.sources.scratch import materialize, shared_folder
 from tests.builders import local
 
@@ -17,11 +16,8 @@ from tests.builders import local
 def test_the_sessions_folder_is_used(spark, tmp_path, set_option):
     shared_folder(spark)
     set_option("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        paths = [Lake.scratch(spark).root, *materialize(spark.range(1)).inputFiles()]
-    finally:
-        spark.conf.unset("spark.checkpoint.dir")
+    set_option("spark.checkpoint.dir", str(tmp_path))
+    paths = [Lake.scratch(spark).root, *materialize(spark.range(1)).inputFiles()]
     assert all(local(path).is_relative_to(tmp_path) for path in paths)
 
 
@@ -39,12 +35,9 @@ def test_a_failed_job_lets_those_beside_it_finish(spark):
     assert sorted(finished) == [4, 6, 12]
 
 
-def test_a_setting_lasts_until_the_last_of_overlapping_jobs_ends(spark):
-    name = "spark.sql.shuffle.partitions"
-    first, second = ExitStack(), ExitStack()
-    for job in (first, second):
-        job.enter_context(using_settings(spark, {name: 3}))
-    first.close()
-    assert spark.conf.get(name) == "3"
-    second.close()
-    assert spark.conf.get(name) == "8"
+def test_a_private_session_inherits_settings_and_changes_none(spark, set_option):
+    set_option("spark.sql.ansi.enabled", "false")
+    usual = spark.conf.getAll
+    session = private_session(spark, {"spark.sql.shuffle.partitions": 3})
+    assert session.conf.getAll == usual | {"spark.sql.shuffle.partitions": "3"}
+    assert spark.conf.getAll == usual
