@@ -1,7 +1,7 @@
 """Iterations over the graph whose nodes are zones and whose edges are routes.
 
-Trips are reduced to edges once. Each pass then takes a few steps of join and aggregation and is
-checkpointed, so plans stay short and a lost executor costs one pass at most.
+Trips are reduced to edges once. Each pass then joins and aggregates and is checkpointed, so
+plans stay short and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from hailhouse.operators.routes import route_counts
 from hailhouse.sources.scratch import checkpoint
 
 _WALK_STEPS_PER_PASS = 8
-_CHAIN_STEPS_PER_PASS = 4
 
 # A chain's cost holds its seconds above its number of links, so one minimum settles both.
 _COST_PER_SECOND = 2**24
@@ -33,107 +32,78 @@ def flow_rank(
     ids = zones.select("location_id")
     routes = checkpoint(
         route_counts(trips)
-        .toDF("origin", "target", "trips")
-        .join(ids.toDF("origin"), "origin", "semi")
+        .toDF("location_id", "target", "trips")
+        .join(ids, "location_id", "semi")
         .join(ids.toDF("target"), "target", "semi")
     )
-    n_zones = max(ids.count(), 1)
-    moves = _for_repeated_joins(_walk_moves(routes, ids, n_zones, follow))
-    shares = ids.select(F.col("location_id").alias("node"), F.lit(1 / n_zones).alias("share"))
-    shares = _settle(shares, moves, tolerance)
-
-    in_zones = shares.where("node IS NOT NULL")
-    total = in_zones.agg(F.sum("share")).scalar()
-    scores = in_zones.select("node", F.col("share") / total).toDF("location_id", "score")
-    arrivals = routes.groupBy("target").sum("trips").toDF("location_id", "arrivals")
-    return (
-        scores.join(arrivals, "location_id", "left")
-        .fillna(0, "arrivals")
-        .select("location_id", "arrivals", "score")
+    chance = follow * F.col("trips") / F.sum("trips").over(Window.partitionBy("location_id"))
+    moves = _for_repeated_joins(routes.select("location_id", "target", chance.alias("chance")))
+
+    # Scores need not add up to 1 until the end, and arrivals are a good first guess.
+    ranks = _sum_by_zone(
+        ids.selectExpr("location_id", "0L AS arrivals", "1D AS score", "0D AS before"),
+        routes.selectExpr("target AS location_id", "trips AS arrivals", "trips AS score"),
+        routes.selectExpr("location_id", "trips AS departures"),
     )
+    while True:
+        ranks = checkpoint(ranks)
+        total, moved, jumps_per_zone = ranks.selectExpr(
+            "sum(score)",
+            "sum(abs(score - before))",
+            f"avg(score * if(departures > 0, {1 - follow}D, 1D))",
+        ).first()
+        if total is None or moved < tolerance * total:
+            return ranks.select("location_id", "arrivals", (F.col("score") / total).alias("score"))
+        scores = _walk(ranks.select("location_id", "score"), moves, jumps_per_zone)
+        ranks = _sum_by_zone(scores, ranks.drop("before").withColumnRenamed("score", "before"))
 
 
 def fastest_chains(links: DataFrame) -> DataFrame:
     """The least total ``seconds`` between connected zones, and the fewest ``links`` that take it.
 
-    ``links`` has ``origin``, ``target`` and positive ``seconds``. Each step extends only the
-    chains that the step before improved, until none improves. Chains are partitioned by where
-    they start, so with links that fit a broadcast the steps of a pass need no shuffle.
+    ``links`` has ``origin``, ``target`` and positive ``seconds``. Each pass extends only the
+    chains that the pass before improved, until none improves.
     """
-    links = checkpoint(
-        links.selectExpr("origin", "target", f"seconds * {_COST_PER_SECOND}L + 1 AS price")
-    )
-    # Staying in place costs nothing, which carries every known chain through the same join.
-    stays = (
-        links.selectExpr("target AS origin", "target", "0L AS price")
-        .distinct()
-        .selectExpr("*", "explode(array(true, false)) AS open")
-    )
-    moves = _for_repeated_joins(stack([links.selectExpr("*", "true AS open"), stays]))
+    cost = f"seconds * {_COST_PER_SECOND}L + 1 AS cost"
+    chains = checkpoint(links.selectExpr("origin", "target", cost, "true AS improved"))
+    onward = _for_repeated_joins(chains.drop("improved").toDF("target", "next", "price"))
+    # The join multiplies its rows, so even few chains are spread over all cores.
     n_tasks = links.sparkSession.sparkContext.defaultParallelism
 
-    chains = links.toDF("start", "node", "cost").withColumn("improved", F.lit(True))
-    while not chains.where("improved").isEmpty():
-        chains = chains.repartition(n_tasks, "start")
-        for _ in range(_CHAIN_STEPS_PER_PASS):
-            chains = (
-                chains.join(moves, F.expr("node = origin AND improved = open AND target <> start"))
-                .groupBy("start", F.col("target").alias("node"))
-                .agg(
-                    F.expr("min(cost + price) AS best"),
-                    F.expr("min(cost) FILTER (WHERE price = 0) AS known"),
-                )
-                .selectExpr("start", "node", "best AS cost", "NOT best <=> known AS improved")
-            )
-        chains = checkpoint(chains)
+    while not (improved := chains.where("improved")).isEmpty():
+        longer = (
+            improved.repartition(n_tasks, "origin")
+            .join(onward, "target")
+            .where("next <> origin")
+            .selectExpr("origin", "next AS target", "cost + price AS cost")
+        )
+        chains = checkpoint(
+            stack([longer, chains.withColumn("known", F.col("cost"))])
+            .groupBy("origin", "target")
+            .agg(F.min("cost").alias("cost"), F.expr("NOT min(cost) <=> min(known) AS improved"))
+        )
     return chains.selectExpr(
-        "start AS from_location_id",
-        "node AS to_location_id",
+        "origin AS from_location_id",
+        "target AS to_location_id",
         f"cost DIV {_COST_PER_SECOND} AS seconds",
         f"INT(cost % {_COST_PER_SECOND}) AS links",
     )
 
 
-def _settle(shares: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Move each node's ``share`` along until a whole pass shifts less than ``tolerance``."""
-    while True:
-        before = shares.selectExpr("node", "0D AS share", "share AS before")
-        for _ in range(_WALK_STEPS_PER_PASS):
-            arriving = shares.join(moves, F.expr("node <=> origin")).selectExpr(
-                "target AS node", "share * probability AS share", "0D AS before"
-            )
-            shares = arriving.groupBy("node").agg(F.sum("share").alias("share"))
-        shares = checkpoint(
-            stack([arriving, before])
-            .groupBy("node")
-            .agg(F.sum("share").alias("share"), F.sum("before").alias("before"))
-        )
-        if (shares.agg(F.expr("sum(abs(share - before))")).first()[0] or 0) < tolerance:
-            return shares
-
+def _walk(scores: DataFrame, moves: DataFrame, jumps_per_zone: float) -> DataFrame:
+    """The scores a few steps later. Keeping the jumps fixed meanwhile leads to the same end."""
+    jumps = scores.withColumn("score", F.lit(jumps_per_zone))
+    for _ in range(_WALK_STEPS_PER_PASS):
+        rides = scores.join(moves, "location_id")
+        arriving = rides.selectExpr("target AS location_id", "score * chance AS score")
+        scores = _sum_by_zone(arriving, jumps)
+    return scores
 
-def _walk_moves(routes: DataFrame, ids: DataFrame, n_zones: int, follow: float) -> DataFrame:
-    """The walk's ``probability`` of going from ``origin`` to ``target``.
 
-    Jumps pass through one extra node, null, instead of linking all zones to each other. The
-    time spent there does not alter how the rest is divided among the zones. The extra node
-    sometimes keeps the cab, or a city without trips would swing to and fro for ever.
-    """
-    departures = F.sum("trips").over(Window.partitionBy("origin"))
-    rides = routes.withColumn("probability", follow * F.col("trips") / departures).drop("trips")
-    has_trips = routes.selectExpr("origin", "true AS has_trips").distinct()
-    leaving = ids.toDF("origin").join(has_trips, "origin", "left")
-    waiting = ids.sparkSession.range(1, numPartitions=1)
-    return stack(
-        [
-            rides,
-            leaving.select(
-                "origin", F.when(F.col("has_trips"), 1 - follow).otherwise(1.0).alias("probability")
-            ),
-            ids.toDF("target").withColumn("probability", F.lit(follow / n_zones)),
-            waiting.select(F.lit(1 - follow).alias("probability")),
-        ]
-    )
+def _sum_by_zone(*frames: DataFrame) -> DataFrame:
+    rows = stack(frames)
+    sums = (F.sum(name).alias(name) for name in rows.columns if name != "location_id")
+    return rows.groupBy("location_id").agg(*sums)
 
 
 def _for_repeated_joins(edges: DataFrame) -> DataFrame:
