@@ -15,9 +15,7 @@ _ROW_BYTES = 64
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes, without that of the last row, stay within the budget."""
-    before = np.cumsum(sizes) - sizes
-    for start, stop in pairwise([*run_starts(before // budget), len(sizes)]):
-        yield slice(start, stop)
+    return runs((np.cumsum(sizes) - sizes) // budget)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -32,6 +30,19 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches put together until they reach a budget of bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= budget:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The same rows, which are sorted by a numeric key, with no key in two batches."""
     held: list[pa.RecordBatch] = []
@@ -54,6 +65,17 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def run_lengths(*columns: np.ndarray) -> np.ndarray:
+    """The lengths of the runs of rows that agree in all the columns."""
+    return np.diff(run_starts(*columns), append=len(columns[0]))
+
+
+def runs(*columns: np.ndarray) -> Iterator[slice]:
+    """The runs of rows that agree in all the columns."""
+    for start, stop in pairwise([*run_starts(*columns).tolist(), len(columns[0])]):
+        yield slice(start, stop)
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of the given sizes, each member's group and its place in the group."""
     group = np.repeat(np.arange(len(counts)), counts)

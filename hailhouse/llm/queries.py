@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailhouse.llm import exact_dedup, mixing, sharding, tokenization
+from hailhouse.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    sharding,
+    substring_dedup,
+    tokenization,
+)
 from hailhouse.plans.inputs import table
 from hailhouse.sources.scratch import scratch_folder
 
@@ -54,3 +63,29 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         sharding.shard_of(F.col("doc_id").cast("long"), sharding.grown(tree)).alias("grown_shard"),
     )
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, its links at a cosine of 0.95 and the group that they put it in."""
+    return embedding_dedup.find_near_vectors(table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group of those linked by nine tenths of their 3-word shingles."""
+    docs = table(spark, data_dir, "documents")
+    return jaccard_join.JaccardJoin(docs, shingle_words=3, threshold=0.9).components()
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that are at most one word from an earlier line."""
+    cleaned = line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near")
+
+
+def distinct_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the 50-word windows that an earlier document holds."""
+    cleaned = substring_dedup.remove_repeated_spans(table(spark, data_dir, "documents"), window=50)
+    kept = exact_dedup.text_digest(F.btrim("text", F.lit(" \t\n\v\f\r")))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.lower(F.hex(kept)).alias("kept_sha256")
+    )
