@@ -6,7 +6,7 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quali
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.llm import (
@@ -15,14 +15,17 @@ from hailhouse.llm import (
     jaccard_join,
     line_dedup,
     mixing,
+    quality,
     sharding,
     substring_dedup,
     tokenization,
+    toxicity,
 )
 from hailhouse.plans.inputs import table
 from hailhouse.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+SCORE_THRESHOLD = 0.3
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +92,36 @@ def distinct_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.lower(F.hex(kept)).alias("kept_sha256")
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, by a model that has not seen a fifth of the labels."""
+    docs = table(spark, data_dir, "documents")
+    scored = quality.score_quality(docs, quality_model(docs, data_dir))
+    return _predictions(scored, _held_out_from_quality())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen a quarter of the labels."""
+    docs, held_out = table(spark, data_dir, "documents"), _fold(4) == 2
+    model = toxicity.fit_toxicity_model(docs, table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality model of some documents, fitted to the folder's labels that are not held out."""
+    labels = table(docs.sparkSession, data_dir, "labels")
+    return quality.fit_quality_model(docs, labels.where(~_held_out_from_quality()))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _held_out_from_quality() -> Column:
+    return _fold(5) == 0
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
