@@ -110,8 +110,8 @@ def candidate_cells(sets: DataFrame, bands: Bands) -> DataFrame:
     return (
         join_groups(visits, materialize(lists), "list", size="visits", by=["member"])
         .where("seeks AND rank <= highest_listed OR listed AND rank >= lowest_seeker")
-        .select(F.col("leader.member").alias("cell"), "member", "leader.rank")
-        .distinct()
+        .groupBy(F.col("leader.member").alias("cell"), "member")
+        .agg(F.max("leader.rank").alias("rank"))
     )
 
 
