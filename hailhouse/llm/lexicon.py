@@ -1,7 +1,8 @@
 """A lexicon of toxic word stems: common English insults, and what labelled documents teach.
 
 A stem is the first few characters of a word in its plain form, where a space marks the word's
-end. Its weight is a cautious estimate of the share of toxic documents among those that hold it.
+end. Its weight is a cautious estimate of the share of its uses that lie in toxic documents. A
+word counts once in a document, however often it is repeated there.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _INSULTS = """
 # Signs that are typed in place of letters to get past filters.
 _LOOK_ALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _OUTER_SIGNS = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~«»¡¿“”„‘’…"
-_CAUTION = 2.5
+_CAUTION = 3
 
 
 def spelled_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -57,17 +58,23 @@ def stems(spellings: pa.Array) -> list[pa.Array]:
     return [pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS]
 
 
+def first_uses(text: np.ndarray, spelling: np.ndarray, longest_stems: pa.Array) -> np.ndarray:
+    """The positions of the words that have not yet occurred in their text in any spelling."""
+    word = longest_stems.dictionary_encode().indices.to_numpy()[spelling]
+    return np.unique(text * len(longest_stems) + word, return_index=True)[1]
+
+
 def learn_lexicons(examples: DataFrame, folds: int, max_stems: int) -> list[Lexicon]:
     """One lexicon without each ``fold`` of the examples, and as the last one from all of them.
 
     Stems are counted by the cluster, and at most ``max_stems`` are collected.
     """
-    counts = examples.mapInArrow(_stem_counts, "stem string, fold int, toxic double, holders long")
+    counts = examples.mapInArrow(_stem_counts, "stem string, fold int, toxic double, uses long")
 
     def without(fold: int, column: str) -> Column:
         return F.sum(F.when(F.col("fold") != fold, F.col(column)).otherwise(0))
 
-    weights = [_at_least(without(k, "toxic"), without(k, "holders")) for k in range(folds + 1)]
+    weights = [_at_least(without(k, "toxic"), without(k, "uses")) for k in range(folds + 1)]
     learned = (
         counts.groupBy("stem")
         .agg(F.array(*weights).alias("weights"))
@@ -92,13 +99,15 @@ def _at_least(hits: Column, trials: Column) -> Column:
 def _stem_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         text, spelling, spellings = spelled_words(batch["text"])
-        coded = pa.concat_arrays(stems(spellings)).dictionary_encode()
-        stem = coded.indices.to_numpy().reshape(len(STEM_LENGTHS), -1)[:, spelling]
-        held = pc.unique(pa.array((stem.astype(np.int64) * len(batch) + text).ravel())).to_numpy()
-        stem, text = np.divmod(held, len(batch))
-        holders = pa.table(batch.select(["fold", "label"]).take(text)).append_column("stem", [stem])
-        counts = holders.group_by(["stem", "fold"], use_threads=False).aggregate(
+        by_length = stems(spellings)
+        first = first_uses(text, spelling, by_length[-1])
+        coded = pa.concat_arrays(by_length).dictionary_encode()
+        stem = coded.indices.to_numpy().reshape(len(by_length), -1)[:, spelling[first]]
+        is_longer = np.diff(stem, axis=0, prepend=-1) != 0
+        owners = batch.select(["fold", "label"]).take(text[first][np.nonzero(is_longer)[1]])
+        uses = pa.table(owners).append_column("stem", [stem[is_longer]])
+        counts = uses.group_by(["stem", "fold"], use_threads=False).aggregate(
             [("label", "sum"), ("label", "count")]
         )
         columns = [coded.dictionary.take(counts["stem"]), *counts.columns[1:]]
-        yield from pa.table(columns, ["stem", "fold", "toxic", "holders"]).to_batches()
+        yield from pa.table(columns, ["stem", "fold", "toxic", "uses"]).to_batches()

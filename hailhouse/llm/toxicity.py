@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from hailhouse.llm.batches import text_slices, to_lists
 from hailhouse.llm.documents import keyed, restored
-from hailhouse.llm.lexicon import LOWEST_WEIGHT, Lexicon, bare, learn_lexicons, spelled_words, stems
+from hailhouse.llm.lexicon import (
+    LOWEST_WEIGHT,
+    Lexicon,
+    bare,
+    first_uses,
+    learn_lexicons,
+    spelled_words,
+    stems,
+)
 from hailhouse.llm.training import labelled_sample
 from hailhouse.sources.scratch import checkpoint
 
@@ -114,9 +122,13 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         return np.asarray(pc.match_substring_regex(spellings, pattern))[spelling]
 
     known, weights = pa.array(lexicon, spellings.type), np.array([*lexicon.values(), 0.0])
-    places = [pc.index_in(stem, known).fill_null(-1).to_numpy() for stem in stems(spellings)]
+    by_length = stems(spellings)
+    places = [pc.index_in(stem, known).fill_null(-1).to_numpy() for stem in by_length]
     weight = weights[np.array(places)].max(axis=0)[spelling]
-    hits = [weight >= tier for tier in _TIERS]
+    listed = np.flatnonzero(weight)
+    listed = listed[first_uses(text[listed], spelling[listed], by_length[-1])]
+    evidence = np.bincount(text[listed], weight[listed] - LOWEST_WEIGHT, len(texts))
+    hits = [*(count(listed[weight[listed] >= tier]) for tier in _TIERS), evidence]
 
     pronouns = pa.array(_SECOND_PERSON, spellings.type)
     addresses = np.asarray(pc.is_in(pc.utf8_lower(bare(spellings)), pronouns))[spelling]
@@ -126,9 +138,10 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         addressed[near[text[near] == text[pronoun]]] = True
 
     features = [
-        *map(count, hits),
-        *map(rate, hits),
-        count(hits[1] & addressed),
+        *hits,
+        *(found / words.clip(1) for found in hits),
+        evidence / np.sqrt(words.clip(1)),
+        count((weight >= _TIERS[1]) & addressed),
         rate(addresses),
         *(rate(matching(pattern)) for pattern in (_SHOUTED, _EMPHATIC, _OBFUSCATED)),
         np.log1p(words),
