@@ -63,14 +63,10 @@ class DigestIndex:
         """The rows whose ``digest`` is not in the index."""
         return groups.join(self.entries(), "digest", "left_anti")
 
-    def admit(self, groups: DataFrame) -> DataFrame:
-        """Append the unseen digests with their ``doc_id``, and give every group its ``keep_id``.
-
-        ``groups`` has one row for each digest. It is read twice, so it should be stored.
-        """
+    def admit(self, groups: DataFrame) -> None:
+        """Append the unseen among some distinct digests, each with its ``doc_id``."""
         fresh = self.unseen(groups.select("digest", "doc_id"))
         fresh.repartition(self.buckets, "digest").write.insertInto(self._table)
-        return groups.join(self.entries(), "digest")
 
 
 def text_digest(text: Column) -> Column:
@@ -97,7 +93,9 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         F.min_by("place", _id_order()).alias("first_place"),
         F.count("*").alias("group_size"),
     )
-    admitted = materialize(index.admit(materialize(groups)).drop("doc_id"))
+    groups = materialize(groups)
+    index.admit(groups)
+    admitted = materialize(groups.drop("doc_id").join(index.entries(), "digest"))
     kept = _stays() & (F.col("place") == F.col("first_place"))
     return join_groups(rows, admitted, "digest", size="group_size", by=["place"]).select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"
@@ -107,14 +105,16 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Admit a batch to the index and return the rows that ``find_exact_copies`` would keep.
 
-    Each task drops its own copies first, so a much-copied text is shuffled once for each task.
+    Admitting shuffles only digests, and the rows are shuffled when the result is used. Each task
+    drops its own copies first, so a much-copied text travels once for each task.
     """
     firsts = (
         keyed(docs)
         .groupBy(text_digest(F.col("text")).alias("digest"))
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("row", _id_order()).alias("row"))
     )
-    return restored(index.admit(materialize(firsts)).where(_stays()))
+    index.admit(firsts)
+    return restored(firsts.join(index.entries(), "digest").where(_stays()))
 
 
 def _id_order() -> Column:
