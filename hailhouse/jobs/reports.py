@@ -23,6 +23,7 @@ from hailhouse.operators.conform import (
 )
 from hailhouse.schemas import DEFAULT_YEARS, TRIP_DATASETS
 from hailhouse.sources.listing import list_objects
+from hailhouse.sources.scratch import checkpoint
 from hailhouse.sources.versioned_table import Version
 
 _FORECAST_DAYS = 28
@@ -80,7 +81,8 @@ def _daily_demand(scope: Scope) -> DataFrame:
 def _forecast(scope: Scope) -> DataFrame:
     last_day = scope.period[1]
     ahead = last_day + timedelta(1), last_day + timedelta(_FORECAST_DAYS)
-    return forecast.forecast_pickups(demand.pickups_per_day(scope.trips), scope.zones, *ahead)
+    daily = checkpoint(demand.pickups_per_day(scope.trips))
+    return forecast.forecast_pickups(daily, scope.zones, *ahead)
 
 
 def _conversion_losses(scope: Scope) -> DataFrame:

@@ -98,10 +98,12 @@ def _hour_effects(cells: DataFrame) -> dict[str, Column]:
     means = (F.expr(f"sum({name}) / (sum(n) + {_PRIOR_PEERS}) AS {name}") for name in _MEASURES)
     by_hour = cells.dropna(subset=ROUTE).withColumns(excess).groupBy("hour").agg(*means)
     hours = {row.hour: row for row in by_hour.collect()}
-    return {
-        name: F.get(F.lit([hours[h][name] if h in hours else 0.0 for h in range(24)]), "hour")
-        for name in _MEASURES
-    }
+
+    def effect(name: str) -> Column:
+        effects = F.lit([hours[hour][name] if hour in hours else 0.0 for hour in range(24)])
+        return F.zeroifnull(F.get(effects, "hour"))
+
+    return {name: effect(name) for name in _MEASURES}
 
 
 def _peer_sums(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from hailhouse.functions.labels import SPAN_HOURS, SPANS
 from hailhouse.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 # The usual start first. Should it leave a cluster empty, start from randomly drawn profiles.
 _STARTS = ("k-means||", *["random"] * 20)
-_MAX_ITERATIONS = 1_000
 _AT_REST = 1e-9
 
 
@@ -31,11 +34,14 @@ def zone_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     )
 
 
-def cluster_zones(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
+def cluster_zones(
+    profiles: DataFrame, n_clusters: int = 4, max_iterations: int = 1_000
+) -> DataFrame:
     """Each zone's k-means ``cluster`` and its ``distance`` from the cluster's centre.
 
     There are ``n_clusters`` unless there are fewer distinct profiles. They are numbered from 0
-    in the order of their smallest zone id.
+    in the order of their smallest zone id. A warning is logged if the centres still move after
+    ``max_iterations``.
     """
     profiles = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
     shapes = checkpoint(
@@ -47,7 +53,9 @@ def cluster_zones(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     if n_shapes == 0:
         return profiles.selectExpr("location_id", "trips", "0 AS cluster", "0D AS distance")
 
-    model, order = _fit(shapes, min(n_clusters, n_shapes))
+    model, order = _fit(shapes, min(n_clusters, n_shapes), max_iterations)
+    if model.summary.numIter >= max_iterations:
+        log.warning("the zone clusters have not converged in %d iterations", max_iterations)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     squares = F.zip_with("profile", centres[F.col("prediction")], lambda a, b: (a - b) * (a - b))
     return model.transform(profiles).select(
@@ -58,7 +66,7 @@ def cluster_zones(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     )
 
 
-def _fit(shapes: DataFrame, n_clusters: int) -> tuple[KMeansModel, list[int]]:
+def _fit(shapes: DataFrame, n_clusters: int, max_iterations: int) -> tuple[KMeansModel, list[int]]:
     """A model without empty clusters, and its cluster numbers by their smallest zone id."""
     for seed, start in enumerate(_STARTS):
         model = KMeans(
@@ -67,7 +75,7 @@ def _fit(shapes: DataFrame, n_clusters: int) -> tuple[KMeansModel, list[int]]:
             initMode=start,
             seed=seed,
             weightCol="zones",
-            maxIter=_MAX_ITERATIONS,
+            maxIter=max_iterations,
             tol=_AT_REST,
         ).fit(shapes)
         first_ids = dict(model.transform(shapes).groupBy("prediction").min("first_id").collect())

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Whole weeks of history, so that every weekday occurs equally often.
-_HISTORY_DAYS = 700
-
 # Demand can collapse within weeks, so a day's weight in the level halves every two weeks.
 _HALF_LIFE_DAYS = 14
 
@@ -22,16 +20,20 @@ def forecast_pickups(
 ) -> DataFrame:
     """A ``forecast`` for every listed zone and day of a period.
 
-    ``daily`` is the result of ``pickups_per_day``. Only its days before the period are used.
+    ``daily`` is the stored result of ``pickups_per_day``. All its days before the period are used,
+    and no others.
     """
     age = F.datediff(F.lit(first_day), "pickup_date")
+    earlier = daily.where(age > 0)
+    ages = range(1, (earlier.agg(F.max(age)).first()[0] or 1) + 1)
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
-    all_weight = sum(decay**days for days in range(1, _HISTORY_DAYS + 1))
-    weighted_trips = F.col("trips") * F.pow(decay, age) / all_weight
-    history = (
-        daily.where(age.between(1, _HISTORY_DAYS))
-        .groupBy("location_id", F.weekday("pickup_date").alias("weekday"))
-        .agg(F.sum("trips").alias("trips"), F.sum(weighted_trips).alias("recent"))
+    weighted_trips = F.col("trips") * F.pow(decay, age) / sum(decay**days for days in ages)
+    # A weekday that the history holds once more than the others must not seem busier for it.
+    occurrences = Counter((first_day - timedelta(days)).weekday() for days in ages)
+    evening_out = F.lit([len(ages) / 7 / max(occurrences[day], 1) for day in range(7)])
+    history = earlier.groupBy("location_id", F.weekday("pickup_date").alias("weekday")).agg(
+        F.sum(F.col("trips") * evening_out[F.weekday("pickup_date")]).alias("trips"),
+        F.sum(weighted_trips).alias("recent"),
     )
     zone, weekday = Window.partitionBy("location_id"), Window.partitionBy("weekday")
     city_share = F.try_divide("city_trips", F.sum("city_trips").over(zone))

@@ -5,6 +5,8 @@ Amounts are never used: only card tips are recorded, so they would give the answ
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -16,13 +18,15 @@ from hailhouse.frames import small_frame, stack
 from hailhouse.operators.quality import HAS_DISTANCE
 from hailhouse.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 CARD, CASH = 1, 2
 
 _CATEGORIES = ("taxi_type", "hour", "is_weekend", "pickup_location_id", "distance_band")
 _INPUTS = ("length", *_CATEGORIES)
 _SLOTS = 4096
 _RIDGE = 2e-4
-_MAX_ITERATIONS = 30
+_TOLERANCE = 1e-5
 
 
 def card_or_cash_trips(trips: DataFrame) -> DataFrame:
@@ -32,13 +36,14 @@ def card_or_cash_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def train_payment_model(trips: DataFrame, path: str) -> None:
+def train_payment_model(trips: DataFrame, path: str, max_iterations: int = 200) -> None:
     """Fit a logistic regression to the trips with a known ``is_card`` and save it to a new folder.
 
     Trips that look alike become one weighted example, so the trips are read once and the
     solver's passes cost the same for any number of them. One example of each outcome is added,
     which makes a model without data say one half. Inputs are hashed into the feature vector,
-    which needs no pass to learn the categories and takes null and unseen ones.
+    which needs no pass to learn the categories and takes null and unseen ones. The solver runs
+    until it converges; should it reach ``max_iterations`` first, a warning is logged.
     """
     alike = (
         _with_inputs(trips.where("is_card IS NOT NULL"))
@@ -51,9 +56,15 @@ def train_payment_model(trips: DataFrame, path: str) -> None:
     )
     examples = hasher.transform(stack([alike, prior])).select("features", "label", "weight")
     regression = LogisticRegression(
-        regParam=_RIDGE, standardization=False, maxIter=_MAX_ITERATIONS, weightCol="weight"
-    )
-    PipelineModel([hasher, regression.fit(checkpoint(examples))]).save(path)
+        regParam=_RIDGE,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=_TOLERANCE,
+        weightCol="weight",
+    ).fit(checkpoint(examples))
+    if regression.summary.totalIterations >= max_iterations:
+        log.warning("the payment model has not converged in %d iterations", max_iterations)
+    PipelineModel([hasher, regression]).save(path)
 
 
 def predict_card_probability(trips: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,9 @@ from hailhouse.frames import small_frame
 from hailhouse.functions.clock import ends_within_a_day
 from hailhouse.months import Month, in_files, month_number
 from hailhouse.operators.demand import with_zones
+from hailhouse.operators.joins import join_lookup
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, TAXI_TYPES, TRIP_KEY, ddl
+from hailhouse.sources.scratch import materialize
 
 # The largest believable distance in miles, metered fare and bill.
 MAX_MILES = 100
@@ -88,11 +90,19 @@ def net_of_reversals(trips: DataFrame) -> DataFrame:
 
     A reversal repeats a trip with its total negated, so the marts count such a trip twice. Here
     it is no trip itself and cancels one charge with the same key and amount, if there is one.
+    The few reversals are gathered first, and all trips that match none are counted by month.
     """
     month = ("taxi_type", *MONTH_COLUMNS)
+    bills = trips.select(
+        *month,
+        F.struct("taxi_type", *TRIP_KEY, F.abs("total_amount").alias("amount")).alias("bill"),
+        (F.col("total_amount") < 0).alias("is_reversal"),
+    )
+    refunded = materialize(bills.where("is_reversal").select("bill").distinct())
     return (
-        trips.groupBy(*month, *TRIP_KEY, F.abs("total_amount"))
-        .agg(F.count("*").alias("n_rows"), F.expr("count_if(total_amount < 0) AS reversals"))
+        join_lookup(bills, refunded.withColumn("refunded", F.lit(True)), ["bill"])
+        .groupBy(*month, F.when(F.col("refunded"), F.col("bill")))
+        .agg(F.count("*").alias("n_rows"), F.count_if("is_reversal").alias("reversals"))
         .groupBy(*month)
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -44,10 +44,9 @@ def ingest_skip_landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_requested_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the operators' ingest requests; each requested trip file's status and rows."""
+    """Work off the operators' ingest requests; each requested file's status and rows or lines."""
     lake, requests = Lake.scratch(spark), inputs.table(spark, data_dir, "ingest_requests")
-    trip_requests = requests.where(F.col("dataset") != ZONE_LOOKUP)
-    landings = ingest_requested(lake, inputs.archive(spark, data_dir), trip_requests)
+    landings = ingest_requested(lake, inputs.whole_source(spark, data_dir), requests)
     return _with_landed_rows(lake, landings)
 
 
@@ -90,6 +89,9 @@ def _with_landed_rows(lake: Lake, landings: Iterable[Landing]) -> DataFrame:
         for dataset in TRIP_DATASETS
         for rows in lake.raw.trip_files(dataset)
     ]
-    unit = ["dataset", *FILE_COLUMNS]
-    counts = stack(units or [report.limit(0)]).groupBy(*unit).agg(F.count("*").alias("n_rows"))
-    return report.join(counts, unit, "left").fillna(0, "n_rows")
+    if lake.storage.exists(lake.raw.zone_path):
+        zone_lines = read_small_file(lake.spark, lake.raw.zone_path)
+        units.append(zone_lines.select(F.lit(ZONE_LOOKUP).alias("dataset")))
+    unit = F.struct("dataset", *FILE_COLUMNS).alias("unit")
+    counts = stack([report.limit(0), *units]).groupBy(unit).agg(F.count("*").alias("n_rows"))
+    return report.select("*", unit).join(counts, "unit", "left").drop("unit").fillna(0, "n_rows")

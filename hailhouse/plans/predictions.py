@@ -60,4 +60,4 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with how unusual its fare, distance and duration are for its route and hour."""
     shown = ("taxi_type", *TRIP_KEY, "fare_amount", "trip_distance")
-    return anomalies.score_trips(inputs.trips(spark, data_dir).select(*shown))
+    return anomalies.score_trips(inputs.all_trips(spark, data_dir).select(*shown))

@@ -6,7 +6,7 @@ WITH numbered AS (
             abs(total_amount)) AS bill,
         coalesce(total_amount < 0, false) AS is_reversal,
         row_number() OVER (PARTITION BY taxi_type, bill, is_reversal) AS nth
-    FROM reported_trips
+    FROM source_rows
 ),
 paired AS (SELECT *, count(*) OVER (PARTITION BY taxi_type, bill, nth) = 2 AS is_paired FROM numbered)
 SELECT

@@ -78,4 +78,4 @@ def source_file_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows, the reversals among them, and the trips that were not refunded."""
-    return quality.net_of_reversals(inputs.trips(spark, data_dir))
+    return quality.net_of_reversals(inputs.all_trips(spark, data_dir))

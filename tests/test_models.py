@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from hailhouse.frames import small_frame
 from hailhouse.models import anomalies, clusters, duration, forecast, tariff
 from hailhouse.operators.demand import pickups_per_day
 from hailhouse.plans import inputs, predictions
@@ -117,6 +118,22 @@ def test_the_forecast_follows_weekdays_and_never_looks_ahead(spark):
     assert {day[:2]: day.forecast for day in days if day.forecast != 0} == expected
 
 
+def test_the_oldest_history_still_shapes_the_forecast(spark):
+    zones, period = zone_register(spark, {1: None}), (date(2021, 1, 4), date(2021, 1, 5))
+    recent = [(1, date(2021, 1, 3) - timedelta(days), 10) for days in range(70)]
+    schema = "location_id bigint, pickup_date date, trips bigint"
+    daily = small_frame(spark, [*recent, (1, date(2019, 1, 7), 10**6)], schema)
+    monday, tuesday = sorted(forecast.forecast_pickups(daily, zones, *period).collect())
+    assert monday.forecast > 100 * tuesday.forecast > 0
+
+
+def test_a_model_that_runs_out_of_iterations_says_so(spark, sample_dir, tmp_path, caplog):
+    trips = inputs.unconverted_trips(spark, sample_dir)
+    payment.train_payment_model(payment.card_or_cash_trips(trips), f"{tmp_path}/model", 1)
+    clusters.cluster_zones(clusters.zone_profiles(trips), max_iterations=1)
+    assert caplog.text.count("not converged in 1 iterations") == 2
+
+
 def test_each_zone_is_nearest_to_the_centre_of_its_cluster(spark, sample_dir):
     zones = sorted(sql_rows("FROM zone_profiles", sample_dir))
     rows = sorted(predictions.zone_demand_clusters(spark, sample_dir).collect())
@@ -175,7 +192,7 @@ def test_planted_faults_are_suspect_and_rush_hour_is_not(spark):
 
 
 def test_scoring_keeps_every_trip_and_suspects_few(spark, sample_dir):
-    ((n_trips,),) = sql_rows("SELECT count(*) FROM reported_trips", sample_dir)
+    ((n_trips,),) = sql_rows("SELECT count(*) FROM source_rows", sample_dir)
     scored = predictions.trip_anomaly_scores(spark, sample_dir)
     n_rows, n_suspects = scored.selectExpr("count(*)", "count(suspect)").first()
     assert n_rows == n_trips
@@ -184,7 +201,7 @@ def test_scoring_keeps_every_trip_and_suspects_few(spark, sample_dir):
 
 def test_absurd_readings_get_finite_scores_and_spoil_no_other_trip(spark, odd_dir):
     rows = predictions.trip_anomaly_scores(spark, odd_dir).collect()
-    assert [(len(rows),)] == sql_rows("SELECT count(*) FROM reported_trips", odd_dir)
+    assert [(len(rows),)] == sql_rows("SELECT count(*) FROM source_rows", odd_dir)
     assert all(math.isfinite(row.score) for row in rows)
     assert {row.suspect for row in rows if row.fare_amount in (0, 1e9, -math.inf)} == {"fare"}
     ordinary = [r for r in rows if (r.fare_amount, r.trip_distance, r.seconds) == (10, 2, 600)]
