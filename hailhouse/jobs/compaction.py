@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
 
+from hailhouse.frames import stack
 from hailhouse.lake import Lake
 from hailhouse.months import Month
-from hailhouse.operators.layout import TARGET_FILE_BYTES, sized_by_bytes
+from hailhouse.operators.layout import TARGET_FILE_BYTES
 from hailhouse.operators.listings import small_file_report
 from hailhouse.schemas import table_name
+from hailhouse.settings import sized_session
 from hailhouse.sources.listing import list_objects
 
 log = logging.getLogger(__name__)
@@ -27,12 +26,9 @@ def compact_months(lake: Lake, dataset: str, target_bytes: int = TARGET_FILE_BYT
     table.check_finished()
     objects = list_objects(lake.spark, lake.root, f"trusted/{table_name(dataset)}")
     crowded = small_file_report(objects, target_bytes).where("excess_files >= target_files")
-    sizes = {Month(row.year, row.month): row.n_bytes for row in crowded.collect()}
-
-    def read(spark: SparkSession, months: Sequence[Month]) -> DataFrame:
-        return Lake(spark, lake.root).trip_table(dataset).read_as_stored(months)
-
-    if sizes:
-        table.replace_months(sized_by_bytes(lake.spark, read, sizes, target_bytes))
-    log.info("compacted %d months of %s", len(sizes), table.path)
-    return list(sizes)
+    months = [Month(row.year, row.month) for row in crowded.collect()]
+    if months:
+        sized = Lake(sized_session(lake.spark, target_bytes), lake.root).trip_table(dataset)
+        table.replace_months(stack(sized.read_apart(months)))
+    log.info("compacted %d months of %s", len(months), table.path)
+    return months

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.frames import stack
+from hailhouse.frames import small_frame, stack
 from hailhouse.jobs.trusted import swap_files
 from hailhouse.lake import Lake
-from hailhouse.months import files_in, in_files, months_in
+from hailhouse.months import files_in
 from hailhouse.operators.changes import distinct_records, edition_changes, untouched_by
 from hailhouse.operators.conform import absent_columns, to_trusted, trusted_rows
 from hailhouse.operators.joins import fits_broadcast, join_lookup
-from hailhouse.operators.layout import by_month, gather_strays
+from hailhouse.operators.layout import by_month
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, TRIP_KEY, table_name, trip_dataset
 from hailhouse.sources.feeds import TripFeed
 from hailhouse.sources.monthly_table import MonthlyTable
 from hailhouse.sources.scratch import checkpoint, materialize
+from hailhouse.sources.staged_trips import staged_trips
 from hailhouse.sources.versioned_table import VersionedTable
 
 
@@ -41,57 +42,45 @@ def compare_editions(
 def restate_files(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     """Let each reissued file replace all rows of its earlier edition, or add it if it is new.
 
-    The table must be loaded incrementally, as only then do its rows know their file. The raw
-    zone keeps the first edition. Safe to repeat. Returns ``rows_removed`` and ``rows_added``
-    for each month that was rewritten.
+    The reissues are read once, and the raw zone keeps the first edition. Safe to repeat. Returns
+    ``rows_removed`` and ``rows_added`` for each month that changed.
     """
     table = lake.trip_table(dataset)
-    table.track()
     trips = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
-    files = files_in(trips)
-    table.check_finished(except_for=files)
-
-    replaced = table.read_as_stored().where(in_files(files))
-    report = checkpoint(
-        stack([replaced, trips.withColumn("is_new", F.lit(True))])
+    with staged_trips(table, trips) as staged:
+        table.check_finished(except_for=staged.reach)
+        added = checkpoint(staged.rows().groupBy(*MONTH_COLUMNS).count())
+        removed = swap_files(table, staged.reach, staged)
+    lost = [(*month, count) for month, count in removed.items()]
+    return (
+        stack([added, small_frame(lake.spark, lost, "year int, month int, lost bigint")])
         .groupBy(*MONTH_COLUMNS)
         .agg(
-            F.count_if(F.isnull("is_new")).alias("rows_removed"),
-            F.count("is_new").alias("rows_added"),
+            F.zeroifnull(F.sum("lost")).alias("rows_removed"),
+            F.zeroifnull(F.sum("count")).alias("rows_added"),
         )
     )
-    with table.loading(files):
-        swap_files(table, files, gather_strays(trips), months_in(report))
-    return report
 
 
 def upsert_trips(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     """Merge reissued trips into the trusted table by their natural key, deleting nothing else.
 
-    The key holds the pickup, so only the months of the reissued trips are read and rewritten.
-    Safe to repeat. Returns each merged key with its ``action``, 'replaced' or 'inserted'.
+    The reissues are read once. The key holds the pickup, so only their months are read and
+    rewritten. If a merged file is loaded later, that replaces its rows. Safe to repeat. Returns
+    each merged key with its month and its ``action``, 'replaced' or 'inserted'.
     """
     table = lake.trip_table(dataset)
-    table.check_finished()
-    trips = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
-    stored = table.read_as_stored(months_in(trips))
-
-    keys = trips.select(*TRIP_KEY)
-    small = fits_broadcast(keys)
-    stored_keys = stored.selectExpr(*TRIP_KEY, "true AS was_stored")
-    if small:
-        stored_keys = join_lookup(stored_keys, keys, TRIP_KEY, "semi", nulls_match=True, small=True)
-    actions = materialize(
-        stack([keys.withColumn("is_merged", F.lit(True)), stored_keys])
-        .groupBy(*TRIP_KEY)
-        .agg(F.max("is_merged").alias("is_merged"), F.max("was_stored").alias("was_stored"))
-        .where("is_merged")
-        .selectExpr(*TRIP_KEY, "if(was_stored, 'replaced', 'inserted') AS action")
-    )
-
-    kept = untouched_by(stored, trips, TRIP_KEY, small)
-    # A broadcast join leaves the stored rows in their months; a shuffled one mixes them up.
-    table.replace_months(stack([kept if small else by_month(kept), gather_strays(trips)]))
+    reissued = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
+    with staged_trips(table, reissued) as staged:
+        table.check_finished(except_for=staged.reach)
+        months = set().union(*staged.reach.values())
+        stored, trips = table.read_as_stored(months), staged.rows()
+        small = fits_broadcast(trips.select(*TRIP_KEY))
+        actions = materialize(_merge_actions(stored, trips, small))
+        kept = untouched_by(stored, trips, TRIP_KEY, small)
+        with table.writing(staged.reach, whole=False):
+            # A broadcast join leaves the stored rows in their months; a shuffled one mixes them up.
+            staged.commit(months, kept if small else by_month(kept))
     return actions
 
 
@@ -106,3 +95,18 @@ def store_distinct_trips(lake: Lake, raw: DataFrame, dataset: str) -> MonthlyTab
     records = to_trusted(distinct_records(raw), dataset, keep=extras)
     table.replace_months(by_month(records), table.months())
     return table
+
+
+def _merge_actions(stored: DataFrame, trips: DataFrame, small: bool) -> DataFrame:
+    key = (*TRIP_KEY, *MONTH_COLUMNS)
+    merged = trips.selectExpr(*key, "true AS merged")
+    known = stored.selectExpr(*key, "true AS known")
+    if small:
+        known = join_lookup(known, merged, TRIP_KEY, "semi", nulls_match=True, small=True)
+    return (
+        stack([merged, known])
+        .groupBy(*key)
+        .agg(F.max("merged").alias("merged"), F.max("known").alias("known"))
+        .where("merged")
+        .selectExpr(*key, "if(known, 'replaced', 'inserted') AS action")
+    )

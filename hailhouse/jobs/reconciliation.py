@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.frames import small_frame, stack
+from hailhouse.jobs.csv_loads import deliveries
 from hailhouse.lake import Lake
 from hailhouse.operators.marts import (
     MONTH_MART,
@@ -51,10 +52,13 @@ def reconcile(
 ) -> DataFrame:
     """One ``Account`` row per taxi type, each figure counted in the table that it describes.
 
-    The source is the raw zone unless another is given. Raises ``LakeMismatch`` unless the
-    figures agree.
+    The source is the raw zone unless another is given, together with what was delivered as CSV.
+    Raises ``LakeMismatch`` unless the figures agree.
     """
     counts = Counter()
+    for spec in TRIP_DATASETS.values():
+        delivered = deliveries(lake.trip_table(spec.name))
+        counts[spec.taxi_type, "source_rows"] = sum(delivery.trips for delivery in delivered)
     for taxi_type, figure, count in _figures(lake, source or lake.raw, years).collect():
         counts[taxi_type, figure] += count
     accounts = {

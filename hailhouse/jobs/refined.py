@@ -45,12 +45,19 @@ class MartsFailed(RuntimeError):
 def build_marts(
     lake: Lake, years: Sequence[int] = DEFAULT_YEARS, names: Sequence[str] = CORE_MARTS
 ) -> dict[str, Version]:
-    """Publish marts over the chosen pickup years of the trusted tables, which are read once."""
+    """Publish marts over the chosen pickup years of the trusted tables, which are read once.
+
+    Each version notes its years and the source files that it covers, for later refreshes.
+    """
     if unknown := set(names) - set(MARTS):
         raise ValueError(f"unknown marts {sorted(unknown)}; expected some of {list(MARTS)}")
+    tables = {dataset: lake.trip_table(dataset) for dataset in TRIP_DATASETS}
+    files = {dataset: sorted(table.ledger().reach) for dataset, table in tables.items()}
+    is_streamed = any(table.last_batch() is not None for table in tables.values())
+    notes = None if is_streamed else {"years": sorted(years), "files": files}
     trips = lake.trips(years)
     tallies = publish_summary(lake, trips) if len(names) > 1 else tally(trips)
-    return publish_marts(lake, tallies, names)
+    return publish_marts(lake, tallies, names, notes)
 
 
 def publish_summary(lake: Lake, trips: DataFrame) -> DataFrame:
@@ -111,8 +118,8 @@ def refresh_month_mart(
     """Add the trips of raw files, all or only the ``offered`` ones, to the month mart's counts.
 
     Only files that are not merged yet are read. Each version lists the files it covers, so the
-    counts and that record change in one step. A mart that was built in full, or for other
-    years, has no record to go by and is counted anew from all raw files.
+    counts and that record change in one step. Without such a record for these years, the mart
+    is counted anew from the trusted tables, with their corrections, and the raw files they lack.
     """
     table = lake.mart(MONTH_MART)
     current = table.latest()
@@ -122,12 +129,16 @@ def refresh_month_mart(
 
     covered, new_trips = {}, {}
     for dataset in TRIP_DATASETS:
-        merged = set(map(Month._make, current.notes["files"][dataset])) if can_merge else set()
+        trusted = lake.trip_table(dataset)
+        known = current.notes["files"][dataset] if can_merge else trusted.ledger().reach
+        merged = set(map(Month._make, known))
         candidates = lake.raw.listed(dataset) if offered is None else offered
         units = lake.raw.units(dataset, set(candidates) - merged)
         covered[dataset] = sorted(merged.union(unit.file for unit in units))
         if units or not can_merge:
-            new_trips[dataset] = trusted_rows(lake.spark, lake.raw.read(units), dataset)
+            recounted = [trusted.read()] if merged and not can_merge else []
+            landed = trusted_rows(lake.spark, lake.raw.read(units), dataset)
+            new_trips[dataset] = stack([landed, *recounted])
     if not new_trips:
         log.info("the month mart already covers these files")
         table.refresh_readers()

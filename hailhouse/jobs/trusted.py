@@ -1,8 +1,8 @@
 """Loading raw trip files into the trusted tables.
 
 A row goes to the month of its pickup, not of its file, and one file reaches into many months.
-So a month can only be rebuilt from all files, and a new file must add to months, never
-replace them.
+So a month can only be rebuilt from all files that reach it, and a new file must add to months,
+never replace them.
 """
 
 from __future__ import annotations
@@ -10,14 +10,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hailhouse.frames import stack
 from hailhouse.lake import Lake
-from hailhouse.months import Month, in_files, in_months, months_in
+from hailhouse.months import Month, in_files, in_months
 from hailhouse.operators.conform import trusted_rows
-from hailhouse.operators.layout import TARGET_FILE_BYTES, balanced_target, by_month, sized_by_bytes
+from hailhouse.operators.layout import TARGET_FILE_BYTES
+from hailhouse.schemas import MONTH_COLUMNS
+from hailhouse.settings import sized_session
 from hailhouse.sources.monthly_files import Unit
+from hailhouse.sources.staged_trips import StagedTrips, staged_trips
 from hailhouse.sources.trip_table import TripTable
 
 log = logging.getLogger(__name__)
@@ -30,37 +33,33 @@ def load_trips(
 ) -> list[Month]:
     """Load a dataset's raw folder into its trusted table and return the files that were read.
 
-    * ``overwrite`` replaces every month that the raw folder reaches; a rerun changes nothing.
+    * ``overwrite`` replaces the rows of every raw file; a rerun changes nothing.
     * ``append`` adds the whole raw folder again on every run.
-    * ``incremental`` adds only the files that are not in the table yet, exactly once.
+    * ``incremental`` loads only the files that are not in the table in full, exactly once.
 
-    Output files aim at ``target_bytes``, estimated from the size of the input.
+    Each file is read once. Output files aim at ``target_bytes``, going by the size of the input.
     """
     table = lake.trip_table(dataset)
+    ledger = table.ledger()
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {list(LOAD_MODES)}")
-    if mode == "append" and table.ledger():
+    if mode == "append" and ledger.incremental:
         raise ValueError(f"{table.path} is loaded incrementally; appending would double its rows")
 
-    wanted, half_loaded = set(lake.raw.listed(dataset)), frozenset()
-    if mode == "incremental":
-        loaded, half_loaded = table.track()
-        wanted -= loaded
-    units = lake.raw.units(dataset, wanted)
+    done = ledger.loaded - ledger.pending if mode == "incremental" else ()
+    units = lake.raw.units(dataset, set(lake.raw.listed(dataset)).difference(done))
     files = [unit.file for unit in units]
     table.create()
     if not units:
         log.info("no raw %s files to load", dataset)
         return files
 
-    trips = _read_arranged(lake, dataset, units, target_bytes)
-    with table.loading(files):
-        if mode == "overwrite":
-            table.replace_months(trips)
-        elif half_loaded:
-            _finish_stopped_load(table, files, trips)
-        else:
-            table.append(trips)
+    trips = read_sized(lake, dataset, units, target_bytes)
+    if mode == "append":
+        append_trips(table, trips, target_bytes)
+    else:
+        with staged_trips(table, trips, target_bytes) as staged:
+            swap_files(table, files, staged, incremental=mode == "incremental")
     log.info("loaded %d %s files", len(files), dataset)
     return files
 
@@ -68,54 +67,55 @@ def load_trips(
 def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
     """Make the months hold exactly their rows from the raw zone, and touch no other month.
 
-    Corrections that were merged into these months are undone.
+    Only the raw files that reach the months are read, and corrections to them are undone there.
+    Rows from sources that the raw zone lacks, such as CSV deliveries, stay.
     """
     table = lake.trip_table(dataset)
     table.check_finished()
     ledger = table.ledger()
+    reaching = ledger.files_reaching(months)
     # Files that a later incremental load will add must stay out until then.
-    units = lake.raw.units(dataset, ledger.loaded if ledger else None)
-    own = [unit for unit in units if unit.file in months]
-    others = lake.raw.read([unit for unit in units if unit.file not in months])
-    strays = trusted_rows(lake.spark, others, dataset).where(in_months(months))
-    trips = _read_arranged(lake, dataset, own, months=months)
-    table.replace_months(stack([trips, by_month(strays)]), months)
-
+    units = lake.raw.units(dataset, reaching & ledger.loaded)
+    others = reaching.difference(unit.file for unit in units)
+    kept = table.read_as_stored(months).where(in_files(others))
+    trips = read_sized(lake, dataset, units).where(in_months(months))
+    with staged_trips(table, trips) as staged:
+        staged.commit(months, kept)
 
-def swap_files(
-    table: TripTable, files: Collection[Month], trips: DataFrame, months: Sequence[Month]
-) -> None:
-    """Put ``trips`` in the place of all rows that a tracked table has from the files.
-
-    ``months`` are all that lose or gain rows; no others are rewritten. The rows that stay are
-    already stored by month, so they are not shuffled.
-    """
-    kept = table.read_as_stored(months).where(~in_files(files))
-    table.replace_months(trips.unionByName(kept), months)
 
+def append_trips(table: TripTable, trips: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Add whole files of trusted rows, whether or not the table has them already."""
+    with staged_trips(table, trips, target_bytes) as staged:
+        with table.writing(staged.reach, whole=True):
+            staged.commit()
 
-def _finish_stopped_load(table: TripTable, files: Collection[Month], trips: DataFrame) -> None:
-    """Rewrite the months that a stopped load had reached, mostly none, and append to the rest."""
-    reached = months_in(table.read_as_stored().where(in_files(files)))
-    log.warning("the last load of %s was stopped after %d months", table.path, len(reached))
-    if reached:
-        swap_files(table, files, trips.where(in_months(reached)), reached)
-    table.append(trips.where(~in_months(reached)))
 
+def swap_files(
+    table: TripTable, files: Collection[Month], staged: StagedTrips, *, incremental: bool = False
+) -> dict[Month, int]:
+    """Put staged trips in the place of any rows that the table has from the files.
 
-def _read_arranged(
-    lake: Lake,
-    dataset: str,
-    units: Sequence[Unit],
-    target_bytes: int = TARGET_FILE_BYTES,
-    months: Sequence[Month] | None = None,
+    Only months that lose rows are rewritten, and the rows that stay in them are not shuffled.
+    Returns how many rows each of these months lost.
+    """
+    is_old, counts = in_files(files), []
+    if reached := table.ledger().months_of(files):
+        stored = table.read_as_stored(reached).groupBy(*MONTH_COLUMNS)
+        counts = stored.agg(F.count_if(is_old), F.count_if(~is_old)).collect()
+    removed = {Month(*month): old for *month, old, _ in counts if old}
+    mixed = [Month(*month) for *month, old, others in counts if old and others]
+    reach = {file: staged.reach.get(file, ()) for file in files}
+    with table.writing(reach, whole=True, incremental=incremental):
+        staged.commit(removed, table.read_as_stored(mixed).where(~is_old) if mixed else None)
+    return removed
+
+
+def read_sized(
+    lake: Lake, dataset: str, units: Sequence[Unit], target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """The trusted rows of raw units, all or those of some pickup months, ready to be written."""
+    """The trusted rows of raw units, with a task for each ``target_bytes`` of each unit.
 
-    def read(spark: SparkSession, files: Sequence[Month]) -> DataFrame:
-        layouts = Lake(spark, lake.root).raw.read([unit for unit in units if unit.file in files])
-        trips = trusted_rows(spark, layouts, dataset)
-        return trips if months is None else trips.where(in_months(months))
-
-    sizes = {unit.file: unit.n_bytes for unit in units}
-    return sized_by_bytes(lake.spark, read, sizes, balanced_target(sizes.values(), target_bytes))
+    No task mixes two units, and none is given less than a Parquet row group.
+    """
+    session = sized_session(lake.spark, target_bytes)
+    return trusted_rows(session, Lake(session, lake.root).raw.read(units, apart=True), dataset)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailhouse.frames import stack
 from hailhouse.lake import Lake
 from hailhouse.months import Month, in_months, month_columns
 from hailhouse.operators.demand import with_zones
 from hailhouse.operators.joins import fits_broadcast
 from hailhouse.operators.layout import by_month
 from hailhouse.operators.zones import clean_deliveries, delivery_dates, zone_history, zone_rows
-from hailhouse.schemas import ZONE_COLUMNS
+from hailhouse.schemas import FILE_COLUMNS, ZONE_COLUMNS
 from hailhouse.sources.monthly_table import MonthlyTable
+from hailhouse.sources.staged_trips import staged_trips
 from hailhouse.sources.text_files import read_small_file
 from hailhouse.sources.versioned_table import VersionedTable
 
@@ -29,6 +32,14 @@ def load_zone_file(
     store_zones(lake, zone_rows(lines), load_date, mode)
 
 
+def append_zone_files(lake: Lake, paths: Mapping[date, str]) -> None:
+    """Append several zone CSVs in one write, each under the month of its load date."""
+    loads = [_stamped(zone_rows(read_small_file(lake.spark, paths[day])), day) for day in paths]
+    lake.zone_table().create()
+    if loads:
+        lake.zone_table().append(by_month(stack(loads)))
+
+
 def store_zones(lake: Lake, zones: DataFrame, load_date: date, mode: str = "overwrite") -> None:
     """Write zones to the trusted table under the month of ``load_date``, never of the clock.
 
@@ -36,16 +47,11 @@ def store_zones(lake: Lake, zones: DataFrame, load_date: date, mode: str = "over
     """
     if mode not in ZONE_LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {list(ZONE_LOAD_MODES)}")
-    month = Month(load_date.year, load_date.month)
-    rows = zones.selectExpr(
-        *(f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in ZONE_COLUMNS.items()),
-        f"{month.year} AS year",
-        f"{month.month} AS month",
-    )
+    rows = _stamped(zones, load_date)
     if mode == "append":
         lake.zone_table().append(rows)
     else:
-        lake.zone_table().replace_months(rows, [month])
+        lake.zone_table().replace_months(rows, [Month(load_date.year, load_date.month)])
 
 
 def current_zones(lake: Lake) -> DataFrame:
@@ -65,12 +71,17 @@ def store_trips_with_zones(lake: Lake, trips: DataFrame, zones: DataFrame) -> Mo
     """Replace the trips' months of ``refined/trips_with_zones``, which names both ends' zones.
 
     Trips that lie by month, as those of the trusted tables do, stay so through a broadcast join.
+    Those that lie by source file bring their file columns and are written as in a load.
     """
     names = zones.select("location_id", "borough", "zone")
     small = fits_broadcast(names)
     located = with_zones(trips, names, small)
     table = lake.monthly_table("refined/trips_with_zones", dict(located.dtypes))
-    table.replace_months(located if small else by_month(located))
+    if small and set(FILE_COLUMNS) <= set(trips.columns):
+        with staged_trips(table, located) as staged:
+            staged.commit(set().union(*staged.reach.values()).intersection(table.months()))
+    else:
+        table.replace_months(located if small else by_month(located))
     return table
 
 
@@ -101,5 +112,13 @@ def publish_zone_history(lake: Lake, lines: DataFrame) -> VersionedTable:
     return table
 
 
+def _stamped(zones: DataFrame, load_date: date) -> DataFrame:
+    return zones.selectExpr(
+        *(f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in ZONE_COLUMNS.items()),
+        f"{load_date.year} AS year",
+        f"{load_date.month} AS month",
+    )
+
+
 def _snapshots(lake: Lake) -> MonthlyTable:
     return lake.monthly_table("trusted/zone_snapshots", ZONE_COLUMNS)

@@ -63,6 +63,19 @@ def with_trusted_names(raw: DataFrame, dataset: str) -> DataFrame:
     return renamed.withColumns(month_columns("pickup_datetime"))
 
 
+def drifted_columns(raw: DataFrame, dataset: str) -> dict[str, Column]:
+    """The source columns that lack their usual type, each converted to it as a load would."""
+    spec = trip_dataset(dataset)
+    trusted_types = {spec.source_name(name): kind for name, kind in spec.columns.items()}
+    drifted = {}
+    for name, kind in raw.dtypes:
+        usual = spec.source_columns.get(name.lower(), kind)
+        if kind != usual:
+            via = trusted_types.get(name.lower(), usual) if kind == "string" else usual
+            drifted[name] = convert(F.col(name), kind, via).cast(usual)
+    return drifted
+
+
 def absent_columns(raw: DataFrame, dataset: str) -> set[str]:
     """The trusted columns that source rows have no column for."""
     spec = trip_dataset(dataset)

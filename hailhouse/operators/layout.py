@@ -1,111 +1,57 @@
-"""Arranging rows over tasks so that a table partitioned by month gets well-sized files.
-
-Nearly all trips of a monthly file were picked up in that month, so the tasks that read them can
-write them too. The few late trips and wrong clocks would make every task leave a tiny file in
-many other months. Only these strays are shuffled.
-"""
+"""Arranging rows over tasks so that a table partitioned by month gets well-sized files."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Collection, Mapping, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailhouse.frames import stack
-from hailhouse.months import Month, in_months
-from hailhouse.operators.numbering import number_rows
-from hailhouse.schemas import MONTH_COLUMNS
-from hailhouse.settings import WRITE_WITHOUT_SORTING, private_session
-
-_MIB = 1024 * 1024
-TARGET_FILE_BYTES = 250 * _MIB
+from hailhouse.operators.joins import join_lookup
+from hailhouse.schemas import MONTH_COLUMNS, quoted
+from hailhouse.sources.scratch import checkpoint
 
-# A scan cannot cut a Parquet row group, so smaller files than this take a shuffle.
-_ROW_GROUP_BYTES = 128 * _MIB
-
-# Less Parquet than this is cheaper to shuffle whole than to scan twice.
-SMALL_INPUT_BYTES = 24 * _MIB
-_SMALL_INPUT_TASKS = 16
-_SMALLEST_PIECE_BYTES = 4 * _MIB
+TARGET_FILE_BYTES = 250 * 1024 * 1024
 
 # Months are few, however large the cluster. This keeps most of them apart before any is split.
-_MONTH_PARTITIONS = 64
-
-_ON_TIME = "year <=> file_year AND month <=> file_month"
-
+_MONTH_PARTITIONS = 16
 
-def by_month(rows: DataFrame, input_bytes: float = math.inf) -> DataFrame:
-    """Shuffle rows by month. Adaptive execution merges small months and splits large ones.
 
-    It would leave all files of a small load to one task, so that gets a fixed number of tasks.
-    """
-    if input_bytes < SMALL_INPUT_BYTES:
-        return rows.repartition(_SMALL_INPUT_TASKS, *MONTH_COLUMNS)
+def by_month(rows: DataFrame) -> DataFrame:
+    """Shuffle rows by month. Adaptive execution splits a large month over many tasks."""
     return rows.hint("rebalance", _MONTH_PARTITIONS, *MONTH_COLUMNS)
 
 
-def gather_strays(trips: DataFrame, input_bytes: float = math.inf) -> DataFrame:
-    """Leave the trips of their file's own month where they are read, and shuffle the others.
-
-    The trips must come straight from a scan, with ``file_year`` and ``file_month``.
-    """
-    if input_bytes < SMALL_INPUT_BYTES:
-        return by_month(trips, input_bytes)
-    return stack([trips.where(_ON_TIME), by_month(trips.where(f"NOT ({_ON_TIME})"))])
-
-
-def sized_by_bytes(
-    spark: SparkSession,
-    read: Callable[[SparkSession, Sequence[Month]], DataFrame],
-    sizes: Mapping[Month, int],
-    target_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
-    """Monthly inputs of known ``sizes``, with one task, and so one file, per ``target_bytes``.
-
-    ``read`` scans some of the inputs in the session that it is given. Each large input is
-    scanned on its own, so that no task mixes two months. Its strays are shuffled, together with
-    all rows of the small inputs. In a union the result must come first, to keep its session.
-    """
-    large = [month for month, size in sizes.items() if size >= min(SMALL_INPUT_BYTES, target_bytes)]
-    if not large:
-        return by_month(read(spark, list(sizes)), sum(sizes.values()))
-
-    session = private_session(spark, _large_load_settings(target_bytes))
-    pieces, shuffled = [], [read(session, [month for month in sizes if month not in large])]
-    for month in large:
-        rows, is_own = read(session, [month]), in_months([month])
-        shuffled.append(rows.where(~is_own))
-        if sizes[month] <= target_bytes:
-            pieces.append(rows.where(is_own).coalesce(1))
-        elif target_bytes < _ROW_GROUP_BYTES:
-            pieces.append(rows.where(is_own).repartition(math.ceil(sizes[month] / target_bytes)))
-        else:
-            pieces.append(rows.where(is_own))
-    return stack([*pieces, by_month(stack(shuffled))])
-
-
-def balanced_target(sizes: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """The target, lowered if need be so that a load does not wait for its one outsized input.
-
-    Only an input of more than twice the mean size is cut into more files than the target asks.
-    """
-    mean_bytes = sum(sizes) // max(len(sizes), 1)
-    return min(target_bytes, max(2 * mean_bytes, _SMALLEST_PIECE_BYTES))
-
-
-def sized_by_rows(rows: DataFrame, n_rows: int, max_file_rows: int) -> DataFrame:
+def sized_by_rows(rows: DataFrame, max_file_rows: int) -> DataFrame:
     """Cut each month into runs of exactly ``max_file_rows`` rows and one last, shorter run.
 
-    Written with that limit per file, each month gets the fewest files that the limit allows.
-    Being exact takes one more pass over the rows than ``sized_by_bytes``.
+    Each run gets a task, and so a file, of its own. A first pass counts each task's rows by
+    month and reads nothing else, so the rows must come straight from a scan.
     """
-    blocks = rows.sortWithinPartitions(*MONTH_COLUMNS).withColumn("_task", F.spark_partition_id())
-    numbered = number_rows(blocks, list(MONTH_COLUMNS), "_task", "_row")
-    n_tasks = max(math.ceil(n_rows / max_file_rows), 1)
-    run = F.expr(f"(_row - 1) DIV {max_file_rows:d}")
-    return numbered.repartition(n_tasks, *MONTH_COLUMNS, run).drop("_row")
+    tasks = rows.withColumn("_task", F.spark_partition_id())
+    size, month = F.col("count"), Window.partitionBy(*MONTH_COLUMNS)
+    in_month = F.sum(size).over(month.orderBy("_task"))
+    in_task = F.sum(size).over(Window.partitionBy("_task").orderBy(*MONTH_COLUMNS))
+    blocks = checkpoint(
+        tasks.groupBy("_task", *MONTH_COLUMNS).count().withColumn("shift", in_month - in_task)
+    )
+    runs = F.expr(f"(sum(count) + {max_file_rows - 1:d}) DIV {max_file_rows:d} AS runs")
+    first_runs, n_runs = {}, 0
+    for name, own_runs in blocks.groupBy(_month_name()).agg(runs).collect():
+        first_runs[name], n_runs = n_runs, n_runs + own_runs
+    if not n_runs:
+        return rows
+    first_run = F.map_from_arrays(F.lit(list(first_runs)), F.lit(list(first_runs.values())))
+    start = first_run[_month_name()].cast("bigint") * max_file_rows + F.col("shift")
+    starts = blocks.select("_task", *MONTH_COLUMNS, start.alias("_start"))
+
+    # Only equal rows tie in this order, so a task that runs again numbers its rows the same.
+    ordered = tasks.sortWithinPartitions(*MONTH_COLUMNS, *map(quoted, rows.columns))
+    place = F.monotonically_increasing_id() - F.shiftleft(F.col("_task").cast("bigint"), 33)
+    block = ["_task", *MONTH_COLUMNS]
+    return (
+        join_lookup(ordered.withColumn("_place", place), starts, block, nulls_match=True)
+        .repartitionById(n_runs, F.expr(f"INT((_start + _place) DIV {max_file_rows:d})"))
+        .drop("_task", "_place", "_start")
+    )
 
 
 def file_sizes(table: DataFrame) -> DataFrame:
@@ -118,12 +64,5 @@ def file_sizes(table: DataFrame) -> DataFrame:
     )
 
 
-def _large_load_settings(target_bytes: int) -> dict[str, int | bool]:
-    # Spark would otherwise run a union of one-task scans as a single task.
-    settings = {**WRITE_WITHOUT_SORTING, "spark.sql.unionOutputPartitioning": False}
-    if target_bytes >= _ROW_GROUP_BYTES:
-        # Scans then pack whole files into their tasks. Merging tasks afterwards gives very uneven
-        # files, because many of them hold only the tail of a row group and so no rows.
-        settings["spark.sql.files.maxPartitionBytes"] = target_bytes
-        settings["spark.sql.files.minPartitionNum"] = 1
-    return settings
+def _month_name() -> Column:
+    return F.concat_ws("/", *MONTH_COLUMNS)

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,20 +20,19 @@ from pyspark.sql import functions as F
 from hailhouse.frames import side_by_side, small_frame
 from hailhouse.functions.clock import picked_up_in
 from hailhouse.jobs.ingest import ingest_available
+from hailhouse.jobs.trusted import append_trips
 from hailhouse.lake import Lake
 from hailhouse.months import files_through
 from hailhouse.operators.conform import combine_trips, to_trusted, with_trusted_names
-from hailhouse.operators.layout import gather_strays
 from hailhouse.operators.marts import summarize, tally
 from hailhouse.schemas import DEFAULT_YEARS, FILE_COLUMNS, TRIP_DATASETS, YELLOW
 from hailhouse.sources.feeds import Archive
 from hailhouse.sources.scratch import checkpoint
-from hailhouse.sources.storage import Storage
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table as it is stored."""
-    return spark.read.parquet(_path(data_dir, name))
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def archive(spark: SparkSession, data_dir: str, *datasets: str) -> Archive:
@@ -42,10 +42,12 @@ def archive(spark: SparkSession, data_dir: str, *datasets: str) -> Archive:
     return Archive(dict(zip(names, tables)))
 
 
-def trip_bytes(spark: SparkSession, data_dir: str, *datasets: str) -> int:
-    """The stored size of the given datasets' trip tables, or of both."""
-    storage = Storage(spark, data_dir)
-    return sum(storage.size(_path(data_dir, f"{name}_trips")) for name in datasets or TRIP_DATASETS)
+def whole_source(spark: SparkSession, data_dir: str) -> Archive:
+    """Both trip tables and the latest delivery of the zone file as a source."""
+    source, lines = archive(spark, data_dir), table(spark, data_dir, "zone_csv_lines")
+    if latest := lines.agg(F.max("fetched_on")).first()[0]:
+        return replace(source, zone_lines=zone_delivery(lines, latest, ensure_header=True))
+    return source
 
 
 def reissues(spark: SparkSession, data_dir: str) -> Archive:
@@ -123,9 +125,7 @@ def append_trusted(lake: Lake, data_dir: str, *datasets: str, files: Column | No
 
     def load(dataset: str) -> None:
         rows = to_trusted(table(lake.spark, data_dir, f"{dataset}_trips"), dataset, FILE_COLUMNS)
-        chosen = rows if files is None else rows.where(files)
-        n_bytes = trip_bytes(lake.spark, data_dir, dataset)
-        lake.trip_table(dataset).append(gather_strays(chosen, n_bytes))
+        append_trips(lake.trip_table(dataset), rows if files is None else rows.where(files))
 
     side_by_side(lake.spark, load, datasets or TRIP_DATASETS)
 
@@ -135,7 +135,3 @@ def _combined(
 ) -> DataFrame:
     source = archive(spark, data_dir)
     return combine_trips({name: shape(raw, name) for name, raw in source.trips.items()})
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"

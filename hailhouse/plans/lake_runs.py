@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,6 @@ from hailhouse.jobs.zones import store_zones
 from hailhouse.lake import Lake
 from hailhouse.months import files_through
 from hailhouse.operators.marts import PASSENGER_MART, SPAN_MART, TOTAL_COLUMNS
-from hailhouse.operators.zones import delivery_dates
 from hailhouse.plans import inputs
 from hailhouse.schemas import DEFAULT_YEARS, MONTH_COLUMNS
 from hailhouse.sources.catalog import TableName
@@ -28,10 +26,7 @@ LOAD_DATE = date(2021, 1, 15)
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything into an empty lake; each catalog table's rows and the trips a mart covers."""
-    source, lines = inputs.archive(spark, data_dir), inputs.table(spark, data_dir, "zone_csv_lines")
-    if days := delivery_dates(lines):
-        latest = inputs.zone_delivery(lines, days[-1], ensure_header=True)
-        source = replace(source, zone_lines=latest)
+    source = inputs.whole_source(spark, data_dir)
     return _table_sizes(spark, run_lake(Lake.scratch(spark), source, DEFAULT_YEARS, LOAD_DATE))
 
 

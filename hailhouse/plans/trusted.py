@@ -15,7 +15,15 @@ from hailhouse.jobs.ingest import ingest_months
 from hailhouse.jobs.registration import ALL_TRIPS_VIEW, register_views
 from hailhouse.jobs.trusted import load_trips
 from hailhouse.lake import Lake
-from hailhouse.months import Month, files_through, in_files, in_months, months_between, months_of
+from hailhouse.months import (
+    Month,
+    files_through,
+    in_files,
+    in_months,
+    months_between,
+    months_in,
+    months_of,
+)
 from hailhouse.operators import layout
 from hailhouse.operators.conform import to_trusted
 from hailhouse.operators.demand import daily_totals
@@ -73,10 +81,9 @@ def trusted_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted_restate_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month changes when republished files take the place of their first editions."""
-    lake, originals = Lake.scratch(spark), inputs.archive(spark, data_dir, YELLOW.name)
-    loaded = corrections.restate_files(lake, originals, YELLOW.name)
+    lake = inputs.trusted_lake(spark, data_dir, YELLOW.name)
+    before = checkpoint(rows_per_month(lake.trip_table(YELLOW.name).read(), "rows_before"))
     moved = corrections.restate_files(lake, inputs.reissues(spark, data_dir), YELLOW.name)
-    before = loaded.selectExpr(*MONTH_COLUMNS, "rows_added AS rows_before")
     after = rows_per_month(lake.trip_table(YELLOW.name).read(), "rows_after", _total_cents())
     return beside_each_other(before, moved, after)
 
@@ -92,9 +99,11 @@ def trusted_upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFra
     """The yellow trips after reissued ones are merged in by key, each with what the merge did."""
     lake = inputs.trusted_lake(spark, data_dir, YELLOW.name)
     actions = corrections.upsert_trips(lake, inputs.reissues(spark, data_dir), YELLOW.name)
-    merged = lake.trip_table(YELLOW.name).read()
+    merged, is_touched = lake.trip_table(YELLOW.name).read(), in_months(months_in(actions))
+    keys = actions.drop(*MONTH_COLUMNS)
+    touched = join_lookup(merged.where(is_touched), keys, TRIP_KEY, nulls_match=True)
     return (
-        join_lookup(merged, actions, TRIP_KEY, nulls_match=True)
+        stack([touched, merged.where(~is_touched)])
         .select(*TRIP_KEY, "fare_amount", "tip_amount", "total_amount", "action")
         .fillna("kept", "action")
     )
@@ -112,10 +121,9 @@ def trusted_sized_write(
 ) -> DataFrame:
     """The files of each month when no file may exceed a row limit, by default 1% of the table."""
     trips = to_trusted(inputs.table(spark, data_dir, "yellow_trips"), YELLOW.name)
-    n_rows = trips.count()
-    limit = max_file_rows or max(math.ceil(n_rows / 100), 1)
-    table = Lake.scratch(spark).trip_table(YELLOW.name)
-    table.append(layout.sized_by_rows(trips, n_rows, limit), limit)
+    limit = max_file_rows or max(math.ceil(trips.count() / 100), 1)
+    table = Lake.scratch(spark).monthly_table("trusted/yellow_taxi", YELLOW.columns)
+    table.append(layout.sized_by_rows(trips, limit))
     return layout.file_sizes(table.read())
 
 

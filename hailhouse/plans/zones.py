@@ -10,10 +10,9 @@ from hailhouse.frames import side_by_side
 from hailhouse.jobs import zones
 from hailhouse.lake import Lake
 from hailhouse.months import Month
-from hailhouse.operators.layout import gather_strays
 from hailhouse.operators.zones import delivery_dates, pickups_by_borough_as_of
 from hailhouse.plans import inputs
-from hailhouse.schemas import MONTH_COLUMNS, TRIP_KEY
+from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, TRIP_KEY
 from hailhouse.sources.text_files import write_small_file
 
 
@@ -27,9 +26,7 @@ def trusted_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         return path
 
     days = delivery_dates(lines)
-    lake.zone_table().create()
-    for day, path in zip(days, side_by_side(spark, deliver, days)):
-        zones.load_zone_file(lake, day, "append", path)
+    zones.append_zone_files(lake, dict(zip(days, side_by_side(spark, deliver, days))))
     return lake.zone_table().read()
 
 
@@ -54,10 +51,10 @@ def trips_by_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips with the borough and name of both their zones, stored by month and read back."""
-    arranged = gather_strays(inputs.trips(spark, data_dir), inputs.trip_bytes(spark, data_dir))
-    trips = arranged.select("taxi_type", *TRIP_KEY, "total_amount", *MONTH_COLUMNS)
+    periods = (*MONTH_COLUMNS, *FILE_COLUMNS)
+    trips = inputs.trips(spark, data_dir).select("taxi_type", *TRIP_KEY, "total_amount", *periods)
     table = zones.store_trips_with_zones(Lake.scratch(spark), trips, inputs.zones(spark, data_dir))
-    return table.read().drop(*MONTH_COLUMNS)
+    return table.read().drop(*periods)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

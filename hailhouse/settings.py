@@ -10,6 +10,24 @@ from pyspark.sql import SparkSession
 # sort the task's rows first, which takes ten times the memory of the file that they make.
 WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 8}
 
+# Shuffled rows take about this many times their bytes in Parquet.
+_SHUFFLE_GROWTH = 3
+
+
+def sized_session(spark: SparkSession, target_bytes: int) -> SparkSession:
+    """A private session whose tasks each hold up to ``target_bytes`` of Parquet.
+
+    A scan of less than that is one task, however many files it has.
+    """
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": target_bytes,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_GROWTH * target_bytes,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    return private_session(spark, {**WRITE_WITHOUT_SORTING, **sizes})
+
 
 def private_session(spark: SparkSession, settings: Mapping[str, int | bool]) -> SparkSession:
     """A session on the same cluster with the same settings, but for the given ones.

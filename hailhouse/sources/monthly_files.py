@@ -9,10 +9,9 @@ from posixpath import split
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailhouse.frames import side_by_side
+from hailhouse.frames import side_by_side, stack
 from hailhouse.months import Month
 from hailhouse.schemas import FILE_COLUMNS
 from hailhouse.sources.object_keys import MonthlyKeys
@@ -64,11 +63,11 @@ class MonthlyFiles:
         """The months of ``units``."""
         return [unit.file for unit in self.units(dataset, among)]
 
-    def read(self, units: Sequence[Unit]) -> list[DataFrame]:
+    def read(self, units: Sequence[Unit], apart: bool = False) -> list[DataFrame]:
         """The units' rows, with ``file_year`` and ``file_month`` added.
 
-        Units with the same schema share one scan; each schema gives one DataFrame, because
-        Parquet's schema merging fails on a column that is a number here and text there.
+        Each schema gives one DataFrame, because Parquet's schema merging fails on a column that
+        is a number here and text there. Its units share one scan unless they are kept ``apart``.
         """
         spark = self.storage.spark
         unknown = [unit.path for unit in units if unit.schema is None]
@@ -77,6 +76,8 @@ class MonthlyFiles:
         layouts = defaultdict(list)
         for unit in units:
             layouts[schemas[unit.path]].append(unit)
+        if apart:
+            return [stack(self._scan(s, [unit]) for unit in own) for s, own in layouts.items()]
         return [self._scan(schema, members) for schema, members in layouts.items()]
 
     def trip_files(self, dataset: str, files: Iterable[Month] | None = None) -> list[DataFrame]:
@@ -95,4 +96,4 @@ class MonthlyFiles:
         rows = self.storage.spark.read.schema(schema).parquet(*(unit.path for unit in units))
         if len(units) > 1:
             return rows.withColumns(self.file_columns(units[0].dataset))
-        return rows.withColumns(dict(zip(FILE_COLUMNS, map(F.lit, units[0].file))))
+        return rows.selectExpr("*", *map("{:d} AS {}".format, units[0].file, FILE_COLUMNS))

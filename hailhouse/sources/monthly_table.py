@@ -43,15 +43,30 @@ class MonthlyTable:
     def exists(self) -> bool:
         return self.storage.exists(self.path)
 
-    def is_streamed(self) -> bool:
-        """Whether a stream's file sink owns the table."""
-        return self.storage.exists(f"{self.path}/_spark_metadata")
+    def last_batch(self) -> int | None:
+        """The number of the last batch, if a stream feeds the table."""
+        text = self.storage.read_text(f"{self.path}/_last_batch")
+        return None if text is None else int(text)
+
+    def note_batch(self, batch_id: int) -> None:
+        """Record a stream's batch, and with it that the table is the stream's."""
+        self.storage.write_text(f"{self.path}/_last_batch", str(batch_id))
+
+    def check_batch_fed(self) -> None:
+        """Fail if a stream feeds the table."""
+        if self.last_batch() is not None:
+            raise ValueError(f"{self.path} is fed by a stream, whose rows a load would double")
+
+    def month_path(self, month: Month) -> str:
+        """Where a month's files lie, or would lie."""
+        year, number = (NULL_PARTITION if value is None else f"{value:d}" for value in month)
+        return f"{self.path}/year={year}/month={number}"
 
     def create(self, months: Iterable[Month] = ()) -> None:
         """Make the table exist, and any given calendar months in it, without adding rows."""
         self.storage.make_folder(self.path)
-        for year, month in months:
-            self.storage.make_folder(f"{self.path}/year={year:d}/month={month:d}")
+        for month in months:
+            self.storage.make_folder(self.month_path(month))
 
     def months(self) -> list[Month]:
         """The months that were ever written, including those since emptied."""
@@ -66,22 +81,28 @@ class MonthlyTable:
 
         If ``months`` are given, the files of other months are not even listed.
         """
-        reader = self.storage.spark.read.schema(ddl(self.stored_columns()))
-        paths = [self.path] if months is None else self._folders(months)
-        return reader.option("basePath", self.path).parquet(*paths)
+        return self._scan([self.path] if months is None else self._folders(months))
+
+    def read_apart(self, months: Collection[Month]) -> list[DataFrame]:
+        """``read_as_stored`` with a scan for each month, so that no task mixes two."""
+        return [self._scan([folder]) for folder in self._folders(months)]
 
     def stored_columns(self) -> Columns:
         """The columns that writers must supply. Any others that they bring are left out."""
         return self.columns
 
-    def append(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows in new files and leave the existing files as they are.
 
         A commit takes in all finished tasks in the work folder of its attempt, even those of an
         application that was killed. Each append therefore poses as an attempt of its own.
         """
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._write(rows, "append", maxRecordsPerFile=max_file_rows or 0, **attempt)
+        self._write(rows, "append", **attempt)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold these rows and no others."""
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_months(self, rows: DataFrame, months: Collection[Month] = ()) -> None:
         """Replace every month that occurs in the rows, and empty the rest of ``months``.
@@ -97,12 +118,14 @@ class MonthlyTable:
                 no_rows = rows.select(*self.stored_columns()).drop(*MONTH_COLUMNS).limit(0)
                 no_rows.write.parquet(folder, mode="overwrite", compression="snappy")
 
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        reader = self.storage.spark.read.schema(ddl(self.stored_columns()))
+        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+
     def _folders(self, months: Collection[Month]) -> list[str]:
         folders = month_folders(self.storage, self.path) if months else {}
         return [folder for month, folder in folders.items() if month in months]
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
-        if self.is_streamed():
-            raise ValueError(f"{self.path} is fed by a stream; readers would not see a batch write")
         writer = rows.selectExpr(*map(quoted, self.stored_columns())).write.options(**options)
         writer.parquet(self.path, mode, partitionBy=list(MONTH_COLUMNS), compression="snappy")

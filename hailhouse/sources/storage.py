@@ -8,11 +8,20 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import dirname
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SINGLE_WRITER = "spark.hailhouse.singleWriter"
+
+# File systems on which a rename refuses, in one step, to replace its target.
+_EXCLUSIVE_RENAMES = ("hdfs", "webhdfs", "swebhdfs")
+
+
+class UnguardedCommit(RuntimeError):
+    """The file system cannot keep two publishers from winning the same version."""
+
 
 class Storage:
     """The Hadoop file system that holds ``root``, with the session's settings and credentials."""
@@ -64,6 +73,13 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_files(self, source: str, target: str) -> None:
+        """Move the data files of one folder into another, where their names must be free."""
+        self.make_folder(target)
+        for name in self.names(source):
+            if not self._files.rename(self._path(source, name), self._path(target, name)):
+                raise OSError(f"could not move {source}/{name} to {target}")
+
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self.exists(path):
@@ -92,14 +108,19 @@ class Storage:
         """Create a small file unless it exists. Of several callers at once, exactly one wins.
 
         That takes hard links or, as on HDFS, a rename that refuses to replace its target.
+        Anywhere else the session must promise, with ``SINGLE_WRITER``, that it has no rivals.
         """
         with self._draft(path, text) as draft:
-            if self._is_posix:
+            mounted = self._files.resolvePath(self._path(draft)).toUri()
+            if mounted.getScheme() == "file":
                 try:
-                    os.link(self._posix(draft), self._posix(path))
+                    os.link(mounted.getPath(), f"{dirname(mounted.getPath())}/{basename(path)}")
                 except FileExistsError:
                     return False
                 return True
+            is_alone = self.spark.conf.get(SINGLE_WRITER, "false").lower() == "true"
+            if mounted.getScheme() not in _EXCLUSIVE_RENAMES and not is_alone:
+                raise UnguardedCommit(f"{path} takes one job at a time; set {SINGLE_WRITER}")
             if not self.exists(path) and self._files.rename(self._path(draft), self._path(path)):
                 return True
             if self.exists(path):

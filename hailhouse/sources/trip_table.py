@@ -1,11 +1,11 @@
-"""A trusted trip table, and the ledger of source files that incremental loads keep for it."""
+"""A trusted trip table, and the ledger of source files that all batch jobs keep for it."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -18,52 +18,72 @@ class UnfinishedLoad(RuntimeError):
     """The table may hold only a part of a load, so nothing must be built on it yet."""
 
 
-class Ledger(NamedTuple):
-    """Files that are in the table in full, and files whose load has begun but not ended."""
+@dataclass(frozen=True)
+class Ledger:
+    """Where a table's rows came from.
+
+    ``loaded`` files were brought in whole, and the writing of ``pending`` ones has begun but not
+    ended. ``reach`` has every file that gave rows, also by a merge, with all pickup months that
+    any of its editions reached. ``incremental`` says that no file is meant to come in twice.
+    """
 
     loaded: frozenset[Month] = frozenset()
     pending: frozenset[Month] = frozenset()
+    reach: Mapping[Month, frozenset[Month]] = field(default_factory=dict)
+    incremental: bool = False
+
+    def months_of(self, files: Iterable[Month]) -> set[Month]:
+        """The pickup months that may hold rows of the files."""
+        return {month for file in files for month in self.reach.get(file, ())}
+
+    def files_reaching(self, months: Collection[Month]) -> set[Month]:
+        """The files that may have rows in the pickup months."""
+        return {file for file, own in self.reach.items() if not own.isdisjoint(months)}
 
 
 class TripTable(MonthlyTable):
     """Trips by pickup month.
 
-    A table with a ledger is *tracked*: beside its declared columns it stores the source file
-    of each row, which is what lets one file's rows be replaced later.
+    Beside its declared columns the table stores the source file of each row, which is what lets
+    one file's rows be replaced later.
     """
 
-    def ledger(self) -> Ledger | None:
-        """The table's ledger, or None if it is not tracked."""
+    def ledger(self) -> Ledger:
+        """The table's ledger, which is empty until a batch job has written to the table."""
         text = self.storage.read_text(self._ledger_path)
         if text is None:
-            return None
+            return Ledger()
         entries = json.loads(text)
-        return Ledger(*(frozenset(map(Month._make, entries[name])) for name in Ledger._fields))
-
-    def track(self) -> Ledger:
-        """The table's ledger. A new one can only be begun while the table has no rows."""
-        ledger = self.ledger()
-        if ledger is None:
-            if self.months():
-                raise ValueError(f"{self.path} was not loaded incrementally; its files are unknown")
-            ledger = Ledger()
-            self._record(ledger)
-        return ledger
+        reach = {Month(*file): _months(months) for file, months in entries["reach"]}
+        loaded, pending = _months(entries["loaded"]), _months(entries["pending"])
+        return Ledger(loaded, pending, reach, entries["incremental"])
 
     @contextmanager
-    def loading(self, files: Collection[Month]) -> Iterator[None]:
-        """Keep the files pending while their rows are written. After a failure they stay so."""
-        ledger = self.ledger()
-        if ledger:
-            self._record(Ledger(ledger.loaded.difference(files), ledger.pending.union(files)))
+    def writing(
+        self, reach: Mapping[Month, Iterable[Month]], *, whole: bool, incremental: bool = False
+    ) -> Iterator[None]:
+        """Keep files pending while their rows are written. After a failure they stay so.
+
+        ``reach`` has the pickup months of each file, and ``whole`` files then count as loaded.
+        """
+        old = self.ledger()
+        wider = {file: frozenset(old.months_of([file]).union(new)) for file, new in reach.items()}
+        incremental = incremental or old.incremental
+        ledger = replace(old, reach={**old.reach, **wider}, incremental=incremental)
+        self._record(replace(ledger, pending=old.pending.union(reach)))
         yield
-        if ledger:
-            self._record(Ledger(ledger.loaded.union(files), ledger.pending.difference(files)))
+        loaded = old.loaded.union(reach if whole else ())
+        self._record(replace(ledger, loaded=loaded, pending=old.pending.difference(reach)))
+
+    def check_batch_fed(self) -> None:
+        """Fail if the table has rows that its ledger cannot know, which a load would double."""
+        super().check_batch_fed()
+        if not self.storage.exists(self._ledger_path) and self.months():
+            raise ValueError(f"{self.path} has rows but no ledger, so their files are unknown")
 
     def check_finished(self, except_for: Collection[Month] = ()) -> None:
         """Fail while a load is under way or was stopped midway."""
-        ledger = self.ledger()
-        if ledger and ledger.pending.difference(except_for):
+        if self.ledger().pending.difference(except_for):
             raise UnfinishedLoad(f"a load of {self.path} has not finished; run it again")
 
     def read(self) -> DataFrame:
@@ -72,13 +92,16 @@ class TripTable(MonthlyTable):
         return super().read()
 
     def stored_columns(self) -> Columns:
-        is_tracked = self.storage.exists(self._ledger_path)
-        return {**self.columns, **FILE_COLUMNS} if is_tracked else self.columns
+        return {**self.columns, **FILE_COLUMNS}
 
     def _record(self, ledger: Ledger) -> None:
-        entries = {name: sorted(files) for name, files in ledger._asdict().items()}
-        self.storage.write_text(self._ledger_path, json.dumps(entries))
+        entries = {**vars(ledger), "reach": list(ledger.reach.items())}
+        self.storage.write_text(self._ledger_path, json.dumps(entries, default=list))
 
     @property
     def _ledger_path(self) -> str:
-        return f"{self.path}/_loaded_files.json"
+        return f"{self.path}/_ledger.json"
+
+
+def _months(pairs: Iterable[list]) -> frozenset[Month]:
+    return frozenset(map(Month._make, pairs))

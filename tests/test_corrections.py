@@ -6,9 +6,12 @@ import pytest
 
 from hailhouse import Month
 from hailhouse.jobs.corrections import compare_editions, restate_files, upsert_trips
+from hailhouse.jobs.refined import build_marts, refresh_month_mart
 from hailhouse.jobs.trusted import load_trips
+from hailhouse.operators.marts import MONTH_MART
+from hailhouse.plans import inputs
 from hailhouse.sources.trip_table import TripTable, UnfinishedLoad
-from tests.builders import data_files, land, reissue_archive, reissued, trip
+from tests.builders import data_files, land, reissue_archive, reissued, spoil_files, trip
 from tests.compare import bag
 
 MAY = Month(2019, 5)
@@ -82,11 +85,39 @@ def test_a_stopped_restatement_is_hidden_and_then_finished(lake, table, reissues
     assert totals(table) == RESTATED
 
 
-def test_files_cannot_be_restated_in_a_table_that_does_not_know_them(lake, reissues):
+def test_files_can_be_restated_after_an_overwriting_load(lake, reissues):
     land(lake, yellow=FIRST_EDITIONS)
     load_trips(lake, "yellow", "overwrite")
-    with pytest.raises(ValueError, match="incrementally"):
-        restate_files(lake, reissues, "yellow")
+    restate_files(lake, reissues, "yellow")
+    assert totals(lake.trip_table("yellow")) == RESTATED
+
+
+@pytest.mark.parametrize("correct", [restate_files, upsert_trips])
+def test_a_correction_opens_no_month_that_it_leaves_alone(lake, table, reissues, correct):
+    spoil_files(table.month_path(Month(2019, 1)))
+    correct(lake, reissues, "yellow")
+    assert bag(table.read_as_stored([MAY]), "total_amount") == {40.0: 1, 5.0: 1}
+
+
+def test_a_file_that_was_merged_is_not_doubled_by_its_load(spark, lake, table):
+    june = [reissued("2019-06-05", total_amount=7.0), reissued("2019-01-31", file=(2019, 6))]
+    upsert_trips(lake, reissue_archive(spark, june), "yellow")
+    merged = totals(table)
+    inputs.land(lake, reissue_archive(spark, [*june, reissued("2019-06-06", total_amount=8.0)]))
+    assert load_trips(lake, "yellow", "incremental") == [(2019, 6)]
+    assert totals(table) == {**merged, (6, 8.0): 1}
+
+
+def test_a_refresh_keeps_corrections_and_reads_no_old_file(lake, table, reissues):
+    restate_files(lake, reissues, "yellow")
+    load_trips(lake, "green")
+    build_marts(lake, [2019], [MONTH_MART])
+    spoil_files(f"{lake.root}/raw")
+    land(lake, yellow=[trip("2019-06-05")])
+    for years in ([2019], [2019, 2020]):
+        refresh_month_mart(lake, years=years)
+        counts = bag(lake.mart(MONTH_MART).read(), "month", "count")
+        assert set(counts) == {(1, 1), (4, 2), (5, 2), (6, 1)}
 
 
 @pytest.mark.usefixtures("any_lookup_size")

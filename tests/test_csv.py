@@ -14,10 +14,15 @@ from hypothesis import strategies as st
 
 from hailhouse import Month
 from hailhouse.jobs import zones
-from hailhouse.jobs.csv_loads import load_csv_trips, quarantine_folder
+from hailhouse.jobs.csv_loads import csv_trips, load_csv_trips, quarantine_folder
+from hailhouse.jobs.reconciliation import reconcile
+from hailhouse.jobs.refined import build_marts
+from hailhouse.jobs.trusted import load_trips, rebuild_months
+from hailhouse.operators.marts import MONTH_MART
 from hailhouse.operators.zones import zone_rows
 from hailhouse.sources import text_files
-from tests.builders import data_files, frame, local, numbered
+from hailhouse.sources.staged_trips import StagedTrips
+from tests.builders import data_files, frame, land, local, numbered, spoil_files, trip
 from tests.compare import bag
 
 HEADER = "VendorID, lpep_pickup_datetime ,fare_amount"
@@ -35,16 +40,51 @@ def folder(tmp_path) -> str:
 
 @pytest.mark.usefixtures("any_lookup_size")
 def test_each_file_is_read_by_its_own_header(lake, folder):
-    load_csv_trips(lake, folder, "green")
-    load = load_csv_trips(lake, folder, "green")
+    assert load_csv_trips(lake, folder, "green") == {"header": 3, "field_count": 1}
+    assert load_csv_trips(lake, folder, "green") == {}
 
-    assert bag(load.trips, "vendor_id", "pickup_datetime", "fare_amount", "month") == {
+    assert bag(csv_trips(lake), "vendor_id", "pickup_datetime", "fare_amount", "month") == {
         (1, datetime(2018, 9, 1, 10), 9.5, 9): 1,
         (None, None, 7.0, None): 1,
         (2, None, 3.0, None): 1,
     }
-    assert load.left_out == {"header": 3, "field_count": 1}
-    assert data_files(f"{lake.root}/trusted/csv_trips/dataset=green/year=2018/month=9")
+    assert data_files(lake.trip_table("green").month_path(Month(2018, 9)))
+
+
+def test_csv_trips_outlast_later_loads_and_count_in_the_marts(lake, tmp_path):
+    def deliver(name: str, days: list[str]) -> None:
+        lines = [HEADER, *(f"1,2018-{day} 10:00:00,9.5" for day in days)]
+        (tmp_path / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+        load_csv_trips(lake, str(tmp_path), "green")
+        spoil_files(str(tmp_path), name)
+
+    deliver("september.csv.gz", ["09-01"] * 100)
+    deliver("october.csv.gz", ["10-01", "09-30"])
+    assert bag(lake.trip_table("green").read(), "month") == {9: 101, 10: 1}
+
+    land(lake, green=[trip("2018-10-31", file=(2019, 1))])
+    for dataset in ("green", "green", "yellow"):
+        load_trips(lake, dataset)
+    rebuild_months(lake, "green", [Month(2018, 9), Month(2018, 10)])
+    build_marts(lake, [2018])
+    assert set(bag(lake.mart(MONTH_MART).read(), "month", "count")) == {(9, 101), (10, 2)}
+    assert bag(reconcile(lake, years=[2018]), "source_rows") == {103: 1, 0: 1}
+
+
+def test_a_stopped_csv_load_is_not_doubled_by_the_next(lake, folder, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StagedTrips, "move_files", lambda self: 1 / 0)
+        load_csv_trips(lake, folder, "green")
+    load_csv_trips(lake, folder, "green")
+    assert lake.trip_table("green").read().count() == 3
+
+
+@pytest.mark.parametrize("end", ["\n", "\r", "\r\n"])
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_a_lookup_may_have_any_line_ends_and_a_byte_order_mark(spark, tmp_path, end, encoding):
+    (tmp_path / "zones.csv").write_bytes(end.join(["id", "", "é", ""]).encode(encoding))
+    lines = text_files.read_small_file(spark, str(tmp_path / "zones.csv"))
+    assert set(bag(lines)) == {(1, "id"), (2, ""), (3, "é")}
 
 
 def test_a_folder_without_dataset_subfolders_needs_the_dataset_named(lake, folder):
@@ -62,7 +102,7 @@ def test_faulty_lines_are_set_aside_with_their_number_and_text(lake, folder):
     assert set(bag(triage.clean, "line")) == {LINES[1], "3,hi,2"}
 
 
-def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path, set_option, monkeypatch):
+def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path, set_option):
     path = tmp_path / "long.txt"
     texts = [f"line {number * 7 % 500}" for number in range(3, 503)]
     path.write_text("\n".join(texts))
@@ -70,11 +110,11 @@ def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path, set_option
     assert set(in_one_piece) == set(enumerate(texts, start=1))
 
     set_option("spark.sql.files.maxPartitionBytes", "400")
-    monkeypatch.setattr(text_files, "SMALL_FILE_BYTES", 400)
     lines = text_files.read_lines(spark, str(path))
     assert len(bag(lines, "block")) > 10
     assert bag(text_files.first_lines(lines), "line") == {texts[0]: 1}
     assert bag(text_files.read_small_file(spark, str(path))) == in_one_piece
+    assert bag(text_files.number_lines(lines), "line_no", "line") == in_one_piece
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)

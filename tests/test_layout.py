@@ -12,14 +12,16 @@ from hailhouse.jobs.trusted import load_trips
 from hailhouse.operators import layout
 from hailhouse.plans import inputs
 from hailhouse.plans.expected import expected_sql
-from tests.builders import land, trip
+from hailhouse.sources.feeds import Archive
+from tests.builders import frame, land, trip
 from tests.compare import assert_matches_sql, bag
 
 
 def test_large_files_are_cut_to_the_target_without_loss(spark, sample_dir):
-    lake = inputs.landed_lake(spark, inputs.archive(spark, sample_dir, "yellow"))
+    in_parts = inputs.table(spark, sample_dir, "yellow_trips").repartition(8)
+    lake = inputs.landed_lake(spark, Archive({"yellow": in_parts}))
     units = lake.raw.units("yellow")
-    target_bytes = int(max(unit.n_bytes for unit in units) / 2.5)
+    target_bytes = int(max(unit.n_bytes for unit in units) / 1.5)
     assert min(unit.n_bytes for unit in units) < target_bytes
     load_trips(lake, "yellow", target_bytes=target_bytes)
 
@@ -31,8 +33,7 @@ def test_large_files_are_cut_to_the_target_without_loss(spark, sample_dir):
         assert stray_files in (0, 1)
 
 
-def test_gathering_strays_keeps_every_row(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
+def test_gathering_strays_keeps_every_row(spark, data_dir):
     trips = inputs.trusted_lake(spark, data_dir, "green").trip_table("green").read()
     assert_matches_sql(trips, expected_sql("trusted_green"), data_dir)
 
@@ -54,11 +55,12 @@ def test_a_month_with_most_of_the_rows_is_shared_by_several_tasks(spark, set_opt
     assert max(n_rows for _task, n_rows in tasks.collect()) < 40_000
 
 
-def test_only_an_outsized_input_lowers_the_target():
-    mib = 1024 * 1024
-    assert layout.balanced_target([200 * mib]) == layout.TARGET_FILE_BYTES
-    assert layout.balanced_target([10**12] * 23 + [10**13]) == layout.TARGET_FILE_BYTES
-    assert layout.balanced_target([10 * mib] * 23 + [130 * mib]) == 30 * mib
+def test_a_month_under_the_target_is_one_file_however_small_the_others_are(spark):
+    rows = [trip("2019-01-05")] * 5_000 + [trip(f"2019-0{month}-05") for month in range(2, 7)]
+    source = Archive({"green": frame(spark, "green_trips", rows).repartition(6)})
+    lake = inputs.landed_lake(spark, source)
+    load_trips(lake, "green")
+    assert bag(layout.file_sizes(lake.trip_table("green").read()), "n_files") == {1: 6}
 
 
 def test_compaction_cuts_a_large_month_to_the_target(spark, lake, sample_dir):
@@ -78,7 +80,9 @@ def test_a_row_limit_gives_the_fewest_files_even_for_copies_of_one_row(spark, la
         "0 AS fare", f"if({month} IS NULL, NULL, 2019) AS year", f"{month} AS month"
     )
     table = lake.monthly_table("sized", {"fare": "int"})
-    table.append(layout.sized_by_rows(rows, 1_000, 100), 100)
+    arranged = layout.sized_by_rows(rows, 100)
+    assert set(bag(arranged.select(F.spark_partition_id()))) == set(range(11))
+    table.append(arranged)
     assert set(bag(layout.file_sizes(table.read()))) == {
         (2019, 1, 700, 7, 100),
         (2019, 2, 200, 2, 100),

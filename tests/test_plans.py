@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse import Lake, Month
+from hailhouse.jobs.trusted import read_sized
 from hailhouse.months import in_months, months_between
 from hailhouse.operators import joins, layout, marts
+from hailhouse.operators.conform import to_trusted
 from hailhouse.operators.demand import daily_totals
 from hailhouse.plans import inputs, predictions, reports, validation, zones
+from hailhouse.sources.staged_trips import staged_trips
 from tests.builders import spoil_files
 from tests.compare import bag
 
@@ -58,25 +61,35 @@ def test_a_mart_is_one_pruned_scan_per_table_and_one_aggregation(trusted, name,
     assert "partial_sum" in plan(mart)
 
 
-def three_months(lake: Lake, n_bytes: int) -> DataFrame:
-    """Three months arranged for writing, as if each had the given size."""
+@pytest.mark.parametrize("target_bytes", [5_000, layout.TARGET_FILE_BYTES])
+def test_a_load_scans_each_raw_unit_once_and_shuffles_nothing(spark, sample_dir, target_bytes):
+    lake = inputs.landed_lake(spark, inputs.archive(spark, sample_dir, "green"))
+    units = lake.raw.units("green")
+    trips = read_sized(lake, "green", units, target_bytes)
+    assert count_steps(trips, "Scan parquet") == len(units)
+    assert count_steps(trips, "Exchange") == 0
+    assert trips.rdd.getNumPartitions() == sum(-(-unit.n_bytes // target_bytes) for unit in units)
 
-    def read(spark, months) -> DataFrame:
-        return Lake(spark, lake.root).trip_table("yellow").read_as_stored(months)
+    table, n_rows = lake.trip_table("green"), trips.count()
+    with staged_trips(table, trips) as staged:
+        spoil_files(f"{lake.root}/raw")
+        assert 0 < staged.strays.count() < 0.05 * n_rows
+        staged.commit()
+    assert table.read().count() == n_rows
 
-    sizes = dict.fromkeys(months_between(Month(2019, 1), Month(2019, 3)), n_bytes)
-    return layout.sized_by_bytes(lake.spark, read, sizes)
 
+def test_a_write_with_a_row_limit_scans_and_shuffles_the_rows_once(spark, sample_dir):
+    trips = to_trusted(inputs.table(spark, sample_dir, "yellow_trips"), "yellow")
+    arranged = layout.sized_by_rows(trips, 300)
+    assert count_steps(arranged, "Scan parquet") == count_steps(arranged, "Exchange") == 1
+    assert "yellow_trips.parquet" in plan(arranged)
 
-def test_a_load_of_large_files_shuffles_only_their_strays(trusted):
-    arranged = three_months(trusted, 4 * 10**12)
-    assert count_steps(arranged, "Exchange") == 1
-    assert arranged.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(250 * 2**20)
 
-
-def test_months_of_one_file_each_get_a_task_each(trusted):
-    tasks = bag(three_months(trusted, 10**8).select("month", F.spark_partition_id()))
-    assert len(tasks) == len({task for _month, task in tasks}) == 3
+def test_only_refunded_bills_are_shuffled_to_net_out_reversals(spark, sample_dir):
+    net = validation.trips_net_of_reversals(spark, sample_dir)
+    assert plan(net).count("yellow_trips.parquet") == 1
+    assert count_steps(net, "BroadcastHashJoin") == 1 and count_steps(net, "Exchange") == 2
+    assert "CASE WHEN refunded" in plan(net)
 
 
 def test_a_question_about_a_period_opens_no_other_file(spark, sample_dir):

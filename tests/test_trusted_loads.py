@@ -14,10 +14,19 @@ from hailhouse.jobs.ingest import ingest_available
 from hailhouse.jobs.refined import build_marts
 from hailhouse.jobs.trusted import load_trips, rebuild_months
 from hailhouse.operators.conform import MissingColumns
-from hailhouse.schemas import FILE_COLUMNS
+from hailhouse.schemas import FILE_COLUMNS, GREEN
 from hailhouse.sources.feeds import Archive, PublishedFolder
 from hailhouse.sources.trip_table import TripTable, UnfinishedLoad
-from tests.builders import arrow_table, data_files, frame, land, local, trip
+from tests.builders import (
+    arrow_table,
+    data_files,
+    frame,
+    land,
+    local,
+    spoil_files,
+    trip,
+    trusted_trips,
+)
 from tests.compare import bag, month_sizes
 
 JANUARY, FEBRUARY, NO_MONTH = Month(2019, 1), Month(2019, 2), Month(None, None)
@@ -36,10 +45,11 @@ def test_rows_go_to_snappy_files_under_their_pickup_month(lake, table):
     assert load_trips(lake, "green") == [JANUARY, FEBRUARY]
 
     assert month_sizes(table) == BOTH_LOADED
-    (january,) = local(table.path).glob("year=2019/month=1/*.parquet")
-    footer = pq.read_metadata(january)
-    assert footer.row_group(0).column(0).compression == "SNAPPY"
-    assert [*footer.schema.names, "year", "month"] == list(table.columns)
+    own, strays = local(table.path).glob("year=2019/month=1/*.parquet")
+    for footer in map(pq.read_metadata, (own, strays)):
+        assert footer.row_group(0).column(0).compression == "SNAPPY"
+        assert footer.schema.names == [*GREEN.columns, *FILE_COLUMNS]
+    assert not list(local(table.path).glob("_staging-*"))
 
 
 @pytest.mark.parametrize("mode, copies", [("overwrite", 1), ("incremental", 1), ("append", 2)])
@@ -104,12 +114,27 @@ def test_what_a_killed_application_left_uncommitted_never_joins_the_table(lake,
     assert month_sizes(table) == BOTH_LOADED
 
 
-@pytest.mark.parametrize("first, second", [("append", "incremental"), ("incremental", "append")])
-def test_modes_that_would_double_rows_cannot_be_mixed(lake, first, second):
+def test_a_table_that_is_loaded_incrementally_refuses_an_append(lake):
     land(lake, green=FIRST_FILE)
-    load_trips(lake, "green", first)
+    load_trips(lake, "green", "incremental")
     with pytest.raises(ValueError, match="incrementally"):
-        load_trips(lake, "green", second)
+        load_trips(lake, "green", "append")
+
+
+def test_rows_of_unknown_origin_are_not_doubled(spark, lake, table):
+    land(lake, green=FIRST_FILE)
+    table.append(trusted_trips(spark, green=FIRST_FILE))
+    with pytest.raises(ValueError, match="no ledger"):
+        load_trips(lake, "green")
+
+
+@pytest.mark.parametrize("first", ["overwrite", "append"])
+def test_an_incremental_load_can_follow_any_other(lake, table, first):
+    land(lake, green=FIRST_FILE)
+    load_trips(lake, "green", first)
+    land(lake, green=SECOND_FILE)
+    assert load_trips(lake, "green", "incremental") == [FEBRUARY]
+    assert month_sizes(table) == BOTH_LOADED
 
 
 @pytest.mark.parametrize("arguments", [("blue",), ("green", "merge")])
@@ -152,7 +177,7 @@ def test_a_rebuild_replaces_only_its_months(lake, table):
     land(lake, green=FIRST_FILE + SECOND_FILE)
     load_trips(lake, "green", "append")
     load_trips(lake, "green", "append")
-    table.append(table.read().where("month = 2").replace(2, 7, "month"))
+    table.append(table.read_as_stored().where("month = 2").replace(2, 7, "month"))
     february = data_files(f"{table.path}/year=2019/month=2")
 
     rebuild_months(lake, "green", [JANUARY, Month(2019, 7)])
@@ -161,6 +186,15 @@ def test_a_rebuild_replaces_only_its_months(lake, table):
     assert data_files(f"{table.path}/year=2019/month=2") == february
 
 
+def test_a_rebuild_opens_only_the_files_that_reach_its_months(lake, table):
+    land(lake, green=[*FIRST_FILE, *SECOND_FILE, trip("2019-03-05")])
+    load_trips(lake, "green")
+    spoil_files(lake.raw.path("green", Month(2019, 3)))
+    spoil_files(table.month_path(JANUARY))
+    rebuild_months(lake, "green", [JANUARY])
+    assert month_sizes(table) == BOTH_LOADED | {(2019, 3): 1}
+
+
 def test_a_rebuild_leaves_unloaded_files_to_the_next_load(lake, table):
     land(lake, green=FIRST_FILE)
     load_trips(lake, "green", "incremental")
