@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from hailhouse.frames import side_by_side
 from hailhouse.months import Month
+from hailhouse.operators.conform import drifted_columns
 from hailhouse.schemas import FILE_COLUMNS
 from hailhouse.sources.monthly_files import MonthlyFiles, Unit
 from hailhouse.sources.monthly_table import month_folders
@@ -17,6 +18,10 @@ from hailhouse.sources.storage import Storage
 
 _RECEIPT = "_receipt.json"
 
+# How the parts of a unit with drifted types begin, and the folder of their converted copies.
+DRIFTED = "drifted-"
+CONVERTED = "converted"
+
 
 class RawZone(MonthlyFiles):
     """A unit is a folder of Parquet parts with a receipt that states their size and schema.
@@ -24,6 +29,9 @@ class RawZone(MonthlyFiles):
     Units are written elsewhere and then renamed into place. Where a rename can stop halfway,
     as on object stores, the receipt gives the cut copy away. What another tool put under a
     unit's key counts as landed too, if it is a single file or a folder marked ``_SUCCESS``.
+
+    Streams read with one declared schema. A file whose types have drifted from it lands as it is,
+    with its parts marked so that streams pass over them, and they read a converted copy instead.
     """
 
     def __init__(self, storage: Storage, root: str) -> None:
@@ -35,11 +43,21 @@ class RawZone(MonthlyFiles):
 
         One job without a shuffle writes all files. They then appear one by one, oldest first.
         """
+        drifted = drifted_columns(rows, dataset)
+        if drifted:
+            copies = RawZone(self.storage, f"{self.root}/{CONVERTED}")
+            copies.land(dataset, rows.withColumns(drifted))
         schema = rows.drop(*FILE_COLUMNS).schema
+
+        def finish(folder: str) -> None:
+            for name in list(self.storage.names(folder)) if drifted else ():
+                self.storage.move(f"{folder}/{name}", f"{folder}/{DRIFTED}{name}")
+            self._seal(folder, schema)
+
         with self.storage.staging(f"{self.root}/raw") as staging:
             rows.write.partitionBy(*FILE_COLUMNS).parquet(staging, compression="snappy")
             staged = month_folders(self.storage, staging)
-            side_by_side(rows.sparkSession, lambda path: self._seal(path, schema), staged.values())
+            side_by_side(rows.sparkSession, finish, staged.values())
             for file in sorted(staged):
                 self._place(staged[file], dataset, file, schema)
         return sorted(staged)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailhouse.functions.clock import picked_up_in
@@ -13,6 +14,7 @@ from hailhouse.lake import Lake
 from hailhouse.operators.conform import combine_trips, to_trusted
 from hailhouse.schemas import TRIP_DATASETS, ddl, trip_dataset
 from hailhouse.sources.object_keys import RAW_TRIPS
+from hailhouse.sources.raw_zone import CONVERTED, DRIFTED
 
 # By default Spark passes over a new file whose time stamp is a week older than the newest.
 _ANY_AGE = "36500d"
@@ -34,13 +36,18 @@ CATCH_UP = Pace()
 
 
 def raw_stream(lake: Lake, dataset: str, max_files: int | None) -> DataFrame:
-    """A dataset's raw rows in their declared layout, with ``file_year`` and ``file_month``."""
+    """A dataset's raw rows in their declared layout, with ``file_year`` and ``file_month``.
+
+    Of a unit with drifted types only the converted copy is opened.
+    """
     reader = lake.spark.readStream.schema(ddl(trip_dataset(dataset).source_columns))
     reader = reader.option("maxFileAge", _ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    units = f"{lake.root}/{RAW_TRIPS.prefix % dataset}*_*.parquet"
-    return reader.parquet(units).withColumns(lake.raw.file_columns(dataset))
+    units = f"{RAW_TRIPS.prefix % dataset}*_*.parquet"
+    rows = reader.parquet(f"{lake.root}/{{{units},{CONVERTED}/{units}}}")
+    usual = rows.where(~F.col("_metadata.file_name").startswith(DRIFTED))
+    return usual.withColumns(lake.raw.file_columns(dataset))
 
 
 def trip_stream(lake: Lake, years: Sequence[int], max_files: int | None) -> DataFrame:
@@ -53,3 +60,14 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, pace: Pace) -> Stream
     """Start a stream, or resume it from the lake's checkpoint of that name."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=f"{lake.root}/checkpoints/{name}")
+
+
+def is_replay(last_done: int | None, batch_id: int) -> bool:
+    """Whether a batch is the last one that its stream has done, if it has done any.
+
+    Only the last batch is ever replayed. An earlier one means that the checkpoint was lost, and
+    going on would count files twice or not at all.
+    """
+    if last_done is not None and last_done > batch_id:
+        raise RuntimeError(f"batch {batch_id} follows batch {last_done}; the checkpoint was lost")
+    return last_done == batch_id

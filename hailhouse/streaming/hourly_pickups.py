@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hailhouse.frames import cached
 from hailhouse.lake import Lake
-from hailhouse.months import in_months, month_columns, months_in
+from hailhouse.months import month_columns, months_in
 from hailhouse.operators.demand import hourly_borough_pickups
 from hailhouse.schemas import DEFAULT_YEARS, MONTH_COLUMNS
+from hailhouse.settings import private_session
 from hailhouse.sources.monthly_table import MonthlyTable
-from hailhouse.sources.scratch import checkpoint
 from hailhouse.streaming.files import CATCH_UP, Pace, start, trip_stream
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORES = 8
 
 
@@ -35,26 +35,22 @@ def start_hourly_counts(
     The stream's state holds one count per borough and hour of the years, however many trips
     there are, so no hour ever has to be closed and a few state stores are enough.
     """
-    counts = hourly_borough_pickups(trip_stream(lake, years, pace.max_files), zones)
+    session = private_session(lake.spark, {"spark.sql.shuffle.partitions": _STATE_STORES})
+    trips = trip_stream(Lake(session, lake.root), years, pace.max_files)
+    counts = hourly_borough_pickups(trips, zones)
     table = hourly_table(lake)
     table.create()
     writer = counts.writeStream.outputMode("update").foreachBatch(partial(upsert_hours, table))
-    # A stream copies the session's settings when it starts and keeps that many state stores.
-    usual_partitions = lake.spark.conf.get(_PARTITIONS_SETTING)
-    lake.spark.conf.set(_PARTITIONS_SETTING, _STATE_STORES)
-    try:
-        return start(writer, lake, "hourly", pace)
-    finally:
-        lake.spark.conf.set(_PARTITIONS_SETTING, usual_partitions)
+    return start(writer, lake, "hourly", pace)
 
 
 def upsert_hours(table: MonthlyTable, totals: DataFrame, _batch_id: int) -> None:
     """Rewrite the months with changed hours. Totals only grow, so a replay does no harm."""
-    changed = checkpoint(totals.withColumns(month_columns("hour_start")))
-    stored = table.read().where(in_months(months_in(changed)))
-    table.replace_months(
-        stored.unionByName(changed)
-        .repartition(_STATE_STORES, *MONTH_COLUMNS)
-        .groupBy(*MONTH_COLUMNS, "hour_start", "borough")
-        .agg(F.max("trips").alias("trips"))
-    )
+    with cached(totals.withColumns(month_columns("hour_start"))) as changed:
+        stored = table.read_as_stored(months_in(changed))
+        table.replace_months(
+            changed.unionByName(stored)
+            .repartition(_STATE_STORES, *MONTH_COLUMNS)
+            .groupBy(*MONTH_COLUMNS, "hour_start", "borough")
+            .agg(F.max("trips").alias("trips"))
+        )

@@ -14,7 +14,7 @@ from hailhouse.lake import Lake
 from hailhouse.operators.marts import CORE_MARTS, summarize, tally
 from hailhouse.schemas import DEFAULT_YEARS, TRIP_DATASETS, ddl
 from hailhouse.sources.versioned_table import Version, number_after
-from hailhouse.streaming.files import CATCH_UP, Pace, start, trip_stream
+from hailhouse.streaming.files import CATCH_UP, Pace, is_replay, start, trip_stream
 
 RUNNING_SUMMARY = "streamed_trip_summary"
 
@@ -57,12 +57,5 @@ def merge_batch(lake: Lake, tallies: DataFrame, batch_id: int) -> None:
 
 
 def covers_batch(version: Version | None, batch_id: int) -> bool:
-    """Whether a version was published for this batch of its stream.
-
-    Only the last batch is ever replayed. An earlier one means that the checkpoint was lost, and
-    going on would count files twice or not at all.
-    """
-    covered = version.notes.get("batch_id", -1) if version else -1
-    if covered > batch_id:
-        raise RuntimeError(f"batch {batch_id} follows batch {covered}; the checkpoint was lost")
-    return covered == batch_id
+    """Whether a version was published for this batch of its stream."""
+    return is_replay(version.notes.get("batch_id") if version else None, batch_id)

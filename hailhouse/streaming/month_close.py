@@ -5,27 +5,29 @@ Time is told by the files, which arrive oldest first, and never by the trips' ow
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailhouse.frames import side_by_side, small_frame, stack
+from hailhouse.frames import small_frame, stack
 from hailhouse.lake import Lake
-from hailhouse.months import month_number
+from hailhouse.months import Month, month_number
 from hailhouse.operators.conform import to_trusted
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, Columns, ddl, table_name, trip_dataset
 from hailhouse.sources.versioned_table import number_after
 from hailhouse.streaming.files import CATCH_UP, Pace, raw_stream, start
 from hailhouse.streaming.marts import covers_batch
 
-_TALLY_COLUMNS = {**MONTH_COLUMNS, "trips": "bigint", "too_late": "bigint", "newest_file": "int"}
+_TALLY_COLUMNS = {**MONTH_COLUMNS, **FILE_COLUMNS, "trips": "bigint", "too_late": "bigint"}
 
 
 class MonthClose:
     """A dataset's books: running tallies, the final count of closed months, and diverted rows.
 
-    A trip counts if its file is at most ``grace`` months after its pickup. A month closes with
-    the first file beyond its grace.
+    A trip counts if its file is at most ``grace`` months after its pickup. A month closes once
+    a file beyond its grace has come and all landed files within it are booked in full.
     """
 
     def __init__(self, lake: Lake, dataset: str, grace: int = 1) -> None:
@@ -37,12 +39,8 @@ class MonthClose:
         self._tallies = lake.mart(f"{name}/tallies")
 
     def start(self, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Follow the raw zone.
-
-        A batch takes all files that have landed. Were a file split between batches, a month
-        could close while some of its trips were still unread.
-        """
-        raw = raw_stream(self.lake, self.dataset, max_files=None)
+        """Follow the raw zone. The parts of a file may come in any batches and any order."""
+        raw = raw_stream(self.lake, self.dataset, pace.max_files)
         writer = to_trusted(raw, self.dataset, FILE_COLUMNS).writeStream.foreachBatch(self.book)
         return start(writer, self.lake, f"month_close_{self.dataset}", pace)
 
@@ -55,14 +53,15 @@ class MonthClose:
 
         That is 'no_pickup', 'too_late', or 'month_closed' if their whole file came out of turn.
         """
-        columns = {**trip_dataset(self.dataset).columns, **MONTH_COLUMNS, **FILE_COLUMNS}
-        return self._read("diverted", {**columns, "reason": "string"})
+        rows = self._entries().where("reason IS NOT NULL")
+        copies = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
+        return rows.select("trip.*", *MONTH_COLUMNS, *FILE_COLUMNS, "reason", copies).drop("copy")
 
     def status(self) -> DataFrame:
         """Each pickup month's counted and diverted rows, and whether it is closed."""
         final = self.closed().selectExpr(*MONTH_COLUMNS, "trips AS final_trips")
         return (
-            self._stored_tallies()
+            _summed(self._stored_tallies(), *MONTH_COLUMNS)
             .where("year IS NOT NULL")
             .join(final, list(MONTH_COLUMNS), "left")
             .selectExpr(
@@ -74,7 +73,7 @@ class MonthClose:
         )
 
     def book(self, trips: DataFrame, batch_id: int) -> None:
-        """Enter one batch.
+        """Enter one batch, which is read once.
 
         The tallies are committed last. A batch that is replayed before that starts from the
         same state and overwrites its own folders with the same rows; after that it is skipped.
@@ -82,25 +81,43 @@ class MonthClose:
         current = self._tallies.latest()
         if covers_batch(current, batch_id):
             return
-        was_closed = self._is_closed_by(current.notes["newest_file"] if current else None)
-        marked = trips.withColumn("reason", self._reason(was_closed))
-        before = self._stored_tallies()
-        draft = self._tallies.write_draft(_add_to(before, marked))
+        notes = current.notes if current else {"horizon": None, "sizes": []}
+        was_closed = self._is_closed_by(notes["horizon"])
+        reason = self._reason(was_closed).alias("reason")
+        trip = F.when(reason.isNotNull(), F.struct(*trip_dataset(self.dataset).columns))
+        entries = trips.groupBy(*MONTH_COLUMNS, *FILE_COLUMNS, reason, trip.alias("trip")).count()
+        self._write("entries", batch_id, entries)
+
+        booked = self._entries(f"entries/batch={batch_id}").selectExpr(
+            "*", "if(reason IS NULL, count, 0) AS trips", "if(reason IS NULL, 0, count) AS too_late"
+        )
+        tallies = _summed(stack([booked, self._stored_tallies()]), *MONTH_COLUMNS, *FILE_COLUMNS)
+        draft = self._tallies.write_draft(tallies)
         after = self._tallies.rows_of(draft)
-        newest_file = after.agg(F.max("newest_file")).first()[0]
-        closing = after.where(self._is_closed_by(newest_file)).select(*MONTH_COLUMNS, "trips")
-        outputs = {
-            "closed": closing.join(before.where(was_closed), list(MONTH_COLUMNS), "anti"),
-            "diverted": marked.where("reason IS NOT NULL").hint("rebalance"),
-        }
-
-        def write(name: str) -> None:
-            outputs[name].write.parquet(f"{self._folder}/{name}/batch={batch_id}", mode="overwrite")
-
-        side_by_side(self.lake.spark, write, outputs)
-        notes = {"batch_id": batch_id, "newest_file": newest_file}
+        notes = {**self._progress(after, notes), "batch_id": batch_id}
+        is_closed = self._is_closed_by(notes["horizon"])
+        earlier = self._stored_tallies().where(was_closed)
+        closing = after.where(is_closed).join(earlier, list(MONTH_COLUMNS), "anti")
+        self._write("closed", batch_id, _summed(closing, *MONTH_COLUMNS).drop("too_late"))
         self._tallies.commit(draft, notes, number_after(current))
 
+    def _progress(self, tallies: DataFrame, before: dict) -> dict:
+        """The rows of each landed file, and the ``horizon``: all files before it are booked."""
+        sizes = {Month(*file): rows for file, rows in before["sizes"]}
+        uncounted = set(self.lake.raw.listed(self.dataset)).difference(sizes)
+        for layout in self.lake.raw.trip_files(self.dataset, uncounted):
+            for *file, rows in layout.groupBy(*FILE_COLUMNS).count().collect():
+                sizes[Month(*file)] = rows
+        booked: Counter = Counter()
+        for row in _summed(tallies, *FILE_COLUMNS).collect():
+            booked[Month(*row[:2])] = row.trips + row.too_late
+        horizon = before["horizon"]
+        if booked:
+            unfinished = [file for file, rows in sizes.items() if booked[file] < rows]
+            year, month = min([max(booked), *unfinished])
+            horizon = max(year * 12 + month, horizon or year * 12 + month)
+        return {"horizon": horizon, "sizes": list(sizes.items())}
+
     def _reason(self, was_closed: Column) -> Column:
         return (
             F.when(F.isnull("year"), "no_pickup")
@@ -108,8 +125,8 @@ class MonthClose:
             .when(was_closed, "month_closed")
         )
 
-    def _is_closed_by(self, newest_file: int | None) -> Column:
-        return F.lit(False) if newest_file is None else month_number() + self.grace < newest_file
+    def _is_closed_by(self, horizon: int | None) -> Column:
+        return F.lit(False) if horizon is None else month_number() + self.grace < horizon
 
     def _stored_tallies(self) -> DataFrame:
         current = self._tallies.latest()
@@ -117,26 +134,20 @@ class MonthClose:
             return small_frame(self.lake.spark, [], ddl(_TALLY_COLUMNS))
         return self._tallies.rows_of(current)
 
+    def _entries(self, name: str = "entries") -> DataFrame:
+        """The ``count`` of each month's trips in each file, and of each diverted ``trip``."""
+        trip = f"struct<{ddl(trip_dataset(self.dataset).columns)}>"
+        details = {"reason": "string", "trip": trip, "count": "bigint"}
+        return self._read(name, {**MONTH_COLUMNS, **FILE_COLUMNS, **details})
+
+    def _write(self, name: str, batch_id: int, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self._folder}/{name}/batch={batch_id}", mode="overwrite")
+
     def _read(self, name: str, columns: Columns) -> DataFrame:
         self.lake.storage.make_folder(f"{self._folder}/{name}")
         rows = self.lake.spark.read.schema(ddl(columns)).parquet(f"{self._folder}/{name}")
         return rows.select(*columns)
 
 
-def _add_to(tallies: DataFrame, marked: DataFrame) -> DataFrame:
-    """The tallies with a batch's counted and diverted rows added."""
-    entries = marked.select(
-        *MONTH_COLUMNS,
-        F.isnull("reason").cast("bigint").alias("trips"),
-        F.isnotnull("reason").cast("bigint").alias("too_late"),
-        month_number(*FILE_COLUMNS).alias("newest_file"),
-    )
-    return (
-        stack([entries, tallies])
-        .groupBy(*MONTH_COLUMNS)
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum("too_late").alias("too_late"),
-            F.max("newest_file").alias("newest_file"),
-        )
-    )
+def _summed(tallies: DataFrame, *keys: str) -> DataFrame:
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("trips", "too_late")))

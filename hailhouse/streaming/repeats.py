@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailhouse.frames import stack
+from hailhouse.frames import cached, stack
 from hailhouse.lake import Lake
-from hailhouse.months import in_months, months_in
+from hailhouse.months import months_in
 from hailhouse.operators.conform import with_trusted_names
+from hailhouse.operators.joins import join_lookup
 from hailhouse.operators.layout import by_month
 from hailhouse.schemas import FILE_COLUMNS, table_name, trip_dataset
 from hailhouse.sources.monthly_table import MonthlyTable
@@ -19,9 +20,13 @@ from hailhouse.streaming.files import CATCH_UP, Pace, raw_stream, start
 
 
 def record_table(lake: Lake, dataset: str) -> MonthlyTable:
-    """Distinct records under the trusted names, unconverted so that they stay distinct."""
+    """Distinct records under the trusted names, unconverted so that they stay distinct.
+
+    Each is stored with a ``record_hash``, by which later copies find it.
+    """
     spec = trip_dataset(dataset)
     columns = {spec.renames.get(name, name): kind for name, kind in spec.source_columns.items()}
+    columns["record_hash"] = "bigint"
     return lake.monthly_table(f"trusted/{table_name(dataset)}_records", columns)
 
 
@@ -41,8 +46,13 @@ def start_repeat_removal(lake: Lake, dataset: str, pace: Pace = CATCH_UP) -> Str
 def append_unseen(table: MonthlyTable, records: DataFrame, _batch_id: int) -> None:
     """Append what the table lacks, which makes a replay harmless even after half a write.
 
-    One aggregation both merges the batch's own copies and finds those already stored.
+    The batch's hashes are first looked up in the stored ones. Only the few stored records that
+    they find are then compared in full, in one aggregation that also merges the batch's own copies.
     """
-    seen = table.read().where(in_months(months_in(records))).withColumn("seen", F.lit(True))
-    distinct = stack([records, seen]).groupBy(*table.columns).agg(F.max("seen").alias("seen"))
-    table.append(by_month(distinct.where("seen IS NULL")))
+    with cached(records.withColumn("record_hash", F.xxhash64("*"))) as batch:
+        stored = table.read_as_stored(months_in(batch))
+        hashes = batch.select("record_hash").distinct()
+        with cached(hashes.join(stored, "record_hash", "semi")) as known:
+            seen = join_lookup(stored, known, ["record_hash"], "semi").selectExpr("*", "1 AS seen")
+            distinct = stack([batch, seen]).groupBy(*table.columns).agg(F.max("seen").alias("seen"))
+            table.append(by_month(distinct.where("seen IS NULL")))

@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hailhouse.lake import Lake
 from hailhouse.operators.conform import to_trusted
-from hailhouse.operators.layout import gather_strays
-from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS
-from hailhouse.streaming.files import CATCH_UP, Pace, raw_stream, start
+from hailhouse.operators.layout import by_month
+from hailhouse.schemas import FILE_COLUMNS
+from hailhouse.sources.staged_trips import StagedTrips
+from hailhouse.sources.trip_table import TripTable
+from hailhouse.streaming.files import CATCH_UP, Pace, is_replay, raw_stream, start
 
 
 def start_trusted_load(lake: Lake, dataset: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each landed file to the trusted table exactly once.
 
-    Spark's file sink keeps a log of the files it has committed, and readers see only those.
+    What has been loaded is known to the stream's checkpoint and not to the table's ledger.
     A table is therefore fed either by this stream or by batch loads, never by both.
     """
     table = lake.trip_table(dataset)
-    if table.months() and not table.is_streamed():
-        raise ValueError(f"{table.path} is fed by batch loads, whose rows a stream would hide")
+    if table.months() and table.last_batch() is None:
+        raise ValueError(f"{table.path} is fed by batch loads, whose rows a stream would double")
+    table.create()
     trips = to_trusted(raw_stream(lake, dataset, pace.max_files), dataset, FILE_COLUMNS)
-    writer = (
-        gather_strays(trips)
-        .drop(*FILE_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy(*MONTH_COLUMNS)
-        .options(path=table.path, compression="snappy")
-    )
+    writer = trips.writeStream.foreachBatch(partial(append_batch, table))
     return start(writer, lake, f"trusted_{dataset}", pace)
+
+
+def append_batch(table: TripTable, trips: DataFrame, batch_id: int) -> None:
+    """Write all files of a batch aside, note its number, and then move them into the table.
+
+    A batch that is replayed before the note writes them anew, and after it moves what is left.
+    """
+    staged = StagedTrips(table, f"{table.path}/_incoming")
+    if not is_replay(table.last_batch(), batch_id):
+        staged.write(trips)
+        staged.folder.append(by_month(staged.strays))
+        table.note_batch(batch_id)
+    staged.move_files()

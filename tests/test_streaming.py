@@ -6,9 +6,13 @@ import os
 
 import pytest
 
-from hailhouse import Lake
+from hailhouse import Lake, Month
 from hailhouse.jobs.trusted import load_trips
 from hailhouse.operators.marts import CORE_MARTS, MONTH_MART
+from hailhouse.plans import inputs
+from hailhouse.sources.feeds import Archive
+from hailhouse.sources.storage import Storage
+from hailhouse.sources.trip_table import TripTable
 from hailhouse.sources.versioned_table import VersionedTable
 from hailhouse.streaming.files import Pace
 from hailhouse.streaming.hourly_pickups import hourly_table, start_hourly_counts
@@ -16,7 +20,16 @@ from hailhouse.streaming.marts import start_mart_updates
 from hailhouse.streaming.month_close import MonthClose
 from hailhouse.streaming.repeats import record_table, start_repeat_removal
 from hailhouse.streaming.trusted import start_trusted_load
-from tests.builders import data_files, land, local, trip, zone_register
+from tests.builders import (
+    data_files,
+    frame,
+    land,
+    local,
+    reissue_archive,
+    reissued,
+    trip,
+    zone_register,
+)
 from tests.compare import bag, month_sizes
 
 JANUARY_FILE = [*[trip("2019-01-05 10:00")] * 2, trip("2087-01-01", file=(2019, 1))]
@@ -50,6 +63,23 @@ def test_the_trusted_stream_adds_each_row_once(lake):
     assert sizes == {(2019, 1): 3, (2019, 2): 1, (2087, 1): 1, (None, None): 1}
 
 
+@pytest.mark.parametrize("step", [(TripTable, "note_batch"), (Storage, "move_files")])
+def test_a_trusted_batch_that_stopped_half_way_is_finished_on_restart(lake, monkeypatch, step):
+    def stop_unless_january(self, *arguments):
+        if not str(arguments[0]).endswith("2019/month=1"):
+            raise ConnectionError("the cluster is gone")
+        real_step(self, *arguments)
+
+    land(lake, green=JANUARY_FILE + FEBRUARY_FILE)
+    real_step = getattr(*step)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the cluster is gone"):
+        patch.setattr(*step, stop_unless_january)
+        start_trusted_load(lake, "green").awaitTermination()
+    start_trusted_load(lake, "green").awaitTermination()
+    sizes = month_sizes(lake.trip_table("green"))
+    assert sizes == {(2019, 1): 3, (2019, 2): 1, (2087, 1): 1, (None, None): 1}
+
+
 def test_a_file_that_lands_with_an_old_time_stamp_is_not_passed_over(lake):
     land(lake, green=JANUARY_FILE)
     start_trusted_load(lake, "green").awaitTermination()
@@ -113,7 +143,9 @@ def test_a_lost_checkpoint_is_noticed(lake):
 @pytest.mark.usefixtures("any_lookup_size")
 def test_late_trips_correct_past_hours(spark, lake):
     zones = zone_register(spark, {1: "North"})
+    settings = spark.conf.getAll
     stream_with_replay(lake, lambda: start_hourly_counts(lake, zones))
+    assert spark.conf.getAll == settings
     hours = bag(hourly_table(lake).read(), "month", "borough", "trips")
     assert hours == {(1, "North", 3): 1, (2, "North", 1): 1}
 
@@ -145,3 +177,32 @@ def test_a_closed_month_never_changes(lake):
         (1, "too_late"): 1,
         (2, "month_closed"): 1,
     }
+
+
+def test_months_close_alike_when_parts_come_one_by_one_and_newest_first(spark, lake):
+    rows = [trip(f"2019-0{month}-05", file=(2019, file)) for month in (1, 2) for file in (1, 2, 3)]
+    in_two_parts = frame(spark, "green_trips", rows).repartitionByRange(2, "lpep_pickup_datetime")
+    inputs.land(lake, Archive({"green": in_two_parts}))
+    for age, part in enumerate(sorted(local(lake.root).glob("raw/*/*/*.parquet"))):
+        os.utime(part, (1e9 - age, 1e9 - age))
+
+    books = MonthClose(lake, "green")
+    query = books.start(Pace(max_files=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 5
+    assert set(bag(books.status())) == {(2019, 1, 2, 1, True), (2019, 2, 3, 0, False)}
+    assert bag(books.diverted(), "reason", "file_month") == {("too_late", 3): 1}
+
+
+def test_a_file_with_drifted_types_does_not_block_a_running_stream(spark, lake):
+    drifted = [reissued("2019-02-05", payment_type=text) for text in (" 1", "1.5", "CARD")]
+    land(lake, yellow=JANUARY_FILE)
+    query = start_trusted_load(lake, "yellow", Pace(every="0.1 seconds"))
+    try:
+        inputs.land(lake, reissue_archive(spark, drifted))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(lake.trip_table("yellow").read(), "payment_type") == {1: 4, None: 2}
+    (landed,) = lake.raw.trip_files("yellow", [Month(2019, 2)])
+    assert set(bag(landed, "payment_type")) == {" 1", "1.5", "CARD"}
