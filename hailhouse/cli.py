@@ -160,10 +160,13 @@ def _register(lake: Lake, options: Namespace) -> None:
 def _schemas(lake: Lake, options: Namespace) -> int:
     """declare catalog tables from the accepted JSON Schemas of a registry"""
     versions = read_schema_files(lake.spark, options.registry)
-    refused = registration.register_accepted(lake, versions, options.pinned_version)
-    for table, reason in refused.items():
-        print(table, reason)
-    return int(bool(refused))
+    try:
+        registration.register_accepted(lake, versions, options.pinned_version)
+    except registration.DefinitionsRefused as refusal:
+        for table, reason in refusal.reasons.items():
+            print(table, reason)
+        return 1
+    return 0
 
 
 def _refresh(lake: Lake, options: Namespace) -> None:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hailhouse.frames import side_by_side
@@ -24,15 +24,27 @@ log = logging.getLogger(__name__)
 ALL_TRIPS_VIEW = "all_taxi_trips"
 
 
+class DefinitionsRefused(ValueError):
+    """Some schemas got no table, each for its own reason. All others were declared."""
+
+    def __init__(self, reasons: Mapping[str, str]) -> None:
+        super().__init__("; ".join(f"{name}: {reason}" for name, reason in reasons.items()))
+        self.reasons = reasons
+
+
 def register_trusted(lake: Lake) -> list[TableName]:
-    """Declare the three trusted tables. Run it again to show months that were written since."""
+    """Declare the three trusted tables. Run it again to show months that were written since.
+
+    A table that is declared already, perhaps from a pinned schema, keeps its columns.
+    """
     _create_database(lake, lake.trusted_database)
     tables = _trusted_tables(lake)
 
     def register(dataset: str) -> TableName:
         name, table = TableName(lake.trusted_database, table_name(dataset)), tables[dataset]
         table.create()
-        catalog.create_table(lake.spark, name, table.columns, table.path, list(MONTH_COLUMNS))
+        if not lake.spark.catalog.tableExists(str(name)):
+            catalog.create_table(lake.spark, name, table.columns, table.path, list(MONTH_COLUMNS))
         catalog.sync_partitions(lake.spark, name)
         return name
 
@@ -47,43 +59,25 @@ def register_marts(lake: Lake, marts: Sequence[str] = CORE_MARTS) -> list[TableN
     return names
 
 
-def register_definitions(lake: Lake, definitions: DataFrame) -> dict[str, str]:
-    """Declare a table for each of the registry's ``table_definitions``, with or without data.
+def register_definitions(lake: Lake, definitions: DataFrame) -> None:
+    """Make the catalog hold a table with the columns of each of the ``table_definitions``.
 
-    Marts go to the refined database and all other tables to the trusted one. A definition that
-    the catalog refuses holds up no other; the reasons are returned by table name.
+    Marts go to the refined database and all other tables to the trusted one, under their
+    ``catalog.legal_name``. A schema without fields needs no table. A definition that the catalog
+    refuses holds up no other, and ``DefinitionsRefused`` is raised last.
     """
-    for database in (lake.trusted_database, lake.refined_database):
-        _create_database(lake, database)
-    refused = {}
-    for table, fields in definitions.select("table_name", "columns").toLocalIterator():
-        columns = {field.column_name: field.data_type for field in fields}
-        keys = list(MONTH_COLUMNS) if any(field.is_partition for field in fields) else []
-        try:
-            if table in MARTS and not keys:
-                lake.mart(table).register(TableName(lake.refined_database, table), columns)
-                continue
-            name, path = TableName(lake.trusted_database, table), f"{lake.root}/trusted/{table}"
-            catalog.create_table(lake.spark, name, columns, path, keys)
-            lake.storage.make_folder(path)
-            if keys:
-                catalog.sync_partitions(lake.spark, name)
-        except AnalysisException as error:
-            log.error("the catalog refused the table %r: %s", table, error)
-            refused[table] = str(error)
-    return refused
-
+    if refused := _declare_all(lake, definitions):
+        raise DefinitionsRefused(refused)
 
-def register_accepted(lake: Lake, versions: DataFrame, version_no: int) -> dict[str, str]:
-    """``register_definitions`` for the schemas whose pinned version is compatible with their past.
 
-    Returns why any other schema with that version got no table.
-    """
+def register_accepted(lake: Lake, versions: DataFrame, version_no: int) -> None:
+    """``register_definitions`` for a pinned version, which is refused if it breaks earlier ones."""
     is_pinned = F.col("version_no") == version_no
     failed = check_compatibility(versions).where(is_pinned & (F.col("status") != "accepted"))
     refused = dict(failed.select("schema_name", F.concat_ws(": ", "status", "conflicts")).collect())
     accepted = versions.where(~F.col("schema_name").isin(list(refused)))
-    return refused | register_definitions(lake, table_definitions(accepted, version_no))
+    if refused := refused | _declare_all(lake, table_definitions(accepted, version_no)):
+        raise DefinitionsRefused(refused)
 
 
 def register_views(lake: Lake) -> None:
@@ -95,6 +89,35 @@ def register_views(lake: Lake) -> None:
     lake.trips().withColumns(labels).createOrReplaceTempView(ALL_TRIPS_VIEW)
 
 
+def _declare_all(lake: Lake, definitions: DataFrame) -> dict[str, str]:
+    for database in (lake.trusted_database, lake.refined_database):
+        _create_database(lake, database)
+    refused = {}
+    for schema, fields in definitions.where(F.size("columns") > 0).toLocalIterator():
+        try:
+            _declare(lake, catalog.legal_name(schema), fields)
+        except (AnalysisException, ValueError) as error:
+            log.error("the catalog refused the table %r: %s", schema, error)
+            refused[schema] = str(error)
+    return refused
+
+
+def _declare(lake: Lake, table: str, fields: Sequence[Row]) -> None:
+    columns = {field.column_name: field.data_type for field in fields}
+    keys = list(MONTH_COLUMNS) if any(field.is_partition for field in fields) else []
+    if table in MARTS and not keys:
+        name = TableName(lake.refined_database, table)
+        lake.mart(table).register(name, columns)
+    else:
+        name, path = TableName(lake.trusted_database, table), f"{lake.root}/trusted/{table}"
+        lake.storage.make_folder(path)
+        catalog.create_table(lake.spark, name, columns, path, keys)
+        if keys:
+            catalog.sync_partitions(lake.spark, name)
+    if (shown := dict(lake.spark.table(str(name)).dtypes)) != columns:
+        raise ValueError(f"the catalog shows the columns {shown}")
+
+
 def _trusted_tables(lake: Lake) -> dict[str, MonthlyTable]:
     trip_tables = {name: lake.trip_table(name) for name in TRIP_DATASETS}
     return trip_tables | {ZONE_LOOKUP: lake.zone_table()}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.operators.conform import combine_trips
 from hailhouse.schemas import (
+    MART_COLUMNS,
     TRIP_DATASETS,
     ZONE_COLUMNS,
     ZONE_LOOKUP,
@@ -66,8 +67,8 @@ class Lake:
         return MonthlyTable(self.storage, f"{self.root}/{key}", columns)
 
     def mart(self, name: str) -> VersionedTable:
-        """A versioned table of the refined zone."""
-        return VersionedTable(self.storage, f"{self.root}/refined/{name}")
+        """A versioned table of the refined zone; a core mart must have its declared columns."""
+        return VersionedTable(self.storage, f"{self.root}/refined/{name}", MART_COLUMNS.get(name))
 
     def trips(self, years: Sequence[int] | None = None) -> DataFrame:
         """Both trusted trip tables as one, tagged by ``taxi_type``; other years are not read."""

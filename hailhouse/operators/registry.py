@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hailhouse.schemas import MONTH_COLUMNS
 
 PINNED_VERSION = 1
 
+_DEFINITIONS = (
+    "schema_name string, version_no int,"
+    " fields array<struct<name: string, type: string, format: string>>, required array<string>"
+)
 _ASSESSMENTS = "schema_name string, version_no int, status string, conflicts string"
 
 
@@ -16,32 +25,37 @@ def parse_definitions(versions: DataFrame) -> DataFrame:
     """Each version's ``fields`` (name, type, format) in declared order, and its ``required`` names.
 
     ``fields`` is null unless the definition is one JSON object that holds a 'properties' object.
+    Of a repeated key, the last value counts.
     """
-    # The parser stops after one value. Inside a list, text that trails the object is an error.
-    documents = F.try_parse_json(F.concat(F.lit("["), "definition", F.lit(",0]")))
-    is_one_value = F.size(F.try_variant_get(documents, "$", "array<variant>")) == 2
-    document = F.when(is_one_value, F.try_parse_json("definition"))
-
-    def field(name: Column) -> Column:
-        parts = {
-            part: F.try_variant_get(F.col("properties")[name], f"$.{part}", "string")
-            for part in ("type", "format")
-        }
-        return F.struct(name.alias("name"), *(value.alias(part) for part, value in parts.items()))
-
-    names = F.json_object_keys(F.get_json_object("definition", "$.properties"))
-    return (
-        versions.withColumn("document", document)
-        .withColumn(
-            "properties", F.try_variant_get("document", "$.properties", "map<string, variant>")
-        )
-        .select(
-            "schema_name",
-            "version_no",
-            F.when(F.isnotnull("properties"), F.transform(names, field)).alias("fields"),
-            F.try_variant_get("document", "$.required", "array<string>").alias("required"),
-        )
-    )
+    schema = to_arrow_schema(StructType.fromDDL(_DEFINITIONS))
+
+    def as_text(value: object) -> str | None:
+        is_plain = value is None or isinstance(value, str)
+        text = value if is_plain else json.dumps(value, sort_keys=True)
+        return text and text.encode(errors="replace").decode()
+
+    def parts(definition: str | None) -> dict:
+        try:
+            # Reading NaN and Infinity as integers fails, as it must: they are not JSON.
+            document = json.loads(definition or "", parse_constant=int)
+        except (ValueError, RecursionError):
+            return {}
+        if not isinstance(document, dict) or not isinstance(document.get("properties"), dict):
+            return {}
+        fields = []
+        for name, described in document["properties"].items():
+            kind = described if isinstance(described, dict) else {}
+            fields.append((as_text(name), as_text(kind.get("type")), as_text(kind.get("format"))))
+        listed = document["required"] if isinstance(document.get("required"), list) else []
+        return {"fields": fields, "required": [as_text(n) for n in listed if isinstance(n, str)]}
+
+    def parse(batches):
+        for batch in batches:
+            rows = [row | parts(row["definition"]) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    submitted = versions.selectExpr("schema_name", "INT(version_no) AS version_no", "definition")
+    return submitted.mapInArrow(parse, _DEFINITIONS)
 
 
 def table_definitions(versions: DataFrame, version_no: int = PINNED_VERSION) -> DataFrame:
@@ -79,30 +93,28 @@ def check_compatibility(versions: DataFrame) -> DataFrame:
     A version is accepted if it agrees with every accepted earlier one on the kind of their
     common fields and on which fields are required: only optional fields may come and go.
 
-    Each status depends on those before it, so a schema's versions are streamed in order.
-    Accepted versions agree with each other, and so all that must be remembered of them is one
-    kind per field and one set of required names.
+    A required name that is a field of neither of two versions does not set them apart. Each
+    status depends on those before it, so a schema's versions are streamed in order.
     """
 
     def assess(batches):
-        import pyarrow as pa
-
-        current, known_kinds, known_required = None, {}, None
+        current, known_kinds, accepted = None, {}, set()
         for batch in batches:
             statuses, reasons = [], []
             for row in batch.to_pylist():
                 if row["schema_name"] != current:
-                    current, known_kinds, known_required = row["schema_name"], {}, None
+                    current, known_kinds, accepted = row["schema_name"], {}, set()
                 status, conflicts = "invalid", set()
                 if row["fields"] is not None:
                     kinds = {f["name"]: (f["type"], f["format"]) for f in row["fields"]}
-                    required = set(row["required"] or ()) - {None}
+                    names, required = frozenset(kinds), frozenset(row["required"])
                     conflicts = {n for n, kind in kinds.items() if known_kinds.get(n, kind) != kind}
-                    if known_required is not None:
-                        conflicts |= required ^ known_required
+                    for old_names, old_required in accepted:
+                        conflicts |= (required ^ old_required) & (names | old_names)
                     status = "rejected" if conflicts else "accepted"
                     if not conflicts:
-                        known_kinds, known_required = known_kinds | kinds, required
+                        known_kinds |= kinds
+                        accepted.add((names, required))
                 statuses.append(status)
                 reasons.append(",".join(sorted(conflicts)) if conflicts else None)
             yield (

@@ -140,6 +140,24 @@ ZONE_COLUMNS: Columns = {
 
 DATASETS = (*TRIP_DATASETS, ZONE_LOOKUP)
 
+# The columns that the readers of each mart rely on. A publication may add others.
+MART_COLUMNS: Mapping[str, Columns] = {
+    "payment_method_type": {"payment_type": "string", "total_payment": "int"},
+    "passenger_taxi_type": {"total_passenger": "int", "taxi_type": "string"},
+    "pickup_time_span_taxi_type": {
+        "span": "string",
+        "total": "int",
+        "taxi_type": "string",
+        "timeslot": "string",
+    },
+    "trip_month_span_taxi_type": {
+        "span": "string",
+        "count": "int",
+        "month": "int",
+        "taxi_type": "string",
+    },
+}
+
 
 def trip_dataset(name: str) -> TripDataset:
     """The trip dataset of that name; an unknown name is an error."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,12 @@ class TableName(NamedTuple):
         return f"{quoted(self.database)}.{quoted(self.table)}"
 
 
+def legal_name(name: str) -> str:
+    """A name that any catalog takes. One that had to change ends in a hash, to stay distinct."""
+    plain = re.sub("[^a-z0-9_]", "_", name.lower())[:100].lstrip("_")
+    return name if name and plain == name else f"{plain or 'table'}_{_short_hash(name)}"
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Declare a database, unless it is declared already."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
@@ -32,7 +40,16 @@ def create_table(
     location: str,
     partition_keys: Sequence[str] = (),
 ) -> None:
-    """Declare an external table over a folder, unless the name is declared already."""
+    """Declare an external table over a folder.
+
+    One of that name is declared anew if its columns differ, which leaves its files alone.
+    """
+    if spark.catalog.tableExists(str(name)):
+        if dict(spark.table(str(name)).dtypes) == dict(columns):
+            return
+        if spark.catalog.getTable(str(name)).tableType != "EXTERNAL":
+            raise ValueError(f"{name} has other columns, and dropping it would delete its files")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     keys = ", ".join(map(quoted, partition_keys))
     partitioning = f"PARTITIONED BY ({keys})" if keys else ""
     spark.sql(
@@ -51,5 +68,9 @@ def set_location(spark: SparkSession, name: TableName, location: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
 
 
+def _short_hash(text: str) -> str:
+    return sha256(text.encode()).hexdigest()[:8]
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

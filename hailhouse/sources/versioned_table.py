@@ -37,6 +37,10 @@ class RetypedColumns(ValueError):
     """Columns may come and go between versions, but must keep their types."""
 
 
+class UndeclaredShape(ValueError):
+    """A version lacks a column that is declared for its table, or has it with another type."""
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but belong to no version yet."""
@@ -62,9 +66,10 @@ def number_after(version: Version | None) -> int:
 class VersionedTable:
     """A mart or summary. Any number of runs may publish to it at the same time."""
 
-    def __init__(self, storage: Storage, path: str) -> None:
+    def __init__(self, storage: Storage, path: str, declared: Columns | None = None) -> None:
         self.storage = storage
         self.path = path
+        self.declared = declared or {}
         self.manifest_path = f"{path}/_symlink_format_manifest/manifest"
         self._registration_path = f"{path}/_catalog_table.json"
 
@@ -160,13 +165,13 @@ class VersionedTable:
     def register(self, name: TableName, columns: Columns | None = None) -> None:
         """Declare a catalog table over the live files. It follows every later publication.
 
-        With its ``columns`` given, a table can be declared before it has a version.
+        It takes the columns of each version, unless ``columns`` pins them. Such a table can also
+        be declared before it has a version.
         """
-        columns = self.version().columns if columns is None else columns
         no_files = f"{self.path}/data/none"
         self.storage.make_folder(no_files)
-        catalog.create_table(self.storage.spark, name, columns, no_files)
-        self.storage.write_text(self._registration_path, json.dumps(name))
+        catalog.create_table(self.storage.spark, name, columns or self.version().columns, no_files)
+        self.storage.write_text(self._registration_path, json.dumps([*name, columns]))
         self.refresh_readers()
 
     def refresh_readers(self) -> None:
@@ -179,20 +184,24 @@ class VersionedTable:
             location = self._location(latest)
             files = sorted(self.storage.names(location))
             self.storage.write_text(self.manifest_path, "".join(f"{location}/{f}\n" for f in files))
-            self._move_catalog_table(location)
+            self._move_catalog_table(latest)
             shown = latest
 
     def _check_types(self, draft: Draft, current: Version | None) -> None:
+        if wrong := [n for n, kind in self.declared.items() if draft.columns.get(n) != kind]:
+            raise UndeclaredShape(f"{self.path} needs {wrong} as in ({ddl(self.declared)})")
         known = current.columns if current else {}
         retyped = [name for name, kind in draft.columns.items() if known.get(name, kind) != kind]
         if retyped:
             raise RetypedColumns(f"readers of {self.path} rely on the types of {retyped}")
 
-    def _move_catalog_table(self, location: str) -> None:
+    def _move_catalog_table(self, version: Version) -> None:
         if registration := self.storage.read_text(self._registration_path):
-            name = TableName(*json.loads(registration))
-            if self.storage.spark.catalog.tableExists(str(name)):
-                catalog.set_location(self.storage.spark, name, location)
+            *parts, pinned = json.loads(registration)
+            spark, name, location = self.storage.spark, TableName(*parts), self._location(version)
+            if spark.catalog.tableExists(str(name)):
+                catalog.create_table(spark, name, pinned or version.columns, location)
+                catalog.set_location(spark, name, location)
 
     def _location(self, draft: Draft) -> str:
         return f"{self.path}/{draft.folder}"

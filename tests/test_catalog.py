@@ -6,11 +6,20 @@ import json
 import random
 from collections import defaultdict
 
-from hailhouse.jobs.registration import register_definitions, register_trusted
+import pytest
+
+from hailhouse.jobs.registration import (
+    DefinitionsRefused,
+    register_definitions,
+    register_marts,
+    register_trusted,
+)
 from hailhouse.jobs.trusted import load_trips
 from hailhouse.operators import registry
 from hailhouse.operators.marts import PASSENGER_MART
 from hailhouse.plans import inputs, validation
+from hailhouse.sources.catalog import legal_name
+from hailhouse.sources.versioned_table import UndeclaredShape
 from tests.builders import data_files, frame, land, local, trip
 from tests.compare import bag
 from tests.odd_rows import definition
@@ -41,8 +50,9 @@ def test_tables_are_created_from_the_pinned_definitions(spark, lake):
     ]
     definitions = registry.table_definitions(frame(spark, "schema_versions", versions), 2)
 
-    assert list(register_definitions(lake, definitions)) == ["../outside"]
+    register_definitions(lake, definitions)
 
+    assert spark.table(f"{lake.trusted_database}.{legal_name('../outside')}").columns == ["fare"]
     assert not (local(lake.root) / "outside").exists()
     columns = spark.catalog.listColumns(f"{lake.trusted_database}.rides")
     assert [(column.name, column.dataType, column.isPartition) for column in columns] == [
@@ -54,6 +64,61 @@ def test_tables_are_created_from_the_pinned_definitions(spark, lake):
     assert bag(spark.table(f"{lake.refined_database}.{PASSENGER_MART}")) == {(7, "Green"): 1}
 
 
+def test_a_newly_pinned_version_changes_the_table_and_no_file(spark, lake):
+    land(lake, green=[trip()])
+    load_trips(lake, "green")
+    files, period = data_files(lake.root), {"year": "integer", "month": "integer"}
+    versions = [
+        ("green_taxi", 1, definition(fare_amount="number", **period)),
+        ("green_taxi", 2, definition(tip_amount="number", **period)),
+    ]
+    for pinned, amount in ((1, 10.0), (2, 2.0)):
+        definitions = registry.table_definitions(frame(spark, "schema_versions", versions), pinned)
+        register_definitions(lake, definitions)
+        green = str(register_trusted(lake)[0])
+        assert bag(spark.table(green)) == {(amount, 2019, 1): 1}
+    assert data_files(lake.root) == files
+
+
+def test_a_refusal_is_raised_after_the_other_tables_are_declared(spark, lake):
+    versions = [("twins", 1, definition(a="string", A="string"))]
+    versions += [(name, 1, definition(a="string")) for name in ("fhv-taxi", "fhv taxi", "fhv_taxi")]
+    definitions = registry.table_definitions(frame(spark, "schema_versions", versions))
+    with pytest.raises(DefinitionsRefused) as refusal:
+        register_definitions(lake, definitions)
+    assert list(refusal.value.reasons) == ["twins"]
+    assert spark.sql(f"SHOW TABLES IN {lake.trusted_database} LIKE 'fhv_taxi*'").count() == 3
+
+
+def test_a_mart_must_have_its_declared_columns_and_its_table_follows_new_ones(spark, lake):
+    mart = lake.mart(PASSENGER_MART)
+    for wrong in ("7 total_passenger", "7L total_passenger, 'Green' taxi_type"):
+        with pytest.raises(UndeclaredShape):
+            mart.publish(spark.sql(f"SELECT {wrong}"))
+    mart.publish(spark.sql("SELECT 7 total_passenger, 'Green' taxi_type"))
+    (name,) = register_marts(lake, [PASSENGER_MART])
+    mart.publish(spark.sql("SELECT 8 total_passenger, 'Green' taxi_type, 0.5D share"))
+    assert bag(spark.table(str(name))) == {(8, "Green", 0.5): 1}
+
+
+def test_required_names_without_a_field_and_repeated_keys_do_no_harm(spark):
+    texts = [
+        definition(a="string"),
+        definition(["ghost"], a="string"),
+        '{"title": "x", "title": "y", "properties": {"a": {"type": "string"}}}',
+        definition(a="string", ghost="string"),
+        '{"properties": {"a": {"type": "string", "default": NaN}}}',
+    ]
+    versions = frame(spark, "schema_versions", [("s", n, text) for n, text in enumerate(texts, 1)])
+    assert set(bag(registry.check_compatibility(versions).drop("schema_name"))) == {
+        (1, "accepted", None),
+        (2, "accepted", None),
+        (3, "accepted", None),
+        (4, "rejected", "ghost"),
+        (5, "invalid", None),
+    }
+
+
 def parse(text: str) -> tuple[dict, set] | None:
     """A definition's kind of each field and its required names, or None if it is invalid."""
     try:
@@ -80,7 +145,7 @@ def assess_pair_by_pair(versions) -> set:
         conflicts = set()
         for old_kinds, old_required in accepted[name]:
             conflicts |= {f for f in kinds.keys() & old_kinds.keys() if kinds[f] != old_kinds[f]}
-            conflicts |= required ^ old_required
+            conflicts |= {f for f in required ^ old_required if f in kinds or f in old_kinds}
         if conflicts:
             verdicts.add((name, number, "rejected", ",".join(sorted(conflicts))))
         else:
