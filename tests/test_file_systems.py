@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
+import pytest
+
 from hailhouse import Lake
 from hailhouse.jobs.compaction import compact_months
 from hailhouse.jobs.reconciliation import reconcile
 from hailhouse.jobs.refined import build_marts
 from hailhouse.jobs.trusted import load_trips
 from hailhouse.operators.marts import PASSENGER_MART
+from hailhouse.sources.storage import SINGLE_WRITER, UnguardedCommit
 from tests.builders import land, trip
 from tests.compare import bag
 
@@ -27,3 +32,24 @@ def test_a_lake_works_through_another_hadoop_file_system(spark, tmp_path):
     assert bag(reconcile(lake), "trusted_rows") == {4: 1, 2: 1}
     listed = spark.read.parquet(*lake.mart(PASSENGER_MART).manifest())
     assert bag(listed) == {(4, "Green"): 1, (2, "Yellow"): 1}
+
+
+class ObjectStore:
+    """A local file system that says it is an object store."""
+
+    def __init__(self, files) -> None:
+        self._files = files
+        self.resolvePath = Mock(**{"return_value.toUri.return_value.getScheme.return_value": "s3a"})
+
+    def __getattr__(self, name: str):
+        return getattr(self._files, name)
+
+
+def test_publishing_to_an_object_store_needs_the_promise_of_one_writer(spark, lake, set_option):
+    lake.storage._files = ObjectStore(lake.storage._files)
+    report = lake.mart("report")
+    with pytest.raises(UnguardedCommit, match=SINGLE_WRITER):
+        report.publish(spark.range(1))
+    assert report.numbers() == []
+    set_option(SINGLE_WRITER, "true")
+    assert report.publish(spark.range(1)).number == 0
