@@ -188,7 +188,8 @@ def _compare(
         links, roots = np.zeros(len(batch), np.int64), nodes.copy()
         for left, right in tile_sides(batch):
             vectors = _matrix(values, offsets, slice(left.start, right.stop))
-            a, b = _close_pairs(vectors, left.stop - left.start, right.start - left.start, threshold)
+            left_stop, right_start = left.stop - left.start, right.start - left.start
+            a, b = _close_pairs(vectors, left_stop, right_start, threshold)
             if len(a):
                 a, b = _first_met_in(cells[left.start], hasher.buckets(vectors), a, b)
                 a, b = a + left.start, b + left.start

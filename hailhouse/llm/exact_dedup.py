@@ -35,7 +35,8 @@ class DigestIndex:
         storage = Storage(spark, path)
         marker = f"{path}/_buckets"
         if not storage.exists(marker):
-            storage.write_text(marker, str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
+            tasks = spark.conf.get("spark.sql.shuffle.partitions")
+            storage.write_text(marker, str(buckets or tasks))
         self.buckets = int(storage.read_text(marker))
         if buckets not in (None, self.buckets):
             raise ValueError(f"the index at {path} has {self.buckets} buckets, not {buckets}")

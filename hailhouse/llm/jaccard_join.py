@@ -99,7 +99,8 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         followers = materialize(self._followers())
         members = self._cells.join(followers.select("member", "leader"), "member", "left")
-        others = self._verify(members.withColumn("clique", F.coalesce("leader", "member")))
+        cliques = members.withColumn("clique", F.coalesce("leader", "member"))
+        others = materialize(self._verify(cliques))
         ends = ("left_id", "right_id")
         found = connected_components(followers.select(*ends).union(others.select(*ends)))
         classes = self._classes.select("digest", F.col("first.doc_id").alias("node"), "copies")
@@ -128,7 +129,7 @@ class JaccardJoin:
             .agg(F.max(F.struct("rank", "cell"))["cell"].alias("leader"))
             .where("leader != member")
         )
-        leaders = self._sets.selectExpr("member AS leader", "node AS right_id", "shingles AS theirs")
+        leaders = self._sets.selectExpr("member leader", "node right_id", "shingles theirs")
         leaders = materialize(leaders.join(choices.groupBy("leader").count(), "leader"))
         pairs = join_groups(
             choices.join(self._sets, "member"), leaders, "leader", size="count", by=["member"]

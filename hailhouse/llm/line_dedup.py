@@ -145,5 +145,6 @@ def _near_an_earlier(lines: DataFrame, bound: EditBound) -> DataFrame:
     )
     originals = lines.selectExpr("number AS earliest", "line AS original")
     originals = materialize(originals.join(met.groupBy("earliest").count(), "earliest"))
-    pairs = join_groups(met.join(lines, "number"), originals, "earliest", size="count", by=["number"])
+    later = met.join(lines, "number")
+    pairs = join_groups(later, originals, "earliest", size="count", by=["number"])
     return pairs.where(is_near("line", "original"))

@@ -84,7 +84,8 @@ def mix_sources(
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         rows = [(name is None, name or "", float(weight)) for name, weight in weights.items()]
-        named = small_frame(sources.sparkSession, rows, "unnamed boolean, name string, weight double")
+        schema = "unnamed boolean, name string, weight double"
+        named = small_frame(sources.sparkSession, rows, schema)
         named = named.select(F.struct("unnamed", "name").alias("source"), "weight")
         return sources.join(named, "source", "left").fillna({"weight": 0.0})
     turn = ((F.col("rank") - 1) % len(weights)).cast("int")

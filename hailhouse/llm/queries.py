@@ -124,4 +124,5 @@ def _held_out_from_quality() -> Column:
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    flagged = scored.withColumns({"held_out": held_out, "predicted": predicted})
+    return flagged.select("doc_id", "held_out", "score", "predicted")

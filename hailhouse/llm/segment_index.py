@@ -146,14 +146,16 @@ def _count_sharers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """How many of an entry's signatures in a bucket are shared, and how many by a long list."""
     for batch in whole_groups(batches, "bucket"):
         for rows in runs(batch["bucket"].to_numpy()):
-            signatures, entries = (from_lists(batch[name][rows])[0] for name in batch.schema.names[1:])
+            signatures, _ = from_lists(batch["signatures"][rows])
+            entries, _ = from_lists(batch["entries"][rows])
             order = np.lexsort([entries, signatures])
             order = order[run_starts(signatures[order], entries[order])]
             lengths = run_lengths(signatures[order])
             lengths = np.repeat(lengths, lengths)
             sharers, sharer = np.unique(entries[order][lengths > 1], return_inverse=True)
             crowded = np.bincount(sharer[lengths[lengths > 1] > SHORT_LIST], minlength=len(sharers))
-            yield pa.record_batch({"entry": sharers, "shared": np.bincount(sharer), "crowded": crowded})
+            counts = {"shared": np.bincount(sharer), "crowded": crowded}
+            yield pa.record_batch({"entry": sharers, **counts})
 
 
 def _postings(batches: Iterable[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:

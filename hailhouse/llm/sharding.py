@@ -59,7 +59,8 @@ def shard_of(key: Column, shards: Sequence[Shard], seed: int = 0) -> Column:
     def draw(child: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), child["name"], key), 12)
         uniform = (bits + 0.5) / 2.0**52
-        return F.struct((-F.log(uniform) / child["weight"]).alias("draw"), child["node"].alias("node"))
+        wait = -F.log(uniform) / child["weight"]
+        return F.struct(wait.alias("draw"), child["node"].alias("node"))
 
     node = F.lit(0)
     for level in _levels(shards):

@@ -15,7 +15,13 @@ MOST_SALTS = 65536
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, *, size: str, by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    *,
+    size: str,
+    by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join each row to the one row of its group, salting large groups by the columns ``by``.
 
