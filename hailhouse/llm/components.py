@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Edges point from the larger node to the smaller. In each round every node finds its smallest
     parent, its other parents are linked to that one, and all edges skip a generation, which
     takes a polylogarithmic number of rounds. Tasks also collapse the edges that they hold, so a
-    dense group shrinks to a star at once. Each round is stored, and no edge reaches the driver.
+    dense group shrinks to a star at once. Each round is stored, and no edge is collected.
     """
     edges = links.toDF("node", "parent")
     while True:

@@ -69,6 +69,13 @@ class DigestIndex:
         fresh = self.unseen(groups.select("digest", "doc_id"))
         fresh.repartition(self.buckets, "digest").write.insertInto(self._table)
 
+    def with_keepers(self, groups: DataFrame) -> DataFrame:
+        """Give the one row of each admitted ``digest`` its ``keep_id``.
+
+        An append that was killed and repeated may have left an entry twice.
+        """
+        return groups.join(self.entries(), "digest").dropDuplicates(["digest"])
+
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of a text's UTF-8 bytes, each run of white space counting as one space."""
@@ -96,7 +103,7 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
     groups = materialize(groups)
     index.admit(groups)
-    admitted = materialize(groups.drop("doc_id").join(index.entries(), "digest"))
+    admitted = materialize(index.with_keepers(groups.drop("doc_id")))
     kept = _stays() & (F.col("place") == F.col("first_place"))
     return join_groups(rows, admitted, "digest", size="group_size", by=["place"]).select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"
@@ -115,7 +122,7 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("row", _id_order()).alias("row"))
     )
     index.admit(firsts)
-    return restored(firsts.join(index.entries(), "digest").where(_stays()))
+    return restored(index.with_keepers(firsts).where(_stays()))
 
 
 def _id_order() -> Column:

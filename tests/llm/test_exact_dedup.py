@@ -64,6 +64,15 @@ def test_the_index_outlasts_its_catalog_entry_and_a_batch_can_be_repeated(spark,
         DigestIndex(spark, path, 8)
 
 
+def test_entries_that_a_killed_append_left_twice_double_no_row(spark, tmp_path):
+    docs, index = documents(spark, [(1, "a"), (2, "a")]), DigestIndex(spark, str(tmp_path), 1)
+    find_exact_copies(docs, index)
+    (part,) = tmp_path.glob("*.parquet")
+    part.with_name(f"again-{part.name}").write_bytes(part.read_bytes())
+    assert bag(find_exact_copies(docs, index), "doc_id", "kept") == {(1, True): 1, (2, False): 1}
+    assert bag(drop_exact_copies(docs, index), "doc_id") == {1: 1}
+
+
 def test_the_index_is_stored_sorted_and_joined_without_a_shuffle(spark, tmp_path, set_option):
     set_option("spark.sql.adaptive.enabled", "false")
     index = DigestIndex(spark, str(tmp_path), buckets=8)
