@@ -2,10 +2,14 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds
 ``documents.parquet`` and ``labels.parquet``. All but the last return rows of documents.
+
+    spark-submit corpus_pipeline.py <folder of the tables> <new folder for the result>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.llm.exact_dedup import DigestIndex, drop_exact_copies
@@ -58,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
