@@ -9,6 +9,7 @@ much on each rare segment. Of two sets, the one whose lookups cost less has to f
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -143,19 +144,28 @@ def _pack(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
 
 
 def _count_sharers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of an entry's signatures in a bucket are shared, and how many by a long list."""
-    for batch in whole_groups(batches, "bucket"):
-        for rows in runs(batch["bucket"].to_numpy()):
-            signatures, _ = from_lists(batch["signatures"][rows])
-            entries, _ = from_lists(batch["entries"][rows])
-            order = np.lexsort([entries, signatures])
-            order = order[run_starts(signatures[order], entries[order])]
-            lengths = run_lengths(signatures[order])
-            lengths = np.repeat(lengths, lengths)
-            sharers, sharer = np.unique(entries[order][lengths > 1], return_inverse=True)
-            crowded = np.bincount(sharer[lengths[lengths > 1] > SHORT_LIST], minlength=len(sharers))
-            counts = {"shared": np.bincount(sharer), "crowded": crowded}
-            yield pa.record_batch({"entry": sharers, **counts})
+    """How many of an entry's signatures are shared, and how many by a long list, in instalments.
+
+    Of the bucket that is being read, only the first few members of each list are held back.
+    """
+    keys = entries = np.zeros(0, np.int64)
+    for batch in chain(gathered(batches, _CENSUS_BYTES), [None]):
+        unfinished = -1
+        if batch is not None:
+            signatures, offsets = from_lists(batch["signatures"])
+            buckets = np.repeat(batch["bucket"].to_numpy(), np.diff(offsets))
+            keys = np.append(keys, buckets << 32 | signatures.view(np.uint32))
+            entries, unfinished = np.append(entries, from_lists(batch["entries"])[0]), buckets[-1]
+        order = np.lexsort([entries, keys])
+        order = order[run_starts(keys[order], entries[order])]
+        keys, entries, lengths = keys[order], entries[order], run_lengths(keys[order])
+        run, place = expand(lengths)
+        held = (keys >> 32 == unfinished) & (place <= SHORT_LIST)
+        shared = (lengths[run] > 1) & ~held
+        sharers, sharer = np.unique(entries[shared], return_inverse=True)
+        crowded = np.bincount(sharer[lengths[run[shared]] > SHORT_LIST], minlength=len(sharers))
+        yield pa.record_batch({"entry": sharers, "shared": np.bincount(sharer), "crowded": crowded})
+        keys, entries = keys[held], entries[held]
 
 
 def _postings(batches: Iterable[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:

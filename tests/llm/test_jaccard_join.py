@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hailhouse.llm import tiles
+from hailhouse.llm import segment_index, tiles
 from hailhouse.llm.jaccard_join import JaccardJoin
 from hailhouse.llm.segments import allocate
 from tests.compare import bag
@@ -42,7 +42,9 @@ def near_copies() -> list[str]:
 
 
 @pytest.mark.parametrize(("length", "threshold"), [(3, "0.9"), (5, "0.8"), (1, "0.5")])
-def test_no_link_is_missed_and_none_invented(spark, monkeypatch, length, threshold):
+def test_no_link_is_missed_and_none_invented(spark, monkeypatch, set_option, length, threshold):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    monkeypatch.setattr(segment_index, "_CENSUS_BYTES", 2_000)
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 64)
     rows = numbered([*near_copies(), *odd_texts()])
     sets = {doc_id: shingles(text, length) for doc_id, text in rows}
