@@ -8,23 +8,31 @@ For a unigram model that is all. The scores of a BPE model are merge ranks, and
 segmentation is the only one in which every two neighbours would stay as they are if they were
 merged on their own (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). There, a
 piece may only relax a position after such a neighbour, which yields the model's own ids.
+
+No piece can span two bytes that are neighbours in none. Texts fall apart at such places into
+stretches of about a word, and each distinct stretch is segmented only once.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import groupby
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from hailhouse.llm.batches import from_lists, to_lists
+
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10
 _UNKNOWN_TEXT = " ⁇ "
-_WORD = re.compile(" *[^ ]+| +")
 _CACHED_ENTRIES = 500_000
+_CACHED_PAIRS = 2_000_000
 _CACHED_LENGTH = 32
 
 # Field numbers and the BPE model type in SentencePiece's model format.
@@ -45,95 +53,143 @@ class PieceCodec:
 
         self._ids: dict[str, int] = {}
         self._byte_ids: dict[int, int] = {}
-        self._surfaces: dict[int, bytes] = {}
-        for number in range(self._model.get_piece_size()):
-            self._add_piece(number)
+        surfaces = map(self._add_piece, range(self._model.get_piece_size()))
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._scores = {piece: self._model.get_score(id_) for piece, id_ in self._ids.items()}
+        self._unknown_id = self._model.unk_id()
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._splits_at_words = not any(" " in piece.lstrip(" ") for piece in self._ids)
 
+        self._may_follow: dict[str, dict[str, bool]] = {piece: {} for piece in self._ids}
+        self._judged_pairs = 0
         self._automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
+            self._automaton.add_word(piece, (piece, len(piece), score, self._may_follow[piece]))
         self._automaton.make_automaton()
-        self._words = _Cache(self._encode_word)
-        self._neighbours = _Cache(self._stay_apart)
 
-    def encode(self, text: str) -> array:
-        """The ids of a text. A character that no piece holds becomes its bytes, or unknown."""
-        if self._normalizes:
-            text = self._model.normalize(text).replace(_SPACE_MARK, " ")
-        elif text:
-            text = self._prefix + text
-        words = _WORD.findall(text) if self._splits_at_words else [text]
-        return array("i", b"".join(map(self._words.__getitem__, words)))
-
-    def decode(self, ids: Iterable[int | None]) -> str:
-        """The text of some ids. Control ids give nothing; ids outside the model are unknown."""
-        surface, unknown = self._surfaces.get, _UNKNOWN_TEXT.encode()
-        text = b"".join([surface(id_, unknown) for id_ in ids]).decode(errors="replace")
-        return text.removeprefix(self._prefix)
-
-    def segment(self, text: str) -> list[str]:
-        """The best pieces of a normalized text; a character without a piece stands for itself."""
-        best = [0.0] + [-math.inf] * len(text)
-        last = [""] * (len(text) + 1)
-        may_follow = self._neighbours if self._is_bpe else None
-        reached = 0
-        for index, (piece, length, score) in self._automaton.iter(text):
-            while reached <= index:
-                if text[reached] not in self._ids:
-                    best[reached + 1] = best[reached] + self._unknown_score
-                    last[reached + 1] = text[reached]
-                reached += 1
-            score += best[reached - length]
-            if score > best[reached]:
-                if may_follow is None or may_follow[last[reached - length], piece]:
-                    best[reached], last[reached] = score, piece
-
-        pieces = list(reversed(text[reached:]))
-        while reached:
-            pieces.append(last[reached] or text[reached - 1])
-            reached -= len(pieces[-1])
+        # Two bytes hold together if they are neighbours in a piece, or within a character.
+        in_pieces = np.frombuffer(b"\xff".join(map(str.encode, self._ids)), np.uint8)
+        self._hold_together = np.tile(np.arange(256) >> 6 == 2, 256)
+        self._hold_together[_byte_pairs(in_pieces)] = True
+        self._stretches = _Cache(self._encode_stretch)
+        self._histories = _Cache(self._merge_history)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A character that no piece holds becomes its bytes, or unknown."""
+        normal = [self._normalized(text or "").encode() for text in texts.to_pylist()]
+        data, bounds = b"".join(normal), np.cumsum([0, *map(len, normal)])
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._hold_together[_byte_pairs(np.frombuffer(data, np.uint8))]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+        packed = list(map(self._stretches.__getitem__, np.asarray(coded.dictionary)))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+        distinct = to_lists(np.frombuffer(b"".join(packed), np.int32), sizes // 4)
+        ids, offsets = from_lists(distinct.take(coded.indices))
+        bounds = offsets[np.searchsorted(cuts, bounds)]
+        is_unknown = ids == self._unknown_id
+        repeats = np.setdiff1d(np.flatnonzero(is_unknown[:-1] & is_unknown[1:]) + 1, bounds)
+        return to_lists(np.delete(ids, repeats), np.diff(bounds - np.searchsorted(repeats, bounds)))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list. Control ids give nothing; ids outside the model are unknown."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        surfaces = to_lists(self._surfaces.take(ids), lists.value_lengths().fill_null(0))
+        joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
+        texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in joined]
+        return pa.array(texts, pa.string())
+
+    def _viterbi(self, text: str) -> list[str]:
+        """The best pieces of a text whose characters are all pieces themselves."""
+        # The entries at -1 stand for the start of the text.
+        best, last = [-math.inf] * len(text) + [0.0], [""] * (len(text) + 1)
+        for end, (piece, length, score, may_follow) in self._automaton.iter(text):
+            score += best[end - length]
+            if score > best[end]:
+                allowed = may_follow.get(last[end - length])
+                if allowed or (allowed is None and self._judge(last[end - length], piece)):
+                    best[end], last[end] = score, piece
+
+        pieces, end = [], len(text) - 1
+        while end >= 0:
+            pieces.append(last[end])
+            end -= len(last[end])
         return pieces[::-1]
 
-    def _add_piece(self, number: int) -> None:
+    def _add_piece(self, number: int) -> bytes:
+        """Learn what an id may be used for, and return the bytes that it decodes to."""
         piece = self._model.id_to_piece(number).replace(_SPACE_MARK, " ")
         if self._model.is_byte(number):
             self._byte_ids[int(piece[1:-1], 16)] = number
-            self._surfaces[number] = bytes([int(piece[1:-1], 16)])
-        elif self._model.is_control(number):
-            self._surfaces[number] = b""
-        elif not self._model.is_unknown(number):
-            self._surfaces[number] = piece.encode()
-            if not self._model.is_unused(number):
-                self._ids[piece] = number
-
-    def _encode_word(self, word: str) -> bytes:
+            return bytes([int(piece[1:-1], 16)])
+        if self._model.is_control(number):
+            return b""
+        if self._model.is_unknown(number):
+            return _UNKNOWN_TEXT.encode()
+        if not self._model.is_unused(number):
+            self._ids[piece] = number
+        return piece.encode()
+
+    def _normalized(self, text: str) -> str:
+        if self._normalizes:
+            return self._model.normalize(text).replace(_SPACE_MARK, " ")
+        return text and self._prefix + text
+
+    def _encode_stretch(self, stretch: bytes) -> bytes:
         ids = array("i")
-        for piece in self.segment(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
+        text = stretch.decode(errors="replace")
+        is_known = self._ids.keys() >= set(text)
+        for known, part in [(True, text)] if is_known else groupby(text, self._ids.__contains__):
+            if known:
+                ids.extend(map(self._ids.__getitem__, self._viterbi("".join(part))))
             elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._model.unk_id():
-                ids.append(self._model.unk_id())
+                ids.extend(self._byte_ids[byte] for byte in "".join(part).encode())
+            else:
+                ids.append(self._unknown_id)
         return ids.tobytes()
 
-    def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
-        """Whether the characters of two pieces, merged by rank, end up as those two pieces."""
-        score, never = self._scores.get, -math.inf
-        parts = list("".join(neighbours))
-        ranks = [score(left + right, never) for left, right in zip(parts, parts[1:])]
-        while ranks and (top := max(ranks)) > never:
-            at = ranks.index(top)
+    def _judge(self, before: str, piece: str) -> bool:
+        """Decide whether a piece may follow another, and remember that for a while."""
+        self._judged_pairs += 1
+        if self._judged_pairs % _CACHED_PAIRS == 0:
+            for remembered in self._may_follow.values():
+                remembered.clear()
+        allowed = not self._is_bpe or self._stay_apart(before, piece)
+        self._may_follow[piece][before] = allowed
+        return allowed
+
+    def _stay_apart(self, *neighbours: str) -> bool:
+        """Whether the characters of two pieces, merged by rank, end up as those two pieces.
+
+        The merges of both are replayed in their order, to see if one across the gap comes first.
+        """
+        left, right = (iter(self._histories[piece]) for piece in neighbours)
+        (left_score, _, tail), (right_score, head, _) = next(left), next(right)
+        while True:
+            across = self._scores.get(tail + head, -math.inf) if tail else -math.inf
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return (tail, head) == neighbours
+            if left_score >= right_score:
+                left_score, _, tail = next(left)
+            else:
+                right_score, head, _ = next(right)
+
+    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
+        """The score of each merge that forms a piece, with the outer parts before that merge."""
+        parts, history = list(piece) or [""], []
+        while True:
+            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores, default=-math.inf)
+            history.append((best, parts[0], parts[-1]))
+            if best == -math.inf:
+                return history
+            at = scores.index(best)
             parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = score(parts[at - 1] + parts[at], never)
-            if at < len(ranks):
-                ranks[at] = score(parts[at] + parts[at + 1], never)
-        return parts == [piece for piece in neighbours if piece]
 
 
 class _Cache(dict):
@@ -151,6 +207,10 @@ class _Cache(dict):
         return value
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def _fields(message: bytes) -> dict[int, int | bytes]:
     """The last value of each field of a protocol buffer message."""
     position, fields = 0, {}

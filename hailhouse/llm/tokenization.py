@@ -6,10 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.llm.batches import slices, text_slices, to_lists
+from hailhouse.llm.batches import slices, text_slices
 from hailhouse.llm.documents import keyed, restored
 from hailhouse.llm.pieces import PieceCodec
 
@@ -35,11 +36,9 @@ def encode_documents(
         codec = PieceCodec(model)
         for batch in batches:
             for rows in text_slices(batch):
-                texts = batch[rows].to_pylist()
-                ids = [codec.encode(text) for text in texts]
-                intact = [verify and codec.decode(own) == text for own, text in zip(ids, texts)]
-                lists = to_lists(np.frombuffer(b"".join(ids), np.int32), list(map(len, ids)))
-                yield pa.StructArray.from_arrays([lists, intact], ["token_ids", "round_trip"])
+                ids = codec.encode(batch[rows])
+                intact = pc.equal(codec.decode(ids) if verify else None, batch[rows])
+                yield pa.StructArray.from_arrays([ids, intact], ["token_ids", "round_trip"])
 
     added = {"token_ids": F.col("encoded.token_ids"), "n_tokens": F.size("encoded.token_ids")}
     if verify:
@@ -60,8 +59,7 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
         codec = PieceCodec(model)
         for batch in batches:
             for rows in slices(np.diff(batch.offsets) + 1, _IDS_AT_ONCE):
-                texts = [codec.decode(ids or ()) for ids in batch[rows].to_pylist()]
-                yield pa.array(texts, pa.string())
+                yield codec.decode(batch[rows])
 
     return encoded.withColumn("text", decode(F.col("token_ids").cast("array<bigint>")))
 
