@@ -19,7 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] not in _ONE_MACHINE:
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="hailhouse-")
+        parent = tempfile.gettempdir()
+        folder = Storage(spark, parent).folder_until_exit(parent, "hailhouse")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

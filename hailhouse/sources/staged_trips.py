@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.frames import side_by_side, small_frame, stack
@@ -40,34 +40,31 @@ class StagedTrips:
         homes = {name: F.expr(f"if({_ON_TIME}, {name}, 0)") for name in MONTH_COLUMNS}
         self.folder.replace(trips.withColumns(homes))
 
-    @cached_property
     def strays(self) -> DataFrame:
-        """The trips that were not picked up in the month of their file."""
-        spark, schema = self.table.storage.spark, ddl(self.folder.columns)
-        path = self.folder.month_path(_STRAYS)
-        if not self.table.storage.exists(path):
-            return small_frame(spark, [], schema)
-        rows = sized_session(spark, self._target_bytes).read.schema(schema).parquet(path)
-        return rows.withColumns(month_columns("pickup_datetime"))
+        """The trips that were not picked up in the month of their file, ready for ``by_month``."""
+        return self._read_strays(sized_session(self.table.storage.spark, self._target_bytes))
+
+    def rows(self) -> DataFrame:
+        """All staged trips."""
+        on_time = self.folder.read().where(~in_months([_STRAYS]))
+        return stack([on_time, self._read_strays(on_time.sparkSession)])
 
     @cached_property
     def reach(self) -> dict[Month, set[Month]]:
-        """The pickup months of each source file; the calendar bounds both."""
+        """The pickup months of each source file."""
         reach = {month: {month} for month in self._own_folders()}
-        for row in self.strays.select(*FILE_COLUMNS, *MONTH_COLUMNS).distinct().collect():
-            reach.setdefault(Month(*row[:2]), set()).add(Month(*row[2:]))
+        for file, month in self._stray_months:
+            reach.setdefault(file, set()).add(month)
         return reach
 
-    def rows(self) -> DataFrame:
-        """All staged trips."""
-        return stack([self.folder.read().where(~in_months([_STRAYS])), self.strays])
-
     def commit(self, replaced: Collection[Month] = (), kept: DataFrame | None = None) -> None:
         """Add the trips to the table, whose ``replaced`` months lose all rows but the ``kept``."""
+        strays = self.strays()
         if replaced:
-            strays = by_month(self.strays.where(in_months(replaced)))
-            self.table.replace_months(strays if kept is None else stack([strays, kept]), replaced)
-        self.table.append(by_month(self.strays.where(~in_months(replaced))))
+            late = by_month(strays.where(in_months(replaced)))
+            self.table.replace_months(late if kept is None else stack([late, kept]), replaced)
+        if any(month not in replaced for _, month in self._stray_months):
+            self.table.append(by_month(strays.where(~in_months(replaced))))
         self.move_files()
 
     def move_files(self) -> None:
@@ -79,6 +76,18 @@ class StagedTrips:
 
         side_by_side(storage.spark, move, folders)
 
+    @cached_property
+    def _stray_months(self) -> list[tuple[Month, Month]]:
+        """Each pair of a file and another month that it reaches; the calendar bounds both."""
+        pairs = self._read_strays(self.table.storage.spark).select(*FILE_COLUMNS, *MONTH_COLUMNS)
+        return [(Month(*row[:2]), Month(*row[2:])) for row in pairs.distinct().collect()]
+
+    def _read_strays(self, spark: SparkSession) -> DataFrame:
+        path, schema = self.folder.month_path(_STRAYS), ddl(self.folder.columns)
+        if not self.table.storage.exists(path):
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(path).withColumns(month_columns("pickup_datetime"))
+
     def _own_folders(self) -> dict[Month, str]:
         folders = month_folders(self.table.storage, self.folder.path)
         return {month: path for month, path in folders.items() if month != _STRAYS}

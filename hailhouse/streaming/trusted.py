@@ -39,6 +39,6 @@ def append_batch(table: TripTable, trips: DataFrame, batch_id: int) -> None:
     staged = StagedTrips(table, f"{table.path}/_incoming")
     if not is_replay(table.last_batch(), batch_id):
         staged.write(trips)
-        staged.folder.append(by_month(staged.strays))
+        staged.folder.append(by_month(staged.strays()))
         table.note_batch(batch_id)
     staged.move_files()

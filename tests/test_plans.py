@@ -73,7 +73,7 @@ def test_a_load_scans_each_raw_unit_once_and_shuffles_nothing(spark, sample_dir,
     table, n_rows = lake.trip_table("green"), trips.count()
     with staged_trips(table, trips) as staged:
         spoil_files(f"{lake.root}/raw")
-        assert 0 < staged.strays.count() < 0.05 * n_rows
+        assert 0 < staged.strays().count() < 0.05 * n_rows
         staged.commit()
     assert table.read().count() == n_rows
 
