@@ -29,7 +29,6 @@ from sentencepiece import SentencePieceProcessor
 from hailhouse.llm.batches import from_lists, to_lists
 
 _SPACE_MARK = "▁"
-_UNKNOWN_PENALTY = 10
 _UNKNOWN_TEXT = " ⁇ "
 _CACHED_ENTRIES = 500_000
 _CACHED_PAIRS = 2_000_000
@@ -57,7 +56,6 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._scores = {piece: self._model.get_score(id_) for piece, id_ in self._ids.items()}
         self._unknown_id = self._model.unk_id()
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
 
         self._may_follow: dict[str, dict[str, bool]] = {piece: {} for piece in self._ids}
         self._judged_pairs = 0

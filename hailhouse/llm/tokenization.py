@@ -27,7 +27,7 @@ def encode_documents(
     the 32,000-piece model in the folder that ``TOKENIZER_DIR`` names. The ids are those of the
     SentencePiece library, except that a literal U+2581, which the library would turn into a
     space, is kept as bytes. With ``verify``, the ids are decoded again, and ``round_trip`` tells
-    whether that gave the text.
+    whether that gave the text. Bytes that are not UTF-8 count as U+FFFD.
     """
     model = _read_model(model_path)
 
@@ -43,7 +43,8 @@ def encode_documents(
     added = {"token_ids": F.col("encoded.token_ids"), "n_tokens": F.size("encoded.token_ids")}
     if verify:
         added["round_trip"] = F.col("encoded.round_trip")
-    return restored(keyed(docs).select("row", encode("text").alias("encoded")), **added)
+    encoded = encode(F.make_valid_utf8("text")).alias("encoded")
+    return restored(keyed(docs).select("row", encoded), **added)
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.llm.batches import text_slices, to_lists
-from hailhouse.llm.documents import keyed, restored
+from hailhouse.llm.documents import WORD, keyed, restored
 from hailhouse.llm.lexicon import (
     LOWEST_WEIGHT,
     Lexicon,
@@ -101,7 +101,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     if model.trees is None:
         return restored(keyed(docs), score=F.lit(0.0))
-    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("has_words")
+    has_words = F.col("text").rlike(WORD).alias("has_words")
     rows = keyed(docs).select("row", has_words, _features([model.lexicon], F.lit(0)))
     scored = model.calibration.transform(model.trees.transform(rows))
     return restored(scored, score=F.when(F.col("has_words"), F.col("score")).otherwise(0.0))
@@ -164,4 +164,4 @@ def _features(lexicons: Sequence[Lexicon], choice: Column) -> Column:
                 features = np.vstack(parts)[np.argsort(np.argsort(chosen, kind="stable"))]
                 yield to_lists(features.ravel(), np.full(len(features), features.shape[1]))
 
-    return array_to_vector(measure("text", choice)).alias("features")
+    return array_to_vector(measure(F.make_valid_utf8("text"), choice)).alias("features")

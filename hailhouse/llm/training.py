@@ -30,7 +30,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most: int)
     return materialize(
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.min_by("text", "edition").alias("text"))
+        .agg(F.make_valid_utf8(F.min_by("text", "edition")).alias("text"))
         .groupBy("text")
         .agg(F.min("label").alias("label"))
         .withColumn("draw", F.xxhash64("text"))

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate, combinations
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hailhouse.frames import small_frame
 from hailhouse.llm import tiles
 from hailhouse.llm.batches import whole_groups
 from hailhouse.llm.components import connected_components
+from hailhouse.llm.segments import shingle_sets
 from hailhouse.llm.skew import join_groups, running_total
 from hailhouse.llm.words import Words
 from tests.compare import bag
@@ -41,6 +45,15 @@ def test_no_group_is_cut_between_batches(keys, size):
     assert all(found) and sum(len(set(part)) for part in found) == len(set(keys))
 
 
+def test_task_functions_run_where_the_package_is_missing():
+    program = (
+        "import pickle, sys, pyarrow; sys.modules['hailhouse'] = None;"
+        "print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a b c']), 2)[1])"
+    )
+    task = cloudpickle.dumps(shingle_sets)
+    assert subprocess.check_output([sys.executable, "-c", program], input=task) == b"[2]\n"
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, set_option):
     set_option("spark.sql.adaptive.enabled", "false")
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
