@@ -48,7 +48,7 @@ def restate_files(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     table = lake.trip_table(dataset)
     trips = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
     with staged_trips(table, trips) as staged:
-        table.check_finished(except_for=staged.reach)
+        table.check_finished(files=staged.reach)
         added = checkpoint(staged.rows().groupBy(*MONTH_COLUMNS).count())
         removed = swap_files(table, staged.reach, staged)
     lost = [(*month, count) for month, count in removed.items()]
@@ -72,7 +72,7 @@ def upsert_trips(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     table = lake.trip_table(dataset)
     reissued = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
     with staged_trips(table, reissued) as staged:
-        table.check_finished(except_for=staged.reach)
+        table.check_finished(files=staged.reach)
         months = set().union(*staged.reach.values())
         stored, trips = table.read_as_stored(months), staged.rows()
         small = fits_broadcast(trips.select(*TRIP_KEY))

@@ -71,7 +71,7 @@ def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
     Rows from sources that the raw zone lacks, such as CSV deliveries, stay.
     """
     table = lake.trip_table(dataset)
-    table.check_finished()
+    table.check_finished(months=months)
     ledger = table.ledger()
     reaching = ledger.files_reaching(months)
     # Files that a later incremental load will add must stay out until then.
@@ -79,7 +79,7 @@ def rebuild_months(lake: Lake, dataset: str, months: Sequence[Month]) -> None:
     others = reaching.difference(unit.file for unit in units)
     kept = table.read_as_stored(months).where(in_files(others))
     trips = read_sized(lake, dataset, units).where(in_months(months))
-    with staged_trips(table, trips) as staged:
+    with staged_trips(table, trips) as staged, table.repairing(months):
         staged.commit(months, kept)
 
 

@@ -25,12 +25,14 @@ class Ledger:
     ``loaded`` files were brought in whole, and the writing of ``pending`` ones has begun but not
     ended. ``reach`` has every file that gave rows, also by a merge, with all pickup months that
     any of its editions reached. ``incremental`` says that no file is meant to come in twice.
+    ``under_repair`` are the pickup months whose rebuild has begun but not ended.
     """
 
     loaded: frozenset[Month] = frozenset()
     pending: frozenset[Month] = frozenset()
     reach: Mapping[Month, frozenset[Month]] = field(default_factory=dict)
     incremental: bool = False
+    under_repair: frozenset[Month] = frozenset()
 
     def months_of(self, files: Iterable[Month]) -> set[Month]:
         """The pickup months that may hold rows of the files."""
@@ -55,8 +57,8 @@ class TripTable(MonthlyTable):
             return Ledger()
         entries = json.loads(text)
         reach = {Month(*file): _months(months) for file, months in entries["reach"]}
-        loaded, pending = _months(entries["loaded"]), _months(entries["pending"])
-        return Ledger(loaded, pending, reach, entries["incremental"])
+        sets = {name: _months(entries[name]) for name in ("loaded", "pending", "under_repair")}
+        return Ledger(reach=reach, incremental=entries["incremental"], **sets)
 
     @contextmanager
     def writing(
@@ -75,16 +77,27 @@ class TripTable(MonthlyTable):
         loaded = old.loaded.union(reach if whole else ())
         self._record(replace(ledger, loaded=loaded, pending=old.pending.difference(reach)))
 
+    @contextmanager
+    def repairing(self, months: Collection[Month]) -> Iterator[None]:
+        """Keep months under repair while they are rewritten. After a failure they stay so."""
+        old = self.ledger()
+        self._record(replace(old, under_repair=old.under_repair.union(months)))
+        yield
+        self._record(replace(old, under_repair=old.under_repair.difference(months)))
+
     def check_batch_fed(self) -> None:
         """Fail if the table has rows that its ledger cannot know, which a load would double."""
         super().check_batch_fed()
         if not self.storage.exists(self._ledger_path) and self.months():
             raise ValueError(f"{self.path} has rows but no ledger, so their files are unknown")
 
-    def check_finished(self, except_for: Collection[Month] = ()) -> None:
-        """Fail while a load is under way or was stopped midway."""
-        if self.ledger().pending.difference(except_for):
+    def check_finished(self, files: Collection[Month] = (), months: Collection[Month] = ()) -> None:
+        """Fail while a job is under way or was stopped midway, unless on these files or months."""
+        ledger = self.ledger()
+        if ledger.pending.difference(files):
             raise UnfinishedLoad(f"a load of {self.path} has not finished; run it again")
+        if ledger.under_repair.difference(months):
+            raise UnfinishedLoad(f"a rebuild of {self.path} has not finished; run it again")
 
     def read(self) -> DataFrame:
         """The table's rows, unless it may hold only a part of a load."""

@@ -16,6 +16,7 @@ from hailhouse.jobs.trusted import load_trips, rebuild_months
 from hailhouse.operators.conform import MissingColumns
 from hailhouse.schemas import FILE_COLUMNS, GREEN
 from hailhouse.sources.feeds import Archive, PublishedFolder
+from hailhouse.sources.staged_trips import StagedTrips
 from hailhouse.sources.trip_table import TripTable, UnfinishedLoad
 from tests.builders import (
     arrow_table,
@@ -195,6 +196,18 @@ def test_a_rebuild_opens_only_the_files_that_reach_its_months(lake, table):
     assert month_sizes(table) == BOTH_LOADED | {(2019, 3): 1}
 
 
+def test_a_stopped_rebuild_is_hidden_and_then_finished(lake, table, monkeypatch):
+    land(lake, green=FIRST_FILE + SECOND_FILE)
+    load_trips(lake, "green")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StagedTrips, "move_files", lambda self: 1 / 0)
+        rebuild_months(lake, "green", [JANUARY])
+    with pytest.raises(UnfinishedLoad):
+        table.read()
+    rebuild_months(lake, "green", [JANUARY])
+    assert month_sizes(table) == BOTH_LOADED
+
+
 def test_a_rebuild_leaves_unloaded_files_to_the_next_load(lake, table):
     land(lake, green=FIRST_FILE)
     load_trips(lake, "green", "incremental")
