@@ -48,7 +48,7 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     )
     copied = firsts.where("copies > 1").drop("pieces")
     exact = (
-        join_groups(lines.drop("pieces"), copied, "digest", size="copies", by=_PLACE)
+        join_groups(lines.drop("pieces"), copied, "digest", size="copies", by=_PLACE, merge=True)
         .where(F.struct(*_PLACE) != F.col("first"))
         .select(*_PLACE, F.lit(True).alias("exact"))
     )
@@ -102,7 +102,7 @@ def _sharing_a_piece(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = firsts.select("first.*", F.explode("pieces").alias("piece"))
     shared = materialize(pieces.groupBy("piece").count().where("count > 1"))
     wanted = (
-        join_groups(pieces, shared, "piece", size="count", by=_PLACE)
+        join_groups(pieces, shared, "piece", size="count", by=_PLACE, merge=True)
         .groupBy(*KEY)
         .agg(F.collect_set("line_no").alias("wanted"))
     )
@@ -132,13 +132,13 @@ def _near_an_earlier(lines: DataFrame, bound: EditBound) -> DataFrame:
         lambda batches: gathered(neighbourhoods(batches), _VARIANT_BYTES),
         "variant long, number long",
     )
-    shared = (
+    shared = materialize(
         variants.groupBy("variant")
         .agg(F.min("number").alias("earliest"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
     met = materialize(
-        join_groups(variants, materialize(shared), "variant", size="holders", by=["number"])
+        join_groups(variants, shared, "variant", size="holders", by=["number"], merge=True)
         .where("earliest < number")
         .groupBy("number")
         .agg(F.min("earliest").alias("earliest"))

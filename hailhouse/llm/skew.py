@@ -22,12 +22,14 @@ def join_groups(
     size: str,
     by: Sequence[str],
     how: str = "inner",
+    merge: bool = False,
 ) -> DataFrame:
     """Join each row to the one row of its group, salting large groups by the columns ``by``.
 
     ``groups`` is read twice, so it should be stored. Its column ``size`` counts a group's rows.
     Only the keys of the ``HOT_KEYS`` largest groups are broadcast. Any other group holds less
-    than a thousandth of the rows, and adaptive execution can still split it.
+    than a thousandth of the rows, and adaptive execution can still split it. With ``merge`` the
+    join is a sort-merge join even while the groups are few.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MOST_SALTS))
     hot = F.broadcast(
@@ -44,6 +46,7 @@ def join_groups(
     count = F.coalesce("_salts", F.lit(1))
     one_salt = salted(rows, F.pmod(F.xxhash64(*by), count))
     every_salt = salted(groups, F.explode(F.sequence(F.lit(0), count - 1)))
+    every_salt = every_salt.hint("merge") if merge else every_salt
     return one_salt.join(every_salt, [key, "_salt"], how).drop("_salt")
 
 
