@@ -33,7 +33,7 @@ from hailhouse.llm.skew import join_groups
 from hailhouse.llm.words import Words, gram_hashes
 from hailhouse.sources.scratch import materialize
 
-BUCKET_ROWS = 2048
+BUCKET_ROWS = 256
 
 # A passage is a document or a part of one, from the word ``offset`` on.
 _PASSAGE = (*KEY, "offset")
@@ -119,14 +119,17 @@ def _judge_round(passages: DataFrame, window: int, minimiser_words: int, attempt
         F.xxhash64("minimiser", part).alias("bucket"),
         (F.col("rows") > BUCKET_ROWS).alias("split"),
     )
+    # With one plain key, dropping repeated rows and the join share a single shuffle of the texts.
+    passage = F.concat_ws("/", *_PASSAGE).alias("passage")
     wanted = (
         join_groups(cuts, materialize(shared), "minimiser", size="rows", by=place)
-        .groupBy(*_PASSAGE)
+        .groupBy(passage)
         .agg(F.collect_set(cut).alias("cuts"))
     )
     return (
-        passages.dropDuplicates(list(_PASSAGE))
-        .join(wanted, list(_PASSAGE))
+        passages.select(passage, "*")
+        .dropDuplicates(["passage"])
+        .join(wanted, "passage")
         .mapInArrow(_pack, f"{_PASSAGE_DDL}, text string, bucket long, split boolean")
         .repartition("bucket")
         .sortWithinPartitions("bucket")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
+from tests.test_plans import plan
 
 
 def kept_words(rows: list[tuple], window: int) -> dict[int, list[str]]:
@@ -66,6 +68,14 @@ def test_spans_are_as_long_as_they_can_be(spark):
     assert set(bag(repeated_spans(docs, 2), "doc_id", "start", "end")) == {(3, 1, 6), (3, 7, 9)}
 
 
+def test_a_round_shuffles_the_texts_once(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = spark.range(9).selectExpr("id doc_id", "hash(id) edition", "0L offset", "hex(id) text")
+    steps = plan(substring_dedup._judge_round(texts, 1, 1, 0)).split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert sum("hashpartitioning(passage" in step for step in shuffles) == 1
+
+
 def test_an_empty_table_and_a_bad_window(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="window"):
