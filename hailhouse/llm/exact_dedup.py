@@ -65,7 +65,10 @@ class DigestIndex:
         return groups.join(self.entries(), "digest", "left_anti")
 
     def admit(self, groups: DataFrame) -> None:
-        """Append the unseen among some distinct digests, each with its ``doc_id``."""
+        """Append the unseen among some distinct digests, each with its ``doc_id``.
+
+        They should be stored, or Spark moves the anti-join before the step that made them distinct.
+        """
         fresh = self.unseen(groups.select("digest", "doc_id"))
         fresh.repartition(self.buckets, "digest").write.insertInto(self._table)
 
@@ -121,7 +124,7 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         .groupBy(text_digest(F.col("text")).alias("digest"))
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("row", _id_order()).alias("row"))
     )
-    index.admit(firsts)
+    index.admit(materialize(firsts.drop("row")))
     return restored(index.with_keepers(firsts).where(_stays()))
 
 
