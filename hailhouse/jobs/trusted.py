@@ -8,11 +8,13 @@ never replace them.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailhouse.frames import stack
 from hailhouse.lake import Lake
 from hailhouse.months import Month, in_files, in_months
 from hailhouse.operators.conform import trusted_rows
@@ -115,7 +117,17 @@ def read_sized(
 ) -> DataFrame:
     """The trusted rows of raw units, with a task for each ``target_bytes`` of each unit.
 
-    No task mixes two units, and none is given less than a Parquet row group.
+    No task mixes two units, and none is given less than a Parquet row group. Units of one file
+    share a scan, so the plan does not grow with their number. A unit in several parts needs a
+    scan of its own, which merges them without mixing in those of another.
     """
-    session = sized_session(lake.spark, target_bytes)
-    return trusted_rows(session, Lake(session, lake.root).raw.read(units, apart=True), dataset)
+    kinds = defaultdict(list)
+    for unit in units:
+        kinds[lake.raw.is_in_parts(unit)].append(unit)
+
+    def read(in_parts: bool) -> DataFrame:
+        session = sized_session(lake.spark, target_bytes, merge_files=in_parts)
+        layouts = Lake(session, lake.root).raw.read(kinds[in_parts], apart=in_parts)
+        return trusted_rows(session, layouts, dataset)
+
+    return stack(map(read, list(kinds) or [False]))

@@ -14,15 +14,16 @@ WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 8}
 _SHUFFLE_GROWTH = 3
 
 
-def sized_session(spark: SparkSession, target_bytes: int) -> SparkSession:
+def sized_session(spark: SparkSession, target_bytes: int, merge_files: bool = True) -> SparkSession:
     """A private session whose tasks each hold up to ``target_bytes`` of Parquet.
 
-    A scan of less than that is one task, however many files it has.
+    With ``merge_files`` a scan of less than that is one task, however many files it has.
+    Without, no task reads from two files.
     """
     sizes = {
         "spark.sql.files.maxPartitionBytes": target_bytes,
         "spark.sql.files.minPartitionNum": 1,
-        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.files.openCostInBytes": 1 if merge_files else target_bytes,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_GROWTH * target_bytes,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from posixpath import split
 from typing import NamedTuple
 
@@ -63,6 +64,10 @@ class MonthlyFiles:
         """The months of ``units``."""
         return [unit.file for unit in self.units(dataset, among)]
 
+    def is_in_parts(self, unit: Unit) -> bool:
+        """Whether a unit is stored as several Parquet files."""
+        return len(list(islice(self.storage.names(unit.path), 2))) > 1
+
     def read(self, units: Sequence[Unit], apart: bool = False) -> list[DataFrame]:
         """The units' rows, with ``file_year`` and ``file_month`` added.
 

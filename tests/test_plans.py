@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from hailhouse import Lake, Month
 from hailhouse.jobs.trusted import read_sized
-from hailhouse.months import in_months, months_between
+from hailhouse.months import files_through, in_months, months_between
 from hailhouse.operators import joins, layout, marts
 from hailhouse.operators.conform import to_trusted
 from hailhouse.operators.demand import daily_totals
 from hailhouse.plans import inputs, predictions, reports, validation, zones
+from hailhouse.schemas import FILE_COLUMNS
+from hailhouse.sources.feeds import Archive
 from hailhouse.sources.staged_trips import staged_trips
 from tests.builders import spoil_files
 from tests.compare import bag
@@ -66,7 +68,7 @@ def test_a_load_scans_each_raw_unit_once_and_shuffles_nothing(spark, sample_dir,
     lake = inputs.landed_lake(spark, inputs.archive(spark, sample_dir, "green"))
     units = lake.raw.units("green")
     trips = read_sized(lake, "green", units, target_bytes)
-    assert count_steps(trips, "Scan parquet") == len(units)
+    assert count_steps(trips, "Scan parquet") == 1 and len(trips.inputFiles()) == len(units)
     assert count_steps(trips, "Exchange") == 0
     assert trips.rdd.getNumPartitions() == sum(-(-unit.n_bytes // target_bytes) for unit in units)
 
@@ -78,6 +80,21 @@ def test_a_load_scans_each_raw_unit_once_and_shuffles_nothing(spark, sample_dir,
     assert table.read().count() == n_rows
 
 
+def test_each_unit_is_one_task_whether_it_landed_whole_or_in_parts(spark, sample_dir):
+    rows = inputs.table(spark, sample_dir, "green_trips")
+    in_parts = rows.where(files_through(2019, 3)).repartition(4)
+    lake = inputs.landed_lake(spark, Archive({"green": in_parts}))
+    inputs.land(lake, Archive({"green": rows}))
+    units = lake.raw.units("green")
+
+    trips = read_sized(lake, "green", units)
+
+    assert count_steps(trips, "Scan parquet") == 3 + 1
+    assert bag(trips, *FILE_COLUMNS) == bag(rows, *FILE_COLUMNS)
+    tasks = bag(trips.select(F.spark_partition_id(), *FILE_COLUMNS))
+    assert len(tasks) == len({task for task, *_ in tasks}) == len(units)
+
+
 def test_a_write_with_a_row_limit_scans_and_shuffles_the_rows_once(spark, sample_dir):
     trips = to_trusted(inputs.table(spark, sample_dir, "yellow_trips"), "yellow")
     arranged = layout.sized_by_rows(trips, 300)
