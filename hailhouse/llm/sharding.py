@@ -22,6 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailhouse.llm.documents import keyed, restored
+from hailhouse.llm.skew import HOT_KEYS, running_total
+from hailhouse.sources.scratch import materialize
+
+CROWD_ROWS = 1000
 
 _CHILDREN = "array<array<struct<node: int, name: string, weight: double>>>"
 _ORDER_BITS = 32
@@ -75,17 +79,17 @@ def assign_shards(docs: DataFrame, shards: Sequence[Shard], seed: int = 0) -> Da
     Slots follow a hash of the id, so a shard is in shuffled order. A shard is cut into parts by
     that hash, one for each shuffle partition of its share, and each part is numbered by its own
     task from an offset that a count of the ids gives. Rows that share an id, or lack one, lie
-    in neighbouring slots of one shard, in the order of their texts.
+    in neighbouring slots of one shard, in the order of their texts. More than ``CROWD_ROWS`` of
+    them are a crowd, which stays in its shard but is spread over all its parts.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weights = [shard.weight for shard in shards]
     shard = shard_of(F.col("doc_id"), shards, seed)
     parts_per_shard = math.ceil(tasks * max(weights) / sum(weights))
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _ORDER_BITS)
     part_in_shard = F.shiftright(F.col("order") * parts_per_shard, _ORDER_BITS).cast("int")
     placed = (
-        keyed(docs)
-        .select("doc_id", "row", shard.alias("shard"), order.alias("order"))
+        _with_order(keyed(docs).drop("text"), seed)
+        .select("doc_id", "row", "order", shard.alias("shard"))
         .withColumn("part", F.col("shard") * parts_per_shard + part_in_shard)
     )
 
@@ -111,6 +115,29 @@ def write_shards(docs: DataFrame, path: str, shards: Sequence[Shard], seed: int
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
+def _with_order(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``order``: a hash of the id, and in a crowd also of the row's number there.
+
+    Only ids are read to find the crowds, and only the ``HOT_KEYS`` largest are spread. Any other
+    holds less than a thousandth of the rows.
+    """
+
+    def order(*columns: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _ORDER_BITS)
+
+    rows = rows.withColumn("order", order("doc_id"))
+    sizes = rows.groupBy("order").count().where(F.col("count") > CROWD_ROWS)
+    crowds = sizes.orderBy(F.desc("count"), "order").take(HOT_KEYS)
+    if not crowds:
+        return rows
+    in_crowd = F.col("order").isin([crowd["order"] for crowd in crowds])
+    # Repeated rows differ only in their input partition, which is the same when a task runs again.
+    crowded = rows.where(in_crowd).withColumn("task", F.spark_partition_id())
+    numbered = running_total(crowded, ["order"], ["doc_id", "edition", "task"], F.lit(1), "number")
+    spread = numbered.withColumn("order", order("doc_id", "number")).drop("task", "number")
+    return rows.where(~in_crowd).unionByName(materialize(spread))
+
+
 def _levels(shards: Sequence[Shard]) -> list[list[list[dict]]]:
     """For each level of the tree and each node above it, the children that have any weight."""
     paths = [(shard.region, shard.rack, number) for number, shard in enumerate(shards)]

@@ -60,6 +60,22 @@ def test_files_hold_every_row_once_in_gapless_slots(spark, tmp_path, set_option)
     assert_passed_on(written)
 
 
+def test_rows_that_crowd_under_one_id_are_spread_over_the_tasks_of_its_shard(spark, set_option):
+    rows = numbered(map(str, range(3000)))
+    rows += [(None, str(n)) for n in range(3000)] + [(-99, "again")] * 3000
+    docs = documents(spark, rows).repartition(12)
+    slots = bag(assign_shards(docs.coalesce(1), TREE), "doc_id", "text", "shard", "slot")
+    set_option("spark.sql.shuffle.partitions", "64")
+    assigned = assign_shards(docs, TREE)
+    assert max(bag(assigned.select(F.spark_partition_id())).values()) < 1000
+    assert bag(assigned, "doc_id", "text", "shard", "slot") == slots
+    assert Counter(row[:2] for row in slots) == Counter(rows)
+    assert assigned.where(F.col("shard") != shard_of(F.col("doc_id"), TREE)).isEmpty()
+    sizes = Counter(shard for _, _, shard, _ in slots)
+    assert {row[2:] for row in slots} == {(s, n) for s in sizes for n in range(sizes[s])}
+    assert_passed_on(assigned)
+
+
 def test_an_empty_table_and_a_tree_without_weight(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), TREE).isEmpty()
     for tree in ([], [Shard("a", "x", 0)], [Shard("a", "x", -1)]):
