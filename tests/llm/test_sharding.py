@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailhouse.llm.sharding import Shard, assign_shards, even_tree, grown, shard_of, write_shards
+from hailhouse.sources.scratch import materialize
 from tests.compare import bag
 from tests.llm.corpus import assert_passed_on, documents, numbered, odd_texts
 
@@ -66,8 +67,8 @@ def test_rows_that_crowd_under_one_id_are_spread_over_the_tasks_of_its_shard(spa
     docs = documents(spark, rows).repartition(12)
     slots = bag(assign_shards(docs.coalesce(1), TREE), "doc_id", "text", "shard", "slot")
     set_option("spark.sql.shuffle.partitions", "64")
-    assigned = assign_shards(docs, TREE)
-    assert max(bag(assigned.select(F.spark_partition_id())).values()) < 1000
+    assigned = materialize(assign_shards(docs, TREE).withColumn("task", F.spark_partition_id()))
+    assert max(bag(assigned, "task").values()) < 1000
     assert bag(assigned, "doc_id", "text", "shard", "slot") == slots
     assert Counter(row[:2] for row in slots) == Counter(rows)
     assert assigned.where(F.col("shard") != shard_of(F.col("doc_id"), TREE)).isEmpty()
