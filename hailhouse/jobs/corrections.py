@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.frames import small_frame, stack
 from hailhouse.jobs.trusted import swap_files
 from hailhouse.lake import Lake
-from hailhouse.months import files_in
+from hailhouse.months import files_in, in_months
 from hailhouse.operators.changes import distinct_records, edition_changes, untouched_by
 from hailhouse.operators.conform import absent_columns, to_trusted, trusted_rows
-from hailhouse.operators.joins import fits_broadcast, join_lookup
+from hailhouse.operators.joins import join_lookup, sparse_months
 from hailhouse.operators.layout import by_month
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, TRIP_KEY, table_name, trip_dataset
 from hailhouse.sources.feeds import TripFeed
@@ -66,21 +66,21 @@ def upsert_trips(lake: Lake, reissues: TripFeed, dataset: str) -> DataFrame:
     """Merge reissued trips into the trusted table by their natural key, deleting nothing else.
 
     The reissues are read once. The key holds the pickup, so only their months are read and
-    rewritten. If a merged file is loaded later, that replaces its rows. Safe to repeat. Returns
-    each merged key with its month and its ``action``, 'replaced' or 'inserted'.
+    rewritten, and a month that only a few of them reach is not shuffled. If a merged file is
+    loaded later, that replaces its rows. Safe to repeat. Returns each merged key with its month
+    and its ``action``, 'replaced' or 'inserted'.
     """
     table = lake.trip_table(dataset)
     reissued = trusted_rows(lake.spark, reissues.trip_files(dataset), dataset)
     with staged_trips(table, reissued) as staged:
         table.check_finished(files=staged.reach)
         months = set().union(*staged.reach.values())
-        stored, trips = table.read_as_stored(months), staged.rows()
-        small = fits_broadcast(trips.select(*TRIP_KEY))
-        actions = materialize(_merge_actions(stored, trips, small))
-        kept = untouched_by(stored, trips, TRIP_KEY, small)
+        stored, keys = table.read_as_stored(months), staged.rows().select(*TRIP_KEY, *MONTH_COLUMNS)
+        is_sparse = in_months(sparse_months(stored, keys))
+        actions = materialize(_merge_actions(stored, keys, is_sparse))
+        kept = _kept_rows(stored, actions.where("action = 'replaced'"), is_sparse)
         with table.writing(staged.reach, whole=False):
-            # A broadcast join leaves the stored rows in their months; a shuffled one mixes them up.
-            staged.commit(months, kept if small else by_month(kept))
+            staged.commit(months, kept)
     return actions
 
 
@@ -97,16 +97,24 @@ def store_distinct_trips(lake: Lake, raw: DataFrame, dataset: str) -> MonthlyTab
     return table
 
 
-def _merge_actions(stored: DataFrame, trips: DataFrame, small: bool) -> DataFrame:
+def _merge_actions(stored: DataFrame, trips: DataFrame, is_sparse: Column) -> DataFrame:
     key = (*TRIP_KEY, *MONTH_COLUMNS)
     merged = trips.selectExpr(*key, "true AS merged")
     known = stored.selectExpr(*key, "true AS known")
-    if small:
-        known = join_lookup(known, merged, TRIP_KEY, "semi", nulls_match=True, small=True)
+    few = merged.where(is_sparse)
+    met = join_lookup(known.where(is_sparse), few, TRIP_KEY, "semi", nulls_match=True, small=True)
     return (
-        stack([merged, known])
+        stack([merged, met, known.where(~is_sparse)])
         .groupBy(*key)
         .agg(F.max("merged").alias("merged"), F.max("known").alias("known"))
         .where("merged")
         .selectExpr(*key, "if(known, 'replaced', 'inserted') AS action")
     )
+
+
+def _kept_rows(stored: DataFrame, replaced: DataFrame, is_sparse: Column) -> DataFrame:
+    def kept(months: Column, small: bool) -> DataFrame:
+        return untouched_by(stored.where(months), replaced.where(months), TRIP_KEY, small)
+
+    # A broadcast join leaves the stored rows in their months; a shuffled one mixes them up.
+    return stack([kept(is_sparse, small=True), by_month(kept(~is_sparse, small=False))])

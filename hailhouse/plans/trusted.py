@@ -27,7 +27,7 @@ from hailhouse.months import (
 from hailhouse.operators import layout
 from hailhouse.operators.conform import to_trusted
 from hailhouse.operators.demand import daily_totals
-from hailhouse.operators.joins import join_lookup
+from hailhouse.operators.joins import join_by_month
 from hailhouse.plans import inputs
 from hailhouse.schemas import DEFAULT_YEARS, FILE_COLUMNS, GREEN, MONTH_COLUMNS, TRIP_KEY, YELLOW
 from hailhouse.sources.scratch import checkpoint
@@ -100,8 +100,7 @@ def trusted_upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFra
     lake = inputs.trusted_lake(spark, data_dir, YELLOW.name)
     actions = corrections.upsert_trips(lake, inputs.reissues(spark, data_dir), YELLOW.name)
     merged, is_touched = lake.trip_table(YELLOW.name).read(), in_months(months_in(actions))
-    keys = actions.drop(*MONTH_COLUMNS)
-    touched = join_lookup(merged.where(is_touched), keys, TRIP_KEY, nulls_match=True)
+    touched = join_by_month(merged.where(is_touched), actions, TRIP_KEY, nulls_match=True)
     return (
         stack([touched, merged.where(~is_touched)])
         .select(*TRIP_KEY, "fare_amount", "tip_amount", "total_amount", "action")

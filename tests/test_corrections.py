@@ -8,10 +8,20 @@ from hailhouse import Month
 from hailhouse.jobs.corrections import compare_editions, restate_files, upsert_trips
 from hailhouse.jobs.refined import build_marts, refresh_month_mart
 from hailhouse.jobs.trusted import load_trips
+from hailhouse.operators import joins
 from hailhouse.operators.marts import MONTH_MART
 from hailhouse.plans import inputs
+from hailhouse.plans.trusted import trusted_upsert_reissued_trips
 from hailhouse.sources.trip_table import TripTable, UnfinishedLoad
-from tests.builders import data_files, land, reissue_archive, reissued, spoil_files, trip
+from tests.builders import (
+    data_files,
+    land,
+    reissue_archive,
+    reissued,
+    spoil_files,
+    trip,
+    write_data_dir,
+)
 from tests.compare import bag
 
 MAY = Month(2019, 5)
@@ -44,6 +54,20 @@ def reissues(spark):
     return reissue_archive(spark, NEW_MAY)
 
 
+@pytest.fixture
+def joined_months(monkeypatch) -> dict[str, set]:
+    """The kind of each lookup join with the months of its facts, by how the join is made."""
+    seen, real_join = {"broadcast": set(), "shuffled": set()}, joins._join
+
+    def join(facts, lookup, keys, how, nulls_match):
+        method = "shuffled" if "_salt" in keys else "broadcast"
+        seen[method].update((how, month) for month in bag(facts, "month"))
+        return real_join(facts, lookup, keys, how, nulls_match)
+
+    monkeypatch.setattr(joins, "_join", join)
+    return seen
+
+
 def totals(table: TripTable) -> dict:
     return bag(table.read(), "month", "total_amount")
 
@@ -131,3 +155,38 @@ def test_an_upsert_replaces_by_key_and_deletes_nothing_else(lake, table, reissue
 
     assert bag(upsert_trips(lake, reissues, "yellow"), "action") == {"replaced": 4}
     assert totals(table) == merged
+
+
+def test_a_few_late_trips_in_a_large_reissue_do_not_shuffle_their_month(
+    spark, tmp_path, monkeypatch, joined_months
+):
+    april = [trip("2019-04-30", seconds) for seconds in range(200)]
+    may = [trip("2019-05-05", seconds) for seconds in (1, 2, 3)]
+    new_may = [reissued("2019-05-05", seconds, total_amount=40.0) for seconds in (2, 3, 4)] * 50
+    late = [reissued("2019-04-30", seconds, MAY, total_amount=20.0) for seconds in (1, 1, None)]
+    folder = write_data_dir(tmp_path, yellow_trips=april + may, yellow_reissues=new_may + late)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
+
+    assert bag(trusted_upsert_reissued_trips(spark, folder), "action", "total_amount") == {
+        ("kept", 12.0): 200,
+        ("replaced", 40.0): 100,
+        ("inserted", 40.0): 50,
+        ("replaced", 20.0): 2,
+        ("inserted", 20.0): 1,
+    }
+    assert joined_months["shuffled"] == {("anti", 5), ("left", 5)}
+    assert joined_months["broadcast"] == {("semi", 4), ("anti", 4), ("left", 4)}
+
+
+@pytest.mark.usefixtures("any_lookup_size")
+@pytest.mark.parametrize("n_corrected", [0, 1, 20])
+def test_an_upsert_corrects_any_share_of_a_month(spark, lake, n_corrected):
+    land(lake, yellow=[trip("2019-05-05", seconds) for seconds in range(20)])
+    load_trips(lake, "yellow")
+    changes = [reissued("2019-05-05", seconds, total_amount=7.0) for seconds in range(n_corrected)]
+
+    actions = upsert_trips(lake, reissue_archive(spark, changes), "yellow")
+
+    assert [row.action for row in actions.collect()] == ["replaced"] * n_corrected
+    amounts = sorted(row.total_amount for row in lake.trip_table("yellow").read().collect())
+    assert amounts == [7.0] * n_corrected + [12.0] * (20 - n_corrected)

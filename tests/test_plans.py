@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse import Lake, Month
+from hailhouse.frames import small_frame
 from hailhouse.jobs.trusted import read_sized
 from hailhouse.months import files_through, in_months, months_between
 from hailhouse.operators import joins, layout, marts
@@ -172,3 +173,15 @@ def test_a_shuffled_join_spreads_hot_keys(spark, skewed_facts, set_option):
     joined = joins.join_lookup(skewed_facts, spark.range(10).toDF("key"), ["key"], small=False)
     rows_per_task = bag(joined.select(F.spark_partition_id()))
     assert max(rows_per_task.values()) < 0.25 * rows_per_task.total()
+
+
+@pytest.mark.parametrize("room_for_rows, n_months", [(0, 0), (24, 1), (25, 2), (999, 2)])
+def test_the_sparsest_months_share_one_broadcast(spark, monkeypatch, room_for_rows, n_months):
+    def rows(sizes: dict) -> DataFrame:
+        keys = [(key, *month) for month, size in sizes.items() for key in range(size)]
+        return small_frame(spark, keys, "key bigint, year int, month int")
+
+    facts = rows(dict.fromkeys([(None, None), (2019, 1), (2019, 2), (2019, 3)], 100))
+    lookup = rows({(None, None): 5, (2019, 1): 20, (2019, 2): 90, (2019, 4): 1})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 32 * room_for_rows)
+    assert joins.sparse_months(facts, lookup) == set([(None, None), (2019, 1)][:n_months])
