Resume a stopped run from the work it had stored

Symptom: lake_restart_after_stop converted all raw files and summed up the trusted tables twice, because a restart ignored the finished staging folder and summary of the stopped attempt.
Evidence: On 3.6 million trips it read 26,481,812 rows in 68 stages; the second conversion and the second summary were 3.6 million rows each.
Fix: A load seals its staged trips and a build notes what its summary was made from; a restart takes them over if they are whole and their inputs unchanged, and publishes only the missing marts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1075 -> 837 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.35 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3135 -> 2819 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 20.38 -> 13.98 GB, longest task 39 -> 54 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1042 -> 778 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.35 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,6 +43,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def fingerprint(rows: DataFrame, *arguments: object) -> str:
+    """Identify a piece of work by its arguments and the names of the files that it reads."""
+    work = json.dumps([arguments, sorted(rows.inputFiles())])
+    return hashlib.sha256(work.encode()).hexdigest()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for a while. Their lineage stays, so a lost part is computed again."""

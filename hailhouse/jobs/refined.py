@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.frames import side_by_side, stack
+from hailhouse.frames import fingerprint, side_by_side, stack
 from hailhouse.functions.clock import picked_up_in
 from hailhouse.lake import Lake
 from hailhouse.months import Month
@@ -48,22 +49,36 @@ def build_marts(
     """Publish marts over the chosen pickup years of the trusted tables, which are read once.
 
     Each version notes its years and the source files that it covers, for later refreshes.
+    If a build stored its summary but not all its marts, the same call publishes the rest from
+    that summary, provided that the trusted tables still consist of the same files.
     """
     if unknown := set(names) - set(MARTS):
         raise ValueError(f"unknown marts {sorted(unknown)}; expected some of {list(MARTS)}")
     tables = {dataset: lake.trip_table(dataset) for dataset in TRIP_DATASETS}
     files = {dataset: sorted(table.ledger().reach) for dataset, table in tables.items()}
     is_streamed = any(table.last_batch() is not None for table in tables.values())
-    notes = None if is_streamed else {"years": sorted(years), "files": files}
+    notes = {} if is_streamed else {"years": sorted(years), "files": files}
     trips = lake.trips(years)
-    tallies = publish_summary(lake, trips) if len(names) > 1 else tally(trips)
-    return publish_marts(lake, tallies, names, notes)
-
-
-def publish_summary(lake: Lake, trips: DataFrame) -> DataFrame:
+    if len(names) <= 1:
+        return publish_marts(lake, tally(trips), names, notes)
+
+    basis = fingerprint(trips, sorted(years), sorted(names), notes)
+    summary = lake.mart(SUMMARY).latest()
+    if summary and summary.notes.get("basis") == basis:
+        done = _published_by(lake, summary.notes["build"], names)
+        if rest := [name for name in names if name not in done]:
+            tallies = lake.mart(SUMMARY).rows_of(summary)
+            return done | publish_marts(lake, tallies, rest, notes | summary.notes)
+    build = {"build": uuid4().hex, "basis": basis}
+    return publish_marts(lake, publish_summary(lake, trips, build), names, notes | build)
+
+
+def publish_summary(
+    lake: Lake, trips: DataFrame, notes: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Store the summary from which every mart can be built, and return it as stored."""
     table = lake.mart(SUMMARY)
-    return table.rows_of(table.publish(summarize(tally(trips))))
+    return table.rows_of(table.publish(summarize(tally(trips)), notes))
 
 
 def publish_marts(
@@ -149,3 +164,9 @@ def refresh_month_mart(
         tallies.append(table.rows_of(current).selectExpr("taxi_type", "month", "count AS trips"))
     notes = {"years": sorted(years), "files": covered}
     return table.publish(month_mart(stack(tallies)), notes, number_after(current))
+
+
+def _published_by(lake: Lake, build: str, names: Sequence[str]) -> dict[str, Version]:
+    """The current version of each of the marts that has it from the build."""
+    latest = {name: lake.mart(name).latest() for name in names}
+    return {name: own for name, own in latest.items() if own and own.notes.get("build") == build}

@@ -14,7 +14,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.frames import stack
+from hailhouse.frames import fingerprint, stack
 from hailhouse.lake import Lake
 from hailhouse.months import Month, in_files, in_months
 from hailhouse.operators.conform import trusted_rows
@@ -22,7 +22,7 @@ from hailhouse.operators.layout import TARGET_FILE_BYTES
 from hailhouse.schemas import MONTH_COLUMNS
 from hailhouse.settings import sized_session
 from hailhouse.sources.monthly_files import Unit
-from hailhouse.sources.staged_trips import StagedTrips, staged_trips
+from hailhouse.sources.staged_trips import StagedTrips, staged_load, staged_trips
 from hailhouse.sources.trip_table import TripTable
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,7 @@ def load_trips(
     * ``incremental`` loads only the files that are not in the table in full, exactly once.
 
     Each file is read once. Output files aim at ``target_bytes``, going by the size of the input.
+    Unless it appends, a load that was killed in its commit goes on from the trips it had staged.
     """
     table = lake.trip_table(dataset)
     ledger = table.ledger()
@@ -60,7 +61,9 @@ def load_trips(
     if mode == "append":
         append_trips(table, trips, target_bytes)
     else:
-        with staged_trips(table, trips, target_bytes) as staged:
+        sizes = [unit.n_bytes for unit in units]
+        load = fingerprint(trips, files, sizes, table.columns, target_bytes)
+        with staged_load(table, trips, load, target_bytes) as staged:
             swap_files(table, files, staged, incremental=mode == "incremental")
     log.info("loaded %d %s files", len(files), dataset)
     return files

@@ -8,6 +8,7 @@ of their own, and only that folder is read again and shuffled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -21,10 +22,12 @@ from hailhouse.operators.layout import TARGET_FILE_BYTES, by_month
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, ddl
 from hailhouse.settings import sized_session
 from hailhouse.sources.monthly_table import MonthlyTable, month_folders
+from hailhouse.sources.trip_table import TripTable
 
 # The folder of the strays; no trip has month 0.
 _STRAYS = Month(0, 0)
 _ON_TIME = "year = file_year AND month = file_month"
+_RECEIPT = "_receipt.json"
 
 
 class StagedTrips:
@@ -40,6 +43,20 @@ class StagedTrips:
         homes = {name: F.expr(f"if({_ON_TIME}, {name}, 0)") for name in MONTH_COLUMNS}
         self.folder.replace(trips.withColumns(homes))
 
+    def seal(self, load: str) -> None:
+        """Leave a receipt which says that the folder holds all trips of a load."""
+        storage, path = self.table.storage, self.folder.path
+        receipt = {"load": load, "bytes": storage.size(path)}
+        storage.write_text(f"{path}/{_RECEIPT}", json.dumps(receipt))
+
+    def holds(self, load: str) -> bool:
+        """Whether the folder was sealed for the load and has lost no file since."""
+        storage, path = self.table.storage, self.folder.path
+        text = storage.read_text(f"{path}/{_RECEIPT}")
+        if text is None:
+            return False
+        return json.loads(text) == {"load": load, "bytes": storage.size(path) - len(text)}
+
     def strays(self) -> DataFrame:
         """The trips that were not picked up in the month of their file, ready for ``by_month``."""
         return self._read_strays(sized_session(self.table.storage.spark, self._target_bytes))
@@ -103,3 +120,21 @@ def staged_trips(
         staged = StagedTrips(table, path, target_bytes)
         staged.write(trips)
         yield staged
+
+
+@contextmanager
+def staged_load(
+    table: TripTable, trips: DataFrame, load: str, target_bytes: int = TARGET_FILE_BYTES
+) -> Iterator[StagedTrips]:
+    """``staged_trips``, unless the same ``load`` was killed in its commit and left them whole.
+
+    Those are then taken over without reading ``trips``. Their folder is not this run's, and stays.
+    """
+    table.check_batch_fed()
+    for path in table.storage.left_in_staging(table.path) if table.ledger().pending else ():
+        if (left := StagedTrips(table, path, target_bytes)).holds(load):
+            yield left
+            return
+    with staged_trips(table, trips, target_bytes) as staged:
+        staged.seal(load)
+        yield staged

@@ -136,6 +136,14 @@ class Storage:
         finally:
             self._files.delete(self._path(path), True)
 
+    def left_in_staging(self, parent: str) -> Iterator[str]:
+        """The ``staging`` folders that killed applications have left under ``parent``."""
+        if self.exists(parent):
+            for status in self._files.listStatus(self._path(parent)):
+                name = status.getPath().getName()
+                if name.startswith("_staging-") and status.isDirectory():
+                    yield f"{parent}/{name}"
+
     def folder_until_exit(self, parent: str, label: str) -> str:
         """Make a new folder under ``parent`` that is removed when the application ends."""
         path = self.qualified(f"{parent}/{label}-{uuid4().hex}")
