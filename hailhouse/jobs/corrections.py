Remove repeated trips with one shuffle instead of two

Symptom: trusted_remove_repeats shuffled every record twice, once to meet its copies and once to reach the files of its month.
Evidence: On 3 million trips (0.06 GB) the two exchanges wrote 180 and 172 MB, and merging before the first one saved under 1% of the rows.
Fix: Shuffle once by month and trip key into tasks sized by a count of each month, then merge and write in the same task; a month with a hot key keeps the earlier plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 523 s, shuffle 3.62 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.63 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2339 -> 2039 s, shuffle 21.75 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 9.82 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 561 -> 553 s, shuffle 3.61 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.63 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -10,10 +10,11 @@ from hailhouse.jobs.trusted import swap_files
 from hailhouse.lake import Lake
 from hailhouse.months import files_in, in_months
 from hailhouse.operators.changes import distinct_records, edition_changes, untouched_by
-from hailhouse.operators.conform import absent_columns, to_trusted, trusted_rows
+from hailhouse.operators.conform import absent_columns, to_trusted, trusted_key, trusted_rows
 from hailhouse.operators.joins import join_lookup, sparse_months
-from hailhouse.operators.layout import by_month
+from hailhouse.operators.layout import by_month, by_month_and_key
 from hailhouse.schemas import FILE_COLUMNS, MONTH_COLUMNS, TRIP_KEY, table_name, trip_dataset
+from hailhouse.settings import WRITE_WITHOUT_SORTING, with_settings
 from hailhouse.sources.feeds import TripFeed
 from hailhouse.sources.monthly_table import MonthlyTable
 from hailhouse.sources.scratch import checkpoint, materialize
@@ -88,12 +89,20 @@ def store_distinct_trips(lake: Lake, raw: DataFrame, dataset: str) -> MonthlyTab
     """Write each source record once, to a table beside the dataset's trusted table.
 
     ``copies`` says how often the record was sent, and the file columns where it came first.
+    Copies share their trip key, so one shuffle both brings them together and lays out the files.
+    Only a month with a hot key is shuffled twice, as its copies must be merged before they move.
     """
     extras = {**FILE_COLUMNS, "copies": "bigint"}
     columns = {**trip_dataset(dataset).columns, **extras}
     table = lake.monthly_table(f"trusted/{table_name(dataset)}_distinct", columns)
-    records = to_trusted(distinct_records(raw), dataset, keep=extras)
-    table.replace_months(by_month(records), table.months())
+
+    def records(rows: DataFrame) -> DataFrame:
+        return to_trusted(distinct_records(rows), dataset, keep=extras)
+
+    key = trusted_key(raw, dataset)
+    arranged, crowded = by_month_and_key(raw, key["pickup_datetime"], key.values())
+    distinct = stack([records(arranged), by_month(records(crowded))])
+    table.replace_months(with_settings(distinct, WRITE_WITHOUT_SORTING), table.months())
     return table
 
 

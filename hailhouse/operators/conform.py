@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailhouse.frames import small_frame, stack
 from hailhouse.functions.conversions import convert
 from hailhouse.months import month_columns
-from hailhouse.schemas import FILE_COLUMNS, TripDataset, ddl, trip_dataset
+from hailhouse.schemas import FILE_COLUMNS, TRIP_KEY, TripDataset, ddl, trip_dataset
 
 # The columns whose source type or text form has been seen to vary.
 WATCHED_COLUMNS = (
@@ -45,6 +45,16 @@ def to_trusted(raw: DataFrame, dataset: str, keep: Iterable[str] = ()) -> DataFr
     return raw.select(*values.values()).toDF(*values)
 
 
+def trusted_key(raw: DataFrame, dataset: str) -> dict[str, Column]:
+    """The ``TRIP_KEY`` that ``to_trusted`` would give source rows."""
+    spec = trip_dataset(dataset)
+    return {
+        column: convert(F.col(name), from_type, spec.columns[column])
+        for column, (name, from_type) in _source_columns(raw, spec).items()
+        if column in TRIP_KEY
+    }
+
+
 def trusted_rows(spark: SparkSession, layouts: Sequence[DataFrame], dataset: str) -> DataFrame:
     """Source rows of any number of layouts as one table of trusted rows with their file."""
     layouts = layouts or [no_source_rows(spark, dataset)]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailhouse.operators.joins import join_lookup
 from hailhouse.schemas import MONTH_COLUMNS, quoted
+from hailhouse.settings import shuffle_task_bytes
 from hailhouse.sources.scratch import checkpoint
 
 TARGET_FILE_BYTES = 250 * 1024 * 1024
@@ -14,12 +18,52 @@ TARGET_FILE_BYTES = 250 * 1024 * 1024
 # Months are few, however large the cluster. This keeps most of them apart before any is split.
 _MONTH_PARTITIONS = 16
 
+# A month's keys are counted in so many buckets, among which that of a hot key stands out.
+_BUCKETS = 64
+
 
 def by_month(rows: DataFrame) -> DataFrame:
     """Shuffle rows by month. Adaptive execution splits a large month over many tasks."""
     return rows.hint("rebalance", _MONTH_PARTITIONS, *MONTH_COLUMNS)
 
 
+def by_month_and_key(
+    rows: DataFrame, time: Column, key: Iterable[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Shuffle rows so that each task has rows of one month only, and all that share a key there.
+
+    A first pass counts the rows of each month, which then gets a task for every
+    ``shuffle_task_bytes`` that they take in memory. The added column ``_task`` names it, so a
+    grouping that includes this column needs no shuffle of its own.
+
+    Returns the shuffled rows and, left where they are, those of the months in which a hot key
+    would overfill its task.
+    """
+    month = F.zeroifnull(F.year(time) * 100 + F.month(time))
+    digest = F.xxhash64(*key)
+    task_rows = shuffle_task_bytes(rows.sparkSession) / (8 * (len(rows.columns) + 1))
+    buckets = rows.groupBy(month.alias("month"), F.pmod(digest, _BUCKETS)).count()
+    sizes = buckets.groupBy("month").agg(F.sum("count").alias("n_rows"), F.max("count")).collect()
+
+    first_task, own_tasks, crowded, n_tasks = {}, {}, [], 0
+    # Spark searches a map from its start, so the large months go first.
+    for number, n_rows, fullest in sorted(sizes, key=lambda size: -size.n_rows):
+        if fullest - n_rows / _BUCKETS > task_rows:
+            crowded.append(number)
+        else:
+            first_task[number], own_tasks[number] = n_tasks, math.ceil(n_rows / task_rows)
+            n_tasks += own_tasks[number]
+    if not n_tasks:
+        return rows.limit(0), rows
+
+    def of_month(values: dict[int, int]) -> Column:
+        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[month]
+
+    task = of_month(first_task) + F.pmod(digest, of_month(own_tasks)).cast("int")
+    even = rows.where(~month.isin(crowded)).withColumn("_task", task)
+    return even.repartitionById(n_tasks, "_task"), rows.where(month.isin(crowded))
+
+
 def sized_by_rows(rows: DataFrame, max_file_rows: int) -> DataFrame:
     """Cut each month into runs of exactly ``max_file_rows`` rows and one last, shorter run.
 

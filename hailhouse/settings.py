@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from hailhouse.frames import small_frame
 
 # A task's rows belong to one month or a few. With a file open for each of them, Spark need not
 # sort the task's rows first, which takes ten times the memory of the file that they make.
@@ -30,6 +32,19 @@ def sized_session(spark: SparkSession, target_bytes: int, merge_files: bool = Tr
     return private_session(spark, {**WRITE_WITHOUT_SORTING, **sizes})
 
 
+def shuffle_task_bytes(spark: SparkSession) -> int:
+    """The bytes that the session wants to give each task after a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, int | bool]) -> DataFrame:
+    """The same rows, to be computed and written in a ``private_session`` with the settings."""
+    session = private_session(rows.sparkSession, settings)
+    # A union runs in the session of its first part.
+    return small_frame(session, [], rows.schema.toDDL()).union(rows)
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, int | bool]) -> SparkSession:
     """A session on the same cluster with the same settings, but for the given ones.
 
